@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from cartlake.sources.folders import Folder, escape_glob
 from cartlake.sources.schemas import LOG_COLUMNS, SCHEMAS, text_schema
@@ -34,8 +34,8 @@ def _load(spark: SparkSession, reader: DataFrameReader, path: str, position: str
 
 def handoff_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is anything to read. A folder with only an unfinished write has nothing."""
-    dataset = VersionedFolder(spark, path)
-    return bool(dataset.folders()) or (Folder(spark, path).exists() and not dataset.unused_folders())
+    dataset, plain = VersionedFolder(spark, path), Folder(spark, path)
+    return bool(dataset.folders()) or (plain.exists() and not dataset.unused_folders() and plain.size() > 0)
 
 
 def read_handoff(
@@ -81,8 +81,18 @@ def write_lines(df: DataFrame, path: str, column: str, order_by: Sequence[Column
 
 
 def read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the hand-kept lookup ``store_currency`` or ``exchange_rates`` with its declared types."""
-    return read_handoff(spark, path, SCHEMAS[name])
+    """Read the hand-kept lookup ``store_currency`` or ``exchange_rates`` with its declared types.
+
+    An unreadable number fails the read. Numbers are read as text first, because Spark's CSV reader drops
+    commas and would take the rate "1,10" for 110.
+    """
+    seed = read_handoff(spark, path, text_schema(*SCHEMAS[name].names))
+    for field in SCHEMAS[name]:
+        if isinstance(field.dataType, NumericType):
+            text = F.col(field.name)
+            failure = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text)))
+            seed = seed.withColumn(field.name, F.coalesce(text.try_cast(field.dataType), failure))
+    return seed
 
 
 def read_crawl_log(spark: SparkSession, path: str, required: bool = False) -> DataFrame:
