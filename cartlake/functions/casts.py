@@ -7,20 +7,22 @@ pattern. Surrounding white space is allowed. No result depends on ANSI mode or t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions.base import ColumnOrName, expression
+from cartlake.functions.base import ColumnOrName, as_column, expression
 from cartlake.functions.text import trim
 
-_INTEGER = r"^[+-]?[0-9]+\z"
-_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,4})?\z"
+_INTEGER = "[+-]?[0-9]++"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,4})?"
 _ISO_8601 = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
-def _cast_if(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    trimmed = trim(text)
-    return F.when(trimmed.rlike(pattern), trimmed.try_cast(data_type))
+def _cast_if(text: ColumnOrName, pattern: str, data_type: str, suffix: str = "") -> Column:
+    """Cast the part that matches ``pattern``, if only ``suffix`` and white space are around it."""
+    whole = rf"(?U)^\s*+({pattern}){suffix}\s*+\z"
+    # Without the test every miss would be cast as '', and each failing cast costs an exception.
+    return F.when(as_column(text).rlike(whole), F.regexp_extract(text, whole, 1).try_cast(data_type))
 
 
 @expression
@@ -29,6 +31,12 @@ def to_long(text: ColumnOrName) -> Column:
     return _cast_if(text, _INTEGER, "long")
 
 
+@expression
+def id_number(text: ColumnOrName) -> Column:
+    """An integer id, which may have gained a ``.0`` by passing through a floating-point type."""
+    return _cast_if(text, _INTEGER, "long", suffix=r"(?:\.0++)?")
+
+
 @expression
 def to_double(text: ColumnOrName) -> Column:
     """A decimal number with optional sign, dot and exponent."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions.base import ColumnOrName, expression
+from cartlake.functions.base import ColumnOrName, as_column, expression
 
 # The characters with the Unicode White_Space property. Spark's own trim removes only U+0020.
 WHITE_SPACE = (
@@ -18,7 +18,11 @@ PLACEHOLDERS = ("", "-")
 @expression
 def trim(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, so text with visible ASCII at both ends is spared it.
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 @expression
@@ -27,7 +31,9 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 
 def placeholder_to_null(text: Column) -> Column:
-    return F.when(~text.isin(*PLACEHOLDERS), text)
+    # Unlike isin, two comparisons make ``text`` a common subexpression, which Spark computes only once.
+    empty, dash = PLACEHOLDERS
+    return F.when((text != empty) & (text != dash), text)
 
 
 @expression

@@ -1,7 +1,7 @@
-"""Reading JSON whose fields change type from row to row, through Spark's VARIANT.
+"""Reading JSON whose fields change type from row to row.
 
-A fixed ``from_json`` schema would lose a whole array over one odd element. Paths are JSON paths such
-as ``$.cart_products``.
+Each wanted field is parsed into a VARIANT, since a fixed type would lose a whole array over one odd
+element. The other fields are only skipped over. Paths are JSON paths within a VARIANT, such as ``$.price``.
 """
 
 from pyspark.sql import Column
@@ -9,44 +9,54 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.base import ColumnOrName, as_column, bind, expression
 
-# A number that is the value of an object member. A quote after a word character can only close a
-# string, and the colon makes that string a key, so text inside strings never matches.
-_MEMBER_NUMBER = r'"(?<=\w")(\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
-_END_MARK = "end-of-document-9f4c1e7b"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
+# A member's value that has a fraction or an exponent. A quote after a word character can only close a
+# string, and the colon makes that string a key, so text inside strings never matches.
+_FRACTION = rf':(?=\s*+-?\d++[.eE])(?<=\w"\s{{0,64}}:)\s*+({_NUMBER})(?=\s*+[,}}])'
 
-@expression
-def is_object(value: ColumnOrName, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end_of_document_9f4c1e7b"
 
 
 @expression
-def is_array(value: ColumnOrName, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "array<struct<>>").isNotNull()
+def quote_fractions(text: ColumnOrName) -> Column:
+    """JSON text with its fractional member values as strings, so that parsing keeps ``1.50`` as written.
+
+    Only the members whose key ends in a letter, a digit or an underscore are changed.
+    """
+    return F.regexp_replace(text, _FRACTION, ':"$1"')
 
 
-@expression
-def json_field(value: ColumnOrName, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
+def _parse_object(text: ColumnOrName, data_type: str) -> Column:
+    # Spark's parser ignores whatever follows the first value. Inside an array it has to read on to the mark.
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    pair = F.from_json(framed, f"array<{data_type}>", _STANDARD_JSON)
+    return bind(pair, lambda values: F.when(F.get(values, 1)[_END_MARK].isNotNull(), F.get(values, 0)))
 
 
 @expression
-def parse_object(text: ColumnOrName, numbers_as_text: bool = False) -> Column:
-    """The text as a VARIANT if it is exactly one JSON object, else null.
+def parse_fields(text: ColumnOrName, *names: str, keep_digits: bool = False) -> Column:
+    """A struct with the named top-level fields as VARIANTs; null unless the text is exactly one JSON object.
 
-    VARIANT stores ``1.50`` as 1.5. With ``numbers_as_text``, the numbers under keys that end in a
-    letter, digit or underscore become strings and keep their written digits.
+    VARIANT drops trailing zeros. With ``keep_digits``, the few texts whose fields may hold a fraction are
+    parsed a second time, after ``quote_fractions``.
     """
-    if numbers_as_text:
-        text = F.regexp_replace(text, _MEMBER_NUMBER, '"$1"$2"')
-    # Spark's parser ignores whatever follows the first value. Inside an array it has to read on to the mark.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    data_type = f"struct<{', '.join(f'`{name}`: variant' for name in names)}, {_END_MARK}: int>"
 
-    def first_element(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(complete & is_object(pair, "$[0]"), json_field(pair, "$[0]"))
+    def with_written_digits(fields: Column) -> Column:
+        types = F.concat_ws(",", *(F.schema_of_variant(fields[name]) for name in names))
+        reparsed = _parse_object(quote_fractions(text), data_type)
+        return F.when(types.rlike("DECIMAL|DOUBLE|VARIANT"), reparsed).otherwise(fields)
 
-    return bind(framed, first_element)
+    parsed = _parse_object(text, data_type)
+    return bind(parsed, with_written_digits) if keep_digits else parsed
+
+
+@expression
+def parse_members(text: ColumnOrName, value_type: str = "variant") -> Column:
+    """A map of all top-level fields; null unless the text is exactly one JSON object."""
+    return _parse_object(text, f"map<string,{value_type}>")
 
 
 @expression
@@ -60,38 +70,52 @@ def may_have_key(text: ColumnOrName, *keys: str) -> Column:
 
 
 @expression
-def json_type(value: ColumnOrName, path: str = "$") -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``; null if nothing is there."""
-    stored = F.schema_of_variant(json_field(value, path))
+def is_object(value: ColumnOrName, path: str = "$") -> Column:
+    return F.try_variant_get(value, path, "struct<>").isNotNull()
+
+
+@expression
+def is_array(value: ColumnOrName, path: str = "$") -> Column:
+    return F.try_variant_get(value, path, "array<struct<>>").isNotNull()
+
+
+@expression
+def is_nested(value: ColumnOrName, path: str = "$") -> Column:
+    return is_object(value, path) | is_array(value, path)
+
+
+@expression
+def json_type(value: ColumnOrName) -> Column:
+    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``; null for a missing value."""
+    stored = F.schema_of_variant(value)
     return (
-        F.when(is_object(value, path), "object")
-        .when(is_array(value, path), "array")
+        F.when(is_object(value), "object")
+        .when(is_array(value), "array")
         .when(stored == "STRING", "string")
         .when(stored == "BOOLEAN", "boolean")
-        .when(stored == "VOID", "null")
-        .when(stored.isNotNull(), "number")
+        .when(F.is_variant_null(value), "null")
+        .when(F.isnotnull(value), "number")
     )
 
 
 @expression
 def json_scalar(value: ColumnOrName, path: str = "$") -> Column:
     """A string, number or boolean as text. Missing, null and nested values give null."""
-    nested = is_object(value, path) | is_array(value, path)
-    return F.when(~nested, F.try_variant_get(value, path, "string"))
+    return F.when(~is_nested(value, path), F.try_variant_get(value, path, "string"))
 
 
 @expression
-def json_id(value: ColumnOrName, path: str) -> Column:
+def json_id(value: ColumnOrName, path: str = "$") -> Column:
     """Like ``json_scalar``, with whole numbers in plain digits however they were written."""
     number = F.try_variant_get(value, path, "decimal(38,9)")
-    whole = (F.schema_of_variant(json_field(value, path)) == "DOUBLE") & (number % 1 == 0)
+    whole = (F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "DOUBLE") & (number % 1 == 0)
     return F.when(whole, number.cast("decimal(38,0)").cast("string")).otherwise(json_scalar(value, path))
 
 
 @expression
-def json_elements(value: ColumnOrName, path: str = "$") -> Column:
+def json_elements(value: ColumnOrName) -> Column:
     """The elements of an array; null for anything else."""
-    return F.try_variant_get(value, path, "array<variant>")
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
 @expression
@@ -101,17 +125,6 @@ def json_keys(value: ColumnOrName) -> Column:
 
 
 @expression
-def has_nested_value(value: ColumnOrName) -> Column:
-    """Whether a member of an object is itself an object or an array."""
-    objects, arrays = (
-        F.array_max(F.map_values(F.try_variant_get(value, "$", f"map<string,{shape}>")))
-        for shape in ("struct<>", "array<struct<>>")
-    )
-    return objects.isNotNull() | arrays.isNotNull()
-
-
-@expression
-def elements_or_object(value: ColumnOrName, path: str = "$") -> Column:
+def elements_or_object(value: ColumnOrName) -> Column:
     """The elements of an array, or a lone object as an array of one; null for scalars."""
-    lone = F.array(json_field(value, path))
-    return F.when(is_object(value, path), lone).otherwise(json_elements(value, path))
+    return F.when(is_object(value), F.array(value)).otherwise(json_elements(value))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.base import bind, expression
-from cartlake.functions.variants import has_nested_value, json_keys, parse_object
+from cartlake.functions.variants import is_nested, parse_members
 from cartlake.operators.joins import lookup
 from cartlake.sources.schemas import RAW_COLUMNS
 
@@ -34,7 +34,7 @@ def route_arrivals(
 
 
 def announced_loads(notifications: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per load that the notifications ask for, with the ``uri`` of its upload or null.
+    """One row per load that the notifications ask for, with the ``file`` of its upload or null.
 
     A load takes the kept copy of its generation, else the object's live file. Without a generation it
     takes the live file, else the highest generation kept.
@@ -42,10 +42,10 @@ def announced_loads(notifications: DataFrame, uploads: DataFrame) -> DataFrame:
     place = ["bucket_name", "object_name"]
     loads = route_arrivals(notifications).where("target_table IS NOT NULL").select(*LOAD_COLUMNS).distinct()
     per_object = uploads.groupBy(*place).agg(
-        F.expr("max(uri) FILTER (WHERE generation IS NULL) AS live"), F.max_by("uri", "generation").alias("highest")
+        F.expr("max(file) FILTER (WHERE generation IS NULL) AS live"), F.max_by("file", "generation").alias("highest")
     )
     return lookup(lookup(loads, uploads, [*place, "generation"]), per_object, place).selectExpr(
-        *LOAD_COLUMNS, "coalesce(uri, live, if(generation IS NULL, highest, NULL)) AS uri"
+        *LOAD_COLUMNS, "coalesce(file, live, if(generation IS NULL, highest, NULL)) AS file"
     )
 
 
@@ -57,19 +57,12 @@ def skip_blank_lines(lines: DataFrame) -> DataFrame:
 def line_problem(line: str, columns: Sequence[str]) -> Column:
     """Why a line cannot be loaded into a table with these columns; null if it can."""
 
-    def problem(record: Column) -> Column:
-        unknown = F.array_min(F.array_except(json_keys(record), F.split(F.lit(",".join(columns)), ",")))
+    def problem(members: Column) -> Column:
+        unknown = F.array_min(F.array_except(F.map_keys(members), F.lit(list(columns))))
         return F.coalesce(
-            F.when(record.isNull(), "not one JSON object"),
+            F.when(members.isNull(), "not one JSON object"),
             F.concat(F.lit("unknown field "), unknown),
-            F.when(has_nested_value(record), "nested value"),
+            F.when(F.exists(F.map_values(members), lambda value: is_nested(value)), "nested value"),
         )
 
-    return bind(parse_object(line), problem)
-
-
-@expression
-def line_record(line: str, columns: Sequence[str]) -> Column:
-    """A loadable line as a struct of text. Numbers and booleans keep their JSON text."""
-    fields = ", ".join(f"`{name}`: string" for name in columns)
-    return F.try_variant_get(parse_object(line, numbers_as_text=True), "$", f"struct<{fields}>")
+    return bind(parse_members(line), problem)

@@ -59,7 +59,8 @@ class CategoryModel:
             f" / (count(*) + {doubt})))"
             for group, prior in priors.items()
         )
-        return cls(priors, _with_features(examples).groupBy("is_first", "word").agg(F.expr(f"array({log_odds}) AS odds")))
+        weights = _with_features(examples).groupBy("is_first", "word").agg(F.expr(f"array({log_odds}) AS odds"))
+        return cls(priors, weights)
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``predicted_group`` to distinct rows with a ``product_name``; null if nothing was learned."""

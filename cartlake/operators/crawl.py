@@ -16,6 +16,7 @@ from cartlake.functions.pages import page_facts
 from cartlake.functions.text import empty_to_null
 from cartlake.operators.profiling import value_distribution
 from cartlake.operators.ranking import best_per_key, number_rows
+from cartlake.session import spread
 from cartlake.sources.schemas import CRAWLED_COLUMNS, LOG_COLUMNS, PAGE_COLUMNS
 
 # Where a storefront serves a product by id, from the host and the id.
@@ -30,7 +31,8 @@ def _read_pages(responses: DataFrame) -> DataFrame:
     facts = computed_once(page_facts(F.expr("if(http_status = 200, html, NULL)")))
     one_line = F.trim(F.regexp_replace("facts.description", r"(?U)\s+", " "))
     return (
-        responses.withColumn("facts", facts)
+        spread(responses)
+        .withColumn("facts", facts)
         .selectExpr("*", "facts.product_type IS NOT NULL AS has_product", *(f"facts.{name}" for name in PAGE_COLUMNS))
         .withColumn("description", F.substring(one_line, 1, _DESCRIPTION_LENGTH))
     )

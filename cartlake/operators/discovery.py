@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.base import computed_once
 from cartlake.functions.text import trim, url_host
-from cartlake.functions.variants import elements_or_object, json_field, json_id, parse_object
+from cartlake.functions.variants import elements_or_object, json_id, parse_fields
 from cartlake.operators.ranking import number_rows
 from cartlake.operators.staging import ORDER_EVENT, filter_events
 
@@ -43,9 +44,10 @@ def cart_product_counts(events: DataFrame) -> DataFrame:
     """Cart lines per trimmed id over all paid carts, repeated orders and test stores included."""
     return (
         filter_events(events, ORDER_EVENT)
-        .select(json_field(parse_object("payload"), "$.cart_products").alias("cart"))
+        .select(parse_fields("payload", "cart_products")["cart_products"].alias("cart"))
         .select(F.explode(elements_or_object("cart")).alias("item"))
-        .groupBy(trim(json_id("item", "$.product_id")).alias("product_id"))
+        .select(computed_once(json_id("item", "$.product_id")).alias("product_id"))
+        .groupBy(trim("product_id").alias("product_id"))
         .agg(F.count("*").alias("event_count"))
         .where("product_id != ''")
     )

@@ -12,7 +12,7 @@ from cartlake.functions.documents import PATH_COUNTS, clean_fields, clean_json_w
 from cartlake.functions.money import percent
 from cartlake.operators.joins import lookup
 from cartlake.operators.staging import PERSONAL_COLUMNS
-from cartlake.session import materialize
+from cartlake.session import materialize, spread
 from cartlake.sources.schemas import COLLECTION_TABLES, EVENT_COLLECTION, LINEAGE_COLUMNS, RAW_COLUMNS
 
 _NAMED_EVENT_TYPES = 4
@@ -20,7 +20,7 @@ _NAMED_EVENT_TYPES = 4
 
 def sanitize_documents(documents: DataFrame) -> DataFrame:
     """Every JSON object with keys that are safe as column names, and the paths of those keys."""
-    rewritten = documents.withColumn("result", computed_once(clean_json_with_paths("doc_json")))
+    rewritten = spread(documents).withColumn("result", computed_once(clean_json_with_paths("doc_json")))
     return rewritten.select("doc_id", "collection_name", "result.*").where("clean_json IS NOT NULL")
 
 
@@ -46,7 +46,7 @@ def raw_record(run_id: str, exported_at: datetime) -> Column:
 
 def to_raw_layer(documents: DataFrame, collection: str, run_id: str, exported_at: datetime) -> DataFrame:
     """The readable documents of a collection as rows of its raw table."""
-    records = documents.where(F.col("collection_name") == collection).select(
+    records = spread(documents.where(F.col("collection_name") == collection)).select(
         computed_once(raw_record(run_id, exported_at)).alias("record")
     )
     columns = RAW_COLUMNS[COLLECTION_TABLES[collection]]
@@ -62,7 +62,7 @@ def profile_documents(documents: DataFrame, event_field: str = "collection") ->
     path = ["collection_name", "path"]
     sums = [F.sum("present").alias("present"), F.sum("empty").alias("empty"), F.min("example").alias("example")]
     counts = materialize(
-        documents.select("collection_name", "doc_json")
+        spread(documents.select("collection_name", "doc_json"))
         .mapInArrow(partial(count_paths, event_field=event_field), from_arrow_schema(PATH_COUNTS))
         .groupBy(*path, "type", "event_type")
         .agg(*sums)

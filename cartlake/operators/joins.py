@@ -36,6 +36,7 @@ def lookup_range(rows: DataFrame, point: str, ranges: DataFrame, low: str, high:
     line = materialize(sorted_slices(points.unionByName(starts, allowMissingColumns=True), order))
 
     # A slice may begin in the middle of a range, so each is given the last range of the slices before.
+    # This window sees one row per slice.
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         line.groupBy(SLICE)

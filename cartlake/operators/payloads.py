@@ -12,12 +12,12 @@ from cartlake.functions.text import clean_string
 from cartlake.functions.variants import (
     elements_or_object,
     is_object,
-    json_field,
     json_keys,
     json_scalar,
     json_type,
     may_have_key,
-    parse_object,
+    parse_fields,
+    parse_members,
 )
 from cartlake.operators.sampling import sample_fraction
 
@@ -35,8 +35,8 @@ _OPTION_FIELDS = ("option_label", "option_id", "value_label", "value_id", "alloy
 def json_type_census(events: DataFrame, fields: Sequence[str] = MIXED_TYPE_FIELDS) -> DataFrame:
     """Events per top-level payload field and JSON type. Missing fields are not counted."""
     return (
-        events.select(parse_object("payload").alias("document"))
-        .select(*(json_type("document", f"$.{name}").alias(name) for name in fields))
+        events.select(parse_fields("payload", *fields).alias("fields"))
+        .select(*(json_type(f"fields.{name}").alias(name) for name in fields))
         .unpivot([], list(fields), "field_name", "json_type")
         .groupBy("field_name", "json_type")
         .agg(F.count("json_type").alias("event_count"))
@@ -46,7 +46,7 @@ def json_type_census(events: DataFrame, fields: Sequence[str] = MIXED_TYPE_FIELD
 
 def json_key_census(events: DataFrame) -> DataFrame:
     """Events per event type and top-level payload key."""
-    keys = F.explode(json_keys(parse_object("payload")))
+    keys = F.explode(F.map_keys(parse_members("payload", "string")))
     return (
         events.select(F.col("collection").alias("event_type"), keys.alias("payload_key"))
         .groupBy("event_type", "payload_key")
@@ -55,28 +55,32 @@ def json_key_census(events: DataFrame) -> DataFrame:
 
 
 def estimate_key_census(events: DataFrame, percent: float = 5, seed: int = 0) -> DataFrame:
-    """``json_key_census`` estimated from a sample, so that only the sampled payloads are parsed."""
-    census = json_key_census(sample_fraction(events, "event_id", percent, seed))
+    """``json_key_census`` estimated from a sample, so that only the sampled payloads are parsed.
+
+    ``events`` must be read from Parquet. A row is drawn by its id and its place in its file, so the copies
+    of an event are drawn independently, and the draw does not depend on how the files are split.
+    """
+    census = json_key_census(sample_fraction(events, F.struct("event_id", "_metadata.row_index"), percent, seed))
     estimate = F.round(F.col("sample_count") * 100 / percent).cast("long")
     return census.withColumnRenamed("event_count", "sample_count").withColumn("estimated_count", estimate)
 
 
 @expression
-def _text_field(name: str) -> Column:
+def _text_field(value: str) -> Column:
     """A string or number. The tracker writes the boolean false for "no campaign"."""
-    text = json_scalar("document", f"$.{name}")
-    return F.when(~text.isin("true", "false") | (json_type("document", f"$.{name}") == "string"), text)
+    return F.when(F.schema_of_variant(value) != "BOOLEAN", json_scalar(value))
 
 
 def extract_payload_fields(events: DataFrame) -> DataFrame:
     """The campaign, search, price and recommendation fields of each distinct event with a readable payload."""
     position = F.coalesce(to_long("recommendation_clicked_position"), to_long("recommendation_product_position"))
+    fields = parse_fields("payload", *_TEXT_FIELDS, *_OTHER_FIELDS, keep_digits=True)
     return (
-        events.withColumn("document", computed_once(parse_object("payload", numbers_as_text=True)))
-        .where("document IS NOT NULL")
+        events.withColumn("fields", computed_once(fields))
+        .where("fields IS NOT NULL")
         .withColumns({
-            **{name: _text_field(name) for name in _TEXT_FIELDS},
-            **{name: json_scalar("document", f"$.{name}") for name in _OTHER_FIELDS},
+            **{name: _text_field(f"fields.{name}") for name in _TEXT_FIELDS},
+            **{name: json_scalar(f"fields.{name}") for name in _OTHER_FIELDS},
         })
         .withColumns({
             **{name: clean_string(name) for name in _TEXT_FIELDS},
@@ -95,7 +99,7 @@ def extract_payload_fields(events: DataFrame) -> DataFrame:
 
 def normalize_options(events: DataFrame) -> DataFrame:
     """One row per element of each distinct event's ``option``, which is an array or a single object."""
-    option = json_field(parse_object("payload", numbers_as_text=True), "$.option")
+    option = parse_fields("payload", "option", keep_digits=True)["option"]
     return (
         events.where(may_have_key("payload", "option"))
         .select("event_id", option.alias("option"))

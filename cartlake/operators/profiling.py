@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.addresses import is_ip
-from cartlake.functions.base import computed_once, expression, sql_literal
+from cartlake.functions.base import expression, sql_literal
 from cartlake.functions.casts import from_epoch, safe_cast, to_long
 from cartlake.functions.money import percent
-from cartlake.functions.variants import json_elements, json_id, may_have_key, parse_object
+from cartlake.functions.variants import json_elements, json_id, may_have_key, parse_fields
 from cartlake.operators.ranking import top_k
 
 # Sketches with 2^14 buckets, whose typical error is 0.8%.
@@ -152,14 +152,12 @@ def product_join_coverage(events: DataFrame, products: DataFrame) -> DataFrame:
     in_columns = events.selectExpr(
         "stack(2, 'product_id', product_id, 'viewing_product_id', viewing_product_id) AS (id_source, id)"
     )
+    fields = ("recommendation_product_id", "cart_products")
+    carted = F.transform(json_elements("fields.cart_products"), lambda item: json_id(item, "$.product_id"))
     in_payloads = (
-        events.where(may_have_key("payload", "recommendation_product_id", "cart_products"))
-        .select(computed_once(parse_object("payload")).alias("document"))
-        .select(
-            F.array(json_id("document", "$.recommendation_product_id")).alias("recommended"),
-            F.transform(json_elements("document", "$.cart_products"), lambda item: json_id(item, "$.product_id"))
-            .alias("carted"),
-        )
+        events.where(may_have_key("payload", *fields))
+        .select(parse_fields("payload", *fields).alias("fields"))
+        .select(F.array(json_id("fields.recommendation_product_id")).alias("recommended"), carted.alias("carted"))
         .selectExpr("stack(2, 'recommendation_product_id', recommended, 'cart_products', carted) AS (id_source, ids)")
         .selectExpr("id_source", "explode(ids) AS id")
     )

@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.base import ColumnOrName
 from cartlake.session import materialize
 
 _TICKETS = 2**63
 
 
-def _ticket(key: str, seed: int) -> Column:
+def _ticket(key: ColumnOrName, seed: int) -> Column:
     """A uniform number below ``_TICKETS`` that depends on the key and the seed, not on the row's position."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
 
 
-def sample_fraction(df: DataFrame, key: str, percent: float = 5, seed: int = 0) -> DataFrame:
+def sample_fraction(df: DataFrame, key: ColumnOrName, percent: float = 5, seed: int = 0) -> DataFrame:
     """Each row with a chance of ``percent`` in 100. Rows with the same key are drawn together."""
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be above 0 and at most 100, not {percent}")

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.base import expression
-from cartlake.functions.casts import epoch_time, iso_time, says_true, to_double, to_long, to_rounded_long
+from cartlake.functions.casts import epoch_time, id_number, iso_time, says_true, to_double, to_long, to_rounded_long
 from cartlake.functions.categories import category_group
 from cartlake.functions.devices import device_type, is_bot
 from cartlake.functions.keys import customer_identity, device_hash, email_hash, pii_hash
 from cartlake.functions.money import RATE, line_amounts, parse_price
 from cartlake.functions.options import item_options, option_value
 from cartlake.functions.text import clean_string, normalize_id, trim, trimmed_id, url_host
-from cartlake.functions.variants import json_elements, json_scalar, parse_object
+from cartlake.functions.variants import json_elements, json_scalar, parse_fields
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import best_per_key
 
@@ -67,7 +67,7 @@ def _hashed_identifiers(salt: str) -> dict[str, Column]:
 @expression
 def cart_items(payload: str) -> Column:
     """The elements of a payload's cart; null if the payload is unreadable or the cart is no array."""
-    return json_elements(parse_object(payload, numbers_as_text=True), "$.cart_products")
+    return json_elements(parse_fields(payload, "cart_products", keep_digits=True)["cart_products"])
 
 
 @expression
@@ -221,7 +221,7 @@ def _event_columns() -> dict[str, Column]:
         "event_type": F.col("collection"),
         "event_time": epoch_time("time_stamp"),
         "store_domain": url_host("current_url"),
-        **{name: to_long(trimmed_id(name)) for name in ("store_id", "product_id", "viewing_product_id")},
+        **{name: id_number(name) for name in ("store_id", "product_id", "viewing_product_id")},
         "order_id": normalize_id("order_id"),
         "device_type": device_type("user_agent"),
         "is_bot": is_bot("user_agent"),

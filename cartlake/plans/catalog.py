@@ -22,8 +22,9 @@ from cartlake.plans import demo
 from cartlake.plans.reporting import log_report
 from cartlake.session import materialize, new_folder, run_together
 from cartlake.sources.handoff import read_crawl_log, read_handoff, read_lines, write_handoff, write_lines
+from cartlake.sources.inputs import InputTables
 from cartlake.sources.schemas import LOG_COLUMNS, SCHEMAS, text_schema
-from cartlake.sources.tables import WRITE_COLUMN, Batch, InputTables, StoredTable, small_table
+from cartlake.sources.tables import WRITE_COLUMN, Batch, StoredTable, small_table
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +76,8 @@ def publish_work_list(
     spark: SparkSession, folder: CatalogFolder, preferred_hosts: Sequence[str], limit: int | None = None
 ) -> DataFrame:
     """Write and return the products that still need fetching; with ``limit``, the head of that queue."""
-    pending = crawl.pending_products(read_handoff(spark, folder.id_list, _ID_LIST), read_crawl_log(spark, folder.crawl_log))
+    products = read_handoff(spark, folder.id_list, _ID_LIST)
+    pending = crawl.pending_products(products, read_crawl_log(spark, folder.crawl_log))
     hosts = read_lines(spark, folder.host_list, "host", position="host_rank")
     work = crawl.plan_fetches(pending, hosts, preferred_hosts, limit=limit)
     write_handoff(work, folder.work_list, order_by=["queue_position"])
@@ -108,8 +110,7 @@ def _upsert_catalog(records: DataFrame, catalog: str, upsert: Callable[..., Data
         ),
         lambda: log_report("catalog", counts),
     )
-    if changes.kept:
-        log.info("the catalog has %d products and the log %d", sum(changes), changes.inserted + changes.updated)
+    log.info("the catalog has %d products, the deduplicated log %d", sum(changes), changes.inserted + changes.updated)
     return merged
 
 

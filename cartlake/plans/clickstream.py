@@ -6,7 +6,7 @@ from cartlake.operators import clickstream, payloads
 from cartlake.operators.identities import resolve_identities
 from cartlake.plans import demo
 from cartlake.plans.models import Models
-from cartlake.sources.tables import InputTables
+from cartlake.sources.inputs import InputTables
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ class ProjectFolders:
 
 def _as_documents(table: DataFrame, collection: str, key: str) -> DataFrame:
     return table.select(
-        F.col(key).alias("doc_id"), F.lit(collection).alias("collection_name"), F.to_json(F.struct("*")).alias("doc_json")
+        F.col(key).alias("doc_id"),
+        F.lit(collection).alias("collection_name"),
+        F.to_json(F.struct("*")).alias("doc_json"),
     )
 
 
@@ -49,12 +51,13 @@ def run_project(
     """Load the events, enrich them with locations and products, and build and test the warehouse.
 
     Every step knows ``run_id``, so a stopped run can be started again, and a finished one changes nothing.
+    Loads append: a later run with another id should be given only the documents that are new.
     """
-    spark, raw_folder = documents.sparkSession, f"{folders.warehouse}/raw"
+    spark = documents.sparkSession
     events = documents.where(F.col("collection_name") == EVENT_COLLECTION)
 
     def locate_visitors() -> DataFrame:
-        _, raw = export_and_load(events, folders.landing, raw_folder, run_id, run_time, [EVENT_COLLECTION])
+        _, raw = export_and_load(events, folders.landing, folders.warehouse, run_id, run_time, [EVENT_COLLECTION])
         return refresh_locations(raw.read("events"), ip_ranges, folders.operational)
 
     def load_products() -> DataFrame:
@@ -66,7 +69,7 @@ def run_project(
     enrichment = _as_documents(locations, "ip_locations", "ip").unionByName(
         _as_documents(products, "products", "product_id")
     )
-    export, raw = export_and_load(enrichment, folders.landing, raw_folder, run_id, run_time)
+    export, raw = export_and_load(enrichment, folders.landing, folders.warehouse, run_id, run_time)
     build, _ = run_together(
         spark,
         lambda: refresh_warehouse(raw.tables(), lookup_files, folders.warehouse, salt, namespace),

@@ -12,10 +12,11 @@ from cartlake.operators import arrivals
 from cartlake.operators import documents as document_operators
 from cartlake.plans import demo
 from cartlake.session import new_folder
+from cartlake.sources.inputs import RAW_FOLDER, InputTables
 from cartlake.sources.landing import RawLayer, list_uploads
 from cartlake.sources.parts import PartExport
 from cartlake.sources.schemas import COLLECTION_TABLES, EVENT_COLLECTION, RAW_KEYS, SCHEMAS
-from cartlake.sources.tables import InputTables, small_table
+from cartlake.sources.tables import small_table
 
 COLLECTIONS = tuple(COLLECTION_TABLES)
 DOCUMENTS_PER_PART = 1_000_000
@@ -79,7 +80,7 @@ def reconcile_load(export: PartExport, documents: DataFrame, raw: RawLayer, run_
 def export_and_load(
     documents: DataFrame,
     landing: str,
-    raw_folder: str,
+    warehouse: str,
     run_id: str,
     exported_at: datetime,
     collections: Sequence[str] = COLLECTIONS,
@@ -88,7 +89,7 @@ def export_and_load(
     spark = documents.sparkSession
     export = load_file_export(spark, landing, run_id, exported_at, collections)
     export.run(documents)
-    raw = RawLayer(spark, raw_folder)
+    raw = RawLayer(spark, f"{warehouse}/{RAW_FOLDER}")
     raw.load_uploads(list_uploads(spark, landing, bucket=landing.rstrip("/").rpartition("/")[2]))
     return export, raw
 
@@ -133,8 +134,8 @@ def export_load_reconcile(
 ) -> DataFrame:
     """Move all three collections into the raw tables of a warehouse. A mismatch is reported, not raised."""
     documents = InputTables(spark, data_dir)["source_documents"]
-    raw_folder = f"{warehouse or new_folder(spark, 'warehouse')}/raw"
-    export, raw = export_and_load(documents, landing or new_folder(spark, "landing"), raw_folder, run_id, exported_at)
+    landing, warehouse = landing or new_folder(spark, "landing"), warehouse or new_folder(spark, "warehouse")
+    export, raw = export_and_load(documents, landing, warehouse, run_id, exported_at)
     return reconcile_load(export, documents, raw, run_id)
 
 

@@ -7,7 +7,8 @@ from cartlake.operators.checks import check_unique, require_none
 from cartlake.plans.reporting import log_report
 from cartlake.session import new_folder, run_together
 from cartlake.sources.handoff import write_handoff
-from cartlake.sources.tables import InputTables, StoredTable
+from cartlake.sources.inputs import InputTables
+from cartlake.sources.tables import StoredTable
 
 
 def refresh_locations(events: DataFrame, ranges: DataFrame, target: str) -> DataFrame:

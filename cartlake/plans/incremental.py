@@ -19,7 +19,8 @@ from cartlake.plans import demo
 from cartlake.plans.models import Models
 from cartlake.plans.warehouse import MONTH, SALES_CLUSTERING, with_month
 from cartlake.session import materialize, new_folder, scratch_scope
-from cartlake.sources.tables import Batch, InputTables, StoredTable
+from cartlake.sources.inputs import InputTables
+from cartlake.sources.tables import Batch, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ _RUN = "_run_id"
 
 def _without_superseded(rows: DataFrame) -> DataFrame:
     superseded = rows.where("supersedes IS NOT NULL").selectExpr("supersedes AS source_event_id")
-    current = rows.join(superseded, "source_event_id", "left_anti").select(rows.columns)
+    current = rows.join(superseded, "source_event_id", "left_anti").selectExpr(*rows.columns)
     return current.withColumn("supersedes", F.lit(None).cast("string"))
 
 

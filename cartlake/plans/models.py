@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators import dimensions, facts, mart, staging
 from cartlake.session import materialize, run_together
-from cartlake.sources.tables import InputTables
+from cartlake.sources.inputs import InputTables
 
 DIMENSIONS = tuple(f"dim_{name}" for name in dimensions.UNKNOWN_MEMBERS)
 LAYERS = {

@@ -10,9 +10,10 @@ from cartlake.operators.profiling import TypeRule, per_table
 from cartlake.operators.sampling import sample_rows
 from cartlake.plans.reporting import log_report
 from cartlake.session import materialize, new_folder
+from cartlake.sources.inputs import InputTables
 from cartlake.sources.inventory import describe_table
 from cartlake.sources.schemas import LINEAGE_COLUMNS, RAW_KEYS
-from cartlake.sources.tables import InputTables, StoredTable
+from cartlake.sources.tables import StoredTable
 
 RAW_TABLE_KEYS = {f"raw_{table}": key for table, key in RAW_KEYS.items()}
 
@@ -52,7 +53,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tables with their stored columns, types, row counts and sizes."""
     tables = InputTables(spark, data_dir)
-    return per_table({name: describe_table(spark, tables.path(name)) for name in RAW_TABLE_KEYS})
+    return per_table({name: describe_table(tables.as_stored(name)) for name in RAW_TABLE_KEYS})
 
 
 def raw_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

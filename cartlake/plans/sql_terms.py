@@ -30,13 +30,17 @@ def host(url: str) -> str:
     return f"lower(nullif(regexp_extract({url}, '^https?://([^/:?#]+)', 1), ''))"
 
 
+def _cast_if(text: str, pattern: str, data_type: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END"
+
+
 def integer(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({trimmed(text)}, '[+-]?[0-9]+') THEN try_cast({trimmed(text)} AS BIGINT) END"
+    return _cast_if(trimmed(text), "[+-]?[0-9]+", "BIGINT")
 
 
 def number(text: str, data_type: str = "DOUBLE") -> str:
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"CASE WHEN regexp_full_match({trimmed(text)}, '{pattern}') THEN try_cast({trimmed(text)} AS {data_type}) END"
+    return _cast_if(trimmed(text), pattern, data_type)
 
 
 def rounded(text: str) -> str:
@@ -64,7 +68,7 @@ def json_object(text: str) -> str:
 
 
 def scalar(value: str, path: str) -> str:
-    return f"CASE WHEN json_type({value}, '{path}') NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string({value}, '{path}') END"
+    return f"if(json_type({value}, '{path}') IN ('OBJECT', 'ARRAY'), NULL, json_extract_string({value}, '{path}'))"
 
 
 def scalar_id(value: str, path: str) -> str:

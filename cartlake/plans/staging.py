@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.operators import audit, staging
 from cartlake.plans import demo
 from cartlake.plans.models import Models
-from cartlake.sources.tables import InputTables
+from cartlake.sources.inputs import InputTables
 
 
 def stg_checkout_orders(spark: SparkSession, data_dir: str, salt: str = demo.SALT) -> DataFrame:

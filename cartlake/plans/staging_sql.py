@@ -42,7 +42,9 @@ STG_CHECKOUT_ORDERS = f"SELECT * EXCLUDE (cart) FROM ({_ORDERS})"
 
 def _option(label: str) -> str:
     options = t.elements("item", "$.option")
-    return t.scalar(f"[o FOR o IN {options} IF json_extract_string(o, '$.option_label') = '{label}'][1]", "$.value_label")
+    return t.scalar(
+        f"[o FOR o IN {options} IF json_extract_string(o, '$.option_label') = '{label}'][1]", "$.value_label"
+    )
 
 
 STG_ORDER_LINES = t.having(

@@ -1,10 +1,10 @@
 """Refreshing the sales warehouse, whole or one table at a time.
 
 A warehouse folder holds ``<layer>/<model>``, ``lookups/<name>`` and ``reports/data_tests``, each a
-``StoredTable``.
+``StoredTable``, and the ``RawLayer`` under ``raw`` if files were loaded into it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,10 +19,10 @@ from cartlake.plans.quality import QualityResult, run_data_tests
 from cartlake.session import new_folder, run_together
 from cartlake.sources import metastore
 from cartlake.sources.handoff import read_seed
+from cartlake.sources.inputs import LOOKUP_FOLDER
+from cartlake.sources.schemas import LOOKUPS
 from cartlake.sources.tables import StoredTable
 
-LOOKUPS = ("store_currency", "exchange_rates")
-
 # The partition column of the sales fact and the mart: yyyy-MM, or "unknown" for lines without a time.
 MONTH = "order_month"
 SALES_CLUSTERING = {
@@ -43,12 +43,12 @@ class Warehouse:
         self.spark, self.root = spark, root
 
     def table(self, name: str) -> StoredTable:
-        path = f"{self.root}/{LAYER_OF.get(name, 'lookups')}/{name}"
+        path = f"{self.root}/{LAYER_OF.get(name, LOOKUP_FOLDER)}/{name}"
         if name in SALES_CLUSTERING:
             return StoredTable(self.spark, path, partition_by=[MONTH], cluster_by=SALES_CLUSTERING[name])
         return StoredTable(self.spark, path)
 
-    def replace(self, name: str, model: DataFrame, verify=None) -> DataFrame:
+    def replace(self, name: str, model: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Replace a model's table and return the stored rows."""
         rows = with_month(model) if name in SALES_CLUSTERING else model
         return self.table(name).replace(rows, verify).drop(MONTH)

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A warehouse build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -71,6 +73,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Share the rows of an input with fewer files than cores among all of them, before costly per-row work.
+
+    A gzip file or a Parquet row group is read by one task however large it is.
+    """
+    few_files = not df.isStreaming and len(df.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism
+    return df.hint("rebalance") if few_files else df
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that ``materialize`` made inside the block."""

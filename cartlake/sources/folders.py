@@ -73,6 +73,7 @@ class Folder:
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
     def remove(self) -> None:
+        """Remove the folder. Only for scratch folders that the calling job has just made under a new name."""
         self._fs.delete(self._at(""), True)
 
 

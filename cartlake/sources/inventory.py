@@ -1,21 +1,20 @@
-"""What a stored Parquet table consists of, read from metadata only."""
+"""What a stored Parquet table consists of. No column is read, only metadata."""
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cartlake.sources.folders import Folder, escape_glob
 from cartlake.sources.tables import small_table
 
 
 def _required_columns(table: DataFrame) -> set[str]:
     """The columns that a file's footer declares non-null. Spark itself reads every column as nullable."""
-    spark = table.sparkSession
-    apache = spark._jvm.org.apache
-    path = apache.hadoop.fs.Path(unquote(min(table.inputFiles())))
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    footer = apache.parquet.hadoop.ParquetFileReader.open(apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, settings))
+    if not (files := table.inputFiles()):
+        return set()
+    apache = table.sparkSession._jvm.org.apache
+    settings = table.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    file = apache.parquet.hadoop.util.HadoopInputFile.fromPath(apache.hadoop.fs.Path(unquote(min(files))), settings)
+    footer = apache.parquet.hadoop.ParquetFileReader.open(file)
     try:
         fields = footer.getFileMetaData().getSchema().getFields()
         return {field.getName() for field in fields if field.getRepetition().name() == "REQUIRED"}
@@ -24,7 +23,7 @@ def _required_columns(table: DataFrame) -> set[str]:
 
 
 def column_catalog(table: DataFrame) -> DataFrame:
-    """Position, name, type and nullability of each column of a table read from Parquet."""
+    """Position, name, type and nullability of each column."""
     required = _required_columns(table)
     columns = [
         (position, field.name, field.dataType.simpleString().upper(), field.name not in required)
@@ -34,10 +33,17 @@ def column_catalog(table: DataFrame) -> DataFrame:
     return small_table(table.sparkSession, columns, schema)
 
 
-def describe_table(spark: SparkSession, path: str) -> DataFrame:
-    """The ``column_catalog`` of the table at ``path``, with its rows and gigabytes on every line."""
-    table = spark.read.parquet(escape_glob(path))
-    return column_catalog(table).withColumns({
-        "row_count": table.selectExpr("count(*)").scalar(),
-        "size_gb": F.round(F.lit(Folder(spark, path).size() / 1e9), 2),
-    })
+def table_stats(table: DataFrame) -> DataFrame:
+    """One row: the table's rows, and the gigabytes of the files that hold them."""
+    if not table.inputFiles():
+        return table.selectExpr("count(*) AS row_count", "0d AS size_gb")
+    files = table.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    return files.selectExpr(
+        "coalesce(sum(count), 0) AS row_count", "round(coalesce(sum(file_size), 0) / 1e9, 2) AS size_gb"
+    )
+
+
+def describe_table(table: DataFrame) -> DataFrame:
+    """The ``column_catalog`` with the ``table_stats`` on every line."""
+    stats = table_stats(table).selectExpr("struct(*)").scalar()
+    return column_catalog(table).withColumn("stats", stats).select("*", "stats.*").drop("stats")

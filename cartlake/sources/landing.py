@@ -19,10 +19,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.arrivals import LOAD_COLUMNS, line_problem, line_record, route_arrivals, skip_blank_lines
+from cartlake.functions.variants import quote_fractions
+from cartlake.operators.arrivals import LOAD_COLUMNS, line_problem, route_arrivals, skip_blank_lines
 from cartlake.session import run_together
 from cartlake.sources.folders import Folder, Journal, escape_glob
-from cartlake.sources.schemas import RAW_COLUMNS, text_schema
+from cartlake.sources.schemas import RAW_COLUMNS, SCHEMAS, text_schema
 from cartlake.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,9 @@ log = logging.getLogger(__name__)
 _INCOMING = "staging/*/incoming"
 _LISTING_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_UPLOAD_SCHEMA = "uri string, bucket_name string, object_name string, generation long"
+_UPLOAD_SCHEMA = "file struct<uri: string, size: long>, bucket_name string, object_name string, generation long"
+_READ_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "lineSep": "\n"}
+_LARGE_FILE_BYTES = 256 * 2**20
 _GENERATION = r"#(-?[0-9]+)\.gz\z"
 
 _LEDGER = "ledger"
@@ -51,11 +54,11 @@ def _describe(files: DataFrame, zone: Folder, bucket: str | None) -> DataFrame:
     encoded = F.expr(f"substring(path, {len(zone.path) + 2})")
     relative = F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), encoded)
     located = files.select(
-        F.col("_metadata.file_path").alias("uri"),
+        F.expr("struct(_metadata.file_path AS uri, length AS size) AS file"),
         F.concat(F.lit(f"{bucket}/" if bucket else ""), relative).alias("name"),
     )
     return located.select(
-        "uri",
+        "file",
         F.substring_index("name", "/", 1).alias("bucket_name"),
         F.regexp_replace("name", f"^[^/]*/|{_GENERATION}", "").alias("object_name"),
         F.regexp_extract("name", _GENERATION, 1).try_cast("long").alias("generation"),
@@ -90,6 +93,52 @@ class _Verdict(NamedTuple):
     reason: str | None = None
 
 
+def _paths(files: Collection[Row]) -> list[str]:
+    return sorted(escape_glob(unquote(file.uri)) for file in files)
+
+
+def _lines(spark: SparkSession, files: Collection[Row]) -> DataFrame:
+    """The ``uri`` and text of the non-blank lines. One task must unzip a large file, but others parse it."""
+    pieces = []
+    for is_large in {file.size > _LARGE_FILE_BYTES for file in files}:
+        alike = [file for file in files if (file.size > _LARGE_FILE_BYTES) == is_large]
+        text = spark.read.options(**_READ_OPTIONS).text(_paths(alike))
+        lines = text.selectExpr("_metadata.file_path AS uri", "value AS line")
+        pieces.append(lines.hint("rebalance") if is_large else lines)
+    return skip_blank_lines(reduce(DataFrame.unionByName, pieces))
+
+
+def _records(spark: SparkSession, files: Collection[Row], table: str) -> DataFrame:
+    """The ``uri`` and the columns of valid files' records. Numbers and booleans keep their JSON text."""
+    schema = SCHEMAS[f"raw_{table}"]
+    if any(file.size > _LARGE_FILE_BYTES for file in files):
+        return _lines(spark, files).select("uri", F.inline(F.array(F.from_json(quote_fractions("line"), schema))))
+    # After inspection, the only lines that this reader cannot parse are blank ones.
+    records = spark.read.options(**_READ_OPTIONS).json(_paths(files), schema, mode="DROPMALFORMED")
+    return records.selectExpr("_metadata.file_path AS uri", "*")
+
+
+def _inspect(spark: SparkSession, files: set[Row], table: str) -> dict[Row, _Verdict]:
+    """Check every line of the files against the table's columns."""
+    verdicts = dict.fromkeys(files, _Verdict("loaded", bad_lines=0))
+    readable = {file.uri: file for file in files}
+    while readable:
+        checked = _lines(spark, readable.values()).withColumn("problem", line_problem("line", RAW_COLUMNS[table]))
+        try:
+            counts = checked.groupBy("uri").agg(F.count("*"), F.count("problem"), F.min("problem")).collect()
+        except (PySparkException, Py4JJavaError) as error:
+            message = str(error)
+            named = [uri for uri in readable if uri.partition(":")[2] in message]
+            if not (named and _DAMAGED_ARCHIVE.search(message)):
+                raise
+            verdicts[readable.pop(max(named, key=len))] = _Verdict("rejected", reason="damaged gzip file")
+            continue
+        for uri, lines, bad, problem in counts:
+            verdicts[readable[uri]] = _Verdict("rejected", bad, 0, problem) if bad else _Verdict("loaded", 0, lines)
+        break
+    return verdicts
+
+
 class RawLayer:
     """The three raw tables and the ledger of every load ever tried.
 
@@ -125,12 +174,12 @@ class RawLayer:
         self.load(route_arrivals(uploads).where("target_table IS NOT NULL"))
 
     def load(self, loads: DataFrame, files_per_step: int = 10_000) -> None:
-        """Carry out the distinct loads (``LOAD_COLUMNS`` and a ``uri``) that the ledger does not have.
+        """Carry out the distinct loads (``LOAD_COLUMNS`` and a ``file``) that the ledger does not have.
 
         One bad line rejects its whole file. Spark's readers take lists of paths, so the names of
         ``files_per_step`` files at a time are fetched from the cluster; their lines never are.
         """
-        pending = loads.select(*LOAD_COLUMNS, "uri").join(self.ledger(), "load_id", "left_anti").toLocalIterator()
+        pending = loads.select(*LOAD_COLUMNS, "file").join(self.ledger(), "load_id", "left_anti").toLocalIterator()
         while step := list(islice(pending, files_per_step)):
             self._load_step(step)
 
@@ -145,7 +194,7 @@ class RawLayer:
 
         entries = []
         for (table, its_loads), verdicts in zip(by_table.items(), outcomes):
-            entries += [(*(load[name] for name in LOAD_COLUMNS), *verdicts[load.uri]) for load in its_loads]
+            entries += [(*(load[name] for name in LOAD_COLUMNS), *verdicts[load.file]) for load in its_loads]
             if any(verdict.output_rows for verdict in verdicts.values()):
                 state[table] = [*state.get(table, []), piece]
 
@@ -156,38 +205,13 @@ class RawLayer:
         self._journal.save({**state, _LEDGER: [*earlier, piece]})
         log.info("recorded %d loads in %s", len(entries), self.path)
 
-    def _append(self, table: str, loads: list[Row], piece: str) -> dict[str | None, _Verdict]:
+    def _append(self, table: str, loads: list[Row], piece: str) -> dict[Row | None, _Verdict]:
         """Write the rows of the files that pass inspection, and return the verdict on every file."""
-        verdicts = self._inspect(table, {load.uri for load in loads} - {None}) | {None: _Verdict("missing")}
-        accepted = [(load.uri, load.load_id) for load in loads if verdicts[load.uri].output_rows]
-        if accepted:
+        verdicts = _inspect(self.spark, {load.file for load in loads} - {None}, table) | {None: _Verdict("missing")}
+        if accepted := [load for load in loads if verdicts[load.file].output_rows]:
+            pairs = [(load.file.uri, load.load_id) for load in accepted]
             # At most ``files_per_step`` rows are broadcast.
-            load_ids = F.broadcast(small_table(self.spark, accepted, "uri string, _load_id string"))
-            lines = self._lines({uri for uri, _ in accepted}).join(load_ids, "uri")
-            records = lines.withColumn("record", line_record("line", RAW_COLUMNS[table]))
-            records.select("record.*", "_load_id").write.parquet(f"{self.path}/{table}/{piece}")
+            load_ids = F.broadcast(small_table(self.spark, pairs, "uri string, _load_id string"))
+            records = _records(self.spark, {load.file for load in accepted}, table).join(load_ids, "uri")
+            records.drop("uri").write.parquet(f"{self.path}/{table}/{piece}")
         return verdicts
-
-    def _inspect(self, table: str, uris: set[str]) -> dict[str, _Verdict]:
-        verdicts = dict.fromkeys(uris, _Verdict("loaded", 0))
-        while uris:
-            checked = self._lines(uris).select("uri", line_problem("line", RAW_COLUMNS[table]).alias("problem"))
-            try:
-                files = checked.groupBy("uri").agg(F.count("*"), F.count("problem"), F.min("problem")).collect()
-            except (PySparkException, Py4JJavaError) as error:
-                message = str(error)
-                damaged = max((uri for uri in uris if uri.partition(":")[2] in message), key=len, default=None)
-                if not (damaged and _DAMAGED_ARCHIVE.search(message)):
-                    raise
-                verdicts[damaged] = _Verdict("rejected", reason="damaged gzip file")
-                uris = uris - {damaged}
-                continue
-            for uri, lines, bad_lines, problem in files:
-                verdicts[uri] = _Verdict("rejected", bad_lines, 0, problem) if bad_lines else _Verdict("loaded", 0, lines)
-            break
-        return verdicts
-
-    def _lines(self, uris: Collection[str]) -> DataFrame:
-        reader = self.spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
-        lines = reader.text([escape_glob(unquote(uri)) for uri in sorted(uris)], lineSep="\n")
-        return skip_blank_lines(lines.selectExpr("_metadata.file_path AS uri", "value AS line"))

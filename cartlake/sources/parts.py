@@ -9,9 +9,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, astuple, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.session import spread
 from cartlake.sources.folders import Folder, Journal, escape_glob
 from cartlake.sources.tables import small_table
 
@@ -53,6 +54,26 @@ class Progress:
     high_water_mark: str | None = None
     done: bool = False
 
+    def advance(self, tally: Row) -> None:
+        self.high_water_mark = tally.mark
+        self.exported_count += tally.lines
+        self.rejected_count += tally.documents - tally.lines
+        if tally.lines:
+            self.first_id = tally.first_id if self.first_id is None else self.first_id
+            self.last_id = tally.last_id
+
+
+def _tally(slot: int) -> Column:
+    """What a write saw of the collection in this slot. It is observed on the way, so it costs no scan."""
+    seen, exported = f"slot = {slot}", f"slot = {slot} AND line IS NOT NULL"
+    return F.expr(f"""
+        struct(count_if({seen}) AS documents,
+               count_if({exported}) AS lines,
+               max(if({seen}, doc_id, NULL)) AS mark,
+               min(if({exported}, doc_id, NULL)) AS first_id,
+               max(if({exported}, doc_id, NULL)) AS last_id) AS slot_{slot}
+    """)
+
 
 class PartExport:
     """An export of document collections to numbered part files under ``target``.
@@ -134,13 +155,7 @@ class PartExport:
 
         for name, tally in zip(names, tallies):
             if tally.documents:
-                entry = progress.setdefault(name, Progress())
-                entry.high_water_mark = tally.mark
-                entry.rejected_count += tally.documents - tally.lines
-                entry.exported_count += tally.lines
-                if tally.lines:
-                    entry.first_id = tally.first_id if entry.first_id is None else entry.first_id
-                    entry.last_id = tally.last_id
+                progress.setdefault(name, Progress()).advance(tally)
             if name in progress:
                 progress[name].done = last_ids[name] is None
                 log.info("%s of %s: %s", self._name, name, progress[name])
@@ -164,30 +179,21 @@ class PartExport:
         sample = sorted(row.doc_id for row in ids.orderBy(F.xxhash64("doc_id")).take(steps * _IDS_SAMPLED_PER_STEP))
         return sorted({sample[len(sample) * step // steps] for step in range(1, steps)}) if sample else []
 
-    def _write(self, documents: DataFrame, names: list[str], work: str) -> list:
-        """Write the parts of all collections in one pass, and count per collection what was written."""
-        if self._ordered:
-            documents = documents.repartitionByRange("collection_name", "doc_id")
-        rows = documents.withColumns({
-            "slot": F.array_position(F.lit(names), F.col("collection_name")) - 1, "line": self._line,
-        })
+    def _write(self, documents: DataFrame, names: list[str], work: str) -> list[Row]:
+        """Write the parts of all collections in one pass, and return each collection's ``_tally``."""
+        documents = documents.repartitionByRange("collection_name", "doc_id") if self._ordered else spread(documents)
+        slot = F.array_position(F.lit(names), F.col("collection_name")) - 1
         observation = Observation()
-        rows = rows.observe(observation, *(
-            F.expr(f"""
-                struct(count_if(slot = {slot}) AS documents,
-                       count(if(slot = {slot}, line, NULL)) AS lines,
-                       max(if(slot = {slot}, doc_id, NULL)) AS mark,
-                       min(if(slot = {slot} AND line IS NOT NULL, doc_id, NULL)) AS first_id,
-                       max(if(slot = {slot} AND line IS NOT NULL, doc_id, NULL)) AS last_id) AS slot_{slot}
-            """)
-            for slot in range(len(names))
-        )).selectExpr(
-            "slot", "line IS NOT NULL AS readable", "doc_id", "coalesce(line, to_json(struct(doc_id, doc_json))) AS line"
+        rows = (
+            documents.withColumns({"slot": slot, "line": self._line})
+            .observe(observation, *map(_tally, range(len(names))))
+            .withColumn("readable", F.isnotnull("line"))
+            .withColumn("line", F.expr("coalesce(line, to_json(struct(doc_id, doc_json)))"))
         )
         if self._ordered:
             rows = rows.sortWithinPartitions("slot", "readable", "doc_id")
-        writer = rows.drop("doc_id").write.partitionBy("slot", "readable").option("maxRecordsPerFile", self._part_size)
-        writer.text(f"{self._root.path}/{work}", compression="gzip")
+        writer = rows.select("slot", "readable", "line").write.partitionBy("slot", "readable")
+        writer.option("maxRecordsPerFile", self._part_size).text(f"{self._root.path}/{work}", compression="gzip")
         return [observation.get[f"slot_{slot}"] for slot in range(len(names))]
 
     def _number_parts(self, work: str, names: list[str], progress: dict[str, Progress]) -> list[tuple[str, str]]:

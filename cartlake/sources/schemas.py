@@ -27,6 +27,9 @@ RAW_KEYS = {"events": "event_id", "ip_locations": "ip", "products": "product_id"
 EVENT_COLLECTION = "summary"
 COLLECTION_TABLES = {EVENT_COLLECTION: "events", "ip_locations": "ip_locations", "products": "products"}
 
+# The two hand-kept tables.
+LOOKUPS = ("store_currency", "exchange_rates")
+
 # What a product page says, what a crawl adds to that, and the header of the crawl log.
 PAGE_COLUMNS = ("product_name", "sku", "price", "currency", "category", "image_url", "description")
 CRAWLED_COLUMNS = (*PAGE_COLUMNS, "source_url", "host", "crawled_at")

@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartlake.sources.folders import Folder, Journal, escape_glob
-from cartlake.sources.schemas import SCHEMAS
 
 # Tells a ``combine`` function which write a row came from. Later writes sort higher.
 WRITE_COLUMN = "write_id"
@@ -25,21 +24,6 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-class InputTables(dict):
-    """The tables ``<name>.parquet`` of a folder by name, each opened on first use."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        super().__init__()
-        self._spark, self._data_dir = spark, data_dir
-
-    def path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
-
-    def __missing__(self, name: str) -> DataFrame:
-        self[name] = self._spark.read.schema(SCHEMAS[name]).parquet(escape_glob(self.path(name)))
-        return self[name]
-
-
 class Batch(NamedTuple):
     """Identifies a write, so that repeating it does nothing. Numbers rise within a source."""
 
@@ -126,7 +110,7 @@ class StoredTable(VersionedFolder):
             raise FileNotFoundError(f"no table has been written to {self.path}")
         rows = self._scan(folders, StructType.fromJson(state["schema"]))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+            rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*rows.columns)
         if self._combine and len(folders) > 1:
             rows = self._combine(rows)
         return rows.drop(WRITE_COLUMN)

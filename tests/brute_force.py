@@ -142,8 +142,16 @@ def geolocate(events: Iterable[dict], ranges: list[dict]) -> list[dict]:
             place = next((entry for entry in ranges if entry["ip_from"] <= key <= entry["ip_to"]), {})
             row["geo_status"] = "NOT_FOUND"
             if place.get("country_code") not in (None, "", "-") and "INVALID" not in place["country_code"]:
-                row.update(geo_status="FOUND", country_code=place["country_code"], country_name=place.get("country_name"))
-                row.update({name: place[name] for name in ("region_name", "city_name") if place.get(name) not in (None, "", "-")})
+                row.update(
+                    geo_status="FOUND", country_code=place["country_code"], country_name=place.get("country_name")
+                )
+                row.update(
+                    {
+                        name: place[name]
+                        for name in ("region_name", "city_name")
+                        if place.get(name) not in (None, "", "-")
+                    }
+                )
                 row.update({name: to_float(place.get(name)) for name in ("latitude", "longitude")})
         rows.append(row)
     return rows
@@ -241,7 +249,9 @@ def product_page(html: str | None) -> dict:
             page.find("meta", property="product:price:amount")
             + page.find("meta", itemprop="price") + page.find(None, itemprop="price")
         ),
-        "currency": content(page.find("meta", property="product:price:currency") + page.find("meta", itemprop="priceCurrency")),
+        "currency": content(
+            page.find("meta", property="product:price:currency") + page.find("meta", itemprop="priceCurrency")
+        ),
         "category": step.get("name") or (step["item"].get("name") if isinstance(step.get("item"), dict) else None),
         "image_url": content(page.find("meta", property="og:image")),
     }

@@ -8,8 +8,9 @@ from cartlake.operators.category_model import CategoryModel
 from cartlake.plans import catalog
 from cartlake.plans.catalog import CatalogFolder, catalog_table
 from cartlake.sources.handoff import read_crawl_log, write_handoff
+from cartlake.sources.inputs import InputTables
 from cartlake.sources.schemas import LOG_COLUMNS
-from cartlake.sources.tables import Batch, InputTables, small_table
+from cartlake.sources.tables import Batch, small_table
 from tests import brute_force
 from tests.shop import checkout, item, response
 from tests.support import assert_same_rows, records, stored_rows, table, tuples
@@ -23,7 +24,9 @@ def folder(tmp_path):
 
 
 def _view(product_id: str | None, host: str, **columns) -> dict:
-    return {"collection": "view_product_detail", "product_id": product_id, "current_url": f"https://{host}/p", **columns}
+    return {
+        "collection": "view_product_detail", "product_id": product_id, "current_url": f"https://{host}/p", **columns
+    }
 
 
 def _write_log(spark, folder: CatalogFolder, *entries: dict) -> None:
@@ -36,7 +39,12 @@ def test_discovery(spark, folder):
         _view("1", "a.shop.example"), _view(" 1\t", "b.shop.example"), _view("1.0", "other.example"),
         _view(None, "a.shop.example", viewing_product_id="2", current_url=""),
         _view("", "a.shop.example", viewing_product_id="3"), _view(" ", "a.shop.example"),
-        _view("4", "a.shop.example", collection="product_view_all_recommend_clicked", referrer_url="https://c.shop.example"),
+        _view(
+            "4",
+            "a.shop.example",
+            collection="product_view_all_recommend_clicked",
+            referrer_url="https://c.shop.example",
+        ),
         _view("5", "a.shop.example", collection="view_listing_page"),
         checkout("e1", "1", [item(1.0, 5, "1"), item(6, 1, "1"), item([7], 1, "1"), None], "stage"),
         checkout("e2", "1", item("6", 1, "1")),
@@ -49,7 +57,11 @@ def test_discovery(spark, folder):
 
 
 def test_work_list(spark, folder):
-    events = [_view(f"{number:02d}", f"h{number % 13:02d}.shop.example") for number in range(30) for _ in range(1 + number // 25)]
+    events = [
+        _view(f"{number:02d}", f"h{number % 13:02d}.shop.example")
+        for number in range(30)
+        for _ in range(1 + number // 25)
+    ]
     catalog.publish_discovery(table(spark, "raw_events", events), "shop", folder)
 
     head = catalog.publish_work_list(spark, folder, ["unseen.shop.example"], limit=2)
@@ -74,13 +86,19 @@ def test_work_list(spark, folder):
 @pytest.fixture
 def stocked(spark, folder):
     catalog_table(spark, folder.catalog).replace(table(spark, "product_catalog", [
-        {"product_id": "1", "success": False, "error": "old", "sku": "old", "crawled_at": "2099", "_source_file": "old.csv"},
+        {
+            "product_id": "1", "success": False, "error": "old", "sku": "old", "crawled_at": "2099",
+            "_source_file": "old.csv",
+        },
         {"product_id": "9", "product_name": "Kept", "price": 9.0},
     ]))
     _write_log(
         spark, folder,
         {"product_id": "1", "success": "False", "http_status": "503", "product_name": ""},
-        {"product_id": "1", "success": "True", "http_status": "200", "product_name": "First", "price": "1,5", "crawled_at": "1"},
+        {
+            "product_id": "1", "success": "True", "http_status": "200", "product_name": "First", "price": "1,5",
+            "crawled_at": "1",
+        },
         {"product_id": "1", "success": "True", "product_name": ' "New",\n', "price": "2.5", "crawled_at": "2"},
         {"product_id": "1", "success": "True", "product_name": "Tied", "crawled_at": "2"},
         {"product_id": "01", "success": "False", "http_status": "404", "error": "not_found"},
@@ -118,13 +136,17 @@ def test_merging_overwrites_only_crawled_columns(spark, stocked):
 
 
 def test_only_pending_products_take_new_pages(spark, stocked):
-    events = table(spark, "raw_events", [_view(product_id, "a.shop.example") for product_id in ("01", "2", "3", "4", "5", "9")])
+    events = table(
+        spark, "raw_events", [_view(product_id, "a.shop.example") for product_id in ("01", "2", "3", "4", "5", "9")]
+    )
     responses = table(spark, "crawl_responses", [
         response(1, "01", "Revived"), response(2, "2", "Renamed"), response(3, "3", None, http_status=503),
         response(5, "3", "Later"), response(4, "3", "Three"), response(6, "4", None, http_status=404),
         response(7, "5", None), response(8, "undiscovered", "Stray"),
     ])
-    assert tuples(catalog.update_catalog(events, responses, "shop", stocked, "crawl_2").drop("event_count", "category")) == [
+    assert tuples(
+        catalog.update_catalog(events, responses, "shop", stocked, "crawl_2").drop("event_count", "category")
+    ) == [
         ("01", "not_found", 0, "not_found", None), ("2", "crawled", 0, "crawled", "Two"),
         ("3", "pending", 3, "crawled", "Three"), ("4", "pending", 1, "not_found", None),
         ("5", "pending", 1, "pending", None), ("9", "pending", 0, "pending", "Kept"),
@@ -163,7 +185,9 @@ def test_category_model_keeps_up_with_a_first_word_rule(spark, data_dir, scale,
 
 def test_category_model_on_unseen_names_and_without_examples(spark):
     examples = small_table(
-        spark, [("Band One", "Rings"), ("Band Two", "Rings"), ("Hoop Three", "Earrings")], "product_name string, known_group string"
+        spark,
+        [("Band One", "Rings"), ("Band Two", "Rings"), ("Hoop Three", "Earrings")],
+        "product_name string, known_group string",
     )
     names = small_table(spark, [("HOOP Four",), ("💍",)], "product_name string")
     assert tuples(CategoryModel.fit(examples).predict(names), "predicted_group") == [("Earrings",), ("Rings",)]

@@ -18,13 +18,19 @@ from tests.support import SPREAD_OUT, assert_same_rows, records, run_sql, settin
 def test_sessions_end_only_after_the_full_gap(spark):
     seconds = {"a": [-1, 1_799, 3_599, 3_599, 5_400, 86_399, 86_400], "b": [0], " ": [0]}
     events = [
-        {"event_id": f"{device}{index}", "device_id": device, "time_stamp": str(second), "collection": "checkout" if index == 1 else None}
+        {
+            "event_id": f"{device}{index}",
+            "device_id": device,
+            "time_stamp": str(second),
+            "collection": "checkout" if index == 1 else None,
+        }
         for device, times in seconds.items()
         for index, second in enumerate(times)
     ]
     sessions = clickstream.device_sessions(table(spark, "raw_events", [*events, *events[:2], {"device_id": "a"}]), "s")
     spans = sessions.selectExpr(
-        "device_hash", "session_number", "unix_seconds(session_start)", "unix_seconds(session_end)", "event_count", "furthest_step"
+        "device_hash", "session_number", "unix_seconds(session_start)", "unix_seconds(session_end)", "event_count",
+        "furthest_step",
     )
     a, b = (brute_force.hashed(f"device:{device}", "s") for device in "ab")
     assert tuples(spans) == sorted(
@@ -33,7 +39,9 @@ def test_sessions_end_only_after_the_full_gap(spark):
 
 
 def test_funnel_has_every_step(spark):
-    events = table(spark, "raw_events", [{"collection": name} for name in ("checkout", "checkout", "checkout_success", None)])
+    events = table(
+        spark, "raw_events", [{"collection": name} for name in ("checkout", "checkout", "checkout_success", None)]
+    )
     assert tuples(clickstream.event_funnel(events), "step_number", "event_count", "pct_of_previous") == [
         (1, 0, None), (2, 0, None), (3, 2, None), (4, 1, 50.0),
     ]
@@ -41,7 +49,9 @@ def test_funnel_has_every_step(spark):
 
 def test_country_funnel_of_the_test_tables(spark, data_dir):
     events = list({row["event_id"]: row for row in stored_rows(data_dir, "raw_events")}.values())
-    countries = {row["ip"]: row["country_code"] for row in brute_force.geolocate(events, stored_rows(data_dir, "ip_ranges"))}
+    countries = {
+        row["ip"]: row["country_code"] for row in brute_force.geolocate(events, stored_rows(data_dir, "ip_ranges"))
+    }
     types = defaultdict(Counter)
     for event in events:
         types[countries.get(event["ip"])][event["collection"]] += 1
@@ -86,7 +96,9 @@ def test_payload_fields(spark):
         "recommendation_product_id": 7, "recommendation_clicked_position": 2.5, "recommendation_product_position": "3",
         "recommendation": "TRUE", "show_recommendation": 1,
     }
-    rows = sorted(records(payloads.extract_payload_fields(_events_with(spark, first, {}, []))), key=lambda row: row["event_id"])
+    rows = sorted(
+        records(payloads.extract_payload_fields(_events_with(spark, first, {}, []))), key=lambda row: row["event_id"]
+    )
     assert [{name: value for name, value in row.items() if value is not None} for row in rows] == [
         {
             "event_id": "0", "utm_medium": "false", "price": Decimal("12.5"), "recommendation_product_id": "7",
@@ -101,7 +113,10 @@ def test_options_of_both_shapes(spark):
         spark, {"option": [{"value_id": 1.0, "alloy": [], "B": None}, "x"]}, {"option": {"alloy": "", "💍": 1, "￿": 2}},
         {"option": ""}, {"option": []}, {"nested": {"option": {}}},
     )
-    assert tuples(payloads.normalize_options(events), "event_id", "option_number", "source_shape", "option_keys", "value_id", "alloy") == [
+    assert tuples(
+        payloads.normalize_options(events), "event_id", "option_number", "source_shape", "option_keys", "value_id",
+        "alloy",
+    ) == [
         ("0", 1, "array", ("B", "alloy", "value_id"), "1.0", None),
         ("0", 2, "array", None, None, None),
         ("1", 1, "object", ("alloy", "￿", "💍"), None, ""),
@@ -113,14 +128,18 @@ def test_components_of_a_chain_a_hub_and_loners_spread_over_many_tasks(spark):
     nodes = [f"{rng.getrandbits(40):010x}" for _ in range(700)]
     links = [*zip(nodes[:200], nodes[1:201]), *((nodes[300], node) for node in nodes[301:500])]
     links += [tuple(rng.choices(nodes[500:], k=2)) for _ in range(90)] + [(node, node) for node in nodes[250:260]]
-    with settings(spark, {**SPREAD_OUT, "spark.sql.shuffle.partitions": "4", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+    with settings(
+        spark, {**SPREAD_OUT, "spark.sql.shuffle.partitions": "4", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+    ):
         result = tuples(connected_components(small_table(spark, links, "a string, b string"), links_per_task=60))
     assert result == sorted((node, min(component)) for component in brute_force.components(links) for node in component)
 
 
 def _persons(events: list[dict], salt: str) -> list[dict]:
     def identifiers(event: dict):
-        for kind, prefix, column in (("user", "user:", "user_id_db"), ("device", "device:", "device_id"), ("email", "", "email_address")):
+        for kind, prefix, column in (
+            ("user", "user:", "user_id_db"), ("device", "device:", "device_id"), ("email", "", "email_address")
+        ):
             if value := brute_force.cleaned(event.get(column)):
                 yield brute_force.hashed(prefix + (value if prefix else value.lower()), salt), kind
 
@@ -144,4 +163,6 @@ def test_identities_of_odd_events(spark, events):
 
 
 def test_identities_of_the_test_tables(spark, data_dir):
-    assert_same_rows(jobs.resolve_customer_identities(spark, data_dir), _persons(stored_rows(data_dir, "raw_events"), demo.SALT))
+    assert_same_rows(
+        jobs.resolve_customer_identities(spark, data_dir), _persons(stored_rows(data_dir, "raw_events"), demo.SALT)
+    )

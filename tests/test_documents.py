@@ -23,7 +23,9 @@ def dump(texts: list[str], collection: str = "summary") -> list[dict]:
 def random_documents(count: int) -> list[str]:
     rng = random.Random(3)
     keys = ["a", "a b", "a-b", "a.b", "3d", "_3d", "größe", "💍", "", "$oid2", "ip"]
-    scalars = [None, True, 0, -1.5, "", " - ", 'say "hi"\n\\', {"$oid": "ab"}, {"$date": "2021"}, {"$numberDecimal": "1.50"}]
+    scalars = [
+        None, True, 0, -1.5, "", " - ", 'say "hi"\n\\', {"$oid": "ab"}, {"$date": "2021"}, {"$numberDecimal": "1.50"}
+    ]
 
     def value(depth: int):
         shape = rng.random() if depth else 0
@@ -57,8 +59,9 @@ def test_sanitizing_the_test_tables(spark, data_dir):
 
 def test_raw_values_keep_their_text(spark):
     text = (
-        '{"_id": {"$oid": "x"}, "order id": 3000000001.0, "cat_id": 1.50, "ip": " ", "store_id": "", "collect_id": null,'
-        ' "api_version": false, "resolution": [1.0, {"a b": true}], "local_time": {"$date": "2021"}, "payload": 1}'
+        '{"_id": {"$oid": "x"}, "order id": 3000000001.0, "cat_id": 1.50, "ip": " ", "store_id": "",'
+        ' "collect_id": null, "api_version": false, "resolution": [1.0, {"a b": true}],'
+        ' "local_time": {"$date": "2021"}, "payload": 1}'
     )
     source = table(spark, "source_documents", dump([text, *UNREADABLE]) + dump(["{}"], "other"))
     (row,) = records(documents.to_raw_layer(source, "summary", "run_7", datetime(2021, 2, 1, tzinfo=UTC)))
@@ -71,14 +74,18 @@ def test_raw_values_keep_their_text(spark):
 
 
 def test_profile_matches_brute_force(spark):
-    source = dump(random_documents(300) + UNREADABLE) + dump(['{"a": [{"x": 1e3}, {"y": 2}]}', '{"a": "-"}', "{}"], "other")
+    source = dump(random_documents(300) + UNREADABLE) + dump(
+        ['{"a": [{"x": 1e3}, {"y": 2}]}', '{"a": "-"}', "{}"], "other"
+    )
     profile = documents.profile_documents(table(spark, "source_documents", source))
     assert_same_rows(profile.drop("example"), brute_force.profile_documents(source))
 
 
 def test_profile_examples_are_short_and_never_personal(spark):
     # The address and the email are made up.
-    texts = ['{"a": "-", "b": "", "ip": "11.0.0.1", "c": {"email_address": "a@b.example"}}', json.dumps({"a": "x" * 50})]
+    texts = [
+        '{"a": "-", "b": "", "ip": "11.0.0.1", "c": {"email_address": "a@b.example"}}', json.dumps({"a": "x" * 50})
+    ]
     profile = documents.profile_documents(table(spark, "source_documents", dump(texts)))
     assert tuples(profile.where("example IS NOT NULL"), "path", "example") == [("a", "x" * 40)]
 
@@ -94,12 +101,16 @@ def test_profile_of_the_test_tables(spark, data_dir):
 def test_reading_a_dump_loses_no_line(spark, tmp_path):
     write_gzip(tmp_path / "dump.jsonl.gz", {"_id": {"$oid": "a1"}}, {"_id": "b2"}, "", '{"_id": ')
     rows = tuples(read_documents(spark, str(tmp_path), "summary"), "doc_json", "doc_id", "collection_name")
-    assert [row[1:] for row in rows] == [(brute_force.hashed('{"_id": ', ""), "summary"), ("b2", "summary"), ("a1", "summary")]
+    assert [row[1:] for row in rows] == [
+        (brute_force.hashed('{"_id": ', ""), "summary"), ("b2", "summary"), ("a1", "summary")
+    ]
 
 
 @pytest.fixture(scope="module")
 def population(spark):
-    return spark.range(30_000).selectExpr("id", "CASE WHEN id < 7 THEN 'small' WHEN id % 3 > 0 THEN 'large' END AS kind")
+    return spark.range(30_000).selectExpr(
+        "id", "CASE WHEN id < 7 THEN 'small' WHEN id % 3 > 0 THEN 'large' END AS kind"
+    )
 
 
 def test_fixed_size_sample_is_exact_uniform_and_repeatable(population):

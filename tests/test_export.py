@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from cartlake.plans import export
+from cartlake.plans import demo, export
 from cartlake.sources.folders import Folder, Journal
 from cartlake.sources.landing import RawLayer
 from cartlake.sources.schemas import COLLECTION_TABLES, LINEAGE_COLUMNS, RAW_KEYS
@@ -84,14 +84,19 @@ def test_a_stop_before_or_after_saving_loses_and_repeats_nothing(
 
 def test_nothing_to_export(spark, tmp_path):
     nothing = table(spark, "source_documents", [])
-    exporter, raw = export.export_and_load(nothing, f"{tmp_path}/landing", f"{tmp_path}/raw", "run", export.demo.RUN_TIME)
+    exporter, raw = export.export_and_load(nothing, f"{tmp_path}/landing", str(tmp_path), "run", demo.RUN_TIME)
     assert tuples(export.reconcile_export(exporter, nothing)) == []
-    assert tuples(export.reconcile_load(exporter, nothing, raw, "run")) == [(name, 0, 0, 0, 0, "OK") for name in RAW_KEYS]
+    assert tuples(export.reconcile_load(exporter, nothing, raw, "run")) == [
+        (name, 0, 0, 0, 0, "OK") for name in RAW_KEYS
+    ]
 
 
 def _without_lineage(df) -> list[dict]:
     rows = records(df.drop(*LINEAGE_COLUMNS))
-    return [row | {"payload": json.dumps(json.loads(row["payload"]), sort_keys=True)} if "payload" in row else row for row in rows]
+    return [
+        row | {"payload": json.dumps(json.loads(row["payload"]), sort_keys=True)} if "payload" in row else row
+        for row in rows
+    ]
 
 
 def test_export_of_the_test_tables(spark, data_dir):
@@ -106,13 +111,17 @@ def test_export_of_the_test_tables(spark, data_dir):
 
 def test_flattened_events_of_the_test_tables(spark, data_dir):
     flattened = export.flatten_events_to_raw(spark, data_dir)
-    assert_same_rows(_without_lineage(flattened), brute_force.raw_rows(stored_rows(data_dir, "source_documents"), "summary"))
+    assert_same_rows(
+        _without_lineage(flattened), brute_force.raw_rows(stored_rows(data_dir, "source_documents"), "summary")
+    )
     assert set(tuples(flattened, *LINEAGE_COLUMNS)) == {("run_manual", "2021-02-01T00:00:00+00:00")}
 
 
 def test_documents_reach_the_raw_tables_once(spark, data_dir, tmp_path):
     source = stored_rows(data_dir, "source_documents")
-    reports = [tuples(export.export_load_reconcile(spark, data_dir, f"{tmp_path}/landing", str(tmp_path))) for _ in range(2)]
+    reports = [
+        tuples(export.export_load_reconcile(spark, data_dir, f"{tmp_path}/landing", str(tmp_path))) for _ in range(2)
+    ]
     expected = []
     for collection, name in COLLECTION_TABLES.items():
         rows = brute_force.raw_rows(source, collection)

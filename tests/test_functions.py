@@ -12,7 +12,16 @@ from cartlake.sources.tables import small_table
 from tests.brute_force import hashed
 from tests.support import evaluate, records, settings, tuples
 
-_DOCUMENT = variants.parse_object
+
+def _field(keep_digits: bool = False):
+    return variants.parse_fields("value", "a", keep_digits=keep_digits)["a"]
+
+
+OBJECTS = {
+    ' {"a": 1}\t': True, "{}": True, '{"a": 1} x': False, '{"a": 1}]': False, '{"a": 1},{"b": 2}': False,
+    '{"a": 1': False, '[{"a": 1}]': False, "1": False, "null": False, '""': False, '{"b": NaN}': False,
+    "{'a': 1}": False, '{"b": "\t"}': False, "": False, None: False,
+}
 CASES = {
     "clean_string": (
         lambda: text.clean_string("value"),
@@ -89,15 +98,10 @@ CASES = {
             "Bangles": "Bracelets", "Set-Pieces": "Sets", "Gift Sets": "Other", "ACASĂ": "Unknown", None: "Unknown",
         },
     ),
-    "parse_object": (
-        lambda: _DOCUMENT("value").isNotNull(),
-        {
-            ' {"a": 1}\t': True, "{}": True, '{"a": 1} x': False, '{"a": 1}]': False, '{"a": 1},{"b": 2}': False,
-            '{"a": 1': False, '[{"a": 1}]': False, "1": False, '{"a": NaN}': False, "": False, None: False,
-        },
-    ),
+    "parse_fields": (lambda: variants.parse_fields("value", "a").isNotNull(), OBJECTS),
+    "parse_members": (lambda: variants.parse_members("value", "string").isNotNull(), OBJECTS),
     "json_scalar": (
-        lambda: variants.json_scalar(_DOCUMENT("value", numbers_as_text=True), "$.a"),
+        lambda: variants.json_scalar(_field(keep_digits=True)),
         {
             '{"a": 1.50}': "1.50", '{"a" : -1E3 }': "-1E3", '{"a": true}': "true", '{"a": "[1]"}': "[1]",
             r'{"a": "b\": 1.0, c"}': 'b": 1.0, c', '{"a": ": 1.0,"}': ": 1.0,", '{"a": 01}': None,
@@ -105,21 +109,21 @@ CASES = {
         },
     ),
     "json_id": (
-        lambda: variants.json_id(_DOCUMENT("value"), "$.a"),
+        lambda: variants.json_id(_field()),
         {
             '{"a": 10000.0}': "10000", '{"a": 3000000001.00}': "3000000001", '{"a": 1.2e10}': "12000000000",
             '{"a": "7.0"}': "7.0", '{"a": 7.5}': "7.5", '{"a": "x"}': "x", '{"a": [7]}': None,
         },
     ),
     "json_type": (
-        lambda: variants.json_type(_DOCUMENT("value"), "$.a"),
+        lambda: variants.json_type(_field()),
         {
             '{"a": 1}': "number", '{"a": 1e3}': "number", '{"a": "1"}': "string", '{"a": null}': "null",
             '{"a": []}': "array", '{"a": {}}': "object", '{"a": false}': "boolean", "{}": None,
         },
     ),
     "option_value": (
-        lambda: option_value(item_options(_DOCUMENT("value")), "alloy"),
+        lambda: option_value(item_options(F.parse_json("value")), "alloy"),
         {
             json.dumps({"option": options}): expected
             for options, expected in [
@@ -157,7 +161,9 @@ def test_line_amount_is_rounded_once_from_the_unrounded_price(spark):
 
 def test_percent_rounds_halves_up(spark):
     counts = small_table(spark, [(1, 0), (1, 800), (2, 3), (201, 20_000)], "part long, whole long")
-    assert tuples(counts.withColumn("pct", money.percent("part", "whole")), "pct") == [(None,), (0.13,), (1.01,), (66.67,)]
+    assert tuples(counts.withColumn("pct", money.percent("part", "whole")), "pct") == [
+        (None,), (0.13,), (1.01,), (66.67,)
+    ]
 
 
 def test_calendar_is_utc_and_iso(spark):

@@ -29,7 +29,9 @@ def test_addresses_are_read_as_the_standard_library_reads_them(spark):
         for number in range(max(int(bound, 16) - 1, 0), int(bound, 16) + 2)
     ]
     groups = ["", "0", "1", "00a", "FFFF", "3a01", "12345", "g", "11.2.3.4", "1.2.3.256"]
-    spellings = [":".join(rng.choices(groups, [4, 5, 5, 5, 5, 5, 1, 1, 2, 1], k=rng.randint(2, 10))) for _ in range(4_000)]
+    spellings = [
+        ":".join(rng.choices(groups, [4, 5, 5, 5, 5, 5, 1, 1, 2, 1], k=rng.randint(2, 10))) for _ in range(4_000)
+    ]
     odd = [
         " 11.0.0.1\t", "011.0.0.1", "999.1.1.1", "11.0.0", "11.0.0.1:80", "11.0.0.1%eth0", "11.0.0.1/24", "١.1.1.1",
         "::", ":::", "fe80::1%eth0", "fe80::1%", "1:2:3:4:5:6:7::", "1::2:3:4:5:6:7:8", "::ffff:10.0.0.1", "-", " ",
@@ -47,7 +49,9 @@ def test_statuses_and_placeholders(spark):
         _range("11.0.4.0/24", None),
         _range("10.0.0.0/8", "QB"),
     ]
-    ips = ["11.0.0.0", "11.0.0.0", " 11.0.0.255", "11.0.1.0", "11.0.2.1", "11.0.3.1", "11.0.4.1", "10.0.0.1", "x", "", None]
+    ips = [
+        "11.0.0.0", "11.0.0.0", " 11.0.0.255", "11.0.1.0", "11.0.2.1", "11.0.3.1", "11.0.4.1", "10.0.0.1", "x", "", None
+    ]
     events = table(spark, "raw_events", [{"ip": ip} for ip in ips])
     located = geo.geolocate_ips(geo.ip_event_counts(events), table(spark, "ip_ranges", ranges))
     place, nowhere = ("QA", "-", None, " - ", 1.5, None), (None,) * 6

@@ -31,7 +31,9 @@ def _outcomes(raw: RawLayer, *columns: str) -> dict:
     return {name.rpartition("/")[2]: tuple(rest) for name, *rest in tuples(raw.ledger(), "object_name", *columns)}
 
 
-def test_one_bad_line_rejects_only_its_file(spark, zone, raw):
+@pytest.mark.parametrize("large_file_bytes", [60, 2**20])
+def test_one_bad_line_rejects_only_its_file(spark, zone, raw, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(landing, "_LARGE_FILE_BYTES", large_file_bytes)
     bad_lines = {
         "cut": ('{"event_id": "x', "not one JSON object"),
         "trailing": ('{"event_id": "x"} retry', "not one JSON object"),
@@ -70,13 +72,17 @@ def test_damaged_archives_are_rejected(spark, zone, raw):
     (zone / f"a/{EVENTS}/plain.jsonl.gz").write_text('{"event_id": "not compressed"}\n')
     raw.load_uploads(list_uploads(spark, str(zone)))
     assert _outcomes(raw, "output_rows", "reason") == {
-        "fine.jsonl.gz": (3_000, None), "cut.jsonl.gz": (0, "damaged gzip file"), "plain.jsonl.gz": (0, "damaged gzip file"),
+        "fine.jsonl.gz": (3_000, None),
+        "cut.jsonl.gz": (0, "damaged gzip file"),
+        "plain.jsonl.gz": (0, "damaged gzip file"),
     }
 
 
 def test_routing_of_odd_names_and_generations(spark, zone, raw):
     for path in (
-        f"a/{EVENTS}/sub/x y+[1]{{2}}.jsonl.gz", f"b/{EVENTS}/%5Fz%3A.jsonl.gz#7.gz", f"b/{EVENTS}/%5Fz%3A.jsonl.gz#8.gz",
+        f"a/{EVENTS}/sub/x y+[1]{{2}}.jsonl.gz",
+        f"b/{EVENTS}/%5Fz%3A.jsonl.gz#7.gz",
+        f"b/{EVENTS}/%5Fz%3A.jsonl.gz#8.gz",
         "a/staging/products/incoming/p.jsonl.gz", f"a/{EVENTS}/x.csv.gz", f"a/old/{EVENTS}/x.jsonl.gz",
         "a/staging/returns/incoming/x.jsonl.gz", "a/staging/events/done/x.jsonl.gz",
     ):
@@ -131,7 +137,9 @@ def test_watched_paths_are_taken_once_across_restarts(spark, zone, raw, tmp_path
 
 def test_redelivered_notifications_load_nothing(spark, zone, raw, tmp_path):
     def announce(*messages: tuple[str, int | None]):
-        rows = [{"bucket_name": "a", "object_name": f"{EVENTS}/{name}", "generation": number} for name, number in messages]
+        rows = [
+            {"bucket_name": "a", "object_name": f"{EVENTS}/{name}", "generation": number} for name, number in messages
+        ]
         table(spark, "file_notifications", rows).coalesce(1).write.parquet(str(tmp_path / "messages"), mode="append")
         stream = read_stream(spark, str(tmp_path / "messages"), "file_notifications")
         ingest_notifications(stream, str(zone), raw.path, str(tmp_path / "checkpoint")).awaitTermination()
@@ -148,4 +156,6 @@ def test_redelivered_notifications_load_nothing(spark, zone, raw, tmp_path):
         (None, "loaded", 4), (5, "loaded", 3), (9, "loaded", 2), (10, "loaded", 1), (11, "missing", 0),
     ]
     assert raw.read("events").count() == 10
-    assert ("gcs_load_" + sha256(f"a/{EVENTS}/x.jsonl.gz#".encode()).hexdigest()[:32],) in tuples(raw.ledger(), "load_id")
+    assert ("gcs_load_" + sha256(f"a/{EVENTS}/x.jsonl.gz#".encode()).hexdigest()[:32],) in tuples(
+        raw.ledger(), "load_id"
+    )

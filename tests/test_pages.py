@@ -4,7 +4,7 @@ import pytest
 
 from cartlake.operators import crawl
 from cartlake.plans import catalog
-from cartlake.sources.tables import InputTables
+from cartlake.sources.inputs import InputTables
 from tests import brute_force
 from tests.support import assert_same_rows, final_plan, records, stored_rows, table, tuples
 
@@ -25,13 +25,17 @@ def trail(*steps) -> dict:
 PAGES = {
     "no page": (None, {}),
     "nested graph": (
-        block({"@graph": [[{"@graph": {"@type": ["Thing", "Product"], "name": "A", "offers": [{"lowPrice": 9}, {}]}}]]}),
+        block(
+            {"@graph": [[{"@graph": {"@type": ["Thing", "Product"], "name": "A", "offers": [{"lowPrice": 9}, {}]}}]]}
+        ),
         {"is_product": True, "product_name": "A", "price": "9"},
     ),
     "product behind another key": (block({"mainEntity": product(name="A")}), {}),
     "first non-empty value of each column": (
         block('{"@type": "Product", "name": "broken",}')
-        + block([product(name="", sku=7, image=[], offers={"price": 0.0}), product(name="B", sku="x", image=["i", "j"])])
+        + block(
+            [product(name="", sku=7, image=[], offers={"price": 0.0}), product(name="B", sku="x", image=["i", "j"])]
+        )
         + block('{"@type": "Product", "category": ["a", 2], "offers": {"price": 12.50, "priceCurrency": "EUR"}}'),
         {
             "is_product": True, "product_name": "B", "sku": "7", "image_url": "i", "category": "a > 2",
@@ -81,7 +85,10 @@ PAGES = {
 @pytest.fixture(scope="module")
 def extracted(spark):
     responses = [{"product_id": name, "http_status": 200, "html": html} for name, (html, _) in PAGES.items()]
-    return {row.pop("product_id"): row for row in records(crawl.extract_products(table(spark, "crawl_responses", responses)))}
+    return {
+        row.pop("product_id"): row
+        for row in records(crawl.extract_products(table(spark, "crawl_responses", responses)))
+    }
 
 
 @pytest.mark.parametrize("name", PAGES)

@@ -51,7 +51,9 @@ def test_type_conformance_of_the_test_tables(spark, data_dir):
 def test_strict_formats(spark, kind, good, bad):
     for values, invalid in ((good, 0), (bad, len(bad))):
         rows = small_table(spark, [(value,) for value in values], "value string")
-        assert tuples(profiling.type_conformance(rows, [profiling.TypeRule("value", kind)])) == [("value", kind, invalid)]
+        assert tuples(profiling.type_conformance(rows, [profiling.TypeRule("value", kind)])) == [
+            ("value", kind, invalid)
+        ]
 
 
 @pytest.mark.parametrize("exact", [False, True])
@@ -64,9 +66,13 @@ def test_column_profile_of_the_test_tables(spark, data_dir, exact):
         values = [entry[row["column_name"]] for entry in tables[row["table_name"]]]
         present = [value for value in values if value is not None]
         nulls = len(values) - len(present)
-        assert (row["total_rows"], row["null_count"], row["null_pct"]) == (len(values), nulls, brute_force.percent(nulls, len(values)))
+        assert (row["total_rows"], row["null_count"], row["null_pct"]) == (
+            len(values), nulls, brute_force.percent(nulls, len(values))
+        )
         assert row["blank_count"] == sum(not value.strip(WHITE_SPACE) for value in present)
-        assert row["distinct_approx"] == (len(set(present)) if exact else pytest.approx(len(set(present)), rel=0.05, abs=2))
+        assert row["distinct_approx"] == (
+            len(set(present)) if exact else pytest.approx(len(set(present)), rel=0.05, abs=2)
+        )
 
 
 def test_profiles_of_empty_tables(spark):
@@ -91,12 +97,23 @@ def test_sampled_census_is_within_its_error(spark, data_dir):
 def test_table_description_shows_the_stored_schema(spark, tmp_path):
     schema = pa.schema([pa.field("id", pa.int64(), nullable=False), ("name", pa.string())])
     pq.write_table(pa.table({"id": [1, 1], "name": ["a", "b"]}, schema), tmp_path / "t.parquet")
-    assert tuples(describe_table(spark, str(tmp_path))) == [(1, "id", "BIGINT", False, 2, 0.0), (2, "name", "STRING", True, 2, 0.0)]
+    assert tuples(describe_table(spark.read.parquet(str(tmp_path)))) == [
+        (1, "id", "BIGINT", False, 2, 0.0), (2, "name", "STRING", True, 2, 0.0)
+    ]
 
 
 def test_catalog_of_the_test_tables(spark, data_dir):
     expected = []
     for name in jobs.RAW_TABLE_KEYS:
         rows = stored_rows(data_dir, name)
-        expected += [(name, position, column, "STRING", True, len(rows)) for position, column in enumerate(rows[0], start=1)]
+        expected += [
+            (name, position, column, "STRING", True, len(rows)) for position, column in enumerate(rows[0], start=1)
+        ]
     assert tuples(jobs.raw_table_catalog(spark, data_dir).drop("size_gb")) == expected
+
+
+def test_copies_of_one_event_are_sampled_independently(spark, tmp_path):
+    copies = spark.range(20_000).selectExpr("'same' AS event_id", "'view' AS collection", """'{"a": 1}' AS payload""")
+    copies.coalesce(1).write.parquet(f"{tmp_path}/raw_events.parquet")
+    ((_, _, _, estimate),) = tuples(jobs.estimate_payload_keys(spark, str(tmp_path)))
+    assert estimate == pytest.approx(20_000, rel=0.15)

@@ -38,7 +38,9 @@ def test_numbering_equals_a_window_without_gathering_a_group(spark):
     with settings(spark, SPREAD_OUT):
         for within in ([], ["kind"]):
             numbered = number_rows(rows, order, "position", within)
-            assert_same_rows(numbered, rows.withColumn("position", F.row_number().over(Window.partitionBy(*within).orderBy(*order))))
+            assert_same_rows(
+                numbered, rows.withColumn("position", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+            )
             assert _largest_task(numbered.where("position > 0")) < ROWS / 3
 
 

@@ -33,7 +33,9 @@ def test_a_failed_replacement_leaves_the_old_content(spark, tmp_path):
 
 
 def test_batches_apply_once_also_after_compaction(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), combine=lambda df: df.groupBy("key").agg(F.sum("n").alias("n")), compact_after=2)
+    stored = StoredTable(
+        spark, str(tmp_path), combine=lambda df: df.groupBy("key").agg(F.sum("n").alias("n")), compact_after=2
+    )
     for number in (0, 0, 1, 2, 1, 3):
         stored.append(_counts(spark, ("a", 1), (f"b{number}", 1)), Batch("stream", number))
     assert tuples(stored.read()) == [("a", 4), ("b0", 1), ("b1", 1), ("b2", 1), ("b3", 1)]

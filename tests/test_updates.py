@@ -96,7 +96,10 @@ def test_superseded_orders_are_taken_back_from_revenue(spark, deliver, target, s
 
 def test_known_addresses_add_up(spark, deliver, target):
     ranges = [dict(zip(("ip_from", "ip_to"), block_bounds("11.0.0.0/8")), country_code="QA", latitude="-1.5")]
-    deliveries = [[{"ip": ip} for ip in ips] for ips in (["11.0.0.1", "11.0.0.1", "x"], ["11.0.0.1", " 11.0.0.1", "x", "::1"], [""])]
+    deliveries = [
+        [{"ip": ip} for ip in ips]
+        for ips in (["11.0.0.1", "11.0.0.1", "x"], ["11.0.0.1", " 11.0.0.1", "x", "::1"], [""])
+    ]
     deliver("raw_events", deliveries, lambda events, checkpoint: maintain_locations(
         events, table(spark, "ip_ranges", ranges), target, checkpoint
     ))
@@ -113,7 +116,9 @@ def test_late_events_count_in_their_own_hour_and_copies_do_not(spark, deliver, t
         [event("c", "3599")],
     ]
     deliver("raw_events", deliveries, lambda events, checkpoint: maintain_hourly_funnel(events, target, checkpoint))
-    assert tuples(funnel_table(spark, target).read()) == [(datetime(1970, 1, 1), 7, 0, 0, 2, 0), (datetime(1971, 1, 1), None, 1, 0, 0, 0)]
+    assert tuples(funnel_table(spark, target).read()) == [
+        (datetime(1970, 1, 1), 7, 0, 0, 2, 0), (datetime(1971, 1, 1), None, 1, 0, 0, 0)
+    ]
 
 
 def test_an_older_page_does_not_undo_a_newer_one(spark, deliver, target):

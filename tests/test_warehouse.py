@@ -3,7 +3,6 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from cartlake.operators import audit, sales, staging, suites
 from cartlake.operators.facts import revalue_lines
@@ -11,6 +10,7 @@ from cartlake.operators.mart import MART_COLUMNS
 from cartlake.plans import demo, quality, warehouse
 from cartlake.plans.models import LAYER_OF, Models, in_scratch
 from cartlake.sources.handoff import write_handoff
+from cartlake.sources.schemas import LOOKUPS
 from cartlake.sources.tables import small_table
 from tests import shop
 from tests.shop import checkout, item
@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, final_plan, records, table, tuples
 
 def _refresh(spark, root, **replaced):
     sources = shop.sources(spark, **replaced)
-    files = {name: f"{root}/{name}.csv" for name in warehouse.LOOKUPS}
+    files = {name: f"{root}/{name}.csv" for name in LOOKUPS}
     for name, path in files.items():
         write_handoff(sources[name], path)
     return warehouse.refresh_warehouse(sources, files, f"{root}/warehouse", shop.SALT, "tiny")
@@ -55,12 +55,16 @@ def test_every_model_is_published_in_its_layer(spark, build):
     assert [sizes[name] for name in LAYER_OF] == [3, 4, 3, 2, 2, 367, 4, 4, 2, 3, 2, 3, 732, 4, 4]
     for name, layer in LAYER_OF.items():
         assert spark.table(f"tiny_{layer}.{name}").count() == sizes[name]
-        assert spark.catalog.getTable(f"tiny_{layer}.{name}").tableType == ("VIEW" if layer == "staging" else "EXTERNAL")
+        assert spark.catalog.getTable(f"tiny_{layer}.{name}").tableType == (
+            "VIEW" if layer == "staging" else "EXTERNAL"
+        )
     assert spark.table("tiny_staging.stg_checkout_orders").columns == list(staging.ORDER_COLUMNS)
 
 
 def test_no_stored_file_holds_a_personal_identifier(build, root):
-    stored = "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in root.glob("warehouse/**/*.parquet")).lower()
+    stored = "".join(
+        str(pq.ParquetFile(file).read().to_pylist()) for file in root.glob("warehouse/**/*.parquet")
+    ).lower()
     assert "germany" in stored
     assert not [word for word in ("account-1", "device-1", "11.0.0.1", "ann@mail", shop.SALT) if word in stored]
 
@@ -77,7 +81,7 @@ def test_an_unreadable_price_only_warns(build):
 def test_every_data_test_can_fail_and_counts_its_offenders(build):
     """Each table gets its rows twice, a row of nulls, and a row of values that fit nowhere."""
     broken = {}
-    for number, name in enumerate([*LAYER_OF, *warehouse.LOOKUPS]):
+    for number, name in enumerate([*LAYER_OF, *LOOKUPS]):
         rows = build.models[name].drop("cart")
         misfits = {"string": f"misfit {number}", "long": -100 - number, "decimal": Decimal(-1 - number)}
         extra = [[None] * len(rows.columns), [misfits.get(field.dataType.typeName()) for field in rows.schema]]
@@ -89,7 +93,9 @@ def test_every_data_test_can_fail_and_counts_its_offenders(build):
 
 
 def test_a_currency_without_a_rate_is_an_error_but_keeps_its_lines(spark, tmp_path):
-    models = Models(shop.sources(spark, exchange_rates=shop.TABLES["exchange_rates"][1:]), shop.SALT, in_scratch(*LAYER_OF))
+    models = Models(
+        shop.sources(spark, exchange_rates=shop.TABLES["exchange_rates"][1:]), shop.SALT, in_scratch(*LAYER_OF)
+    )
     models.build(LAYER_OF)
     result = quality.run_data_tests(models, str(tmp_path))
     assert result.has_errors
@@ -122,8 +128,14 @@ def test_which_event_becomes_the_order(spark):
         checkout("f1", "5", cart, collection="Checkout_Success"),
     ])
     assert tuples(audit.checkout_event_audit(events), "event_id", "copies", "outcome", "kept_event_id") == [
-        ("a1", 1, "duplicate", "a2"), ("a2", 1, "no_lines", "a2"), ("b1", 2, "kept", "b1"), ("b2", 1, "duplicate", "b1"),
-        ("c1", 1, "kept", "c1"), ("c2", 1, "duplicate", "c1"), ("d1", 1, "no_order_id", None), ("d2", 1, "no_domain", None),
+        ("a1", 1, "duplicate", "a2"),
+        ("a2", 1, "no_lines", "a2"),
+        ("b1", 2, "kept", "b1"),
+        ("b2", 1, "duplicate", "b1"),
+        ("c1", 1, "kept", "c1"),
+        ("c2", 1, "duplicate", "c1"),
+        ("d1", 1, "no_order_id", None),
+        ("d2", 1, "no_domain", None),
         ("e1", 1, "non_production", None), ("e2", 1, "non_production", None), ("e3", 1, "no_lines", "e3"),
     ]
     orders = staging.stg_checkout_orders(events, shop.SALT)
@@ -140,13 +152,17 @@ def test_odd_cart_elements_stay_as_lines(spark):
 
 
 def test_a_daily_feed_is_not_carried_forward(spark):
-    events = [checkout(f"e{n}", str(n), [item(1, 1, "0.05")], after=after) for n, after in enumerate([0, shop.DAY, None])]
+    events = [
+        checkout(f"e{n}", str(n), [item(1, 1, "0.05")], after=after) for n, after in enumerate([0, shop.DAY, None])
+    ]
     lines = Models(shop.sources(spark, raw_events=events), shop.SALT).stg_order_lines
     feed = small_table(
         spark, [(20200401, "USD", Decimal("0.5")), (20200402, "EUR", Decimal(2))],
         "date_key long, currency_code string, exchange_rate_to_usd decimal(18,9)",
     )
-    assert tuples(revalue_lines(lines, feed), "order_id", "line_amount_usd") == [("0", Decimal("0.03")), ("1", None), ("2", None)]
+    assert tuples(revalue_lines(lines, feed), "order_id", "line_amount_usd") == [
+        ("0", Decimal("0.03")), ("1", None), ("2", None)
+    ]
 
 
 def test_reports_see_the_same_lines_as_the_mart(spark, data_dir, tmp_path):
