@@ -44,6 +44,19 @@ def checkout_event_audit(events: DataFrame) -> DataFrame:
     )
 
 
+def order_id_conflicts(candidates: DataFrame) -> DataFrame:
+    """The order ids whose ``order_candidates`` come from several stores or customers.
+
+    Staging keeps one event per order id. That is right for a reloaded page, but here it may lose a sale.
+    """
+    events = candidates.select("order_id", "source_event_id", "store_id", "customer_id_hash")
+    return events.groupBy("order_id").agg(
+        F.count_distinct("source_event_id").alias("event_count"),
+        F.count_distinct("store_id").alias("store_count"),
+        F.count_distinct("customer_id_hash").alias("customer_count"),
+    ).where("store_count > 1 OR customer_count > 1")
+
+
 def cart_price_census(events: DataFrame) -> DataFrame:
     """Every distinct price text of paid carts, how often it occurs and how it is read."""
     return (

@@ -76,6 +76,29 @@ def top_countries(ip_locations: DataFrame, k: int = 15) -> DataFrame:
     return top_k(totals, "event_count", "country_name", k, "country_rank")
 
 
+def reconcile_ip_counts(ip_locations: DataFrame, events: DataFrame) -> DataFrame:
+    """Addresses by whether their newest stored ``event_count`` agrees with the raw events.
+
+    The states are agrees, differs, not_looked_up and no_events.
+    """
+    stored = (
+        _with_numeric_counts(ip_locations.where("ip != ''"))
+        .groupBy("ip")
+        .agg(F.expr("max(struct(_run_id, event_count)) AS newest"))
+    )
+    state = F.expr("""
+        CASE WHEN newest IS NULL THEN 'not_looked_up'
+             WHEN event_count IS NULL THEN 'no_events'
+             WHEN event_count = newest.event_count THEN 'agrees'
+             ELSE 'differs' END
+    """)
+    return ip_event_counts(events).join(stored, "ip", "full").groupBy(state.alias("state")).agg(
+        F.count("*").alias("ip_count"),
+        F.sum("event_count").alias("event_count"),
+        F.try_sum("newest.event_count").alias("stored_event_count"),
+    )
+
+
 def geo_coverage(ip_locations: DataFrame, events: DataFrame) -> DataFrame:
     """One row: the share of addresses, and of all events, that ``geolocate_ips`` located."""
     totals = ip_locations.selectExpr(

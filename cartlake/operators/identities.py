@@ -99,3 +99,19 @@ def resolve_identities(events: DataFrame, salt: str) -> DataFrame:
         f"left(leader, {_HASH_LENGTH}) AS person_id",
         "count AS person_size",
     )
+
+
+def customers_per_person(orders: DataFrame, identities: DataFrame) -> DataFrame:
+    """The persons who have ordered, and their orders, by how many customers each of them counts as."""
+    customers = (
+        orders.selectExpr("if(is_registered, 'user', 'device') AS id_kind", "customer_id_hash AS id_hash")
+        .groupBy("id_kind", "id_hash")
+        .count()
+    )
+    return (
+        customers.join(identities, ["id_kind", "id_hash"])
+        .groupBy("person_id")
+        .agg(F.count("*").alias("customers_per_person"), F.sum("count").alias("orders"))
+        .groupBy("customers_per_person")
+        .agg(F.count("*").alias("person_count"), F.sum("orders").alias("order_count"))
+    )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.addresses import is_ip
 from cartlake.functions.base import expression, sql_literal
-from cartlake.functions.casts import from_epoch, safe_cast, to_long
+from cartlake.functions.casts import epoch_time, from_epoch, iso_time, safe_cast, to_long
 from cartlake.functions.money import percent
 from cartlake.functions.variants import json_elements, json_id, may_have_key, parse_fields
 from cartlake.operators.ranking import top_k
+from cartlake.sources.schemas import LINEAGE_COLUMNS
 
 # Sketches with 2^14 buckets, whose typical error is 0.8%.
 SKETCH_BITS = 14
@@ -130,6 +131,24 @@ def event_time_range(distribution: DataFrame) -> DataFrame:
     return distribution.selectExpr("min(first_event) AS first_event", "max(last_event) AS last_event")
 
 
+def export_run_summary(events: DataFrame) -> DataFrame:
+    """Per export run: rows, distinct events, those without a time or dated after their export, and their span."""
+    return (
+        events.withColumn("event_time", epoch_time("time_stamp"))
+        .groupBy("event_id", "event_time", *LINEAGE_COLUMNS)
+        .count()
+        .groupBy("_run_id")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("event_count"),
+            F.count_if(F.isnull("event_time")).alias("untimed_events"),
+            F.count_if(F.col("event_time") > iso_time("_exported_at")).alias("future_events"),
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+        )
+    )
+
+
 def top_categories(products: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent categories as stored."""
     counts = products.groupBy("category").agg(F.count("*").alias("product_count"))

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.categories import UNKNOWN_GROUP
 from cartlake.operators.dimensions import PLACE_COLUMNS
+from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import number_rows
 
 _MEASURES = {
@@ -63,3 +65,26 @@ def sales_by_product(mart: DataFrame) -> DataFrame:
 def sales_by_store(mart: DataFrame) -> DataFrame:
     """Sales per store, and the orders placed from outside its market."""
     return sales_by(mart, ["store_id", "store_domain", "market_country_code"], [*KPIS, "foreign_order_count"])
+
+
+def uncategorized_sales(mart: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales of the category group Unknown, by the ``reason`` that the staged ``products`` give for it."""
+    crawls = products.selectExpr("product_id", "struct(is_crawl_success, category_name, category_group_name) AS crawl")
+    reason = F.expr(f"""
+        CASE WHEN product_id IS NULL THEN 'no_product_id'
+             WHEN crawl IS NULL THEN 'not_crawled'
+             WHEN crawl.is_crawl_success IS NOT TRUE THEN 'crawl_failed'
+             WHEN crawl.category_name IS NULL THEN 'no_category'
+             WHEN crawl.category_group_name = '{UNKNOWN_GROUP}' THEN 'home_page_category' END
+    """)
+    explained = lookup(mart, crawls, ["product_id"]).withColumn("reason", reason)
+    return sales_by(explained.where("reason IS NOT NULL"), ["reason"])
+
+
+def sales_by_repaired_category(mart: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Sales per category group, with the ``predicted_group`` of some products in place of their own."""
+    repaired = lookup(mart, predictions.select("product_id", "predicted_group"), ["product_id"]).withColumns({
+        "category_group_name": F.coalesce("predicted_group", "category_group_name"),
+        "is_inferred": F.isnotnull("predicted_group"),
+    })
+    return sales_by(repaired, ["category_group_name", "is_inferred"])

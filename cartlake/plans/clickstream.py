@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators import clickstream, payloads
-from cartlake.operators.identities import resolve_identities
+from cartlake.operators import clickstream, identities, payloads
 from cartlake.plans import demo
 from cartlake.plans.models import Models
 from cartlake.sources.inputs import InputTables
@@ -57,4 +56,11 @@ def approx_store_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_customer_identities(spark: SparkSession, data_dir: str, salt: str = demo.SALT) -> DataFrame:
     """Devices, accounts and emails linked into persons, so that nobody counts as several customers."""
-    return resolve_identities(_events(spark, data_dir), salt)
+    return identities.resolve_identities(_events(spark, data_dir), salt)
+
+
+def customers_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the dashboard's customer count overstates the number of people who order."""
+    models = Models.over(spark, data_dir, demo.SALT)
+    persons = identities.resolve_identities(models["raw_events"], models.salt)
+    return identities.customers_per_person(models.stg_checkout_orders, persons)

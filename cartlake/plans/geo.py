@@ -53,3 +53,9 @@ def geo_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 countries with the most located events in the stored lookups."""
     return geo.top_countries(InputTables(spark, data_dir)["raw_ip_locations"])
+
+
+def reconcile_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored lookups have drifted from the events, which tells when to geolocate again."""
+    tables = InputTables(spark, data_dir)
+    return geo.reconcile_ip_counts(tables["raw_ip_locations"], tables["raw_events"])

@@ -11,3 +11,18 @@ SELECT row_number() OVER (ORDER BY event_count DESC NULLS LAST, country_name NUL
 FROM (SELECT country_name, {_EVENTS} FROM raw_ip_locations l WHERE geo_status = 'FOUND' GROUP BY 1)
 QUALIFY country_rank <= 15
 """
+
+RECONCILE_IP_COUNTS = t.having(
+    """
+    SELECT CASE WHEN s.ip IS NULL THEN 'not_looked_up' WHEN e.ip IS NULL THEN 'no_events'
+                WHEN e.n = s.n THEN 'agrees' ELSE 'differs' END AS state,
+           count(*) AS ip_count, sum(e.n)::BIGINT AS event_count, sum(s.n)::BIGINT AS stored_event_count
+    FROM seen e FULL JOIN stored s ON e.ip = s.ip
+    GROUP BY 1
+    """,
+    seen="SELECT ip, count(*) AS n FROM raw_events WHERE ip != '' GROUP BY ip",
+    stored=f"""
+        SELECT DISTINCT ON (ip) ip, {t.integer("event_count")} AS n
+        FROM raw_ip_locations WHERE ip != '' ORDER BY _run_id DESC, n DESC NULLS LAST
+    """,
+)

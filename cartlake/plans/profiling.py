@@ -102,6 +102,11 @@ def event_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution
 
 
+def export_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each export brought, to spot a run with redeliveries, broken clocks or missing days."""
+    return profiling.export_run_summary(_events(spark, data_dir))
+
+
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent raw categories, to see what needs grouping."""
     return profiling.top_categories(InputTables(spark, data_dir)["raw_products"])

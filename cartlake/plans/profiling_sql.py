@@ -1,6 +1,7 @@
 """The exact results of ``cartlake.plans.profiling`` in DuckDB SQL."""
 
 from cartlake.plans import sql_terms as t
+from cartlake.plans.staging_sql import TYPED_EVENTS
 
 _DOCUMENTS = f"SELECT collection, {t.json_object('payload')} AS doc FROM raw_events"
 
@@ -52,6 +53,15 @@ FROM (SELECT collection AS event_type, {t.from_epoch(t.integer("time_stamp"))} A
 GROUP BY event_type
 """
 
+EXPORT_RUN_SUMMARY = f"""
+SELECT _run_id, count(*) AS row_count, count(DISTINCT event_id) AS event_count,
+       count(DISTINCT event_id) FILTER (event_time IS NULL) AS untimed_events,
+       count(DISTINCT event_id) FILTER (event_time > {t.iso_time("_exported_at")}) AS future_events,
+       min(event_time) AS first_event, max(event_time) AS last_event
+FROM ({TYPED_EVENTS})
+GROUP BY _run_id
+"""
+
 TOP_CATEGORIES = """
 SELECT row_number() OVER (ORDER BY count(*) DESC, category NULLS FIRST) AS category_rank, category,
        count(*) AS product_count

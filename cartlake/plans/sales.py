@@ -7,11 +7,12 @@ a built warehouse, call ``cartlake.operators.sales`` on the stored mart instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators import sales
+from cartlake.operators.category_model import CategoryModel, labelled_products
 from cartlake.operators.dimensions import describe_products
 from cartlake.operators.facts import attach_geo
 from cartlake.operators.mart import attach_dimension
 from cartlake.plans import demo
-from cartlake.plans.models import Models
+from cartlake.plans.models import Models, in_scratch
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -77,3 +78,18 @@ def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per store, and how many of its orders come from outside its market."""
     models = _models(spark, data_dir)
     return sales.sales_by_store(attach_dimension(_located(models), "store", models.dim_store))
+
+
+def uncategorized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why sales end up in the category group Unknown, to see whether more crawling or a repair would help."""
+    models = _models(spark, data_dir)
+    return sales.uncategorized_sales(models.sales_lines, models.stg_products)
+
+
+def sales_by_repaired_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per category group once the groups that the crawl missed are inferred from product names."""
+    models = Models.over(spark, data_dir, demo.SALT, in_scratch("stg_products"))
+    products = labelled_products(models.stg_products)
+    model = CategoryModel.fit(products.where("known_group IS NOT NULL"))
+    predictions = model.predict(products.where("known_group IS NULL"))
+    return sales.sales_by_repaired_category(describe_products(models.sales_lines, models.stg_products), predictions)

@@ -1,7 +1,7 @@
 """The results of ``cartlake.plans.sales`` in DuckDB SQL, stated over the full mart."""
 
 from cartlake.plans import sql_terms as t
-from cartlake.plans.staging_sql import STG_ORDER_LINES
+from cartlake.plans.staging_sql import STG_ORDER_LINES, STG_PRODUCTS
 from cartlake.plans.warehouse_sql import MART_SALES_ATTRIBUTES
 
 _MART = f"""
@@ -57,3 +57,18 @@ SALES_BY_GEOGRAPHY = t.having(
     """,
     mart=_MART,
 )
+
+UNCATEGORIZED_SALES = t.having(
+    f"""
+    SELECT CASE WHEN product_id IS NULL THEN 'no_product_id'
+                WHEN category_name IS NOT NULL THEN 'home_page_category'
+                WHEN succeeded THEN 'no_category'
+                WHEN tried THEN 'crawl_failed'
+                ELSE 'not_crawled' END AS reason, {_KPIS}
+    FROM mart LEFT JOIN crawls USING (product_id)
+    WHERE category_group_name = 'Unknown'
+    GROUP BY 1
+    """,
+    mart=_MART,
+    crawls=f"SELECT product_id, true AS tried, is_crawl_success AS succeeded FROM ({STG_PRODUCTS})",
+)

@@ -41,3 +41,8 @@ def parse_cart_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every checkout event: which became an order, and why each other one was dropped."""
     return audit.checkout_event_audit(InputTables(spark, data_dir)["raw_events"])
+
+
+def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids that several stores or customers have used, where deduplication may drop a real sale."""
+    return audit.order_id_conflicts(staging.order_candidates(InputTables(spark, data_dir)["raw_events"], demo.SALT))

@@ -158,3 +158,12 @@ CHECKOUT_EVENT_AUDIT = t.having(
     checkouts=_CHECKOUTS,
     staged=_ORDERS,
 )
+
+ORDER_ID_CONFLICTS = f"""
+SELECT order_id, count(DISTINCT source_event_id) AS event_count, count(DISTINCT store_id) AS store_count,
+       count(DISTINCT customer_id_hash) AS customer_count
+FROM ({_CHECKOUTS})
+WHERE order_id IS NOT NULL AND NOT is_test
+GROUP BY order_id
+HAVING greatest(store_count, customer_count) > 1
+"""

@@ -1,17 +1,18 @@
 import json
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import pytest
 
 from cartlake.operators.category_model import CategoryModel
-from cartlake.plans import catalog
+from cartlake.plans import catalog, sales
 from cartlake.plans.catalog import CatalogFolder, catalog_table
 from cartlake.sources.handoff import read_crawl_log, write_handoff
 from cartlake.sources.inputs import InputTables
 from cartlake.sources.schemas import LOG_COLUMNS
 from cartlake.sources.tables import Batch, small_table
-from tests import brute_force
+from tests import brute_force, shop
 from tests.shop import checkout, item, response
 from tests.support import assert_same_rows, records, stored_rows, table, tuples
 
@@ -192,3 +193,12 @@ def test_category_model_on_unseen_names_and_without_examples(spark):
     names = small_table(spark, [("HOOP Four",), ("💍",)], "product_name string")
     assert tuples(CategoryModel.fit(examples).predict(names), "predicted_group") == [("Earrings",), ("Rings",)]
     assert tuples(CategoryModel.fit(examples.limit(0)).predict(names), "predicted_group") == [(None,), (None,)]
+
+
+def test_only_named_products_without_a_group_are_repaired(spark, tmp_path):
+    for name, rows in shop.sources(spark).items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    repaired = sales.sales_by_repaired_category(spark, str(tmp_path))
+    assert tuples(repaired, "category_group_name", "is_inferred", "revenue_usd", "line_count") == [
+        ("Rings", False, Decimal("2716.03"), 2), ("Rings", True, Decimal("3.02"), 1), ("Unknown", False, 11, 1),
+    ]

@@ -10,6 +10,7 @@ from cartlake.operators.identities import connected_components, resolve_identiti
 from cartlake.plans import clickstream as jobs
 from cartlake.plans import demo
 from cartlake.plans.clickstream_sql import EXACT_STORE_AUDIENCE
+from cartlake.plans.staging_sql import STG_CHECKOUT_ORDERS
 from cartlake.sources.tables import small_table
 from tests import brute_force
 from tests.support import SPREAD_OUT, assert_same_rows, records, run_sql, settings, stored_rows, table, tuples
@@ -166,3 +167,16 @@ def test_identities_of_the_test_tables(spark, data_dir):
     assert_same_rows(
         jobs.resolve_customer_identities(spark, data_dir), _persons(stored_rows(data_dir, "raw_events"), demo.SALT)
     )
+
+
+def test_customers_per_person_of_the_test_tables(spark, data_dir):
+    persons = {row["id_hash"]: row["person_id"] for row in _persons(stored_rows(data_dir, "raw_events"), demo.SALT)}
+    ordered = defaultdict(list)
+    for order in run_sql(STG_CHECKOUT_ORDERS, data_dir):
+        if customer := order["customer_id_hash"]:
+            ordered[persons[customer]].append(customer)
+    sizes = defaultdict(list)
+    for customers in ordered.values():
+        sizes[len(set(customers))].append(len(customers))
+    expected = sorted((size, len(orders), sum(orders)) for size, orders in sizes.items())
+    assert tuples(jobs.customers_per_person(spark, data_dir)) == expected
