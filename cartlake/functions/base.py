@@ -40,8 +40,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as an output column that later filters cannot be pushed through.
+@expression
+def computed_once(value: ColumnOrName) -> Column:
+    """``value`` as an output column that Catalyst does not look behind.
 
     Catalyst copies a column's expression into every filter on it, which would parse the same document
     several times. It leaves the output of a generator alone.

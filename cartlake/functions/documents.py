@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartlake.functions.json_text import Number, dump, reader, utf8
-from cartlake.functions.text import PLACEHOLDERS, WHITE_SPACE
+from cartlake.functions.text import PLACEHOLDERS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -144,7 +144,7 @@ def count_paths(batches: Iterator[pa.RecordBatch], event_field: str) -> Iterator
                 if type(value) in (dict, list):
                     continue
                 scalar = "" if value is None else str(value)
-                if scalar.strip(WHITE_SPACE) in PLACEHOLDERS:
+                if scalar.strip() in PLACEHOLDERS:
                     tally[1] += 1
                 elif tally[2] is None or scalar < tally[2]:
                     tally[2] = scalar[:_EXAMPLE_LENGTH]

@@ -5,24 +5,14 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.base import ColumnOrName, as_column, expression
 
-# The characters with the Unicode White_Space property. Spark's own trim removes only U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 # What the tracker and the address database write for a missing value.
 PLACEHOLDERS = ("", "-")
 
 
 @expression
 def trim(text: ColumnOrName) -> Column:
-    """The text without leading and trailing Unicode white space."""
-    # Trimming by a set of characters is slow, so text with visible ASCII at both ends is spared it.
-    text = as_column(text)
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    """The text without leading and trailing Unicode white space. Spark's own trim removes only U+0020."""
+    return F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0)
 
 
 @expression
@@ -30,16 +20,17 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def placeholder_to_null(text: Column) -> Column:
-    # Unlike isin, two comparisons make ``text`` a common subexpression, which Spark computes only once.
-    empty, dash = PLACEHOLDERS
-    return F.when((text != empty) & (text != dash), text)
+@expression
+def placeholder_to_null(text: ColumnOrName) -> Column:
+    """The text, unless it is exactly a placeholder."""
+    return F.when(~as_column(text).isin(*PLACEHOLDERS), as_column(text))
 
 
 @expression
 def clean_string(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing but a placeholder is left."""
-    return placeholder_to_null(trim(text))
+    missing = as_column(text).rlike(rf"(?U)^\s*+(?:{'|'.join(PLACEHOLDERS)})\s*+\z")
+    return F.when(~missing, trim(text))
 
 
 @expression

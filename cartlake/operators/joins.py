@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.base import computed_once
 from cartlake.operators.ranking import SLICE, sorted_slices
 from cartlake.session import materialize
 
@@ -15,9 +16,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     There is no broadcast hint: Spark broadcasts the table while its measured size allows, and otherwise
     shuffles both sides and splits the partitions of hot keys. It can only split a join whose inputs
     come straight from a shuffle, which a table just grouped by the same key would skip. Passing the key
-    through an expression that changes nothing hides that grouping.
+    through ``computed_once`` hides that grouping.
     """
-    regrouped = table.withColumns({key: F.expr(f"array_max(array(`{key}`))") for key in keys})
+    regrouped = table.withColumns({key: computed_once(key) for key in keys})
     return rows.join(regrouped, list(keys), "left")
 
 

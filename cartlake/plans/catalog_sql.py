@@ -57,7 +57,7 @@ FROM (
 )
 """
 
-CATALOG_COVERAGE = t.having(
+CATALOG_COVERAGE = t.with_tables(
     f"""
     SELECT *, {t.pct("crawled_ids", "greatest(discovered_ids, 1)")} AS coverage_pct,
            {t.pct("ids_with_category", "greatest(crawled_ids, 1)")} AS category_pct

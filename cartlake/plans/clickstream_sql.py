@@ -31,7 +31,7 @@ FROM ({_DOCUMENTS})
 
 _OPTION_FIELDS = ("option_label", "option_id", "value_label", "value_id", "alloy", "diamond")
 
-NORMALIZE_EVENT_OPTIONS = t.having(
+NORMALIZE_EVENT_OPTIONS = t.with_tables(
     f"""
     SELECT event_id, option_number, source_shape,
            CASE WHEN json_type(element) = 'OBJECT' THEN list_sort(json_keys(element)) END AS option_keys,
@@ -45,7 +45,7 @@ NORMALIZE_EVENT_OPTIONS = t.having(
     """,
 )
 
-EVENT_FUNNEL = t.having(
+EVENT_FUNNEL = t.with_tables(
     f"SELECT *, {t.pct('event_count', 'lag(event_count) OVER (ORDER BY step_number)')} AS pct_of_previous FROM counts",
     counts=f"""
         SELECT step_number, event_type, count(collection) AS event_count
@@ -55,7 +55,7 @@ EVENT_FUNNEL = t.having(
     """,
 )
 
-PRODUCT_CONVERSION = t.having(
+PRODUCT_CONVERSION = t.with_tables(
     f"""
     SELECT id AS product_id, coalesce(p.category_group_name, 'Unknown') AS category_group_name, views, cart_adds,
            order_count, revenue_usd, {t.pct("order_count", "views")} AS conversion_pct
@@ -77,7 +77,7 @@ PRODUCT_CONVERSION = t.having(
     """,
 )
 
-RECOMMENDATION_CLICK_THROUGH = t.having(
+RECOMMENDATION_CLICK_THROUGH = t.with_tables(
     f"""
     SELECT parts[1] AS placement, device_type, count(*) FILTER (parts[2] = 'visible') AS visible_count,
            count(*) FILTER (parts[2] = 'noticed') AS noticed_count,
@@ -91,7 +91,7 @@ RECOMMENDATION_CLICK_THROUGH = t.having(
     people=f"SELECT device_type, split(event_type, '_recommendation_') AS parts FROM ({STG_EVENTS}) WHERE NOT is_bot",
 )
 
-DEVICE_SESSIONS = t.having(
+DEVICE_SESSIONS = t.with_tables(
     f"""
     SELECT device_hash, session_number, min(event_time) AS session_start, max(event_time) AS session_end,
            count(*) AS event_count, coalesce(max(list_position({_STEPS}, event_type)), 0)::BIGINT AS furthest_step

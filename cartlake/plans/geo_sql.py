@@ -2,7 +2,7 @@
 
 from cartlake.plans import sql_terms as t
 
-_EVENTS = f"sum({t.integer('l.event_count')})::BIGINT AS event_count"
+_EVENTS = f"try_cast(sum({t.integer('l.event_count')}) AS BIGINT) AS event_count"
 
 GEO_STATUS_SUMMARY = f"SELECT geo_status, count(*) AS ip_count, {_EVENTS} FROM raw_ip_locations l GROUP BY 1"
 
@@ -12,11 +12,11 @@ FROM (SELECT country_name, {_EVENTS} FROM raw_ip_locations l WHERE geo_status =
 QUALIFY country_rank <= 15
 """
 
-RECONCILE_IP_COUNTS = t.having(
+RECONCILE_IP_COUNTS = t.with_tables(
     """
     SELECT CASE WHEN s.ip IS NULL THEN 'not_looked_up' WHEN e.ip IS NULL THEN 'no_events'
                 WHEN e.n = s.n THEN 'agrees' ELSE 'differs' END AS state,
-           count(*) AS ip_count, sum(e.n)::BIGINT AS event_count, sum(s.n)::BIGINT AS stored_event_count
+           count(*) AS ip_count, sum(e.n)::BIGINT AS event_count, try_cast(sum(s.n) AS BIGINT) AS stored_event_count
     FROM seen e FULL JOIN stored s ON e.ip = s.ip
     GROUP BY 1
     """,

@@ -36,7 +36,7 @@ _ID_SOURCES = {
     """,
 }
 
-PRODUCT_JOIN_COVERAGE = t.having(
+PRODUCT_JOIN_COVERAGE = t.with_tables(
     f"SELECT *, {t.pct('found_ids', 'distinct_ids')} AS coverage_pct FROM counts",
     counts=" UNION ALL ".join(
         f"""SELECT '{name}' AS id_source, count(DISTINCT id) AS distinct_ids,
@@ -70,7 +70,7 @@ GROUP BY category
 QUALIFY category_rank <= 20
 """
 
-PAYLOAD_TYPE_CENSUS = t.having(
+PAYLOAD_TYPE_CENSUS = t.with_tables(
     """
     SELECT field_name,
            CASE WHEN stored = 'VARCHAR' THEN 'string'

@@ -49,7 +49,7 @@ SELECT *, row_number() OVER (
 FROM ({_report(f"product_id, product_name, category_group_name, {_QUANTITY}, {_KPIS}")})
 """
 
-SALES_BY_GEOGRAPHY = t.having(
+SALES_BY_GEOGRAPHY = t.with_tables(
     f"""
     SELECT 'city' AS geo_grain, country_code, region_name, city_name, {_KPIS} FROM mart GROUP BY 2, 3, 4
     UNION ALL SELECT 'region', country_code, region_name, NULL, {_KPIS} FROM mart GROUP BY 2, 3
@@ -58,7 +58,7 @@ SALES_BY_GEOGRAPHY = t.having(
     mart=_MART,
 )
 
-UNCATEGORIZED_SALES = t.having(
+UNCATEGORIZED_SALES = t.with_tables(
     f"""
     SELECT CASE WHEN product_id IS NULL THEN 'no_product_id'
                 WHEN category_name IS NOT NULL THEN 'home_page_category'

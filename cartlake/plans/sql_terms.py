@@ -5,7 +5,7 @@ from cartlake.plans.demo import SALT
 SPACE = r"\t-\r\x{85}\p{Z}"
 
 
-def having(query: str, **tables: str) -> str:
+def with_tables(query: str, **tables: str) -> str:
     """The query with named subqueries in front of it."""
     return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in tables.items()) + f"\nSELECT * FROM ({query})"
 

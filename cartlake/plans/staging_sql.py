@@ -47,7 +47,7 @@ def _option(label: str) -> str:
     )
 
 
-STG_ORDER_LINES = t.having(
+STG_ORDER_LINES = t.with_tables(
     f"""
     SELECT order_id, line_number, source_event_id, order_time, store_id, store_domain, customer_id_hash,
            is_registered, email_hash, ip_hash, user_agent, resolution,
@@ -65,7 +65,7 @@ STG_ORDER_LINES = t.having(
     """,
 )
 
-STG_PRODUCTS = t.having(
+STG_PRODUCTS = t.with_tables(
     r"""
     SELECT DISTINCT ON (product_id) product_id, product_name, sku, category_name,
            CASE WHEN category_name ILIKE '%earring%' THEN 'Earrings'
@@ -96,7 +96,7 @@ STG_PRODUCTS = t.having(
     """,
 )
 
-STG_IP_LOCATIONS = t.having(
+STG_IP_LOCATIONS = t.with_tables(
     """
     SELECT DISTINCT ON (ip_hash) *
     FROM typed
@@ -131,7 +131,7 @@ SELECT DISTINCT event_id, collection AS event_type, event_time,
 FROM ({TYPED_EVENTS})
 """
 
-PARSE_CART_PRICES = t.having(
+PARSE_CART_PRICES = t.with_tables(
     f"""
     SELECT price_raw, count(*) AS occurrences, {t.decimal_comma("price_raw")} AS decimal_comma,
            {t.price("price_raw")} AS price
@@ -142,7 +142,7 @@ PARSE_CART_PRICES = t.having(
     items=f"SELECT unnest(cart) AS item FROM ({_CHECKOUTS})",
 )
 
-CHECKOUT_EVENT_AUDIT = t.having(
+CHECKOUT_EVENT_AUDIT = t.with_tables(
     """
     SELECT e.source_event_id AS event_id, count(*) AS copies, e.order_id, e.store_domain, e.order_time,
            CASE WHEN e.order_id IS NULL THEN 'no_order_id'

@@ -12,7 +12,7 @@ from cartlake.plans.staging_sql import (
     STG_PRODUCTS,
 )
 
-DIM_DATE = t.having(
+DIM_DATE = t.with_tables(
     """
     SELECT strftime(d, '%Y%m%d')::BIGINT AS date_key, d AS full_date, day(d) AS day_of_month,
            isodow(d) AS day_of_week, dayname(d) AS day_name, week(d) AS week_of_year, month(d) AS month_number,
@@ -59,7 +59,7 @@ GROUP BY country_code, region_name, city_name
 UNION ALL SELECT NULL, 'Unknown', NULL, NULL, 'unknown', true
 """
 
-DIM_STORE_ATTRIBUTES = t.having(
+DIM_STORE_ATTRIBUTES = t.with_tables(
     """
     SELECT store_id, store_domain, market_country_code, currency_code, false AS is_unknown
     FROM main_domains LEFT JOIN store_currency USING (store_domain)
@@ -105,7 +105,7 @@ SELECT order_id, line_number, date_key, order_qty, unit_price_local, line_amount
 FROM ({PRICED_LINES})
 """
 
-MART_SALES_ATTRIBUTES = t.having(
+MART_SALES_ATTRIBUTES = t.with_tables(
     f"""
     SELECT l.order_id, l.line_number, d.full_date AS order_date,
            d.* EXCLUDE (date_key, full_date, day_of_month, quarter_number, is_unknown),

@@ -14,10 +14,18 @@ from cartlake.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SETTINGS = {
+# Settings that are fixed when Spark starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A warehouse build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster's configuration says otherwise.
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has the statistics that let readers skip row groups.
@@ -26,10 +34,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A warehouse build generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every column operation triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
@@ -38,9 +42,13 @@ _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", def
 def build_session(
     app_name: str = "cartlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with ``SETTINGS``. The jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for these jobs. They give the same results on any other session."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -213,5 +213,8 @@ class RawLayer:
             # At most ``files_per_step`` rows are broadcast.
             load_ids = F.broadcast(small_table(self.spark, pairs, "uri string, _load_id string"))
             records = _records(self.spark, {load.file for load in accepted}, table).join(load_ids, "uri")
+            if table == "events":
+                # Most jobs want a few event types. In sorted files they skip the pages of all others.
+                records = records.sortWithinPartitions("collection")
             records.drop("uri").write.parquet(f"{self.path}/{table}/{piece}")
         return verdicts

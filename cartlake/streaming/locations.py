@@ -5,18 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators.geo import LOCATION_COLUMNS, geolocate_ips, ip_event_counts
-from cartlake.session import materialize
-from cartlake.sources.tables import Batch, StoredTable
+from cartlake.sources.tables import WRITE_COLUMN, Batch, StoredTable
 from cartlake.streaming.batches import for_each_batch
 
 
 def _add_counts(rows: DataFrame) -> DataFrame:
-    """An address has one row with its lookup, and one with only a count for every later batch."""
-    return rows.groupBy("ip").agg(
-        *(F.expr(f"max({name}) AS {name}") for name in LOCATION_COLUMNS),
-        F.expr("sum(event_count) AS event_count"),
-        F.expr("max(geo_status) AS geo_status"),
-    )
+    """An address keeps the lookup of the batch that first saw it, and adds up the counts of all batches."""
+    first_lookup = F.min_by(F.struct(*LOCATION_COLUMNS, "geo_status"), WRITE_COLUMN)
+    totals = rows.groupBy("ip").agg(first_lookup.alias("lookup"), F.sum("event_count").alias("event_count"))
+    return totals.select("ip", *(f"lookup.{name}" for name in LOCATION_COLUMNS), "event_count", "lookup.geo_status")
 
 
 def location_table(spark: SparkSession, path: str) -> StoredTable:
@@ -26,20 +23,12 @@ def location_table(spark: SparkSession, path: str) -> StoredTable:
 def maintain_locations(
     events: DataFrame, ranges: DataFrame, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the ``location_table`` at ``target`` current: locate new addresses, add to the counts of known ones."""
+    """Keep the ``location_table`` at ``target`` current: insert new addresses, add to the counts of known ones.
+
+    A batch locates all of its addresses. That is cheaper than scanning the table to tell which are new.
+    """
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        table = location_table(rows.sparkSession, target)
-        if table.has(batch):
-            return
-        counts = ip_event_counts(rows)
-        if not table.exists():
-            table.append(geolocate_ips(counts, ranges), batch)
-            return
-        counts = materialize(counts)
-        known = table.read(matching=counts.select("ip")).selectExpr("ip", "true AS known")
-        counts = materialize(counts.join(known, "ip", "left"))
-        located = geolocate_ips(counts.where("known IS NULL").drop("known"), ranges)
-        table.append(located.unionByName(counts.where("known").drop("known"), allowMissingColumns=True), batch)
+        location_table(rows.sparkSession, target).append(geolocate_ips(ip_event_counts(rows), ranges), batch)
 
     return for_each_batch(events.select("ip"), checkpoint, update, interval)

@@ -9,10 +9,11 @@ from decimal import ROUND_HALF_UP, Decimal
 from hashlib import sha256
 from html.parser import HTMLParser
 
-from cartlake.functions.text import WHITE_SPACE
 from cartlake.operators.geo import LOCATION_COLUMNS
 from cartlake.sources.schemas import COLLECTION_TABLES, PAGE_COLUMNS, RAW_COLUMNS
 
+# Python also counts four separator controls as space, which lack the Unicode White_Space property.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 WRAPPERS = {"$oid": "OBJECTID", "$date": "TIMESTAMP", "$numberDecimal": "DECIMAL128"}
 
 

@@ -159,3 +159,9 @@ def test_redelivered_notifications_load_nothing(spark, zone, raw, tmp_path):
     assert ("gcs_load_" + sha256(f"a/{EVENTS}/x.jsonl.gz#".encode()).hexdigest()[:32],) in tuples(
         raw.ledger(), "load_id"
     )
+
+
+def test_events_are_stored_by_type(spark, zone, raw):
+    write_gzip(zone / f"a/{EVENTS}/x.jsonl.gz", *({"collection": name} for name in "bacab"))
+    raw.load_uploads(list_uploads(spark, str(zone)))
+    assert [row.collection for row in raw.read("events").collect()] == list("aabbc")

@@ -6,12 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cartlake.functions.text import WHITE_SPACE
 from cartlake.operators import profiling
 from cartlake.plans import profiling as jobs
 from cartlake.sources.inventory import describe_table
 from cartlake.sources.tables import small_table
 from tests import brute_force
+from tests.brute_force import WHITE_SPACE
 from tests.support import records, stored_rows, table, tuples
 
 
