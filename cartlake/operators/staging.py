@@ -91,7 +91,9 @@ def earliest_order(orders: DataFrame, keys: Sequence[str] = ("order_id",)) -> Da
     return best_per_key(orders, keys, ORDER_PRECEDENCE)
 
 
-def order_candidates(events: DataFrame, salt: str, carry: Sequence[str] = ()) -> DataFrame:
+def order_candidates(
+    events: DataFrame, salt: str, carry: Sequence[str] = (), nonproduction: str = NONPRODUCTION_DOMAINS
+) -> DataFrame:
     """Every checkout event that may stand for its order, typed and hashed, with the raw columns ``carry``.
 
     Of the payload only the ``cart`` is kept, so no personal identifier gets past this step.
@@ -101,22 +103,23 @@ def order_candidates(events: DataFrame, salt: str, carry: Sequence[str] = ()) ->
         .withColumns({**order_identity(), **_hashed_identifiers(salt), "cart": cart_items("payload")})
         .selectExpr(*ORDER_COLUMNS, "cart", *carry)
     )
-    return drop_nonproduction(typed.where("order_id IS NOT NULL"))
+    return drop_nonproduction(typed.where("order_id IS NOT NULL"), nonproduction)
 
 
-def stg_checkout_orders(events: DataFrame, salt: str) -> DataFrame:
+def stg_checkout_orders(events: DataFrame, salt: str, nonproduction: str = NONPRODUCTION_DOMAINS) -> DataFrame:
     """One row per successful order: ``ORDER_COLUMNS`` and its ``cart``.
 
     Test systems are dropped before duplicates are settled, so a test order never hides a real one.
     """
-    return earliest_order(order_candidates(events, salt))
+    return earliest_order(order_candidates(events, salt, nonproduction=nonproduction))
 
 
-def explode_cart(orders: DataFrame) -> DataFrame:
-    """One row per cart ``item``, with its ``line_number`` from 1."""
+def explode_cart(orders: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per cart ``item``, with its ``line_number`` from 1. ``keep_empty`` gives empty carts a row of nulls."""
     # The outer form keeps Catalyst from adding a filter that would parse every payload twice more.
     items = orders.selectExpr("*", "posexplode_outer(cart) AS (line_number, item)").drop("cart")
-    return items.where("line_number IS NOT NULL").withColumn("line_number", F.expr("line_number + 1L"))
+    items = items if keep_empty else items.where("line_number IS NOT NULL")
+    return items.withColumn("line_number", F.expr("line_number + 1L"))
 
 
 def attach_currency(df: DataFrame, store_currency: DataFrame) -> DataFrame:
@@ -135,11 +138,13 @@ def _item_fields() -> dict[str, Column]:
     }
 
 
-def stg_order_lines(orders: DataFrame, store_currency: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def stg_order_lines(
+    orders: DataFrame, store_currency: DataFrame, carry: Sequence[str] = (), keep_empty: bool = False
+) -> DataFrame:
     """One typed row per cart item. An unreadable quantity or price gives null amounts; the line stays."""
     unit_price, line_amount = line_amounts("order_qty", "price")
     return (
-        explode_cart(attach_currency(orders, store_currency))
+        explode_cart(attach_currency(orders, store_currency), keep_empty)
         .withColumns(_item_fields())
         .withColumns({
             "order_qty": to_rounded_long("order_qty"),

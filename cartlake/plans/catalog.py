@@ -20,7 +20,7 @@ from cartlake.operators.staging import stg_products
 from cartlake.operators.upserts import upsert_columns, upsert_replace
 from cartlake.plans import demo
 from cartlake.plans.reporting import log_report
-from cartlake.session import materialize, new_folder, run_together
+from cartlake.session import materialize, new_folder, run_together, spread
 from cartlake.sources.handoff import read_crawl_log, read_handoff, read_lines, write_handoff, write_lines
 from cartlake.sources.inputs import InputTables
 from cartlake.sources.schemas import LOG_COLUMNS, SCHEMAS, text_schema
@@ -84,8 +84,14 @@ def publish_work_list(
     return read_handoff(spark, folder.work_list, work.schema)
 
 
-def log_responses(responses: DataFrame, crawl_log: str, crawl_id: str) -> DataFrame:
-    """Append the outcomes of one crawl to the CSV log and return them. A ``crawl_id`` is logged only once."""
+def log_responses(responses: DataFrame, crawl_log: str, crawl_id: str, only: DataFrame | None = None) -> DataFrame:
+    """Append the outcomes of one crawl to the CSV log and return them. A ``crawl_id`` is logged only once.
+
+    ``only`` restricts the responses to a table of distinct product ids.
+    """
+    responses = spread(responses)
+    if only is not None:
+        responses = lookup(responses, only.selectExpr("product_id", "true AS wanted"), ["product_id"]).where("wanted")
     records = materialize(crawl.classify_fetches(responses))
     run_together(
         responses.sparkSession,
@@ -146,8 +152,7 @@ def update_catalog(
         lambda: publish_discovery(events, brand, folder),
         lambda: materialize(crawl.crawl_states(read_crawl_log(spark, folder.crawl_log))),
     )
-    pending = products.join(before, "product_id", "left_anti").selectExpr("product_id", "true AS wanted")
-    records = log_responses(lookup(responses, pending, ["product_id"]).where("wanted"), folder.crawl_log, crawl_id)
+    records = log_responses(responses, folder.crawl_log, crawl_id, products.join(before, "product_id", "left_anti"))
 
     extended_log = read_crawl_log(spark, folder.crawl_log)
     coverage = crawl.catalog_coverage(discovery.discovery_summary(products, brand), extended_log)
@@ -180,12 +185,12 @@ def storefront_hosts(spark: SparkSession, data_dir: str, brand: str = demo.BRAND
 
 def extract_structured_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product facts in the JSON-LD blocks of the fetched pages."""
-    return crawl.extract_structured_products(InputTables(spark, data_dir)["crawl_responses"])
+    return crawl.extract_structured_products(spread(InputTables(spark, data_dir)["crawl_responses"]))
 
 
 def extract_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched pages as product records, falling back to meta tags, title and breadcrumbs."""
-    return crawl.extract_products(InputTables(spark, data_dir)["crawl_responses"])
+    return crawl.extract_products(spread(InputTables(spark, data_dir)["crawl_responses"]))
 
 
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.operators import clickstream, identities, payloads
 from cartlake.plans import demo
 from cartlake.plans.models import Models
+from cartlake.session import spread
 from cartlake.sources.inputs import InputTables
 
 
@@ -14,12 +15,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign, search, price and recommendation fields of the payloads as typed columns."""
-    return payloads.extract_payload_fields(_events(spark, data_dir))
+    return payloads.extract_payload_fields(spread(_events(spark, data_dir)))
 
 
 def normalize_event_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``option`` field, sometimes an array and sometimes an object, in one shape."""
-    return payloads.normalize_options(_events(spark, data_dir))
+    return payloads.normalize_options(spread(_events(spark, data_dir)))
 
 
 def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cartlake.functions.documents import clean_json
 from cartlake.operators import arrivals
 from cartlake.operators import documents as document_operators
 from cartlake.plans import demo
-from cartlake.session import new_folder
+from cartlake.session import new_folder, spread
 from cartlake.sources.inputs import RAW_FOLDER, InputTables
 from cartlake.sources.landing import RawLayer, list_uploads
 from cartlake.sources.parts import PartExport
@@ -88,7 +88,7 @@ def export_and_load(
     """Export collections to the bucket at ``landing`` and load its new files. Repeating a run adds nothing."""
     spark = documents.sparkSession
     export = load_file_export(spark, landing, run_id, exported_at, collections)
-    export.run(documents)
+    export.run(spread(documents))
     raw = RawLayer(spark, f"{warehouse}/{RAW_FOLDER}")
     raw.load_uploads(list_uploads(spark, landing, bucket=landing.rstrip("/").rpartition("/")[2]))
     return export, raw
@@ -118,7 +118,7 @@ def flatten_events_to_raw(
 ) -> DataFrame:
     """Write the event documents as load files for the raw layer, and return the rows in those files."""
     export = load_file_export(spark, target or new_folder(spark, "landing"), run_id, exported_at, [EVENT_COLLECTION])
-    export.run(InputTables(spark, data_dir)["source_documents"])
+    export.run(spread(InputTables(spark, data_dir)["source_documents"]))
     if parts := export.part_pattern(EVENT_COLLECTION):
         return spark.read.json(parts, SCHEMAS["raw_events"], mode="FAILFAST")
     return small_table(spark, [], SCHEMAS["raw_events"])
@@ -141,7 +141,7 @@ def export_load_reconcile(
 
 def sanitize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with keys that are safe as column names and store-specific values as text."""
-    return document_operators.sanitize_documents(InputTables(spark, data_dir)["source_documents"])
+    return document_operators.sanitize_documents(spread(InputTables(spark, data_dir)["source_documents"]))
 
 
 def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

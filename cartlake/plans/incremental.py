@@ -9,12 +9,11 @@ A run therefore writes only what it changes, in one step.
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators import staging
 from cartlake.operators.facts import SALES_FACT_COLUMNS, fact_sales_order_detail
-from cartlake.operators.joins import lookup
 from cartlake.plans import demo
 from cartlake.plans.models import Models
 from cartlake.plans.warehouse import MONTH, SALES_CLUSTERING, with_month
@@ -47,41 +46,41 @@ class IncrementalFact:
 
     def catch_up(self, sources: Mapping[str, DataFrame], salt: str, max_runs: int | None = None) -> list[str]:
         """Merge the runs of ``raw_events`` that are not applied yet, oldest first, and return their ids."""
-        models = Models(sources, salt)
         events = sources["raw_events"].where(~F.col(_RUN).isin(*self.table.applied()))
         runs = sorted(row[_RUN] for row in events.select(_RUN).distinct().collect())[:max_runs]
         if not runs and self.table.exists():
             return []
         with scratch_scope(self.table.spark):
-            staged = self._stage(events.where(F.col(_RUN).isin(*runs)), models)
+            changes = self._changes(events.where(F.col(_RUN).isin(*runs)), Models(sources, salt))
             if not runs:
-                self.table.replace(staged)
+                self.table.replace(changes)
             for run in runs:
-                self.table.append(self._changes(staged.where(F.col(_RUN) == run)), Batch(run))
+                self.table.append(changes.where(F.col(_RUN) == run), Batch(run))
                 log.info("applied %s to %s", run, self.table.path)
         return runs
 
-    @staticmethod
-    def _stage(events: DataFrame, models: Models) -> DataFrame:
-        """The rows that each run would add to an empty table, from a single scan of the events."""
+    def _changes(self, events: DataFrame, models: Models) -> DataFrame:
+        """The rows that each run adds. However many runs wait, the events and the table are scanned once."""
         candidates = staging.order_candidates(events, models.salt, carry=[_RUN])
-        orders = materialize(staging.earliest_order(candidates, keys=[_RUN, "order_id"]))
+        orders = materialize(self._winners(staging.earliest_order(candidates, keys=[_RUN, "order_id"])))
         lines = staging.stg_order_lines(orders, models["store_currency"], carry=[_RUN])
         facts = fact_sales_order_detail(lines, models.stg_ip_locations, models.stg_exchange_rates, carry=[_RUN])
-        heads = orders.selectExpr(_RUN, "order_id", *staging.ORDER_PRECEDENCE, "string(NULL) AS supersedes")
+        heads = orders.select(_RUN, "order_id", *staging.ORDER_PRECEDENCE, "supersedes")
         return materialize(with_month(facts.unionByName(heads, allowMissingColumns=True)).sortWithinPartitions(_RUN))
 
-    def _changes(self, rows: DataFrame) -> DataFrame:
-        """The rows of new orders, and of events that precede their order's stored one."""
-        if not self.table.exists():
-            return rows
-        precedence = f"struct({', '.join(staging.ORDER_PRECEDENCE)})"
-        stored = self.table.read().where("line_number IS NULL").selectExpr("order_id", f"{precedence} AS stored")
+    def _winners(self, orders: DataFrame) -> DataFrame:
+        """Each run's orders that precede what the table holds before that run, and the event each ``supersedes``."""
+        if self.table.exists():
+            stored = self.table.read().where("line_number IS NULL").select("order_id", *staging.ORDER_PRECEDENCE)
+            orders = orders.unionByName(stored, allowMissingColumns=True)
+        # An order has at most one row per run. The stored one has no run and sorts first.
+        before = Window.partitionBy("order_id").orderBy(_RUN).rowsBetween(Window.unboundedPreceding, -1)
+        precedence = F.struct(*staging.ORDER_PRECEDENCE)
         return (
-            lookup(rows, stored, ["order_id"])
-            .where(f"stored IS NULL OR {precedence} < stored")
-            .withColumn("supersedes", F.col("stored.source_event_id"))
-            .selectExpr(*rows.columns)
+            orders.withColumn("held", F.min(precedence).over(before))
+            .where(F.isnotnull(_RUN) & (F.isnull("held") | (precedence < F.col("held"))))
+            .withColumn("supersedes", F.col("held.source_event_id"))
+            .drop("held")
         )
 
 

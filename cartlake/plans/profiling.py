@@ -9,7 +9,7 @@ from cartlake.operators import documents, payloads, profiling
 from cartlake.operators.profiling import TypeRule, per_table
 from cartlake.operators.sampling import sample_rows
 from cartlake.plans.reporting import log_report
-from cartlake.session import materialize, new_folder
+from cartlake.session import materialize, new_folder, spread
 from cartlake.sources.inputs import InputTables
 from cartlake.sources.inventory import describe_table
 from cartlake.sources.schemas import LINEAGE_COLUMNS, RAW_KEYS
@@ -78,8 +78,7 @@ def profile_raw_layer(
     """Store and return nulls, blanks and distinct values per column. ``skip`` maps tables to columns left out."""
     tables = InputTables(spark, data_dir)
     profile = per_table({name: profiling.profile_columns(tables[name], skip[name], exact) for name in skip})
-    # One row per column, so the whole profile fits one file.
-    ordered = profile.repartition(1).sortWithinPartitions("table_name", F.desc("null_pct"), "column_name")
+    ordered = profile.orderBy("table_name", F.desc("null_pct"), "column_name")
     return StoredTable(spark, target or new_folder(spark, "raw_profile")).replace(ordered)
 
 
@@ -114,12 +113,12 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON types the mixed-type payload fields really have."""
-    return payloads.json_type_census(_events(spark, data_dir))
+    return payloads.json_type_census(spread(_events(spark, data_dir)))
 
 
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level payload fields each event type carries, and how often."""
-    return payloads.json_key_census(_events(spark, data_dir))
+    return payloads.json_key_census(spread(_events(spark, data_dir)))
 
 
 def estimate_payload_keys(spark: SparkSession, data_dir: str, percent: float = 5, seed: int = 0) -> DataFrame:
@@ -140,7 +139,7 @@ def profile_documents(
     target: str | None = None,
 ) -> DataFrame:
     """Store and return the nested schema of the named collections, or of all, optionally from a sample."""
-    dump = InputTables(spark, data_dir)["source_documents"]
+    dump = spread(InputTables(spark, data_dir)["source_documents"])
     if collections is not None:
         dump = dump.where(F.col("collection_name").isin(*collections))
     if sample_size is not None:

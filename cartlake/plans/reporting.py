@@ -11,7 +11,7 @@ _LOGGED_ROWS = 100
 
 def log_report(title: str, report: DataFrame) -> list[Row]:
     """Write a summary table to the log, and return the rows that were logged."""
-    rows = report.coalesce(1).take(_LOGGED_ROWS)
+    rows = report.take(_LOGGED_ROWS)
     for row in rows:
         log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
     return rows

@@ -81,13 +81,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share the rows of an input with fewer files than cores among all of them, before costly per-row work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Share the rows of a scan with fewer tasks than cores among all of them, before costly per-row work.
 
-    A gzip file or a Parquet row group is read by one task however large it is.
+    A gzip file or a Parquet row group is read by one task however large it is. Larger inputs are left alone.
     """
-    few_files = not df.isStreaming and len(df.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism
-    return df.hint("rebalance") if few_files else df
+    idle_cores = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if idle_cores else scan
 
 
 @contextmanager

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.session import spread
 from cartlake.sources.folders import Folder, Journal, escape_glob
 from cartlake.sources.tables import small_table
 
@@ -181,7 +180,8 @@ class PartExport:
 
     def _write(self, documents: DataFrame, names: list[str], work: str) -> list[Row]:
         """Write the parts of all collections in one pass, and return each collection's ``_tally``."""
-        documents = documents.repartitionByRange("collection_name", "doc_id") if self._ordered else spread(documents)
+        if self._ordered:
+            documents = documents.repartitionByRange("collection_name", "doc_id")
         slot = F.array_position(F.lit(names), F.col("collection_name")) - 1
         observation = Observation()
         rows = (

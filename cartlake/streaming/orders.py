@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.functions.dates import utc_day
 from cartlake.operators import staging
 from cartlake.operators.facts import convert_to_usd
 from cartlake.session import materialize
@@ -52,13 +51,27 @@ def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
 
 def _order_totals(orders: DataFrame, store_currency: DataFrame, rates: DataFrame) -> DataFrame:
     """What each order adds to its day and currency. An order without lines adds nothing but is listed."""
-    lines = convert_to_usd(staging.stg_order_lines(orders, store_currency), rates)
-    totals = lines.groupBy("order_id").agg(
-        F.expr("sum(line_amount_usd) AS revenue_usd"), F.expr("count(line_amount_usd) AS converted_lines"),
-        F.expr("1L AS order_count"), F.expr("count(*) AS line_count"),
+    lines = convert_to_usd(staging.stg_order_lines(orders, store_currency, keep_empty=True), rates)
+    return lines.groupBy("order_id", *staging.ORDER_PRECEDENCE, *_DAY).agg(
+        F.expr("sum(line_amount_usd) AS revenue_usd"),
+        F.expr("count(line_amount_usd) AS converted_lines"),
+        F.expr("count_if(line_number = 1) AS order_count"),
+        F.expr("count(line_number) AS line_count"),
+    )
+
+
+def _difference(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The totals of the orders that are new or precede their stored event, less those they replace."""
+    precedence = f"struct({', '.join(staging.ORDER_PRECEDENCE)})"
+    added = ", ".join((*_DAY, *_TOTALS))
+    taken_back = ", ".join((*_DAY, *(f"-{name} AS {name}" for name in _TOTALS)))
+    former = stored.selectExpr("order_id", f"{precedence} AS former", f"struct({taken_back}) AS taken_back")
+    return (
+        arrived.join(former, "order_id", "left")
+        .where(f"former IS NULL OR {precedence} < former")
+        .selectExpr(f"inline(array(struct({added}), taken_back))")
+        .where("line_count != 0")
     )
-    dated = staging.attach_currency(orders, store_currency).withColumn("order_date", utc_day("order_time"))
-    return dated.join(totals, "order_id", "left").selectExpr("order_id", *staging.ORDER_PRECEDENCE, *_DAY, *_TOTALS)
 
 
 def maintain_daily_revenue(
@@ -81,19 +94,10 @@ def maintain_daily_revenue(
         counted = order_table(spark, f"{target}/orders")
         if counted.has(batch):
             return
-        orders = materialize(staging.earliest_order(candidates))
-        arrived = _order_totals(orders, store_currency, rates)
-        stored = counted.read(matching=orders.select("order_id")) if counted.exists() else arrived.limit(0)
-        winners = materialize(
-            arrived.join(stored.selectExpr("order_id", "struct(*) AS former"), "order_id", "left").where(
-                "former IS NULL OR (order_time, source_event_id) < (former.order_time, former.source_event_id)"
-            )
-        )
-        taken_back = winners.where("former IS NOT NULL").selectExpr(
-            *(f"former.{name}" for name in _DAY), *(f"-former.{name} AS {name}" for name in _TOTALS)
-        )
-        # The totals go first: until the orders are saved, a repeated batch finds the same winners again.
-        _totals_table(spark, target).append(_add_up(winners.select(*_DAY, *_TOTALS).unionByName(taken_back)), batch)
-        counted.append(winners.drop("former"), batch)
+        arrived = materialize(_order_totals(staging.earliest_order(candidates), store_currency, rates))
+        stored = counted.read(matching=arrived.select("order_id")) if counted.exists() else arrived.limit(0)
+        # The totals go first: until the orders are saved, a repeated batch finds the same difference again.
+        _totals_table(spark, target).append(_add_up(_difference(arrived, stored)), batch)
+        counted.append(arrived, batch)
 
     return for_each_batch(staging.order_candidates(events, salt), checkpoint, update, interval)

@@ -161,3 +161,9 @@ def test_incremental_fact_of_the_test_tables(spark, data_dir):
     assert_same_rows(fact.drop("_run_id"), Models.over(spark, data_dir, demo.SALT).fact_sales_order_detail)
     runs = {(row["event_id"], row["_run_id"]) for row in stored_rows(data_dir, "raw_events")}
     assert set(tuples(fact, "source_event_id", "_run_id")) <= runs
+
+
+def test_runs_that_wait_together_correct_each_other(spark, target, sources):
+    fact = IncrementalFact(spark, target)
+    assert fact.catch_up(sources, SALT) == ["run_1", "run_2", "run_3"]
+    assert_same_rows(fact.read().drop("_run_id"), Models(sources, SALT).fact_sales_order_detail)
