@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.base import computed_once
-from cartlake.operators.ranking import SLICE, sorted_slices
-from cartlake.session import materialize
+from cartlake.operators.ranking import SLICE, one_task_per_slice, sorted_slices
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,7 +33,7 @@ def lookup_range(rows: DataFrame, point: str, ranges: DataFrame, low: str, high:
     points = rows.withColumns({"_at": F.col(point), "_is_point": F.lit(True)})
     # The row hash spreads equal points, such as the nulls, over several slices.
     order = ["_at", "_is_point", F.xxhash64(*rows.columns)]
-    line = materialize(sorted_slices(points.unionByName(starts, allowMissingColumns=True), order))
+    line = sorted_slices(points.unionByName(starts, allowMissingColumns=True), order)
 
     # A slice may begin in the middle of a range, so each is given the last range of the slices before.
     # This window sees one row per slice.
@@ -52,7 +51,7 @@ def lookup_range(rows: DataFrame, point: str, ranges: DataFrame, low: str, high:
     )
     inside = F.col("_at").between(F.col(f"{name}.{low}"), F.col(f"{name}.{high}"))
     return (
-        line.unionByName(carried, allowMissingColumns=True)
+        one_task_per_slice(line.unionByName(carried, allowMissingColumns=True))
         .withColumn(name, F.last(name, ignorenulls=True).over(so_far))
         .where("_is_point")
         .select(*rows.columns, F.when(inside, F.col(name)).alias(name))

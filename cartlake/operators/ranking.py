@@ -35,26 +35,33 @@ def top_k(df: DataFrame, count: str, key: str, k: int, rank: str) -> DataFrame:
 def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut the rows into evenly sized runs of ``order``, numbered by the column ``SLICE``.
 
-    Spark samples the borders anew in every query, so materialize the result before using it twice.
+    The result is materialized, because Spark would sample the borders anew for every use.
     """
-    return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def number_rows(
-    df: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+def one_task_per_slice(df: DataFrame) -> DataFrame:
+    """Prepare rows from ``sorted_slices``, which has one file per slice, for a window over ``SLICE``.
+
+    Hashing the slice numbers would give some tasks several slices and others none.
+    """
+    return df.repartitionById(max(len(df.inputFiles()), 1), SLICE)
+
+
+def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()) -> DataFrame:
     """``row_number`` over ``order``, restarting for each group of ``within``, for groups of any size.
 
-    A window would sort each group in one task. Here every slice numbers its own rows, and adds the
-    number of rows that its group has in the slices before.
+    A window would sort each group in one task. Here every slice numbers its own rows, starting from an
+    extra first row that carries how many rows the group has in the slices before.
     """
-    rows = materialize(sorted_slices(df, [*within, *order]))
-    rows = rows.withColumn("_group", F.struct(F.lit(0), *within))
-    earlier = Window.partitionBy("_group").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(SLICE, "_group")
-        .count()
-        .select(SLICE, "_group", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    rows = sorted_slices(df, [*within, *order])
+    earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(SLICE, *within).count().select(SLICE, *within, F.sum("count").over(earlier).alias("_step"))
+    so_far = (
+        Window.partitionBy(SLICE, *within)
+        .orderBy("_is_row", *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_slice = F.row_number().over(Window.partitionBy(SLICE, "_group").orderBy(*order))
-    return rows.join(offsets, [SLICE, "_group"]).select(*df.columns, (F.col("_offset") + in_slice).alias(name))
+    counted = rows.selectExpr("*", "true AS _is_row", "1L AS _step").unionByName(starts, allowMissingColumns=True)
+    numbered = one_task_per_slice(counted).withColumn(name, F.sum("_step").over(so_far))
+    return numbered.where("_is_row").select(*df.columns, name)

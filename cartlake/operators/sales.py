@@ -81,10 +81,12 @@ def uncategorized_sales(mart: DataFrame, products: DataFrame) -> DataFrame:
     return sales_by(explained.where("reason IS NOT NULL"), ["reason"])
 
 
-def sales_by_repaired_category(mart: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Sales per category group, with the ``predicted_group`` of some products in place of their own."""
-    repaired = lookup(mart, predictions.select("product_id", "predicted_group"), ["product_id"]).withColumns({
-        "category_group_name": F.coalesce("predicted_group", "category_group_name"),
-        "is_inferred": F.isnotnull("predicted_group"),
-    })
-    return sales_by(repaired, ["category_group_name", "is_inferred"])
+def sales_by_repaired_category(mart: DataFrame, products: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Sales per category group of the staged ``products``, some of which take their ``predicted_group``."""
+    groups = products.where("is_crawl_success").join(predictions, "product_id", "left").selectExpr(
+        "product_id",
+        "coalesce(predicted_group, category_group_name) AS category_group_name",
+        "predicted_group IS NOT NULL AS is_inferred",
+    )
+    defaults = {"category_group_name": UNKNOWN_GROUP, "is_inferred": False}
+    return sales_by(lookup(mart.drop(*defaults), groups, ["product_id"]).fillna(defaults), list(defaults))

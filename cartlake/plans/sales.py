@@ -92,4 +92,4 @@ def sales_by_repaired_category(spark: SparkSession, data_dir: str) -> DataFrame:
     products = labelled_products(models.stg_products)
     model = CategoryModel.fit(products.where("known_group IS NOT NULL"))
     predictions = model.predict(products.where("known_group IS NULL"))
-    return sales.sales_by_repaired_category(describe_products(models.sales_lines, models.stg_products), predictions)
+    return sales.sales_by_repaired_category(models.sales_lines, models.stg_products, predictions)

@@ -41,7 +41,7 @@ def test_numbering_equals_a_window_without_gathering_a_group(spark):
             assert_same_rows(
                 numbered, rows.withColumn("position", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
             )
-            assert _largest_task(numbered.where("position > 0")) < ROWS / 3
+            assert _largest_task(numbered.where("position > 0")) < ROWS / 8
 
 
 def test_a_hot_cluster_is_written_by_several_tasks(spark, tmp_path):
