@@ -1,6 +1,6 @@
 """Keeping the product catalog: discover ids, plan the crawl, log its outcomes and merge them in.
 
-The jobs hand each other files in one ``CatalogFolder``, which the crawler reads and adds to as well.
+The jobs hand each other files in one ``CatalogFolder``. The crawler takes its work list from there.
 """
 
 import logging

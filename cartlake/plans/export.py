@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.documents import clean_json
+from cartlake.functions.variants import parse_fields
 from cartlake.operators import arrivals
 from cartlake.operators import documents as document_operators
 from cartlake.plans import demo
@@ -109,6 +110,36 @@ def export_collections(
     return reconcile_export(export, documents)
 
 
+def _stopping_points(documents: DataFrame) -> dict[str, str]:
+    """Per collection an arbitrary exportable id that is not its last, so that some but not all get saved."""
+    exportable = F.col("collection_name").isin(*COLLECTIONS) & parse_fields("doc_json", "_id").isNotNull()
+    ids = [F.min("doc_id"), F.min_by("doc_id", F.xxhash64("doc_id")), F.max("doc_id")]
+    spans = sorted(documents.where(exportable).groupBy("collection_name").agg(*ids).collect())
+    points = {name: drawn if drawn < last else first for name, first, drawn, last in spans if first < last}
+    return points or {name: first for name, first, _, _ in spans[:1]}
+
+
+def export_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rehearse a recovery: stop an export partway, resume it, run it again, and count what each run saved."""
+    documents, target = InputTables(spark, data_dir)["source_documents"], target or new_folder(spark, "export")
+    # Each run gets a new exporter, which knows nothing but the folder.
+    runs = [
+        archive_export(spark, target).export_up_to(documents, _stopping_points(documents)),
+        archive_export(spark, target).run(documents),
+        archive_export(spark, target).run(documents),
+    ]
+    written = small_table(
+        spark,
+        [(name, *(run[name] for run in runs)) for name in COLLECTIONS],
+        "collection_name string, written_before_stop long, written_on_resume long, written_on_rerun long",
+    )
+    export = archive_export(spark, target)
+    counted = written.join(export.manifest(), "collection_name").join(export.count_lines(), "collection_name", "left")
+    return counted.selectExpr(
+        *written.columns, "exported_count", "last_id", "done", "coalesce(line_count, 0) AS lines_in_folder"
+    )
+
+
 def flatten_events_to_raw(
     spark: SparkSession,
     data_dir: str,

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.variants import quote_fractions
 from cartlake.operators.arrivals import LOAD_COLUMNS, line_problem, route_arrivals, skip_blank_lines
+from cartlake.operators.joins import lookup
 from cartlake.session import run_together
 from cartlake.sources.folders import Folder, Journal, escape_glob
-from cartlake.sources.schemas import RAW_COLUMNS, SCHEMAS, text_schema
+from cartlake.sources.schemas import RAW_COLUMNS, RAW_KEYS, SCHEMAS, text_schema
 from cartlake.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -169,6 +170,21 @@ class RawLayer:
         counted = self.ledger().join(counts, "load_id", "left")
         return counted.withColumn("output_rows", F.expr("coalesce(count, 0)")).drop("count")
 
+    def record_origins(self) -> DataFrame:
+        """Every loaded record with its file, its natural key and how full it is, for tracing thin records."""
+        records = (
+            self.read(table, with_load_id=True).selectExpr(
+                "_load_id AS load_id",
+                f"{RAW_KEYS[table]} AS record_key",
+                " + ".join(f"bigint({name} IS NOT NULL)" for name in columns) + " AS filled_columns",
+                " + ".join(f"coalesce(length({name}), 0L)" for name in columns) + " AS text_length",
+            )
+            for table, columns in RAW_COLUMNS.items()
+        )
+        return lookup(reduce(DataFrame.unionByName, records), self.ledger(), ["load_id"]).select(
+            "target_table", "bucket_name", "object_name", "record_key", "filled_columns", "text_length"
+        )
+
     def load_uploads(self, uploads: DataFrame) -> None:
         """Load the rows of ``list_uploads`` that are load files."""
         self.load(route_arrivals(uploads).where("target_table IS NOT NULL"))

@@ -98,6 +98,8 @@ class PartExport:
     ):
         if part_size < 1:
             raise ValueError(f"part_size must be positive, not {part_size}")
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+            raise ValueError(f"{name!r} cannot start a file name that Spark's readers would pick up")
         self._spark, self._root, self._name = spark, Folder(spark, target), name
         self._folders = {collection: folder.rstrip("/") for collection, folder in folders.items()}
         self._line, self._part_size, self._ordered = line, part_size, ordered

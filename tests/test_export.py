@@ -130,3 +130,18 @@ def test_documents_reach_the_raw_tables_once(spark, data_dir, tmp_path):
         keys = len({row[RAW_KEYS[name]] for row in rows} - {None})
         expected.append((name, total, len(rows), len(rows), keys, "OK" if total == len(rows) else "MISMATCH"))
     assert reports == [expected, expected]
+
+
+def test_resumed_export_of_the_test_tables(spark, data_dir):
+    rows = records(export.export_resume(spark, data_dir))
+    assert {row["collection_name"] for row in rows} == set(COLLECTION_TABLES)
+    documents = [row for row in stored_rows(data_dir, "source_documents") if brute_force.parse_object(row["doc_json"])]
+    for row in rows:
+        ids = [document["doc_id"] for document in documents if document["collection_name"] == row["collection_name"]]
+        assert 0 < row["written_before_stop"] < len(ids) == row["written_before_stop"] + row["written_on_resume"]
+        assert list(row.values())[3:] == [0, len(ids), max(ids), True, len(ids)]
+
+
+def test_a_run_id_that_would_hide_its_files_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="file name"):
+        export.load_file_export(spark, str(tmp_path), "_hidden", demo.RUN_TIME)

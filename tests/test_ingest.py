@@ -132,6 +132,7 @@ def test_watched_paths_are_taken_once_across_restarts(spark, zone, raw, tmp_path
         write_gzip(zone / f"{EVENTS}/{name}.jsonl.gz", {"event_id": "2"})
     catch_up()
     assert tuples(raw.read("events"), "event_id") == [("1",), ("2",)]
+    assert tuples(raw.record_origins())[0] == ("events", "a", f"{EVENTS}/first.jsonl.gz", "1", 1, 1)
     assert _outcomes(raw, "bucket_name", "status")["bad.jsonl.gz"] == ("a", "rejected")
 
 
