@@ -16,8 +16,9 @@ from cartlake.plans.end_to_end import ProjectFolders, run_project
 from cartlake.plans.incremental import IncrementalFact
 from cartlake.session import build_session, scratch_scope
 from cartlake.sources.inputs import RAW_FOLDER, InputTables
-from cartlake.sources.landing import RawLayer, list_uploads
+from cartlake.sources.landing import list_uploads
 from cartlake.sources.parts import read_documents
+from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.schemas import LOOKUPS
 from cartlake.streaming.batches import read_stream
 from cartlake.streaming.catalog import maintain_catalog

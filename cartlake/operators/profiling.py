@@ -14,11 +14,16 @@ from cartlake.functions.money import percent
 from cartlake.functions.variants import json_elements, json_id, may_have_key, parse_fields
 from cartlake.operators.ranking import top_k
 from cartlake.sources.schemas import LINEAGE_COLUMNS
+from cartlake.sources.tables import small_table
 
 # Sketches with 2^14 buckets, whose typical error is 0.8%.
 SKETCH_BITS = 14
 _SKETCH_MERGERS = 256
 
+_CELL_COUNTERS = {
+    "total_rows": "count(*)", "null_count": "count_if(value IS NULL)", "blank_count": "count_if(is_blank)",
+}
+
 _EMAIL = r"(?U)^[^@\s]++@(?=[^@\s]++\z).+\..+\z"
 
 PRODUCT_ID_SOURCES = ("product_id", "viewing_product_id", "recommendation_product_id", "cart_products")
@@ -50,31 +55,27 @@ def profile_columns(df: DataFrame, exclude: Sequence[str] = (), exact: bool = Fa
     names = [name for name in df.columns if name not in exclude]
     pairs = ", ".join(f"{sql_literal(name)}, string(`{name}`)" for name in names)
     cells = df.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, value)")
-    counters = {
-        "total_rows": F.count("*"),
-        "null_count": F.count_if(F.isnull("value")),
-        "blank_count": F.count_if(~F.col("value").rlike(r"(?U)\S")),
-    }
-    counts = [counter.alias(name) for name, counter in counters.items()]
+    cells = cells.withColumn("is_blank", ~F.col("value").rlike(r"(?U)\S"))
+    counts = [F.expr(f"{counter} AS {name}") for name, counter in _CELL_COUNTERS.items()]
     if exact:
         partial, distinct = cells.groupBy("column_name", "value").agg(*counts), F.count("value")
     else:
         # Hashing first makes '' count, which the sketch would skip. Merging in two steps keeps the
         # sketches of a million input tasks from meeting in one.
-        hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
-        partial = (
-            cells.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-            .groupBy("column_name", "merger")
-            .agg(*counts, F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch"))
-        )
+        hashed = cells.withColumns({
+            "value": F.expr("if(value IS NULL, NULL, xxhash64(value))"),
+            "merger": F.spark_partition_id() % _SKETCH_MERGERS,
+        })
+        sketch = F.hll_sketch_agg("value", SKETCH_BITS).alias("sketch")
+        partial = hashed.groupBy("column_name", "merger").agg(*counts, sketch)
         distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch", True))
-    every_column = df.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode(array({', '.join(map(sql_literal, names))})) AS column_name"
-    )
+    # An empty table has no cells, but its columns are still listed.
+    every_column = small_table(df.sparkSession, [(name,) for name in names], "column_name string")
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _CELL_COUNTERS)
     return (
         partial.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters), distinct.alias("distinct_approx"))
+        .agg(*totals, distinct.alias("distinct_approx"))
         .withColumn("null_pct", percent("null_count", "total_rows"))
         .select("column_name", "total_rows", "null_count", "null_pct", "blank_count", "distinct_approx")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.base import ColumnOrName
 from cartlake.session import materialize
+from cartlake.sources.folders import input_files
 
 SLICE = "_slice"
 
@@ -45,7 +46,7 @@ def one_task_per_slice(df: DataFrame) -> DataFrame:
 
     Hashing the slice numbers would give some tasks several slices and others none.
     """
-    return df.repartitionById(max(len(df.inputFiles()), 1), SLICE)
+    return df.repartitionById(max(len(input_files(df)), 1), SLICE)
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()) -> DataFrame:

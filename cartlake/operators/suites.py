@@ -125,30 +125,21 @@ def _tallied_failures(tables: Tables, suite: Sequence[Check]) -> DataFrame:
 
 def quality_report(tables: Tables, suite: Sequence[Check]) -> DataFrame:
     """One row per test with its number of failures and the status pass, warn or error."""
-    spark = tables[suite[0].model].sparkSession
-    parts = [
-        small_table(
-            spark,
-            [(i, check.model, check.column, check.check_type, check.severity, 0) for i, check in enumerate(suite)],
-            "check_id int, model_name string, column_name string, check_type string, severity string, "
-            "failures long",
-        ),
-        *(
-            check.offenders(tables).selectExpr(f"{check_id} AS check_id", "1L AS failures")
-            for check_id, check in enumerate(suite)
-            if not check.tallies
-        ),
+    declared = small_table(
+        tables[suite[0].model].sparkSession,
+        [(number, check.model, check.column, check.check_type, check.severity) for number, check in enumerate(suite)],
+        "check_id int, model_name string, column_name string, check_type string, severity string",
+    )
+    findings = [
+        check.offenders(tables).selectExpr(f"{check_id} AS check_id", "1L AS failures")
+        for check_id, check in enumerate(suite)
+        if not check.tallies
     ]
     if any(check.tallies for check in suite):
-        parts.append(_tallied_failures(tables, suite))
-    counted = reduce(DataFrame.unionByName, (part.select("check_id", "failures") for part in parts))
-    return (
-        counted.groupBy("check_id")
-        .agg(F.sum("failures").alias("failures"))
-        .join(parts[0].drop("failures"), "check_id")
-        .selectExpr(
-            "model_name", "column_name", "check_type", "failures", "if(failures = 0, 'pass', severity) AS status"
-        )
+        findings.append(_tallied_failures(tables, suite))
+    failures = reduce(DataFrame.unionByName, findings).groupBy("check_id").agg(F.sum("failures").alias("failures"))
+    return declared.join(failures, "check_id", "left").fillna(0, "failures").selectExpr(
+        "model_name", "column_name", "check_type", "failures", "if(failures = 0, 'pass', severity) AS status"
     )
 
 

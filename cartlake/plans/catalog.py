@@ -45,11 +45,11 @@ class CatalogFolder:
     @classmethod
     def at(cls, root: str) -> "CatalogFolder":
         return cls(
-            id_list=f"{root}/product_ids.csv",
-            host_list=f"{root}/storefront_hosts.txt",
+            id_list=f"{root}/id_list.csv",
+            host_list=f"{root}/host_list.txt",
             work_list=f"{root}/work_list.csv",
             crawl_log=f"{root}/products_raw.csv",
-            clean_records=f"{root}/products.csv",
+            clean_records=f"{root}/latest_crawls.csv",
             catalog=f"{root}/product_catalog",
         )
 

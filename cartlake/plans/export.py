@@ -14,8 +14,9 @@ from cartlake.operators import documents as document_operators
 from cartlake.plans import demo
 from cartlake.session import new_folder, spread
 from cartlake.sources.inputs import RAW_FOLDER, InputTables
-from cartlake.sources.landing import RawLayer, list_uploads
+from cartlake.sources.landing import list_uploads
 from cartlake.sources.parts import PartExport
+from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.schemas import COLLECTION_TABLES, EVENT_COLLECTION, RAW_KEYS, SCHEMAS
 from cartlake.sources.tables import small_table
 

@@ -78,7 +78,8 @@ def profile_raw_layer(
     """Store and return nulls, blanks and distinct values per column. ``skip`` maps tables to columns left out."""
     tables = InputTables(spark, data_dir)
     profile = per_table({name: profiling.profile_columns(tables[name], skip[name], exact) for name in skip})
-    ordered = profile.orderBy("table_name", F.desc("null_pct"), "column_name")
+    # There is one row per column, so the profile is kept in one file, which also keeps its order.
+    ordered = profile.repartition(1).sortWithinPartitions("table_name", F.desc("null_pct"), "column_name")
     return StoredTable(spark, target or new_folder(spark, "raw_profile")).replace(ordered)
 
 

@@ -82,7 +82,7 @@ def elements(value: str, path: str, lone_object: bool = False) -> str:
 
 
 def _price_digits(text: str) -> str:
-    return f"regexp_replace(replace({text}, chr(1643), ','), '[^0-9.,]', '', 'g')"
+    return f"regexp_replace(replace({text}, '\u066b', ','), '[^0-9.,]', '', 'g')"
 
 
 def decimal_comma(text: str) -> str:

@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.sources.folders import Folder
+from cartlake.sources.folders import Folder, input_files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,6 +38,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark does not cut a file into pieces smaller than this many bytes.
+_SMALLEST_SPLIT = 4 * 2**20
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -86,8 +91,14 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A gzip file or a Parquet row group is read by one task however large it is. Larger inputs are left alone.
     """
-    idle_cores = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if idle_cores else scan
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    tasks = (
+        1 if file.endswith(".gz") else 1 + Folder(spark, unquote(file)).size() // _SMALLEST_SPLIT
+        for file in input_files(scan)
+    )
+    busy = any(total >= cores for total in accumulate(tasks))
+    return scan if busy else scan.hint("rebalance")
 
 
 @contextmanager

@@ -3,8 +3,9 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -12,6 +13,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def input_files(df: DataFrame) -> Sequence[str]:
+    """The URIs that ``df`` reads. Unlike ``df.inputFiles()``, this fetches only those looked at from the JVM."""
+    return df._jdf.inputFiles()
+
+
 class Folder:
     """A folder reached through Hadoop's ``FileSystem``. Names and patterns are relative to it."""
 
@@ -38,9 +44,12 @@ class Folder:
         """The entries that match a glob pattern, sorted."""
         return [self._name(status) for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
+    def names_backwards(self, pattern: str) -> Iterator[str]:
         matches = self._matches(pattern)
-        return self._name(matches[len(matches) - 1]) if matches else None
+        return (self._name(matches[index]) for index in reversed(range(len(matches))))
+
+    def has_match(self, pattern: str) -> bool:
+        return len(self._matches(pattern)) > 0
 
     def size(self) -> int:
         """The bytes of all files at or below the path."""
@@ -78,17 +87,23 @@ class Folder:
 
 
 class Journal:
-    """The saved state of a job or table: numbered JSON files, of which the last one counts."""
+    """The saved state of a job or table: numbered JSON files, of which the last one counts.
+
+    They are filed by the thousand, so finding the last stays cheap for a stream that has run for years.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def load(self) -> dict:
-        name = self._folder.last_name("[0-9]*.json")
-        return json.loads(self._folder.read_text(name)) if name else {"version": 0}
+        for thousand in self._folder.names_backwards("[0-9]*"):
+            for name in self._folder.names_backwards(f"{thousand}/*.json"):
+                return json.loads(self._folder.read_text(name))
+        return {"version": 0}
 
     def save(self, state: dict) -> dict:
         """Save the successor of a loaded state. Fails if another writer has saved one since."""
         saved = {**state, "version": state["version"] + 1}
-        self._folder.create_text(f"{saved['version']:010d}.json", json.dumps(saved, indent=1))
+        thousand, rest = divmod(saved["version"], 1_000)
+        self._folder.create_text(f"{thousand:07d}/{rest:03d}.json", json.dumps(saved, indent=1))
         return saved

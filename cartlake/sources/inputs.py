@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.sources.folders import Folder, escape_glob
-from cartlake.sources.landing import RawLayer
+from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.schemas import LOOKUPS, SCHEMAS
 from cartlake.sources.tables import StoredTable
 

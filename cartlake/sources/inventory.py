@@ -4,16 +4,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from cartlake.sources.folders import input_files
 from cartlake.sources.tables import small_table
 
 
 def _required_columns(table: DataFrame) -> set[str]:
     """The columns that a file's footer declares non-null. Spark itself reads every column as nullable."""
-    if not (files := table.inputFiles()):
+    if not (files := input_files(table)):
         return set()
     apache = table.sparkSession._jvm.org.apache
     settings = table.sparkSession._jsparkSession.sessionState().newHadoopConf()
-    file = apache.parquet.hadoop.util.HadoopInputFile.fromPath(apache.hadoop.fs.Path(unquote(min(files))), settings)
+    file = apache.parquet.hadoop.util.HadoopInputFile.fromPath(apache.hadoop.fs.Path(unquote(files[0])), settings)
     footer = apache.parquet.hadoop.ParquetFileReader.open(file)
     try:
         fields = footer.getFileMetaData().getSchema().getFields()
@@ -35,7 +36,7 @@ def column_catalog(table: DataFrame) -> DataFrame:
 
 def table_stats(table: DataFrame) -> DataFrame:
     """One row: the table's rows, and the gigabytes of the files that hold them."""
-    if not table.inputFiles():
+    if not input_files(table):
         return table.selectExpr("count(*) AS row_count", "0d AS size_gb")
     files = table.groupBy("_metadata.file_path", "_metadata.file_size").count()
     return files.selectExpr(

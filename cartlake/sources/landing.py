@@ -1,48 +1,36 @@
-"""The landing zone, where load files arrive, and the raw tables they are loaded into.
+"""The landing zone: listing, inspecting and reading the gzip JSON Lines files that arrive there.
 
 A landing zone has one folder per bucket, and an object is the file ``<bucket>/<object name>``, with
 characters that a path cannot hold percent-encoded. Where several generations of an object are kept, each
 is the file ``<object name>#<generation>.gz``.
 """
 
-import logging
 import re
-import uuid
 from collections.abc import Collection
-from functools import partial, reduce
-from itertools import islice
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.variants import quote_fractions
-from cartlake.operators.arrivals import LOAD_COLUMNS, line_problem, route_arrivals, skip_blank_lines
-from cartlake.operators.joins import lookup
-from cartlake.session import run_together
-from cartlake.sources.folders import Folder, Journal, escape_glob
-from cartlake.sources.schemas import RAW_COLUMNS, RAW_KEYS, SCHEMAS, text_schema
+from cartlake.operators.arrivals import line_problem, skip_blank_lines
+from cartlake.sources.folders import Folder, escape_glob
+from cartlake.sources.schemas import RAW_COLUMNS, SCHEMAS
 from cartlake.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 _INCOMING = "staging/*/incoming"
+_GENERATION = r"#(-?[0-9]+)\.gz\z"
+
 _LISTING_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _UPLOAD_SCHEMA = "file struct<uri: string, size: long>, bucket_name string, object_name string, generation long"
+
 _READ_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "lineSep": "\n"}
 _LARGE_FILE_BYTES = 256 * 2**20
-_GENERATION = r"#(-?[0-9]+)\.gz\z"
-
-_LEDGER = "ledger"
-_LEDGER_SCHEMA = (
-    "load_id string, bucket_name string, object_name string, generation long, target_table string, "
-    "status string, bad_lines long, output_rows long, reason string"
-)
-_LEDGER_PIECES = 50
 
 # How the gzip decoders report a file that is cut short or no gzip at all.
 _DAMAGED_ARCHIVE = re.compile(
@@ -51,6 +39,26 @@ _DAMAGED_ARCHIVE = re.compile(
 )
 
 
+class LandedFile(NamedTuple):
+    """The ``file`` of a listed upload."""
+
+    uri: str
+    size: int
+
+    @property
+    def is_large(self) -> bool:
+        return self.size > _LARGE_FILE_BYTES
+
+
+class Verdict(NamedTuple):
+    """What became of a load: loaded, rejected or missing."""
+
+    status: str
+    bad_lines: int | None = None
+    output_rows: int = 0
+    reason: str | None = None
+
+
 def _describe(files: DataFrame, zone: Folder, bucket: str | None) -> DataFrame:
     encoded = F.expr(f"substring(path, {len(zone.path) + 2})")
     relative = F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), encoded)
@@ -73,7 +81,7 @@ def _watched(bucket: str | None) -> str:
 def list_uploads(spark: SparkSession, path: str, bucket: str | None = None) -> DataFrame:
     """The files in the incoming folders of a landing zone, or of the one ``bucket`` at ``path``."""
     zone = Folder(spark, path)
-    if not zone.last_name(_watched(bucket)):
+    if not zone.has_match(_watched(bucket)):
         return small_table(spark, [], _UPLOAD_SCHEMA)
     reader = spark.read.format("binaryFile").options(**_LISTING_OPTIONS)
     return _describe(reader.load(f"{escape_glob(zone.path)}/{_watched(bucket)}"), zone, bucket)
@@ -82,155 +90,61 @@ def list_uploads(spark: SparkSession, path: str, bucket: str | None = None) -> D
 def watch_uploads(spark: SparkSession, path: str, bucket: str | None = None) -> DataFrame:
     """``list_uploads`` as a stream in which each path appears once, however old its file is."""
     zone = Folder(spark, path)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     reader = reader.options(**_LISTING_OPTIONS, maxFileAge="36500d")
     return _describe(reader.load(f"{escape_glob(zone.path)}/{_watched(bucket)}"), zone, bucket)
 
 
-class _Verdict(NamedTuple):
-    status: str
-    bad_lines: int | None = None
-    output_rows: int = 0
-    reason: str | None = None
+def _paths(files: Collection[LandedFile]) -> list[str]:
+    return sorted(escape_glob(unquote(file.uri)) for file in files)
 
 
-def _paths(files: Collection[Row]) -> list[str]:
-    return sorted(escape_glob(unquote(file.uri)) for file in files)
+def _read_lines(spark: SparkSession, files: Collection[LandedFile]) -> DataFrame:
+    """The ``uri`` and text of the non-blank lines. One task must unzip a large file, but many parse it."""
 
+    def read(some: list[LandedFile]) -> DataFrame:
+        text = spark.read.options(**_READ_OPTIONS).text(_paths(some))
+        return skip_blank_lines(text.selectExpr("_metadata.file_path AS uri", "value AS line"))
 
-def _lines(spark: SparkSession, files: Collection[Row]) -> DataFrame:
-    """The ``uri`` and text of the non-blank lines. One task must unzip a large file, but others parse it."""
-    pieces = []
-    for is_large in {file.size > _LARGE_FILE_BYTES for file in files}:
-        alike = [file for file in files if (file.size > _LARGE_FILE_BYTES) == is_large]
-        text = spark.read.options(**_READ_OPTIONS).text(_paths(alike))
-        lines = text.selectExpr("_metadata.file_path AS uri", "value AS line")
-        pieces.append(lines.hint("rebalance") if is_large else lines)
-    return skip_blank_lines(reduce(DataFrame.unionByName, pieces))
+    parts = []
+    if small := [file for file in files if not file.is_large]:
+        parts.append(read(small))
+    if large := [file for file in files if file.is_large]:
+        parts.append(read(large).hint("rebalance"))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _records(spark: SparkSession, files: Collection[Row], table: str) -> DataFrame:
-    """The ``uri`` and the columns of valid files' records. Numbers and booleans keep their JSON text."""
-    schema = SCHEMAS[f"raw_{table}"]
-    if any(file.size > _LARGE_FILE_BYTES for file in files):
-        return _lines(spark, files).select("uri", F.inline(F.array(F.from_json(quote_fractions("line"), schema))))
-    # After inspection, the only lines that this reader cannot parse are blank ones.
-    records = spark.read.options(**_READ_OPTIONS).json(_paths(files), schema, mode="DROPMALFORMED")
-    return records.selectExpr("_metadata.file_path AS uri", "*")
+def _damaged_file(error: Exception, uris: Collection[str]) -> str | None:
+    """The file that a failed read blames for not being intact gzip. Other failures are no fault of a file."""
+    message = str(error)
+    named = [uri for uri in uris if uri.partition(":")[2] in message]
+    return max(named, key=len) if named and _DAMAGED_ARCHIVE.search(message) else None
 
 
-def _inspect(spark: SparkSession, files: set[Row], table: str) -> dict[Row, _Verdict]:
-    """Check every line of the files against the table's columns."""
-    verdicts = dict.fromkeys(files, _Verdict("loaded", bad_lines=0))
-    readable = {file.uri: file for file in files}
-    while readable:
-        checked = _lines(spark, readable.values()).withColumn("problem", line_problem("line", RAW_COLUMNS[table]))
+def inspect_files(spark: SparkSession, files: Collection[LandedFile], table: str) -> dict[LandedFile, Verdict]:
+    """Check every line against the columns of a raw table. One bad line rejects its whole file."""
+    verdicts = dict.fromkeys(files, Verdict("loaded", bad_lines=0))
+    intact, counts = {file.uri: file for file in files}, []
+    while intact:
+        lines = _read_lines(spark, intact.values()).withColumn("problem", line_problem("line", RAW_COLUMNS[table]))
         try:
-            counts = checked.groupBy("uri").agg(F.count("*"), F.count("problem"), F.min("problem")).collect()
+            counts = lines.groupBy("uri").agg(F.count("*"), F.count("problem"), F.min("problem")).collect()
+            break
         except (PySparkException, Py4JJavaError) as error:
-            message = str(error)
-            named = [uri for uri in readable if uri.partition(":")[2] in message]
-            if not (named and _DAMAGED_ARCHIVE.search(message)):
+            if (damaged := _damaged_file(error, intact)) is None:
                 raise
-            verdicts[readable.pop(max(named, key=len))] = _Verdict("rejected", reason="damaged gzip file")
-            continue
-        for uri, lines, bad, problem in counts:
-            verdicts[readable[uri]] = _Verdict("rejected", bad, 0, problem) if bad else _Verdict("loaded", 0, lines)
-        break
+            verdicts[intact.pop(damaged)] = Verdict("rejected", reason="damaged gzip file")
+    for uri, total, bad, problem in counts:
+        verdicts[intact[uri]] = Verdict("rejected", bad, 0, problem) if bad else Verdict("loaded", 0, total)
     return verdicts
 
 
-class RawLayer:
-    """The three raw tables and the ledger of every load ever tried.
-
-    Rows and their ledger entries are published by one journal entry. A stop at any point therefore
-    leaves a file either loaded and recorded or neither, and trying it again is safe.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        self._journal = Journal(spark, f"{self.path}/_journal")
-
-    def read(self, table: str, with_load_id: bool = False) -> DataFrame:
-        """A raw table. ``_load_id`` ties each row to its ledger entry."""
-        return self._read(table, text_schema(*RAW_COLUMNS[table], *(["_load_id"] if with_load_id else [])))
-
-    def tables(self) -> dict[str, DataFrame]:
-        """All three tables under the names that the warehouse models know them by."""
-        return {f"raw_{table}": self.read(table) for table in RAW_COLUMNS}
-
-    def ledger(self) -> DataFrame:
-        """One row per load with its status: loaded, rejected (with a reason) or missing."""
-        return self._read(_LEDGER, _LEDGER_SCHEMA)
-
-    def audited_ledger(self) -> DataFrame:
-        """The ledger with ``output_rows`` counted afresh in the tables."""
-        ids = (self.read(table, with_load_id=True).selectExpr("_load_id AS load_id") for table in RAW_COLUMNS)
-        counts = reduce(DataFrame.unionByName, ids).groupBy("load_id").count()
-        counted = self.ledger().join(counts, "load_id", "left")
-        return counted.withColumn("output_rows", F.expr("coalesce(count, 0)")).drop("count")
-
-    def record_origins(self) -> DataFrame:
-        """Every loaded record with its file, its natural key and how full it is, for tracing thin records."""
-        records = (
-            self.read(table, with_load_id=True).selectExpr(
-                "_load_id AS load_id",
-                f"{RAW_KEYS[table]} AS record_key",
-                " + ".join(f"bigint({name} IS NOT NULL)" for name in columns) + " AS filled_columns",
-                " + ".join(f"coalesce(length({name}), 0L)" for name in columns) + " AS text_length",
-            )
-            for table, columns in RAW_COLUMNS.items()
-        )
-        return lookup(reduce(DataFrame.unionByName, records), self.ledger(), ["load_id"]).select(
-            "target_table", "bucket_name", "object_name", "record_key", "filled_columns", "text_length"
-        )
-
-    def load_uploads(self, uploads: DataFrame) -> None:
-        """Load the rows of ``list_uploads`` that are load files."""
-        self.load(route_arrivals(uploads).where("target_table IS NOT NULL"))
-
-    def load(self, loads: DataFrame, files_per_step: int = 10_000) -> None:
-        """Carry out the distinct loads (``LOAD_COLUMNS`` and a ``file``) that the ledger does not have.
-
-        One bad line rejects its whole file. Spark's readers take lists of paths, so the names of
-        ``files_per_step`` files at a time are fetched from the cluster; their lines never are.
-        """
-        pending = loads.select(*LOAD_COLUMNS, "file").join(self.ledger(), "load_id", "left_anti").toLocalIterator()
-        while step := list(islice(pending, files_per_step)):
-            self._load_step(step)
-
-    def _read(self, name: str, schema) -> DataFrame:
-        folders = [escape_glob(f"{self.path}/{name}/{piece}") for piece in self._journal.load().get(name, [])]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
-
-    def _load_step(self, loads: list[Row]) -> None:
-        state, piece = self._journal.load(), uuid.uuid4().hex
-        by_table = {table: [load for load in loads if load.target_table == table] for table in RAW_COLUMNS}
-        outcomes = run_together(self.spark, *(partial(self._append, *item, piece) for item in by_table.items()))
-
-        entries = []
-        for (table, its_loads), verdicts in zip(by_table.items(), outcomes):
-            entries += [(*(load[name] for name in LOAD_COLUMNS), *verdicts[load.file]) for load in its_loads]
-            if any(verdict.output_rows for verdict in verdicts.values()):
-                state[table] = [*state.get(table, []), piece]
-
-        ledger, earlier = small_table(self.spark, entries, _LEDGER_SCHEMA).coalesce(1), state.get(_LEDGER, [])
-        if len(earlier) >= _LEDGER_PIECES:
-            ledger, earlier = ledger.unionByName(self.ledger()).hint("rebalance"), []
-        ledger.write.parquet(f"{self.path}/{_LEDGER}/{piece}")
-        self._journal.save({**state, _LEDGER: [*earlier, piece]})
-        log.info("recorded %d loads in %s", len(entries), self.path)
-
-    def _append(self, table: str, loads: list[Row], piece: str) -> dict[Row | None, _Verdict]:
-        """Write the rows of the files that pass inspection, and return the verdict on every file."""
-        verdicts = _inspect(self.spark, {load.file for load in loads} - {None}, table) | {None: _Verdict("missing")}
-        if accepted := [load for load in loads if verdicts[load.file].output_rows]:
-            pairs = [(load.file.uri, load.load_id) for load in accepted]
-            # At most ``files_per_step`` rows are broadcast.
-            load_ids = F.broadcast(small_table(self.spark, pairs, "uri string, _load_id string"))
-            records = _records(self.spark, {load.file for load in accepted}, table).join(load_ids, "uri")
-            if table == "events":
-                # Most jobs want a few event types. In sorted files they skip the pages of all others.
-                records = records.sortWithinPartitions("collection")
-            records.drop("uri").write.parquet(f"{self.path}/{table}/{piece}")
-        return verdicts
+def read_records(spark: SparkSession, files: Collection[LandedFile], table: str) -> DataFrame:
+    """The ``uri`` and the columns of the records of inspected files. Numbers and booleans keep their JSON text."""
+    schema = SCHEMAS[f"raw_{table}"]
+    if any(file.is_large for file in files):
+        record = F.from_json(quote_fractions("line"), schema)
+        return _read_lines(spark, files).select("uri", F.inline(F.array(record)))
+    # After inspection, the only lines that this reader cannot parse are blank ones.
+    records = spark.read.options(**_READ_OPTIONS).json(_paths(files), schema, mode="DROPMALFORMED")
+    return records.selectExpr("_metadata.file_path AS uri", "*")

@@ -113,7 +113,7 @@ class PartExport:
     def part_pattern(self, collection: str) -> str | None:
         """A glob pattern for the collection's parts of this export, or None if there are none."""
         pattern = escape_glob(f"{self._folders[collection]}/{self._name}") + ".part-*.jsonl.gz"
-        return f"{escape_glob(self._root.path)}/{pattern}" if self._root.last_name(pattern) else None
+        return f"{escape_glob(self._root.path)}/{pattern}" if self._root.has_match(pattern) else None
 
     def count_lines(self) -> DataFrame:
         """Read the parts back and give their ``line_count`` per collection."""

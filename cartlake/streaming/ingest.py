@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators.arrivals import announced_loads
-from cartlake.sources.landing import RawLayer, list_uploads, watch_uploads
+from cartlake.sources.landing import list_uploads, watch_uploads
+from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.tables import Batch
 from cartlake.streaming.batches import for_each_batch
 

@@ -11,7 +11,7 @@ from cartlake.functions.addresses import block_bounds
 from cartlake.plans.catalog import catalog_table
 from cartlake.plans.incremental import IncrementalFact
 from cartlake.plans.warehouse import Warehouse
-from cartlake.sources.landing import RawLayer
+from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.schemas import LOOKUPS, SCHEMAS
 from cartlake.sources.tables import StoredTable
 from tests import shop

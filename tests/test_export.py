@@ -6,7 +6,7 @@ import pytest
 
 from cartlake.plans import demo, export
 from cartlake.sources.folders import Folder, Journal
-from cartlake.sources.landing import RawLayer
+from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.schemas import COLLECTION_TABLES, LINEAGE_COLUMNS, RAW_KEYS
 from tests import brute_force
 from tests.support import SPREAD_OUT, assert_same_rows, read_gzip, records, settings, stored_rows, table, tuples

@@ -5,9 +5,10 @@ from hashlib import sha256
 import pytest
 
 from cartlake.operators.arrivals import route_arrivals
-from cartlake.sources import landing
+from cartlake.sources import landing, raw_layer
 from cartlake.sources.folders import Journal
-from cartlake.sources.landing import RawLayer, list_uploads
+from cartlake.sources.landing import list_uploads
+from cartlake.sources.raw_layer import RawLayer
 from cartlake.streaming.batches import read_stream
 from cartlake.streaming.ingest import ingest_files, ingest_notifications
 from tests.support import table, tuples, write_gzip
@@ -111,13 +112,28 @@ def test_a_stop_between_rows_and_ledger_doubles_nothing(spark, zone, raw, monkey
     assert raw.read("events").count() == 1
 
 
-def test_a_backlog_is_loaded_in_steps_and_the_ledger_is_merged(spark, zone, raw, monkeypatch):
-    monkeypatch.setattr(landing, "_LEDGER_PIECES", 2)
+def test_a_backlog_is_loaded_in_steps_and_small_pieces_are_merged(spark, zone, tmp_path):
+    raw = RawLayer(spark, str(tmp_path / "raw"), compact_every=3)
     for number in range(7):
         write_gzip(zone / f"a/{EVENTS}/{number}.jsonl.gz", {"event_id": str(number)})
     raw.load(route_arrivals(list_uploads(spark, str(zone))), files_per_step=2)
     assert _outcomes(raw, "output_rows") == {f"{number}.jsonl.gz": (1,) for number in range(7)}
-    assert len({path.rpartition("/")[0] for path in raw.ledger().inputFiles()}) <= 2
+    for stored in (raw.ledger(), raw.read("events")):
+        assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == 2
+
+
+def test_a_file_replaced_during_its_load_publishes_nothing(spark, zone, raw, monkeypatch):
+    def inspect_then_replace(*arguments):
+        verdicts = landing.inspect_files(*arguments)
+        if verdicts:
+            write_gzip(zone / f"a/{EVENTS}/x.jsonl.gz", GOOD, "{")
+        return verdicts
+
+    write_gzip(zone / f"a/{EVENTS}/x.jsonl.gz", GOOD, GOOD)
+    monkeypatch.setattr(raw_layer, "inspect_files", inspect_then_replace)
+    with pytest.raises(OSError, match="changed"):
+        raw.load_uploads(list_uploads(spark, str(zone)))
+    assert (raw.ledger().count(), raw.read("events").count()) == (0, 0)
 
 
 def test_watched_paths_are_taken_once_across_restarts(spark, zone, raw, tmp_path):

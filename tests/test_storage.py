@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators.checks import DataTestError, check_unique, require_none
-from cartlake.session import materialize, run_together, scratch_scope, shared_folder
+from cartlake.session import materialize, run_together, scratch_scope, shared_folder, spread
 from cartlake.sources.folders import Journal
 from cartlake.sources.handoff import read_crawl_log, read_handoff, read_lines, read_seed, write_handoff, write_lines
 from cartlake.sources.schemas import text_schema
 from cartlake.sources.tables import Batch, StoredTable, small_table
-from tests.support import SPREAD_OUT, settings, tuples
+from tests.support import SPREAD_OUT, final_plan, settings, tuples
 
 PAIRS = text_schema("key", "value")
 
@@ -60,6 +60,15 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert journal.load()["by"] == "first"
 
 
+def test_the_journal_passes_a_thousand_entries(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    state = journal.save({"version": 998})
+    # A stop just before the next entry is renamed into place leaves its folder empty.
+    (tmp_path / "0000001").mkdir()
+    assert journal.load() == state
+    assert journal.save(state) == journal.load() == {"version": 1_000}
+
+
 @pytest.fixture(scope="module")
 def awkward_rows():
     rng, pieces = random.Random(2), [",", '"', "\\", " ", "\t", "\n", "\r", "\r\n", "#", "'", "a", "💍", "null", " "]
@@ -128,3 +137,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_only_scans_that_leave_cores_idle_are_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in {1, cores}:
+        spark.range(100, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+        plan = final_plan(spread(spark.read.parquet(f"{tmp_path}/{files}")))
+        assert ("Exchange" in plan) == (files < cores)
