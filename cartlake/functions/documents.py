@@ -143,7 +143,7 @@ def count_paths(batches: Iterator[pa.RecordBatch], event_field: str) -> Iterator
                 tally[0] += 1
                 if type(value) in (dict, list):
                     continue
-                scalar = "" if value is None else str(value)
+                scalar = dump(value) if type(value) is bool else value or ""
                 if scalar.strip() in PLACEHOLDERS:
                     tally[1] += 1
                 elif tally[2] is None or scalar < tally[2]:

@@ -89,16 +89,14 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Share the rows of a scan with fewer tasks than cores among all of them, before costly per-row work.
 
-    A gzip file or a Parquet row group is read by one task however large it is. Larger inputs are left alone.
+    A gzip file or a Parquet row group is read by one task however large it is. Larger inputs, and those
+    that do not come from files, are left alone.
     """
-    spark = scan.sparkSession
+    spark, files = scan.sparkSession, input_files(scan)
     cores = spark.sparkContext.defaultParallelism
-    tasks = (
-        1 if file.endswith(".gz") else 1 + Folder(spark, unquote(file)).size() // _SMALLEST_SPLIT
-        for file in input_files(scan)
-    )
-    busy = any(total >= cores for total in accumulate(tasks))
-    return scan if busy else scan.hint("rebalance")
+    tasks = (1 if uri.endswith(".gz") else 1 + Folder(spark, unquote(uri)).size() // _SMALLEST_SPLIT for uri in files)
+    leaves_cores_idle = len(files) > 0 and all(total < cores for total in accumulate(tasks))
+    return scan.hint("rebalance") if leaves_cores_idle else scan
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Parquet tables: the input folder, and stored tables that change all at once or not at all."""
+"""Stored Parquet tables that change all at once or not at all."""
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -60,7 +60,13 @@ class VersionedFolder:
         return self._journal.load().get("applied", {})
 
     def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.applied().get(batch.source, -1) >= batch.number
+        """Whether the batch has been written. Only the latest batch of a source is ever repeated."""
+        if batch is None:
+            return False
+        latest = self.applied().get(batch.source, -1)
+        if batch.number < latest:
+            raise ValueError(f"{self.path} is already at batch {latest} of {batch.source}; was the source reset?")
+        return batch.number == latest
 
     @contextmanager
     def writing(self, replace: bool, batch: Batch | None = None, **notes) -> Iterator[str]:
@@ -69,7 +75,7 @@ class VersionedFolder:
         name = f"{WRITE_COLUMN}={state['version'] + 1:010d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         kept = [] if replace else state.get("folders", [])
-        applied = {**state.get("applied", {}), **dict([batch] if batch else [])}
+        applied = state.get("applied", {}) | ({batch.source: batch.number} if batch else {})
         self._journal.save({**state, **notes, "folders": [*kept, name], "applied": applied})
 
 
@@ -111,7 +117,9 @@ class StoredTable(VersionedFolder):
         rows = self._scan(folders, StructType.fromJson(state["schema"]))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*rows.columns)
-        if self._combine and len(folders) > 1:
+        if len(folders) > 1 and state["needs_combine"]:
+            if not self._combine:
+                raise ValueError(f"{self.path} holds changes; open it the way the job that writes it does")
             rows = self._combine(rows)
         return rows.drop(WRITE_COLUMN)
 
@@ -128,7 +136,8 @@ class StoredTable(VersionedFolder):
         """Add rows that are already combined among themselves, unless ``batch`` was added before."""
         if self.has(batch):
             return
-        with self.writing(replace=False, batch=batch, schema=df.schema.jsonValue()) as folder:
+        notes = {"schema": df.schema.jsonValue(), "needs_combine": self._combine is not None}
+        with self.writing(replace=False, batch=batch, **notes) as folder:
             self._write(df, folder)
         if len(self.folders()) > self._compact_after:
             self.compact()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.session import scratch_scope
+from cartlake.sources.folders import Folder
 from cartlake.sources.schemas import SCHEMAS
 from cartlake.sources.tables import Batch
 
@@ -27,10 +28,11 @@ def for_each_batch(
     caught up. After a failure Spark repeats the last batch under the same identity, which is what lets
     ``StoredTable.append`` skip it. A checkpoint and the tables it feeds must be kept or reset together.
     """
+    source = Folder(stream.sparkSession, checkpoint).path
 
     def run(rows: DataFrame, number: int) -> None:
         with scratch_scope(rows.sparkSession):
-            apply(rows, Batch(checkpoint, number))
+            apply(rows, Batch(source, number))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

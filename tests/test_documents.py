@@ -84,10 +84,11 @@ def test_profile_matches_brute_force(spark):
 def test_profile_examples_are_short_and_never_personal(spark):
     # The address and the email are made up.
     texts = [
-        '{"a": "-", "b": "", "ip": "11.0.0.1", "c": {"email_address": "a@b.example"}}', json.dumps({"a": "x" * 50})
+        '{"a": "-", "b": "", "d": false, "ip": "11.0.0.1", "c": {"email_address": "a@b.example"}}',
+        json.dumps({"a": "x" * 50}),
     ]
     profile = documents.profile_documents(table(spark, "source_documents", dump(texts)))
-    assert tuples(profile.where("example IS NOT NULL"), "path", "example") == [("a", "x" * 40)]
+    assert tuples(profile.where("example IS NOT NULL"), "path", "example") == [("a", "x" * 40), ("d", "false")]
 
 
 def test_profile_of_the_test_tables(spark, data_dir):

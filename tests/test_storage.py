@@ -36,11 +36,15 @@ def test_batches_apply_once_also_after_compaction(spark, tmp_path):
     stored = StoredTable(
         spark, str(tmp_path), combine=lambda df: df.groupBy("key").agg(F.sum("n").alias("n")), compact_after=2
     )
-    for number in (0, 0, 1, 2, 1, 3):
+    for number in (0, 0, 1, 2, 2, 3):
         stored.append(_counts(spark, ("a", 1), (f"b{number}", 1)), Batch("stream", number))
     assert tuples(stored.read()) == [("a", 4), ("b0", 1), ("b1", 1), ("b2", 1), ("b3", 1)]
     assert tuples(stored.read(matching=_counts(spark, ("a", 0)).select("key"))) == [("a", 4)]
     assert len(stored.folders()) == 2
+    with pytest.raises(ValueError, match="was the source reset"):
+        stored.append(_counts(spark, ("a", 1)), Batch("stream", 1))
+    with pytest.raises(ValueError, match="holds changes"):
+        StoredTable(spark, str(tmp_path)).read()
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
