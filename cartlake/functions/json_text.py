@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_DEEPEST_NESTING = 100_000
+
 
 class Number(str):
     """The digits of a JSON number. A float would turn 3000000001.10 into 3000000001.1."""
@@ -21,6 +23,8 @@ def _refuse(constant: str):
 
 def reader(object_hook: Callable[[dict], object] | None = None) -> Callable[[str | None], object]:
     """A function from JSON text to its value, or to None if the text is not exactly one JSON value."""
+    # The decoder follows deeper nesting than Python's default limit would let ``dump`` write back.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), _DEEPEST_NESTING))
     decoder = json.JSONDecoder(object_hook=object_hook, parse_int=Number, parse_float=Number, parse_constant=_refuse)
 
     def read(text: str | None):

@@ -154,7 +154,11 @@ def _breadcrumb(blocks: list) -> str:
 
 
 def _read_page(html: str, read_json: Callable[[str], object]) -> dict[str, str]:
-    texts, facts = _scan(html)
+    try:
+        texts, facts = _scan(html)
+    except ValueError:
+        # Decoding refuses an entity with thousands of digits. Such a page states nothing.
+        return {}
     blocks = [read_json(text) for text in texts]
     for product in _products(blocks):
         facts = {name: value for name, value in _product_facts(product).items() if value} | facts

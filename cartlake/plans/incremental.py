@@ -45,7 +45,10 @@ class IncrementalFact:
         return self.table.read().where("line_number IS NOT NULL").selectExpr(*SALES_FACT_COLUMNS, _RUN)
 
     def catch_up(self, sources: Mapping[str, DataFrame], salt: str, max_runs: int | None = None) -> list[str]:
-        """Merge the runs of ``raw_events`` that are not applied yet, oldest first, and return their ids."""
+        """Merge the runs of ``raw_events`` that are not applied yet, oldest first, and return their ids.
+
+        A run is applied once, so all of its files must have been loaded by then.
+        """
         events = sources["raw_events"].where(~F.col(_RUN).isin(*self.table.applied()))
         runs = sorted(row[_RUN] for row in events.select(_RUN).distinct().collect())[:max_runs]
         if not runs and self.table.exists():

@@ -1,9 +1,11 @@
-"""The dashboard's reports, straight from the raw tables.
+"""The dashboard's reports.
 
-Each gives what it would give on ``mart_sales``, but looks up only the attributes that it groups by. With
-a built warehouse, call ``cartlake.operators.sales`` on the stored mart instead.
+On a built warehouse they read the stored mart. On raw tables they give what the mart would give, but look
+up only the attributes that they group by.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators import sales
@@ -12,7 +14,9 @@ from cartlake.operators.dimensions import describe_products
 from cartlake.operators.facts import attach_geo
 from cartlake.operators.mart import attach_dimension
 from cartlake.plans import demo
-from cartlake.plans.models import Models, in_scratch
+from cartlake.plans.models import Models
+from cartlake.plans.warehouse import Warehouse
+from cartlake.session import materialize
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -20,76 +24,95 @@ def _models(spark: SparkSession, data_dir: str) -> Models:
     return Models.over(spark, data_dir, demo.SALT)
 
 
-def _located(models: Models) -> DataFrame:
-    return attach_geo(models.sales_lines, models.stg_ip_locations)
+def _place(lines: DataFrame, models: Models) -> DataFrame:
+    return attach_geo(lines, models.stg_ip_locations)
+
+
+def _country_name(lines: DataFrame, models: Models) -> DataFrame:
+    return attach_dimension(_place(lines, models), "geo", models.dim_geo)
+
+
+def _product(lines: DataFrame, models: Models) -> DataFrame:
+    return describe_products(lines, models.stg_products)
+
+
+def _store(lines: DataFrame, models: Models) -> DataFrame:
+    return attach_dimension(lines, "store", models.dim_store)
+
+
+def _mart(spark: SparkSession, data_dir: str, *lookups: Callable[[DataFrame, Models], DataFrame]) -> DataFrame:
+    stored = Warehouse(spark, data_dir).table("mart_sales")
+    if stored.exists():
+        return stored.read()
+    models = _models(spark, data_dir)
+    lines = models.sales_lines
+    for attach in lookups:
+        lines = attach(lines, models)
+    return lines
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: revenue, orders, customers, lines, and lines without a dollar amount."""
-    return sales.sales_kpis(_models(spark, data_dir).sales_lines)
+    return sales.sales_kpis(_mart(spark, data_dir))
 
 
 def revenue_by_month_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per currency, in local money and in US dollars."""
-    return sales.revenue_by_month_currency(_models(spark, data_dir).sales_lines)
+    return sales.revenue_by_month_currency(_mart(spark, data_dir))
 
 
 def sales_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per UTC day."""
-    day = ["order_date", "year_month", "week_of_year", "is_weekend"]
-    return sales.sales_by(_models(spark, data_dir).sales_lines, day)
+    return sales.sales_by(_mart(spark, data_dir), ["order_date", "year_month", "week_of_year", "is_weekend"])
 
 
 def sales_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week orders are placed."""
-    return sales.sales_by(_models(spark, data_dir).sales_lines, ["day_of_week", "day_name", "order_hour_utc"])
+    return sales.sales_by(_mart(spark, data_dir), ["day_of_week", "day_name", "order_hour_utc"])
 
 
 def sales_by_customer_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of registered customers and guests across device types and robots."""
-    return sales.sales_by(_models(spark, data_dir).sales_lines, ["customer_type", "device_type", "is_bot"])
-
-
-def sales_by_alloy_diamond(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which metal and stone options customers buy."""
-    lines = _models(spark, data_dir).sales_lines
-    return sales.sales_by(lines, ["alloy_name", "diamond_name"], ["quantity", *sales.KPIS])
+    return sales.sales_by(_mart(spark, data_dir), ["customer_type", "device_type", "is_bot"])
 
 
 def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the buyer's country, region and city."""
-    return sales.sales_by_geography(_located(_models(spark, data_dir)))
+    return sales.sales_by_geography(_mart(spark, data_dir, _place))
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product, ranked by revenue within its category group."""
-    models = _models(spark, data_dir)
-    return sales.sales_by_product(describe_products(models.sales_lines, models.stg_products))
+    return sales.sales_by_product(_mart(spark, data_dir, _product))
 
 
 def sales_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product groups sell in which countries."""
-    models = _models(spark, data_dir)
-    lines = describe_products(attach_dimension(_located(models), "geo", models.dim_geo), models.stg_products)
-    return sales.sales_by(lines, ["country_name", "category_group_name"])
+    return sales.sales_by(_mart(spark, data_dir, _country_name, _product), ["country_name", "category_group_name"])
 
 
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per store, and how many of its orders come from outside its market."""
-    models = _models(spark, data_dir)
-    return sales.sales_by_store(attach_dimension(_located(models), "store", models.dim_store))
+    return sales.sales_by_store(_mart(spark, data_dir, _place, _store))
+
+
+def sales_by_alloy_diamond(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which metal and stone options customers buy.
+
+    The options stop at staging, so this report always starts from the raw events.
+    """
+    lines = _models(spark, data_dir).sales_lines
+    return sales.sales_by(lines, ["alloy_name", "diamond_name"], ["quantity", *sales.KPIS])
 
 
 def uncategorized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why sales end up in the category group Unknown, to see whether more crawling or a repair would help."""
-    models = _models(spark, data_dir)
-    return sales.uncategorized_sales(models.sales_lines, models.stg_products)
+    return sales.uncategorized_sales(_mart(spark, data_dir), _models(spark, data_dir).stg_products)
 
 
 def sales_by_repaired_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category group once the groups that the crawl missed are inferred from product names."""
-    models = Models.over(spark, data_dir, demo.SALT, in_scratch("stg_products"))
-    products = labelled_products(models.stg_products)
-    model = CategoryModel.fit(products.where("known_group IS NOT NULL"))
-    predictions = model.predict(products.where("known_group IS NULL"))
-    return sales.sales_by_repaired_category(models.sales_lines, models.stg_products, predictions)
+    products = materialize(_models(spark, data_dir).stg_products)
+    named = labelled_products(products)
+    predictions = CategoryModel.fit(named.where("known_group IS NOT NULL")).predict(named.where("known_group IS NULL"))
+    return sales.sales_by_repaired_category(_mart(spark, data_dir), products, predictions)

@@ -53,6 +53,11 @@ def test_sanitizing_matches_brute_force_and_is_idempotent(spark):
     assert_same_rows(documents.sanitize_documents(once.withColumnRenamed("clean_json", "doc_json")), once)
 
 
+def test_nesting_beyond_the_default_recursion_limit(spark):
+    source = table(spark, "source_documents", dump(['{"-":[' * 1_000 + "]}" * 1_000]))
+    assert tuples(documents.sanitize_documents(source), "clean_json") == [('{"_":[' * 1_000 + "]}" * 1_000,)]
+
+
 def test_sanitizing_the_test_tables(spark, data_dir):
     _assert_sanitized(export.sanitize_documents(spark, data_dir), stored_rows(data_dir, "source_documents"))
 

@@ -78,6 +78,11 @@ PAGES = {
         "<p>text<br>" * 50_000 + block(product(name="A")) + "<a " * 50_000, {"is_product": True, "product_name": "A"},
     ),
     "half a surrogate pair": (block(product(name="\ud83d")), {"is_product": True, "product_name": "\\ud83d"}),
+    "unreadable entity": (f"<title>&#{'1' * 5_000};</title>", {}),
+    "deeply nested name": (
+        block('{"@type": "Product", "name": ' + "[" * 3_000 + "]" * 3_000 + "}"),
+        {"is_product": True, "product_name": "[" * 3_000 + "]" * 3_000},
+    ),
     "absurd nesting": (block("[" * 100_000) + block(product(name="A")), {"is_product": True, "product_name": "A"}),
 }
 

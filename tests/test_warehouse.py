@@ -8,6 +8,7 @@ from cartlake.operators import audit, sales, staging, suites
 from cartlake.operators.facts import revalue_lines
 from cartlake.operators.mart import MART_COLUMNS
 from cartlake.plans import demo, quality, warehouse
+from cartlake.plans import sales as reports
 from cartlake.plans.models import LAYER_OF, Models, in_scratch
 from cartlake.sources.handoff import write_handoff
 from cartlake.sources.schemas import LOOKUPS
@@ -50,6 +51,17 @@ def test_mart_of_the_tiny_shop(spark, build):
     assert tuples(sales.sales_kpis(build.models.mart_sales)) == [(Decimal("2730.05"), 2, 2, 4, 1)]
 
 
+@pytest.mark.parametrize("report", [
+    reports.sales_by_geography, reports.sales_by_product, reports.sales_by_store, reports.uncategorized_sales,
+    reports.sales_by_repaired_category,
+])
+def test_reports_on_a_warehouse_need_no_events(spark, build, root, report):
+    for name, rows in shop.sources(spark).items():
+        pq.write_table(rows.toArrow(), root / f"{name}.parquet")
+    pq.write_table(pq.read_table(root / "raw_products.parquet"), root / "warehouse/raw_products.parquet")
+    assert_same_rows(report(spark, str(root / "warehouse")), report(spark, str(root)))
+
+
 def test_every_model_is_published_in_its_layer(spark, build):
     sizes = dict(tuples(build.summary(), "model_name", "row_count"))
     assert [sizes[name] for name in LAYER_OF] == [3, 4, 3, 2, 2, 367, 4, 4, 2, 3, 2, 3, 732, 4, 4]
