@@ -1,7 +1,8 @@
 """How the fifteen warehouse models are made from the raw tables and from each other."""
 
 from collections.abc import Callable, Collection, Mapping
-from functools import cached_property, partial, wraps
+from concurrent.futures import Future
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,52 +20,51 @@ LAYERS = {
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
-# The models of one step need only those of earlier steps, so they can be stored side by side.
-_STEPS = (
-    ("stg_checkout_orders", "stg_products", "stg_ip_locations", "stg_exchange_rates"),
-    ("stg_order_lines", "dim_date", "dim_customer", "dim_geo", "dim_store", "dim_device", "dim_currency"),
-    ("dim_product", "fact_exchange_rate_usd", "fact_sales_order_detail"),
-    ("mart_sales",),
-)
-
 Store = Callable[[str, DataFrame], DataFrame]
 
 
-def in_scratch(*names: str) -> Store:
-    """Compute the named models once, for a job that reads them several times. The others stay lazy."""
-    return lambda name, df: materialize(df) if name in names else df
-
+def _model(define: Callable[["Models"], DataFrame]) -> property:
+    """Make the first thread that asks for a model define and store it, and all others wait for that."""
 
-def _model(define: Callable[["Models"], DataFrame]) -> cached_property:
     @wraps(define)
-    def stored(self: "Models") -> DataFrame:
-        return self.store(define.__name__, define(self))
+    def once(self: "Models") -> DataFrame:
+        mine = Future()
+        outcome = self._outcomes.setdefault(define.__name__, mine)
+        if outcome is mine:
+            try:
+                mine.set_result(self._store(define.__name__, define(self)))
+            except BaseException as error:
+                mine.set_exception(error)
+        return outcome.result()
 
-    return cached_property(stored)
+    return property(once)
 
 
 class Models:
     """The warehouse models over ``sources``: the three raw tables and the two lookups, by name.
 
-    A model is defined on first use and passed through ``store``, which decides whether it stays a lazy
-    plan, goes to scratch space or is published. ``models[name]`` gives a model or a source.
+    A model is defined on first use. It stays a lazy plan unless ``store`` writes it somewhere and returns
+    the written rows. ``models[name]`` gives a model or a source.
     """
 
-    def __init__(self, sources: Mapping[str, DataFrame], salt: str, store: Store = in_scratch()):
-        self.sources, self.salt, self.store = sources, salt, store
+    def __init__(self, sources: Mapping[str, DataFrame], salt: str, store: Store = lambda name, df: df):
+        self.sources, self.salt, self._store = sources, salt, store
+        self._outcomes: dict[str, Future] = {}
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, salt: str, store: Store = in_scratch()) -> "Models":
-        return cls(InputTables(spark, data_dir), salt, store)
+    def over(cls, spark: SparkSession, data_dir: str, salt: str, reused: Collection[str] = ()) -> "Models":
+        """The models of a data folder. The ``reused`` ones, which a job reads often, go to scratch space now."""
+        models = cls(InputTables(spark, data_dir), salt, lambda name, df: materialize(df) if name in reused else df)
+        if reused:
+            models.build(reused)
+        return models
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name) if name in LAYER_OF else self.sources[name]
 
     def build(self, names: Collection[str]) -> None:
-        """Store the named models now, independent ones at the same time."""
-        spark = self.sources["raw_events"].sparkSession
-        for step in _STEPS:
-            run_together(spark, *(partial(getattr, self, name) for name in step if name in names))
+        """Store the named models, each as soon as those that it needs are ready."""
+        run_together(self["raw_events"].sparkSession, *(partial(getattr, self, name) for name in names))
 
     @_model
     def stg_checkout_orders(self) -> DataFrame:

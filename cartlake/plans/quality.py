@@ -19,7 +19,7 @@ from cartlake.operators.suites import (
     unique_combination,
 )
 from cartlake.plans import demo
-from cartlake.plans.models import LAYER_OF, Models, in_scratch
+from cartlake.plans.models import LAYER_OF, Models
 from cartlake.session import new_folder
 from cartlake.sources.tables import StoredTable
 
@@ -107,8 +107,7 @@ def quality_report(
     spark: SparkSession, data_dir: str, salt: str = demo.SALT, target: str | None = None
 ) -> DataFrame:
     """Build the models in scratch space and report the failures and status of all data tests."""
-    models = Models.over(spark, data_dir, salt, in_scratch(*LAYER_OF))
-    models.build(LAYER_OF)
+    models = Models.over(spark, data_dir, salt, reused=LAYER_OF)
     return run_data_tests(models, target or new_folder(spark, "quality_report")).report
 
 
@@ -119,9 +118,7 @@ def check_staging_layer(spark: SparkSession, data_dir: str, salt: str = demo.SAL
 
 def check_core_layer(spark: SparkSession, data_dir: str, salt: str = demo.SALT) -> DataFrame:
     """The data tests of the dimensions and facts."""
-    shared = ("stg_checkout_orders", "stg_ip_locations", _LINES)
-    models = Models.over(spark, data_dir, salt, in_scratch(*shared))
-    models.build(shared)
+    models = Models.over(spark, data_dir, salt, reused=("stg_checkout_orders", "stg_ip_locations", _LINES))
     return suites.quality_report(models, CORE_CHECKS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import utc_day
 from cartlake.operators.checks import reconcile_counts, reconcile_sums, require_none
 from cartlake.plans import demo
-from cartlake.plans.models import LAYER_OF, LAYERS, Models, in_scratch
+from cartlake.plans.models import LAYER_OF, LAYERS, Models
 from cartlake.plans.quality import QualityResult, run_data_tests
 from cartlake.session import new_folder, run_together
 from cartlake.sources import metastore
@@ -172,7 +172,7 @@ def fact_sales_order_detail(
     spark: SparkSession, data_dir: str, salt: str = demo.SALT, target: str | None = None
 ) -> DataFrame:
     """Replace the sales fact, provided that the new one has every staged line."""
-    models = Models.over(spark, data_dir, salt, in_scratch("stg_order_lines"))
+    models = Models.over(spark, data_dir, salt, reused=["stg_order_lines"])
 
     def keeps_every_line(fact: DataFrame) -> None:
         require_none(reconcile_counts(fact, models.stg_order_lines), "the fact and the staged lines differ")
@@ -183,9 +183,8 @@ def fact_sales_order_detail(
 
 def mart_sales(spark: SparkSession, data_dir: str, salt: str = demo.SALT, target: str | None = None) -> DataFrame:
     """Replace the flat sales mart, provided that the new one has the revenue of the fact."""
-    shared = ("stg_checkout_orders", "stg_ip_locations", "fact_sales_order_detail")
-    models = Models.over(spark, data_dir, salt, in_scratch(*shared))
-    models.build(shared)
+    reused = ("stg_checkout_orders", "stg_products", "stg_ip_locations", "fact_sales_order_detail")
+    models = Models.over(spark, data_dir, salt, reused)
 
     def keeps_all_revenue(mart: DataFrame) -> None:
         difference = reconcile_sums(mart, models.fact_sales_order_detail, "line_amount_usd")

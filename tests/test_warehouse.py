@@ -9,7 +9,8 @@ from cartlake.operators.facts import revalue_lines
 from cartlake.operators.mart import MART_COLUMNS
 from cartlake.plans import demo, quality, warehouse
 from cartlake.plans import sales as reports
-from cartlake.plans.models import LAYER_OF, Models, in_scratch
+from cartlake.plans.models import LAYER_OF, Models
+from cartlake.session import materialize
 from cartlake.sources.handoff import write_handoff
 from cartlake.sources.schemas import LOOKUPS
 from cartlake.sources.tables import small_table
@@ -106,7 +107,7 @@ def test_every_data_test_can_fail_and_counts_its_offenders(build):
 
 def test_a_currency_without_a_rate_is_an_error_but_keeps_its_lines(spark, tmp_path):
     models = Models(
-        shop.sources(spark, exchange_rates=shop.TABLES["exchange_rates"][1:]), shop.SALT, in_scratch(*LAYER_OF)
+        shop.sources(spark, exchange_rates=shop.TABLES["exchange_rates"][1:]), shop.SALT, lambda _, df: materialize(df)
     )
     models.build(LAYER_OF)
     result = quality.run_data_tests(models, str(tmp_path))
@@ -118,6 +119,20 @@ def test_a_currency_without_a_rate_is_an_error_but_keeps_its_lines(spark, tmp_pa
     assert tuples(in_euros, "currency_name", "line_amount_usd") == [(None, None)] * 2
 
 
+def test_a_failing_model_is_tried_once_and_stops_its_dependants(spark):
+    stored = []
+
+    def store(name, df):
+        stored.append(name)
+        if name == "stg_order_lines":
+            raise InterruptedError
+        return df
+
+    with pytest.raises(InterruptedError):
+        Models(shop.sources(spark), shop.SALT, store).build(LAYER_OF)
+    assert sorted(stored) == sorted(LAYER_OF.keys() - {"dim_product", "fact_sales_order_detail", "mart_sales"})
+
+
 def test_layer_reports_agree_with_the_full_report(spark, data_dir):
     full = tuples(quality.quality_report(spark, data_dir))
     staging_layer = tuples(quality.check_staging_layer(spark, data_dir))
