@@ -63,12 +63,13 @@ _OPTIONS = {
 }
 
 Command = Callable[[SparkSession, Namespace], int | None]
-_COMMANDS: dict[Command, tuple[str, ...]] = {}
+_COMMANDS: dict[Command, dict[str, dict]] = {}
 
 
-def _command(*options: str) -> Callable[[Command], Command]:
+def _command(*options: str, optional: Sequence[str] = ()) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
-        _COMMANDS[run] = options
+        _COMMANDS[run] = {option: _OPTIONS[option] for option in options}
+        _COMMANDS[run] |= {option: _OPTIONS[option] | {"required": False} for option in optional}
         return run
 
     return register
@@ -94,11 +95,16 @@ def _lookup_files(args: Namespace) -> dict[str, str]:
     return {name: f"{args.lookups}/{name}.csv" for name in LOOKUPS}
 
 
-@_command("name", "--data", "--output")
+@_command("name", "--data", "--output", optional=["--brand", "--target"])
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute one report, profile or model."""
     job = REPORTS[args.name]
-    options = {"salt": _salt(spark)} if "salt" in inspect.signature(job).parameters else {}
+    parameters = inspect.signature(job).parameters
+    if "brand" in parameters and not args.brand:
+        raise SystemExit(f"{args.name} needs --brand")
+    options = {name: getattr(args, name) for name in ("brand", "target") if name in parameters}
+    if "salt" in parameters:
+        options["salt"] = _salt(spark)
     result = job(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -242,8 +248,8 @@ def _parser() -> ArgumentParser:
     for run, options in _COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+        for option, definition in options.items():
+            command.add_argument(option, **definition)
     return parser
 
 

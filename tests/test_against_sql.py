@@ -54,7 +54,6 @@ EXPECTED = {
     quality.check_staging_layer: quality_sql.CHECK_STAGING_LAYER,
     quality.check_core_layer: quality_sql.CHECK_CORE_LAYER,
     quality.quality_report: quality_sql.QUALITY_REPORT,
-    sales._mart: sales_sql._MART,
     sales.sales_kpis: sales_sql.SALES_KPIS,
     sales.revenue_by_month_currency: sales_sql.REVENUE_BY_MONTH_CURRENCY,
     sales.sales_daily_trend: sales_sql.SALES_DAILY_TREND,

@@ -114,6 +114,12 @@ def test_streams_catch_up_and_stop(spark, inputs, run, tmp_path, name, rows):
     assert StoredTable(spark, f"{tmp_path}/table{'/totals' * (name == 'revenue')}").read().count() == rows
 
 
-def test_personal_data_is_never_hashed_with_the_public_salt(spark, inputs):
-    with pytest.raises(SystemExit, match=cli.SALT_SETTING):
-        cli.main(["report", "stg_events", "--data", str(inputs)], spark)
+@pytest.mark.parametrize("name, missing", [("stg_events", cli.SALT_SETTING), ("storefront_hosts", "--brand")])
+def test_the_demonstration_settings_are_never_used(spark, inputs, name, missing):
+    with pytest.raises(SystemExit, match=missing):
+        cli.main(["report", name, "--data", str(inputs)], spark)
+
+
+def test_a_report_stores_its_table_at_the_target(spark, inputs, run, tmp_path):
+    run(f"report dim_currency --data {inputs} --target {tmp_path}")
+    assert Warehouse(spark, str(tmp_path)).table("dim_currency").read().count() == 3

@@ -1,3 +1,5 @@
+"""Column expressions. The inputs, many of them malformed on purpose, are made up for these tests."""
+
 import json
 from datetime import date, datetime
 from decimal import Decimal

@@ -1,3 +1,5 @@
+"""Geolocation. The addresses, ranges and places are made up for these tests."""
+
 import ipaddress
 import random
 

@@ -1,3 +1,5 @@
+"""Stored tables and hand-off files. The awkward and malformed texts are made up for these tests."""
+
 import csv
 import random
 from pathlib import Path
