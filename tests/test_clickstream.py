@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from cartlake.operators import clickstream, payloads
-from cartlake.operators.identities import connected_components, resolve_identities
+from cartlake.operators.graphs import connected_components
+from cartlake.operators.identities import resolve_identities
 from cartlake.plans import clickstream as jobs
 from cartlake.plans import demo
 from cartlake.plans.clickstream_sql import EXACT_STORE_AUDIENCE
