@@ -33,12 +33,14 @@ def top_k(df: DataFrame, count: str, key: str, k: int, rank: str) -> DataFrame:
     return by_frequency(df, count, key, k).select(position.alias(rank), key, count)
 
 
-def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName], slices: int | None = None) -> DataFrame:
     """Cut the rows into evenly sized runs of ``order``, numbered by the column ``SLICE``.
 
-    The result is materialized, because Spark would sample the borders anew for every use.
+    Spark chooses how many, unless ``slices`` is given. The result is materialized, because Spark would
+    sample the borders anew for every use.
     """
-    return materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    sliced = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
+    return materialize(sliced.withColumn(SLICE, F.spark_partition_id()))
 
 
 def one_task_per_slice(df: DataFrame) -> DataFrame:
