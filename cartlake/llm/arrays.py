@@ -1,7 +1,9 @@
 """NumPy views of Arrow text batches, so that tasks do not loop over words in Python."""
 
+import gc
 import string
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cartlake.functions.base import ColumnOrName
-from cartlake.llm.corpus import whole_text
+from cartlake.llm.corpus import use_small_batches, whole_text
 
 CHUNK_BYTES = 2**20
 
@@ -46,7 +48,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``text_bytes``."""
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -69,24 +71,36 @@ def chunk_bounds(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple
     return pairwise([*starts.tolist(), len(offsets) - 1])
 
 
-def map_texts(
-    compute: Callable[[pa.Array], pa.Array | Iterator[pa.Array]],
+def _chunks(batches: Iterator[pa.Array], size: int) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start, end in chunk_bounds(text_bytes(batch)[1], size):
+            yield batch[start:end]
+
+
+def map_text_stream(
+    compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
     return_type: pa.DataType,
     text: ColumnOrName = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """A column computed from chunks of whole texts, so that working memory does not follow Spark's batch size."""
+    """A column computed from a task's stream of chunks of whole texts, which keeps its working memory small."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start, end in chunk_bounds(text_bytes(batch)[1], chunk_bytes):
-                result = compute(batch[start:end])
-                yield from [result] if isinstance(result, pa.Array) else result
+        yield from compute(_chunks(batches, chunk_bytes))
+        # Workers are reused, and would hold on to what the task needed at its peak.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches()
     # Catalyst would copy a deterministic function into every filter on its result.
     return F.arrow_udf(run, from_arrow_type(return_type)).asNondeterministic()(whole_text(text))
 
 
+def map_texts(compute: Callable[[pa.Array], pa.Array], return_type: pa.DataType, *options, **named_options) -> Column:
+    """``map_text_stream`` for a function of one chunk."""
+    return map_text_stream(partial(map, compute), return_type, *options, **named_options)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MIX_A

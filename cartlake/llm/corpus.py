@@ -13,6 +13,7 @@ from cartlake.sources.folders import escape_glob
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +34,13 @@ def stored(df: DataFrame) -> DataFrame:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
 
+def use_small_batches() -> None:
+    """Send Python 4 MB at a time, unless the session says otherwise. A task holds several copies off the heap."""
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def whole_text(text: ColumnOrName = "text") -> Column:
     """The text as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(as_column(text), F.lit("")))

@@ -1,7 +1,8 @@
 """Token ids from a byte-level BPE file of the ``tokenizers`` library."""
 
 import json
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
 from itertools import batched, chain
 from pathlib import Path
 
@@ -10,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from cartlake.llm.arrays import byte_class, from_bytes, in_class, map_texts, offsets_of, text_bytes
-from cartlake.llm.segments import POOL_BYTES, Segments
+from cartlake.llm.arrays import byte_class, from_bytes, in_class, map_text_stream, offsets_of, text_bytes
+from cartlake.llm.segments import Lists, map_segments
 
 ID_BYTES = 4
 
@@ -54,6 +55,8 @@ class ByteLevelEncoder:
         return token["lstrip"] or token["rstrip"] or token["single_word"] or _safe_cuts(content).any()
 
     def _load(self) -> None:
+        # A task has one core, and each thread of the library would keep a cache and a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -62,7 +65,7 @@ class ByteLevelEncoder:
         self._token_bytes = np.zeros(max(sizes) + 1, np.int32)
         self._token_bytes[list(sizes)] = list(sizes.values())
 
-    def _encode_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_segments(self, segments: pa.Array) -> Lists:
         """The ids of all segments and where those of each begin.
 
         A call into the library costs more than a word does, so segments that meet at a safe cut go in together.
@@ -77,12 +80,11 @@ class ByteLevelEncoder:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+    def encode(self, chunks: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """The texts' ids as little-endian unsigned 32-bit integers, a chunk of texts at a time."""
         if self._tokenizer is None:
             self._load()
-        segments = Segments(texts, _safe_cuts(text_bytes(texts)[0]))
-        for ids, offsets in segments.assemble(*self._encode_segments(segments.distinct)):
+        for ids, offsets in map_segments(chunks, _safe_cuts, self._encode_segments):
             buffers = [None, pa.py_buffer((ID_BYTES * offsets).astype(np.int32)), pa.py_buffer(ids)]
             yield pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
@@ -90,4 +92,4 @@ class ByteLevelEncoder:
 def token_ids(tokenizer_file: str) -> Column:
     """The ids of the column ``text``, as ``ID_BYTES`` little-endian bytes each. Executors do not need the file."""
     encoder = ByteLevelEncoder(Path(tokenizer_file).read_text("utf-8"))
-    return map_texts(encoder.encode, pa.binary(), chunk_bytes=POOL_BYTES)
+    return map_text_stream(encoder.encode, pa.binary())

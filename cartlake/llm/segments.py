@@ -1,38 +1,45 @@
 """Encoding each distinct stretch of text once, and putting the texts' results together from those."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from cartlake.llm.arrays import chunk_bounds, from_bytes, offsets_of, ranges, text_bytes
+from cartlake.llm.arrays import from_bytes, offsets_of, ranges, text_bytes
 
-# The text whose segments are pooled. More finds more repeats, and takes about ten times its size in memory.
-POOL_BYTES = 20 * 2**20
+# A larger pool finds more repeats. It takes about three times its size in memory.
+POOL_BYTES = 32 * 2**20
 
+# Some lists: all their values, and where each list starts, followed by the total.
+Lists = tuple[np.ndarray, np.ndarray]
 
-class Segments:
-    """Texts cut before the bytes marked in ``cuts``, where their tokens do not depend on what is on the other side."""
 
-    def __init__(self, texts: pa.Array, cuts: np.ndarray):
-        data, self._text_starts = text_bytes(texts)
-        cuts = np.append(cuts, True)
-        cuts[self._text_starts] = True
+def map_segments(
+    chunks: Iterable[pa.Array], find_cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[pa.Array], Lists]
+) -> Iterator[Lists]:
+    """For each chunk of texts, a list per text: the lists that ``encode`` gives for its segments, joined.
+
+    ``find_cuts`` marks the bytes before which a text may be cut, because neither side depends on the other.
+    """
+    pool, firsts = [], []
+    for texts in chunks:
+        data, starts = text_bytes(texts)
+        cuts = np.append(find_cuts(data), True)
+        cuts[starts] = True
         bounds = np.flatnonzero(cuts)
-        encoded = from_bytes(data, bounds).dictionary_encode()
-        self._first, self._numbers = np.searchsorted(bounds, self._text_starts), encoded.indices.to_numpy()
-        self.distinct: pa.Array = encoded.dictionary
-
-    def sort(self) -> None:
-        """Put the distinct segments in order, so that neighbours share their beginnings."""
-        order = pc.sort_indices(self.distinct).to_numpy()
-        self.distinct, self._numbers = self.distinct.take(order), np.argsort(order).astype(np.int32)[self._numbers]
-
-    def assemble(self, values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Given a list of values per distinct segment, yield the texts' lists, a chunk of texts at a time."""
-        for start, end in chunk_bounds(self._text_starts):
-            first = self._first[start:end + 1]
-            numbers = self._numbers[first[0]:first[-1]]
-            lengths = offsets[numbers + 1] - offsets[numbers]
-            yield values[ranges(offsets[numbers], lengths)], offsets_of(lengths)[first - first[0]]
+        pool.append(from_bytes(data, bounds))
+        firsts.append(np.searchsorted(bounds, starts))
+        if sum(part.nbytes for part in (*pool, *firsts)) >= POOL_BYTES:
+            yield from _assemble(pool, firsts, encode)
+            pool, firsts = [], []
+    if pool:
+        yield from _assemble(pool, firsts, encode)
+
+
+def _assemble(pool: list[pa.Array], firsts: list[np.ndarray], encode: Callable[[pa.Array], Lists]) -> Iterator[Lists]:
+    numbered = pa.chunked_array(pool).dictionary_encode().combine_chunks()
+    (values, offsets), remaining = encode(numbered.dictionary), numbered.indices.to_numpy()
+    for first in firsts:
+        numbers, remaining = np.split(remaining, first[-1:])
+        lengths = offsets[numbers + 1] - offsets[numbers]
+        yield values[ranges(offsets[numbers], lengths)], offsets_of(lengths)[first]

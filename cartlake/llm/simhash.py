@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import chunk_bounds, lists
 from cartlake.llm.buckets import link_bucket_members
-from cartlake.llm.corpus import document_key, keyed_rows, lower_ascii, stored, unpack_rows, whole_text, words_of
+from cartlake.llm.corpus import (
+    document_key,
+    keyed_rows,
+    lower_ascii,
+    stored,
+    unpack_rows,
+    use_small_batches,
+    whole_text,
+    words_of,
+)
 from cartlake.llm.golay import MAX_DISTANCE, fuzzy_keys
 from cartlake.operators.graphs import connected_components, follow_leaders
 from cartlake.operators.joins import lookup
@@ -38,6 +47,7 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    use_small_batches()
     count = F.least(F.size("words"), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
     hashes = F.transform(
         F.slice("words", 1, count),

@@ -1,7 +1,7 @@
 """Token counts of whole texts and of all their prefixes, for truncating and budgeting without encoding again."""
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,14 +10,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.arrays import byte_class, in_class, lists, map_texts, offsets_of, text_bytes
+from cartlake.llm.arrays import byte_class, in_class, lists, map_text_stream, offsets_of, ranges
 from cartlake.llm.corpus import whole_text
 from cartlake.llm.prefix_bpe import PrefixCounter, check_definition
-from cartlake.llm.segments import POOL_BYTES, Segments
+from cartlake.llm.segments import Lists, map_segments
 
 _SPACE = byte_class(b" \t\n\r")
 
 
+def _count_changes(counter: PrefixCounter, words: pa.Array) -> Lists:
+    """For each word, by how much each of its characters changes the count."""
+    order, lengths = pc.sort_indices(words).to_numpy(), pc.utf8_length(words).to_numpy()
+    starts = offsets_of(lengths)
+    counts = np.empty(starts[-1], np.int32)
+    counts[ranges(starts[order], lengths[order])] = counter.count_prefixes(word.as_py() for word in words.take(order))
+    changes = np.diff(counts, prepend=np.int32(0))
+    changes[starts[:-1]] = counts[starts[:-1]]
+    return changes, starts
+
+
 class PrefixTables:
     """Runs the dynamic programme once per distinct word, since no token reaches across white space."""
 
@@ -25,18 +36,9 @@ class PrefixTables:
         check_definition(definition)
         self._definition = definition
 
-    @cached_property
-    def _counter(self) -> PrefixCounter:
-        return PrefixCounter(self._definition)
-
-    def compute(self, texts: pa.Array) -> Iterator[pa.Array]:
-        segments = Segments(texts, in_class(text_bytes(texts)[0], _SPACE))
-        segments.sort()
-        words, starts = segments.distinct, offsets_of(pc.utf8_length(segments.distinct).to_numpy())
-        counts = np.array(self._counter.count_prefixes(word.as_py() for word in words), np.int32)
-        changes = np.diff(counts, prepend=np.int32(0))
-        changes[starts[:-1]] = counts[starts[:-1]]
-        for steps, offsets in segments.assemble(changes, starts):
+    def compute(self, chunks: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        changes = partial(_count_changes, PrefixCounter(self._definition))
+        for steps, offsets in map_segments(chunks, partial(in_class, table=_SPACE), changes):
             running = offsets_of(steps)
             yield lists((running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))).astype(np.int32), offsets)
 
@@ -49,7 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     empty or null text has no prefixes and 0 tokens. Executors do not need the file.
     """
     tables = PrefixTables(Path(tokenizer_file).read_text("utf-8"))
-    counted = docs.withColumn("prefix_tokens", map_texts(tables.compute, pa.list_(pa.int32()), chunk_bytes=POOL_BYTES))
+    counted = docs.withColumn("prefix_tokens", map_text_stream(tables.compute, pa.list_(pa.int32())))
     return counted.withColumn("n_tokens", tokens_in_prefix(F.size("prefix_tokens")))
 
 

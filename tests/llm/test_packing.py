@@ -44,7 +44,8 @@ def test_ids_equal_the_librarys_on_awkward_texts():
     parts = [*" \t\n\r.,!?'aZ9é日😀  \u0085\x00", "  ", "'s", "'ll", "word", "<|endoftext|>", "<|end"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(5_000)]
-    encoded = ByteLevelEncoder(Path(FILE).read_text("utf-8")).encode(pa.array(texts))
+    texts[0] = ""
+    encoded = ByteLevelEncoder(Path(FILE).read_text("utf-8")).encode([pa.array([""]), pa.array(texts[1:])])
     expected = [as_bytes(encoding.ids) for encoding in LIBRARY.encode_batch(texts, add_special_tokens=False)]
     assert pa.chunked_array(encoded).to_pylist() == expected
 

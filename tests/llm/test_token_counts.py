@@ -30,7 +30,7 @@ def test_every_prefix_has_the_librarys_count(corpus):
     texts = ["".join(draw.choices(parts, k=draw.randrange(16))) for _ in range(3_000)]
     texts += ["".join(chr(draw.randrange(0x3100)) for _ in range(8)) for _ in range(1_000)]
     texts += [text[:300] for _, text in corpus[:15]] + ["a" * 200, "a" * 199 + "b", "!" * 150, "ha" * 90]
-    found = token_counts.PrefixTables(Path(FILE).read_text("utf-8")).compute(pa.array(texts))
+    found = token_counts.PrefixTables(Path(FILE).read_text("utf-8")).compute([pa.array(texts)])
     for text, counts in zip(texts, pa.chunked_array(found).to_pylist(), strict=True):
         assert counts == prefix_tokens(text), ascii(text)
 
