@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.operators.sales import sales_by
 from cartlake.plans import catalog, clickstream, export, geo, profiling, quality, sales, staging, warehouse
 from cartlake.plans.catalog import CatalogFolder
+from cartlake.plans.dumps import import_dumps
 from cartlake.plans.end_to_end import ProjectFolders, run_project
 from cartlake.plans.incremental import IncrementalFact
-from cartlake.session import build_session, scratch_scope
+from cartlake.session import build_session, materialize, scratch_scope
+from cartlake.sources.dumps import read_documents
 from cartlake.sources.inputs import RAW_FOLDER, InputTables
 from cartlake.sources.landing import list_uploads
-from cartlake.sources.parts import read_documents
+from cartlake.sources.parts import DEFAULT_STEPS
 from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.schemas import LOOKUPS
 from cartlake.streaming.batches import read_stream
@@ -57,7 +59,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running with a batch every so often, such as '1 minute'"},
     "--namespace": {"default": "shop", "help": "prefix of the databases to register (default: %(default)s)"},
     "--part-size": {"type": int, "default": export.DOCUMENTS_PER_PART, "help": "documents per file"},
-    "--steps": {"type": int, "default": 1, "help": "how often to save progress"},
+    "--steps": {"type": int, "default": DEFAULT_STEPS, "help": "how often to save progress, at most"},
     "--limit": {"type": int, "help": "take only the head of the queue"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
 }
@@ -85,10 +87,16 @@ def _salt(spark: SparkSession) -> str:
     return salt
 
 
+def _dump_paths(args: Namespace) -> dict[str, str]:
+    return dict(dump.split("=", 1) for dump in args.dump)
+
+
 def _documents(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[str]]:
-    paths = dict(dump.split("=", 1) for dump in args.dump)
+    paths = _dump_paths(args)
     dumps = (read_documents(spark, path, collection) for collection, path in paths.items())
-    return reduce(DataFrame.unionByName, dumps), list(paths)
+    # The dumps are parsed once. Sorted files let each step of the export skip the ids of the others.
+    documents = reduce(DataFrame.unionByName, dumps).sortWithinPartitions("collection_name", "doc_id")
+    return materialize(documents), list(paths)
 
 
 def _lookup_files(args: Namespace) -> dict[str, str]:
@@ -112,6 +120,12 @@ def report(spark: SparkSession, args: Namespace) -> None:
         _show(result)
 
 
+@_command("--dump", "--target")
+def import_dump(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored documents of each collection from its dump, setting unreadable lines aside."""
+    _show(import_dumps(spark, _dump_paths(args), args.target).groupBy("collection_name", "status").count())
+
+
 @_command("--dump", "--target", "--part-size", "--steps")
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Export document collections to gzip JSON Lines parts, or resume their export."""
@@ -121,12 +135,12 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     _show(export.reconcile_export(exporter, documents))
 
 
-@_command("--dump", "--landing", "--warehouse", "--run-id")
+@_command("--dump", "--landing", "--warehouse", "--run-id", "--steps")
 def land(spark: SparkSession, args: Namespace) -> None:
     """Flatten document collections into load files and load them into the raw tables."""
     documents, collections = _documents(spark, args)
     exporter, raw = export.export_and_load(
-        documents, args.landing, args.warehouse, args.run_id, datetime.now(UTC), collections
+        documents, args.landing, args.warehouse, args.run_id, datetime.now(UTC), collections, steps=args.steps
     )
     _show(export.reconcile_load(exporter, documents, raw, args.run_id))
 

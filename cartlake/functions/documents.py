@@ -6,7 +6,7 @@ Arrow batches. They see one document at a time; all grouping is left to Spark.
 
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,6 +26,8 @@ _EXAMPLE_LENGTH = 40
 # A character that column names cannot have, or the place before a leading digit.
 _UNSAFE = re.compile(r"[^A-Za-z0-9_]|^(?=[0-9])")
 
+_OBJECT_START = re.compile(r"\s*{")
+
 PATH_COUNTS = pa.schema([
     ("collection_name", pa.string()), ("event_type", pa.string()), ("path", pa.string()),
     ("type", pa.string()), ("present", pa.int64()), ("empty", pa.int64()), ("example", pa.string()),
@@ -40,8 +42,11 @@ def _wrapper_key(members: dict) -> str | None:
     return None
 
 
-def _sanitized(texts: pa.Array) -> Iterator[dict | None]:
-    """Each text as an object with safe keys and without wrappers, or None if it is no JSON object."""
+def _sanitized(texts: pa.Array) -> Iterator[dict | str | None]:
+    """Each text with safe keys and without wrappers, or None if it is no JSON object.
+
+    A document that is nothing but a wrapper becomes its text, like any other wrapper.
+    """
     safe_keys = set()
 
     def rewrite(members: dict):
@@ -53,10 +58,11 @@ def _sanitized(texts: pa.Array) -> Iterator[dict | None]:
         safe_keys.update(renamed)
         return renamed
 
-    return (value if type(value) is dict else None for value in map(reader(rewrite), texts.to_pylist()))
+    read = reader(rewrite)
+    return (read(text) if text and _OBJECT_START.match(text) else None for text in texts.to_pylist())
 
 
-def _key_paths(document: dict) -> list[str]:
+def _key_paths(document: dict | str) -> list[str]:
     paths, pending = set(), [("", document)]
     while pending:
         prefix, node = pending.pop()
@@ -100,16 +106,49 @@ def clean_fields(collection: str, text: str, fields: Mapping[str, Sequence[str |
     The field None stands for the whole document. Booleans become True and False.
     """
 
+    def values(doc: dict | str, wanted: Sequence[str | None]) -> list[bytes | None]:
+        members = doc if type(doc) is dict else {}
+        return [utf8(dump(doc)) if field is None else _raw_text(members.get(field)) for field in wanted]
+
     def pick(collections: pa.Array, texts: pa.Array) -> pa.Array:
-        rows = [
-            None if doc is None else [_raw_text(doc if field is None else doc.get(field)) for field in fields[name]]
-            for name, doc in zip(collections.to_pylist(), _sanitized(texts))
-        ]
+        documents = zip(collections.to_pylist(), _sanitized(texts))
+        rows = [None if doc is None else values(doc, fields[name]) for name, doc in documents]
         return pa.array(rows, pa.list_(pa.string()))
 
     return F.arrow_udf(pick, "array<string>")(collection, text)
 
 
+def document_identity(text: Column) -> Column:
+    """A struct: whether the text ``is_object``, and as ``doc_id`` its ``_id`` if that is a string or an object id."""
+    result = pa.struct([("is_object", pa.bool_()), ("doc_id", pa.string())])
+
+    def identify(document: object) -> tuple[bool, bytes | None]:
+        doc_id = document.get("_id") if type(document) is dict else None
+        if type(doc_id) is dict and doc_id.keys() == {"$oid"}:
+            doc_id = doc_id["$oid"]
+        return type(document) is dict, utf8(doc_id) if type(doc_id) is str else None
+
+    def read_all(texts: pa.Array) -> pa.Array:
+        return pa.array(map(identify, map(reader(), texts.to_pylist())), result)
+
+    return F.arrow_udf(read_all, "is_object boolean, doc_id string")(text)
+
+
+def without_fields(text: str, names: Collection[str]) -> Column:
+    """The document without the fields of those names, at any depth; null if it is not exactly one JSON object."""
+
+    def drop(members: dict) -> dict:
+        for name in names:
+            members.pop(name, None)
+        return members
+
+    def rewrite(texts: pa.Array) -> pa.Array:
+        documents = map(reader(drop), texts.to_pylist())
+        return pa.array([utf8(dump(doc)) if type(doc) is dict else None for doc in documents], pa.string())
+
+    return F.arrow_udf(rewrite, "string")(F.try_validate_utf8(text))
+
+
 def _typed_paths(document: dict) -> Iterator[tuple[str, str, object]]:
     """Path, type name and value of every member. An array is followed through its first element."""
     pending = [("", document)]

@@ -11,21 +11,21 @@ from cartlake.functions.base import ColumnOrName, as_column, bind, expression
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-# A member's value that has a fraction or an exponent. A quote after a word character can only close a
-# string, and the colon makes that string a key, so text inside strings never matches.
-_FRACTION = rf':(?=\s*+-?\d++[.eE])(?<=\w"\s{{0,64}}:)\s*+({_NUMBER})(?=\s*+[,}}])'
+# A member's number that parsing would rewrite: -0, one with a fraction or an exponent, or a very long one. A quote
+# after a word character can only close a string, and the colon makes that a key, so text inside strings never matches.
+_FRAGILE_NUMBER = rf'"(?<=\w")\s*+:\s*+(?=-0|-?\d++[.eE]|-?\d{{19}})({_NUMBER})(?=\s*+[,}}])'
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_document_9f4c1e7b"
 
 
 @expression
-def quote_fractions(text: ColumnOrName) -> Column:
-    """JSON text with its fractional member values as strings, so that parsing keeps ``1.50`` as written.
+def quote_numbers(text: ColumnOrName) -> Column:
+    """JSON text with members such as ``1.50`` and ``-0`` as strings, so that parsing keeps them as written.
 
     Only the members whose key ends in a letter, a digit or an underscore are changed.
     """
-    return F.regexp_replace(text, _FRACTION, ':"$1"')
+    return F.regexp_replace(text, _FRAGILE_NUMBER, '":"$1"')
 
 
 def _parse_object(text: ColumnOrName, data_type: str) -> Column:
@@ -39,15 +39,16 @@ def _parse_object(text: ColumnOrName, data_type: str) -> Column:
 def parse_fields(text: ColumnOrName, *names: str, keep_digits: bool = False) -> Column:
     """A struct with the named top-level fields as VARIANTs; null unless the text is exactly one JSON object.
 
-    VARIANT drops trailing zeros. With ``keep_digits``, the few texts whose fields may hold a fraction are
-    parsed a second time, after ``quote_fractions``.
+    VARIANT drops trailing zeros. With ``keep_digits``, the few texts whose fields may hold a fraction or
+    ``-0`` are parsed a second time, after ``quote_numbers``.
     """
     data_type = f"struct<{', '.join(f'`{name}`: variant' for name in names)}, {_END_MARK}: int>"
 
     def with_written_digits(fields: Column) -> Column:
         types = F.concat_ws(",", *(F.schema_of_variant(fields[name]) for name in names))
-        reparsed = _parse_object(quote_fractions(text), data_type)
-        return F.when(types.rlike("DECIMAL|DOUBLE|VARIANT"), reparsed).otherwise(fields)
+        reparsed = _parse_object(quote_numbers(text), data_type)
+        fragile = types.rlike("DECIMAL|DOUBLE|VARIANT") | as_column(text).rlike(r"-0[\s,}]")
+        return F.when(fragile, reparsed).otherwise(fields)
 
     parsed = _parse_object(text, data_type)
     return bind(parsed, with_written_digits) if keep_digits else parsed

@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.base import bind, expression
-from cartlake.functions.variants import is_nested, parse_members
-from cartlake.operators.joins import lookup
+from cartlake.functions.base import computed_once, expression
+from cartlake.functions.variants import is_nested, parse_members, quote_numbers
 from cartlake.sources.schemas import RAW_COLUMNS
 
 # The folder of a bucket that feeds each raw table, the ending of load files, and the start of load ids.
@@ -16,6 +15,7 @@ LOAD_FILE_SUFFIX = ".jsonl.gz"
 LOAD_ID_PREFIX = "gcs_load_"
 
 LOAD_COLUMNS = ("load_id", "bucket_name", "object_name", "generation", "target_table")
+DAMAGED_FILE = "damaged gzip file"
 
 
 def route_arrivals(
@@ -33,36 +33,35 @@ def route_arrivals(
     )
 
 
-def announced_loads(notifications: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per load that the notifications ask for, with the ``file`` of its upload or null.
+def announced_loads(notifications: DataFrame) -> DataFrame:
+    """One row per load that the notifications ask for."""
+    return route_arrivals(notifications).where("target_table IS NOT NULL").select(*LOAD_COLUMNS).distinct()
 
-    A load takes the kept copy of its generation, else the object's live file. Without a generation it
-    takes the live file, else the highest generation kept.
-    """
-    place = ["bucket_name", "object_name"]
-    loads = route_arrivals(notifications).where("target_table IS NOT NULL").select(*LOAD_COLUMNS).distinct()
-    per_object = uploads.groupBy(*place).agg(
-        F.expr("max(file) FILTER (WHERE generation IS NULL) AS live"), F.max_by("file", "generation").alias("highest")
-    )
-    return lookup(lookup(loads, uploads, [*place, "generation"]), per_object, place).selectExpr(
-        *LOAD_COLUMNS, "coalesce(file, live, if(generation IS NULL, highest, NULL)) AS file"
-    )
 
-
-def skip_blank_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line").rlike(r"(?U)\S"))
+@expression
+def _line_problem(columns: Sequence[str]) -> Column:
+    unknown = F.array_min(F.array_except(F.map_keys("members"), F.lit(list(columns))))
+    return F.coalesce(
+        F.when(F.isnull("line"), DAMAGED_FILE)
+        .when(~F.is_valid_utf8("line"), "not UTF-8")
+        .when(F.isnull("members"), "not one JSON object"),
+        F.concat(F.lit("unknown field "), unknown),
+        F.when(F.exists(F.map_values("members"), lambda value: is_nested(value)), "nested value"),
+    )
 
 
-@expression
-def line_problem(line: str, columns: Sequence[str]) -> Column:
-    """Why a line cannot be loaded into a table with these columns; null if it can."""
+def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each ``line`` that is not blank by the ``columns`` of its record and its ``_problem``, if it has one.
 
-    def problem(members: Column) -> Column:
-        unknown = F.array_min(F.array_except(F.map_keys(members), F.lit(list(columns))))
-        return F.coalesce(
-            F.when(members.isNull(), "not one JSON object"),
-            F.concat(F.lit("unknown field "), unknown),
-            F.when(F.exists(F.map_values(members), lambda value: is_nested(value)), "nested value"),
+    One parse gives both. Numbers and booleans keep their JSON text. A null line stands for a damaged file.
+    """
+    return (
+        lines.where(F.isnull("line") | F.col("line").startswith("{") | F.col("line").rlike(r"(?U)\S"))
+        .withColumn("members", computed_once(parse_members(quote_numbers("line"))))
+        .withColumn("_problem", _line_problem(tuple(columns)))
+        .selectExpr(
+            *(name for name in lines.columns if name != "line"),
+            *(f"try_cast(members['{name}'] AS string) AS {name}" for name in columns),
+            "_problem",
         )
-
-    return bind(parse_members(line), problem)
+    )

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.documents import clean_json
-from cartlake.functions.variants import parse_fields
 from cartlake.operators import arrivals
 from cartlake.operators import documents as document_operators
 from cartlake.plans import demo
-from cartlake.session import new_folder, spread
+from cartlake.session import new_folder
 from cartlake.sources.inputs import RAW_FOLDER, InputTables
 from cartlake.sources.landing import list_uploads
-from cartlake.sources.parts import PartExport
+from cartlake.sources.parts import DEFAULT_STEPS, PartExport
 from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.schemas import COLLECTION_TABLES, EVENT_COLLECTION, RAW_KEYS, SCHEMAS
 from cartlake.sources.tables import small_table
@@ -86,11 +85,16 @@ def export_and_load(
     run_id: str,
     exported_at: datetime,
     collections: Sequence[str] = COLLECTIONS,
+    part_size: int = ROWS_PER_LOAD_FILE,
+    steps: int = DEFAULT_STEPS,
 ) -> tuple[PartExport, RawLayer]:
-    """Export collections to the bucket at ``landing`` and load its new files. Repeating a run adds nothing."""
+    """Export collections to the bucket at ``landing`` and load its new files.
+
+    Starting a run again resumes it from its saved progress, and adds nothing if it had finished.
+    """
     spark = documents.sparkSession
-    export = load_file_export(spark, landing, run_id, exported_at, collections)
-    export.run(spread(documents))
+    export = load_file_export(spark, landing, run_id, exported_at, collections, part_size)
+    export.run(documents, steps)
     raw = RawLayer(spark, f"{warehouse}/{RAW_FOLDER}")
     raw.load_uploads(list_uploads(spark, landing, bucket=landing.rstrip("/").rpartition("/")[2]))
     return export, raw
@@ -102,7 +106,7 @@ def export_collections(
     collections: Sequence[str] = COLLECTIONS,
     target: str | None = None,
     part_size: int = DOCUMENTS_PER_PART,
-    steps: int = 1,
+    steps: int = DEFAULT_STEPS,
 ) -> DataFrame:
     """Export collections to gzip JSON Lines, or resume their export, and reconcile the counts."""
     documents = InputTables(spark, data_dir)["source_documents"]
@@ -111,36 +115,6 @@ def export_collections(
     return reconcile_export(export, documents)
 
 
-def _stopping_points(documents: DataFrame) -> dict[str, str]:
-    """Per collection an arbitrary exportable id that is not its last, so that some but not all get saved."""
-    exportable = F.col("collection_name").isin(*COLLECTIONS) & parse_fields("doc_json", "_id").isNotNull()
-    ids = [F.min("doc_id"), F.min_by("doc_id", F.xxhash64("doc_id")), F.max("doc_id")]
-    spans = sorted(documents.where(exportable).groupBy("collection_name").agg(*ids).collect())
-    points = {name: drawn if drawn < last else first for name, first, drawn, last in spans if first < last}
-    return points or {name: first for name, first, _, _ in spans[:1]}
-
-
-def export_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rehearse a recovery: stop an export partway, resume it, run it again, and count what each run saved."""
-    documents, target = InputTables(spark, data_dir)["source_documents"], target or new_folder(spark, "export")
-    # Each run gets a new exporter, which knows nothing but the folder.
-    runs = [
-        archive_export(spark, target).export_up_to(documents, _stopping_points(documents)),
-        archive_export(spark, target).run(documents),
-        archive_export(spark, target).run(documents),
-    ]
-    written = small_table(
-        spark,
-        [(name, *(run[name] for run in runs)) for name in COLLECTIONS],
-        "collection_name string, written_before_stop long, written_on_resume long, written_on_rerun long",
-    )
-    export = archive_export(spark, target)
-    counted = written.join(export.manifest(), "collection_name").join(export.count_lines(), "collection_name", "left")
-    return counted.selectExpr(
-        *written.columns, "exported_count", "last_id", "done", "coalesce(line_count, 0) AS lines_in_folder"
-    )
-
-
 def flatten_events_to_raw(
     spark: SparkSession,
     data_dir: str,
@@ -150,7 +124,7 @@ def flatten_events_to_raw(
 ) -> DataFrame:
     """Write the event documents as load files for the raw layer, and return the rows in those files."""
     export = load_file_export(spark, target or new_folder(spark, "landing"), run_id, exported_at, [EVENT_COLLECTION])
-    export.run(spread(InputTables(spark, data_dir)["source_documents"]))
+    export.run(InputTables(spark, data_dir)["source_documents"])
     if parts := export.part_pattern(EVENT_COLLECTION):
         return spark.read.json(parts, SCHEMAS["raw_events"], mode="FAILFAST")
     return small_table(spark, [], SCHEMAS["raw_events"])
@@ -173,7 +147,7 @@ def export_load_reconcile(
 
 def sanitize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with keys that are safe as column names and store-specific values as text."""
-    return document_operators.sanitize_documents(spread(InputTables(spark, data_dir)["source_documents"]))
+    return document_operators.sanitize_documents(InputTables(spark, data_dir)["source_documents"])
 
 
 def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,14 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.sources.folders import Folder, input_files
+from cartlake.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # Settings that are fixed when Spark starts.
 _STARTUP_SETTINGS = {
@@ -28,8 +27,6 @@ _STARTUP_SETTINGS = {
 # Settings that apply unless the cluster's configuration says otherwise.
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has the statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state grows with the data, so it is kept on disk instead of the heap.
@@ -38,9 +35,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Spark does not cut a file into pieces smaller than this many bytes.
-_SMALLEST_SPLIT = 4 * 2**20
-
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -53,9 +47,16 @@ def build_session(
     for key, value in _DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    split_hot_join_keys(spark)
     return spark
 
 
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Have Spark split a hot join key even where that costs another shuffle, unless the session says otherwise."""
+    if spark.conf.get(_SKEW_SETTING, None) is None:
+        spark.conf.set(_SKEW_SETTING, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
     context = spark.sparkContext
@@ -73,30 +74,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a table in the shared folder and read that from now on.
-
-    The table outlives lost executors. Unlike a checkpoint it is columnar and has a true size, so later
-    steps read only the columns they need and Spark knows whether it may broadcast it.
-    """
-    path = new_folder(df.sparkSession, "scratch")
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that the surrounding ``scratch_scope``, if there is one, removes."""
+    path = new_folder(spark, "scratch")
     if (scoped := _scoped_folders.get()) is not None:
         scoped.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return path
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share the rows of a scan with fewer tasks than cores among all of them, before costly per-row work.
+def materialize(df: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder and read that from now on.
 
-    A gzip file or a Parquet row group is read by one task however large it is. Larger inputs, and those
-    that do not come from files, are left alone.
+    The table outlives lost executors. Unlike a checkpoint it is columnar and has a true size, so later
+    steps read only the columns they need and Spark knows whether it may broadcast it.
     """
-    spark, files = scan.sparkSession, input_files(scan)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = (1 if uri.endswith(".gz") else 1 + Folder(spark, unquote(uri)).size() // _SMALLEST_SPLIT for uri in files)
-    leaves_cores_idle = len(files) > 0 and all(total < cores for total in accumulate(tasks))
-    return scan.hint("rebalance") if leaves_cores_idle else scan
+    path = path or scratch_folder(df.sparkSession)
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

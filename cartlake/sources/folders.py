@@ -3,10 +3,14 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Asking an object store about a file takes a round trip, so several are asked for at once.
+_PARALLEL_REQUESTS = 8
+
 
 def escape_glob(path: str) -> str:
     """The path as a glob pattern that matches only itself. Spark's readers take patterns."""
@@ -48,13 +52,33 @@ class Folder:
         matches = self._matches(pattern)
         return (self._name(matches[index]) for index in reversed(range(len(matches))))
 
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
     def has_match(self, pattern: str) -> bool:
-        return len(self._matches(pattern)) > 0
+        return self.count(pattern) > 0
 
     def size(self) -> int:
         """The bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._at("")).getLength()
 
+    def modified(self, names: Collection[str]) -> dict[str, int]:
+        """For those of the names that are files, when they were last written, in epoch milliseconds."""
+
+        def ask(name: str) -> int | None:
+            path = self._at(name)
+            return self._fs.getFileStatus(path).getModificationTime() if self._fs.isFile(path) else None
+
+        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+            return {name: time for name, time in zip(names, pool.map(ask, names)) if time is not None}
+
+    def copy_in(self, source: str, name: str) -> str:
+        """Copy a file of any file system to a new entry, and return its path."""
+        path, settings = self._path_class(source), self._fs.getConf()
+        files = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(path.getFileSystem(settings), path, self._fs, self._at(name), False, False, settings)
+        return f"{self.path}/{name}"
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -1,150 +1,149 @@
-"""The landing zone: listing, inspecting and reading the gzip JSON Lines files that arrive there.
+"""The landing zone: finding and reading the gzip JSON Lines files that arrive there.
 
-A landing zone has one folder per bucket, and an object is the file ``<bucket>/<object name>``, with
+A landing zone has one folder per bucket, and an object is the live file ``<bucket>/<object name>``, with
 characters that a path cannot hold percent-encoded. Where several generations of an object are kept, each
-is the file ``<object name>#<generation>.gz``.
+is the file ``<object name>#<generation>.gz``. The versions of a live file are told apart by when they were written.
 """
 
 import re
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Collection, Iterator
+from os.path import commonprefix
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from cartlake.functions.variants import quote_fractions
-from cartlake.operators.arrivals import line_problem, skip_blank_lines
+from cartlake.operators.arrivals import parse_lines
+from cartlake.session import scratch_folder
 from cartlake.sources.folders import Folder, escape_glob
-from cartlake.sources.schemas import RAW_COLUMNS, SCHEMAS
+from cartlake.sources.gzip_lines import read_gzip_lines
+from cartlake.sources.schemas import RAW_COLUMNS
 from cartlake.sources.tables import small_table
 
 _INCOMING = "staging/*/incoming"
-_GENERATION = r"#(-?[0-9]+)\.gz\z"
+_GENERATION = r"#(-?[0-9]+)\.gz(?![\s\S])"
+# What Hadoop paths refuse or would simplify away: colons, control characters, and empty or dot segments.
+_NOT_IN_PATHS = r"[:\x00-\x1f]|(?<![^/])(?:/|\.(?=\.?/))"
 
 _LISTING_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_UPLOAD_SCHEMA = "file struct<uri: string, size: long>, bucket_name string, object_name string, generation long"
-
-_READ_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "lineSep": "\n"}
-_LARGE_FILE_BYTES = 256 * 2**20
-
-# How the gzip decoders report a file that is cut short or no gzip at all.
-_DAMAGED_ARCHIVE = re.compile(
-    "ZipException|DataFormatException|Unexpected end of input stream|not a gzip file|gzip stream CRC failure"
-    "|incorrect (header|data|length) check"
-)
 
 
 class LandedFile(NamedTuple):
-    """The ``file`` of a listed upload."""
-
-    uri: str
-    size: int
+    """The ``file`` of an upload, and when it was ``modified``, in epoch milliseconds."""
+
+    path: str
+    modified: int
+
+
+def file_name(name: str) -> str:
+    """An object's name, with or without its bucket in front, as a path."""
+    return re.sub(f"%|{_NOT_IN_PATHS}", lambda found: f"%{ord(found[0]):02X}", name)
+
+
+def _decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+class LandingZone:
+    """The buckets in the folder ``path``, or the one ``bucket`` that is that folder."""
+
+    def __init__(self, spark: SparkSession, path: str, bucket: str | None = None):
+        self._spark, self._folder, self._bucket = spark, Folder(spark, path), bucket
+        self._incoming = _INCOMING if bucket else f"*/{_INCOMING}"
+
+    def uploads(self) -> DataFrame:
+        """Every file in the incoming folders. A live file's generation is its modification time."""
+        hidden = self.hidden_uploads()
+        if not self._folder.has_match(self._incoming):
+            return hidden
+        return self._listed(self._spark.read).unionByName(hidden)
+
+    def watch(self) -> DataFrame:
+        """The uploads that are not hidden, as a stream in which each path appears once, however old it is."""
+        return self._listed(self._spark.readStream.option("maxFileAge", "36500d"))
+
+    def hidden_uploads(self) -> DataFrame:
+        """The uploads that Spark's listings skip, because a part of their name starts with ``_`` or a dot."""
+        names = [name for name in self._hidden_names(self._incoming) if name.endswith(".gz")]
+        found = [(f"{self._folder.path}/{name}", modified) for name, modified in self._folder.modified(names).items()]
+        return self._describe(small_table(self._spark, found, "path string, modified long"))
+
+    def find(self, objects: Collection[tuple], live_only: bool = False) -> dict[tuple, LandedFile]:
+        """The files that exist of some (bucket, object name, generation), asked for one by one.
+
+        Without a generation that is the live file. Only if there is none, the highest generation kept is searched for.
+        """
+        names = {key: self._name(*key) for key in objects if self._bucket in (None, key[0])}
+        modified = self._folder.modified(names.values())
+        for key, name in list(names.items()):
+            if key[2] is None and name not in modified and not live_only:
+                kept = (re.search(_GENERATION, copy) for copy in self._folder.names(f"{escape_glob(name)}#*.gz"))
+                names[key] = self._name(*key[:2], max((int(found[1]) for found in kept if found), default=None))
+                modified |= self._folder.modified([names[key]])
+        return {
+            key: LandedFile(f"{self._folder.path}/{name}", modified[name])
+            for key, name in names.items()
+            if name in modified
+        }
+
+    def _name(self, bucket: str, name: str, generation: int | None) -> str:
+        live = file_name(name if self._bucket else f"{bucket}/{name}")
+        return live if generation is None else f"{live}#{generation}.gz"
+
+    def _hidden_names(self, folders: str, wanted: str = "[_.]*") -> Iterator[str]:
+        while self._folder.has_match(f"{folders}/*"):
+            for name in self._folder.names(f"{folders}/{wanted}"):
+                if wanted == "*":
+                    yield name
+                elif _is_hidden(name):
+                    yield name
+                    yield from self._hidden_names(escape_glob(name), "*")
+            folders += "/*"
+
+    def _listed(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        reader = reader.format("binaryFile").schema(_LISTING_SCHEMA).options(**_LISTING_OPTIONS)
+        files = reader.load(f"{escape_glob(self._folder.path)}/{self._incoming}")
+        return self._describe(files.select("path", F.unix_millis("modificationTime").alias("modified")))
+
+    def _describe(self, files: DataFrame) -> DataFrame:
+        relative = _decoded(F.expr(f"substring(path, {len(self._folder.path) + 2})"))
+        return files.withColumn("name", F.concat(F.lit(f"{self._bucket}/" if self._bucket else ""), relative)).select(
+            F.struct("path", "modified").alias("file"),
+            F.substring_index("name", "/", 1).alias("bucket_name"),
+            F.regexp_replace("name", f"^[^/]*/|{_GENERATION}", "").alias("object_name"),
+            F.coalesce(F.regexp_extract("name", _GENERATION, 1).try_cast("long"), "modified").alias("generation"),
+        )
 
-    @property
-    def is_large(self) -> bool:
-        return self.size > _LARGE_FILE_BYTES
 
+def list_uploads(spark: SparkSession, path: str, bucket: str | None = None) -> DataFrame:
+    return LandingZone(spark, path, bucket).uploads()
 
-class Verdict(NamedTuple):
-    """What became of a load: loaded, rejected or missing."""
-
-    status: str
-    bad_lines: int | None = None
-    output_rows: int = 0
-    reason: str | None = None
 
+def _is_hidden(path: str) -> bool:
+    """Whether Spark's readers skip the file. A name such as ``_a=1`` is taken for a partition, and is read."""
+    return re.search(r"(^|/)(\.[^/]*|_[^/=]*)\Z", path) is not None
 
-def _describe(files: DataFrame, zone: Folder, bucket: str | None) -> DataFrame:
-    encoded = F.expr(f"substring(path, {len(zone.path) + 2})")
-    relative = F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), encoded)
-    located = files.select(
-        F.expr("struct(_metadata.file_path AS uri, length AS size) AS file"),
-        F.concat(F.lit(f"{bucket}/" if bucket else ""), relative).alias("name"),
-    )
-    return located.select(
-        "file",
-        F.substring_index("name", "/", 1).alias("bucket_name"),
-        F.regexp_replace("name", f"^[^/]*/|{_GENERATION}", "").alias("object_name"),
-        F.regexp_extract("name", _GENERATION, 1).try_cast("long").alias("generation"),
-    )
 
+def read_records(spark: SparkSession, loads: dict[str, LandedFile], table: str) -> DataFrame:
+    """``parse_lines`` of each load's file, with its ``_load_id``. Every file is unzipped and parsed once.
 
-def _watched(bucket: str | None) -> str:
-    return _INCOMING if bucket else f"*/{_INCOMING}"
+    Spark refuses to open a hidden file, so such a file is read from a copy in scratch space.
+    """
+    paths = {file.path: file.path for file in loads.values()}
+    for path in filter(_is_hidden, paths):
+        paths[path] = Folder(spark, scratch_folder(spark)).copy_in(path, "upload.gz")
+    pairs = [(paths[file.path], load_id) for load_id, file in loads.items()]
+    records = parse_lines(read_gzip_lines(spark, sorted(paths.values())), RAW_COLUMNS[table])
+    # The caller has these pairs in memory, and bounds their number.
+    load_ids = F.broadcast(small_table(spark, pairs, "path string, _load_id string"))
+    return records.join(load_ids, _decoded(F.col("uri")) == F.col("path"), "left").drop("uri", "path")
 
 
-def list_uploads(spark: SparkSession, path: str, bucket: str | None = None) -> DataFrame:
-    """The files in the incoming folders of a landing zone, or of the one ``bucket`` at ``path``."""
-    zone = Folder(spark, path)
-    if not zone.has_match(_watched(bucket)):
-        return small_table(spark, [], _UPLOAD_SCHEMA)
-    reader = spark.read.format("binaryFile").options(**_LISTING_OPTIONS)
-    return _describe(reader.load(f"{escape_glob(zone.path)}/{_watched(bucket)}"), zone, bucket)
-
-
-def watch_uploads(spark: SparkSession, path: str, bucket: str | None = None) -> DataFrame:
-    """``list_uploads`` as a stream in which each path appears once, however old its file is."""
-    zone = Folder(spark, path)
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    reader = reader.options(**_LISTING_OPTIONS, maxFileAge="36500d")
-    return _describe(reader.load(f"{escape_glob(zone.path)}/{_watched(bucket)}"), zone, bucket)
-
-
-def _paths(files: Collection[LandedFile]) -> list[str]:
-    return sorted(escape_glob(unquote(file.uri)) for file in files)
-
-
-def _read_lines(spark: SparkSession, files: Collection[LandedFile]) -> DataFrame:
-    """The ``uri`` and text of the non-blank lines. One task must unzip a large file, but many parse it."""
-
-    def read(some: list[LandedFile]) -> DataFrame:
-        text = spark.read.options(**_READ_OPTIONS).text(_paths(some))
-        return skip_blank_lines(text.selectExpr("_metadata.file_path AS uri", "value AS line"))
-
-    parts = []
-    if small := [file for file in files if not file.is_large]:
-        parts.append(read(small))
-    if large := [file for file in files if file.is_large]:
-        parts.append(read(large).hint("rebalance"))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _damaged_file(error: Exception, uris: Collection[str]) -> str | None:
-    """The file that a failed read blames for not being intact gzip. Other failures are no fault of a file."""
-    message = str(error)
-    named = [uri for uri in uris if uri.partition(":")[2] in message]
-    return max(named, key=len) if named and _DAMAGED_ARCHIVE.search(message) else None
-
-
-def inspect_files(spark: SparkSession, files: Collection[LandedFile], table: str) -> dict[LandedFile, Verdict]:
-    """Check every line against the columns of a raw table. One bad line rejects its whole file."""
-    verdicts = dict.fromkeys(files, Verdict("loaded", bad_lines=0))
-    intact, counts = {file.uri: file for file in files}, []
-    while intact:
-        lines = _read_lines(spark, intact.values()).withColumn("problem", line_problem("line", RAW_COLUMNS[table]))
-        try:
-            counts = lines.groupBy("uri").agg(F.count("*"), F.count("problem"), F.min("problem")).collect()
-            break
-        except (PySparkException, Py4JJavaError) as error:
-            if (damaged := _damaged_file(error, intact)) is None:
-                raise
-            verdicts[intact.pop(damaged)] = Verdict("rejected", reason="damaged gzip file")
-    for uri, total, bad, problem in counts:
-        verdicts[intact[uri]] = Verdict("rejected", bad, 0, problem) if bad else Verdict("loaded", 0, total)
-    return verdicts
-
-
-def read_records(spark: SparkSession, files: Collection[LandedFile], table: str) -> DataFrame:
-    """The ``uri`` and the columns of the records of inspected files. Numbers and booleans keep their JSON text."""
-    schema = SCHEMAS[f"raw_{table}"]
-    if any(file.is_large for file in files):
-        record = F.from_json(quote_fractions("line"), schema)
-        return _read_lines(spark, files).select("uri", F.inline(F.array(record)))
-    # After inspection, the only lines that this reader cannot parse are blank ones.
-    records = spark.read.options(**_READ_OPTIONS).json(_paths(files), schema, mode="DROPMALFORMED")
-    return records.selectExpr("_metadata.file_path AS uri", "*")
+def require_unchanged(spark: SparkSession, files: Collection[LandedFile]) -> None:
+    """Raise if a file is no longer the version that was listed, whose name its rows would carry."""
+    root = commonprefix([file.path for file in files]).rpartition("/")[0]
+    listed = {file.path.removeprefix(f"{root}/"): file.modified for file in files}
+    if changed := listed.items() - Folder(spark, root).modified(listed).items():
+        raise OSError(f"{root}/{min(changed)[0]} changed while it was being loaded; nothing was published")

@@ -1,13 +1,14 @@
-"""Document dumps, and resumable exports of them to gzip JSON Lines part files."""
+"""Resumable exports of document collections to gzip JSON Lines part files."""
 
 import logging
+import math
 import re
 import uuid
 from collections import Counter
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, astuple, dataclass
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,23 +22,15 @@ _MANIFEST_SCHEMA = (
     "collection_name string, first_id string, last_id string, part_count long, exported_count long, "
     "rejected_count long, rejected_part_count long, high_water_mark string, done boolean"
 )
-_WRITTEN_PART = re.compile(r"slot=(\d+)/readable=(true|false)/part-(\d+)-.*c(\d+)\.txt\.gz\Z")
+DEFAULT_STEPS = 16
 _IDS_SAMPLED_PER_STEP = 100
-_PARALLEL_RENAMES = 16
 
-
-def read_documents(spark: SparkSession, path: str, collection: str) -> DataFrame:
-    """A JSON Lines dump of one collection as ``doc_id``, ``collection_name`` and ``doc_json``.
-
-    No schema is imposed. A line without a readable ``_id`` is identified by its hash, so it is not lost.
-    """
-    return spark.read.text(path).where("trim(value) != ''").select(
-        F.coalesce(
-            F.get_json_object("value", "$._id['$oid']"), F.get_json_object("value", "$._id"), F.sha2("value", 256)
-        ).alias("doc_id"),
-        F.lit(collection).alias("collection_name"),
-        F.col("value").alias("doc_json"),
-    )
+# Of Spark's writers only that for CSV lets the ending of its files be chosen. JSON text has no raw control
+# characters, so with these for delimiter and quotes it writes every line as it is.
+_JSON_LINES = {
+    "extension": "jsonl", "compression": "gzip", "sep": "\x01", "quote": "\x02", "escape": "\x02",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass
@@ -74,16 +67,35 @@ def _tally(slot: int) -> Column:
     """)
 
 
+def _unsaved(progress: Mapping[str, Progress], last_ids: Mapping[str, str | None]) -> Column:
+    """Selects the documents of the named, unfinished collections from their saved marks to the given ids."""
+    wanted = F.lit(False)
+    for name, last in last_ids.items():
+        if not (saved := progress.get(name, Progress())).done:
+            above = F.lit(True) if saved.high_water_mark is None else F.col("doc_id") > saved.high_water_mark
+            below = F.lit(True) if last is None else F.col("doc_id") <= last
+            wanted |= (F.col("collection_name") == name) & above & below
+    return wanted
+
+
+def _borders(ids: DataFrame, steps: int) -> list[str]:
+    """The last ids of all but the last of about equal steps, from a fixed-size sample."""
+    if steps <= 1:
+        return []
+    sample = sorted(row.doc_id for row in ids.orderBy(F.xxhash64("doc_id")).take(steps * _IDS_SAMPLED_PER_STEP))
+    return sorted({sample[len(sample) * step // steps - 1] for step in range(1, steps)} - {sample[-1]})
+
+
 class PartExport:
-    """An export of document collections to numbered part files under ``target``.
+    """An export of document collections to part files under ``target``.
 
     ``folders`` says where each collection's parts go, and ``line`` turns a document into its line. A
     document whose line is null is set aside under ``rejected/<collection>``. With ``ordered``, the parts
     hold disjoint, ascending id ranges, at the cost of a shuffle.
 
-    Each step writes its parts to a hidden folder, then saves the manifest, and only then moves them into
-    place. A resumed export completes any saved moves and writes unsaved parts anew, so readers never see
-    a part that the manifest does not record.
+    Each step writes its parts to a hidden folder, then saves the manifest, and only then moves each
+    collection's folder into place as ``<name>.step-<number>``. A resumed export completes any saved moves
+    and writes unsaved parts anew, so readers never see a part that the manifest does not record.
     """
 
     def __init__(
@@ -111,8 +123,8 @@ class PartExport:
         return small_table(self._spark, [(name, *astuple(entry)) for name, entry in entries], _MANIFEST_SCHEMA)
 
     def part_pattern(self, collection: str) -> str | None:
-        """A glob pattern for the collection's parts of this export, or None if there are none."""
-        pattern = escape_glob(f"{self._folders[collection]}/{self._name}") + ".part-*.jsonl.gz"
+        """A glob pattern for the folders of the collection's parts of this export, or None if there are none."""
+        pattern = escape_glob(f"{self._folders[collection]}/{self._name}") + ".step-*"
         return f"{escape_glob(self._root.path)}/{pattern}" if self._root.has_match(pattern) else None
 
     def count_lines(self) -> DataFrame:
@@ -125,16 +137,25 @@ class PartExport:
         everything = reduce(DataFrame.unionByName, lines, small_table(self._spark, [], "collection_name string"))
         return everything.groupBy("collection_name").agg(F.count("*").alias("line_count"))
 
-    def run(self, documents: DataFrame, steps: int = 1) -> Counter:
+    def saved_steps(self) -> int:
+        return self._journal.load()["version"]
+
+    def run(self, documents: DataFrame, steps: int = DEFAULT_STEPS) -> Counter:
         """Export what is left of the unfinished collections and return the documents saved per collection.
 
-        Progress is saved ``steps`` times. Each step scans the source for one id range, which is cheap if
-        the source is stored in id order.
+        Progress is saved after every part's worth of a collection, but at most ``steps`` times. Each step
+        scans the source for one id range, which is cheap if the source is stored in id order.
         """
-        written = Counter()
-        for border in [*self._borders(documents, steps), None]:
-            written += self.export_up_to(documents, dict.fromkeys(self._folders, border))
-        return written
+        state = self._journal.load()
+        self._publish(state.get("moves", []))
+        left = documents.where(_unsaved(self._progress(state), dict.fromkeys(self._folders)))
+        plans = []
+        for name, count in left.groupBy("collection_name").count().collect():
+            ids = left.where(F.col("collection_name") == name).select("doc_id")
+            borders = _borders(ids, min(steps, math.ceil(count / self._part_size)))
+            plans.append([(name, border) for border in (*borders, None)])
+        steps_taken = (self.export_up_to(documents, dict(filter(None, step))) for step in zip_longest(*plans))
+        return sum(steps_taken, Counter())
 
     def export_up_to(self, documents: DataFrame, last_ids: Mapping[str, str | None]) -> Counter:
         """One step: export each named collection from its saved mark to the given id; None finishes it."""
@@ -145,14 +166,8 @@ class PartExport:
         if not names:
             return Counter()
 
-        wanted = F.lit(False)
-        for name in names:
-            mark, last = progress.get(name, Progress()).high_water_mark, last_ids[name]
-            above = F.lit(True) if mark is None else F.col("doc_id") > mark
-            below = F.lit(True) if last is None else F.col("doc_id") <= last
-            wanted |= (F.col("collection_name") == name) & above & below
         work = f"_work/{uuid.uuid4().hex}"
-        tallies = self._write(documents.where(wanted), names, work)
+        tallies = self._write(documents.where(_unsaved(progress, last_ids)), names, work)
 
         for name, tally in zip(names, tallies):
             if tally.documents:
@@ -161,7 +176,7 @@ class PartExport:
                 progress[name].done = last_ids[name] is None
                 log.info("%s of %s: %s", self._name, name, progress[name])
 
-        moves = self._number_parts(work, names, progress)
+        moves = self._moves(work, names, progress, state["version"] + 1)
         entries = {name: asdict(entry) for name, entry in progress.items()}
         self._journal.save({**state, "collections": entries, "moves": moves})
         self._publish(moves)
@@ -172,14 +187,6 @@ class PartExport:
     def _progress(state: dict) -> dict[str, Progress]:
         return {name: Progress(**entry) for name, entry in state.get("collections", {}).items()}
 
-    def _borders(self, documents: DataFrame, steps: int) -> list[str]:
-        """Ids that cut the documents into about equal steps, from a fixed-size sample."""
-        if steps <= 1:
-            return []
-        ids = documents.where(F.col("collection_name").isin(*self._folders)).select("doc_id")
-        sample = sorted(row.doc_id for row in ids.orderBy(F.xxhash64("doc_id")).take(steps * _IDS_SAMPLED_PER_STEP))
-        return sorted({sample[len(sample) * step // steps] for step in range(1, steps)}) if sample else []
-
     def _write(self, documents: DataFrame, names: list[str], work: str) -> list[Row]:
         """Write the parts of all collections in one pass, and return each collection's ``_tally``."""
         if self._ordered:
@@ -195,31 +202,28 @@ class PartExport:
         if self._ordered:
             rows = rows.sortWithinPartitions("slot", "readable", "doc_id")
         writer = rows.select("slot", "readable", "line").write.partitionBy("slot", "readable")
-        writer.option("maxRecordsPerFile", self._part_size).text(f"{self._root.path}/{work}", compression="gzip")
+        writer.options(**_JSON_LINES, maxRecordsPerFile=self._part_size).csv(f"{self._root.path}/{work}")
         return [observation.get[f"slot_{slot}"] for slot in range(len(names))]
 
-    def _number_parts(self, work: str, names: list[str], progress: dict[str, Progress]) -> list[tuple[str, str]]:
-        """Give the written files the next part numbers of their collections, in the order written."""
-        files = map(_WRITTEN_PART.search, self._root.names(f"{work}/*/*/part-*"))
+    def _moves(self, work: str, names: list[str], progress: dict[str, Progress], step: int) -> list[tuple[str, str]]:
+        """Where the written folders go: two per collection at most. Their parts are counted into ``progress``."""
         moves = []
-        for file in sorted(files, key=lambda match: (int(match[3]), int(match[4]))):
-            name = names[int(file[1])]
-            entry = progress[name]
-            if file[2] == "true":
-                folder, number = self._folders[name], entry.part_count
-                entry.part_count += 1
-            else:
-                folder, number = f"rejected/{name}", entry.rejected_part_count
-                entry.rejected_part_count += 1
-            moves.append((file.string, f"{folder}/{self._name}.part-{number:07d}.jsonl.gz"))
+        for slot, name in enumerate(names):
+            exported, rejected = (f"{work}/slot={slot}/readable={readable}" for readable in ("true", "false"))
+            if parts := self._root.count(f"{exported}/part-*"):
+                progress[name].part_count += parts
+                moves.append((exported, f"{self._folders[name]}/{self._name}.step-{step:05d}"))
+            if parts := self._root.count(f"{rejected}/part-*"):
+                progress[name].rejected_part_count += parts
+                moves.append((rejected, f"rejected/{name}/{self._name}.step-{step:05d}"))
         return moves
 
     def _publish(self, moves: list[tuple[str, str]]) -> None:
-        def move(source: str, target: str) -> None:
-            if self._root.exists(source):
+        for source, target in moves:
+            if self._root.exists(source) and self._root.exists(target):
+                # An object store moves a folder file by file, and can be stopped halfway.
+                for part in self._root.names(f"{source}/part-*"):
+                    if not self._root.exists(moved := f"{target}/{part.rpartition('/')[2]}"):
+                        self._root.move(part, moved)
+            elif self._root.exists(source):
                 self._root.move(source, target)
-
-        # On object stores a rename is a copy, so several run at once.
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            for moved in [pool.submit(move, *pair) for pair in moves]:
-                moved.result()

@@ -2,33 +2,45 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.arrivals import LOAD_COLUMNS, route_arrivals
+from cartlake.operators.arrivals import DAMAGED_FILE, LOAD_COLUMNS, announced_loads, route_arrivals
 from cartlake.operators.joins import lookup
-from cartlake.session import run_together
+from cartlake.session import run_together, scratch_scope
 from cartlake.sources.folders import Folder, Journal, escape_glob
-from cartlake.sources.landing import LandedFile, Verdict, inspect_files, read_records
+from cartlake.sources.landing import LandedFile, LandingZone, read_records, require_unchanged
 from cartlake.sources.schemas import RAW_COLUMNS, RAW_KEYS, text_schema
 from cartlake.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 _LEDGER = "ledger"
+_OBJECT = ("bucket_name", "object_name")
 _SCHEMAS = {
     **{table: text_schema(*columns, "_load_id") for table, columns in RAW_COLUMNS.items()},
     _LEDGER: (
         "load_id string, bucket_name string, object_name string, generation long, target_table string, "
-        "status string, bad_lines long, output_rows long, reason string"
+        "status string, bad_lines long, output_rows long, reason string, file_modified long"
     ),
 }
 
 
+class Verdict(NamedTuple):
+    """What became of a load: loaded, rejected or missing."""
+
+    status: str
+    bad_lines: int | None = None
+    output_rows: int = 0
+    reason: str | None = None
+
+
 class RawLayer:
     """The three raw tables and the ledger of every load ever tried.
 
@@ -36,8 +48,9 @@ class RawLayer:
     journal entry, so a stop at any point leaves a file either loaded and recorded or neither.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 50):
-        self.spark, self.path, self._compact_every = spark, path.rstrip("/"), compact_every
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 50, files_per_step: int = 10_000):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._compact_every, self._files_per_step = compact_every, files_per_step
         self._journal = Journal(spark, f"{self.path}/_journal")
 
     def read(self, table: str) -> DataFrame:
@@ -48,7 +61,10 @@ class RawLayer:
         return {f"raw_{table}": self.read(table) for table in RAW_COLUMNS}
 
     def ledger(self) -> DataFrame:
-        """One row per load with its status: loaded, rejected (with a reason) or missing."""
+        """One row per load with its status: loaded, rejected (with a reason) or missing.
+
+        ``file_modified`` tells which version of the file was read.
+        """
         return self._stored(_LEDGER)
 
     def audited_ledger(self) -> DataFrame:
@@ -73,21 +89,47 @@ class RawLayer:
             "target_table", "bucket_name", "object_name", "record_key", "filled_columns", "text_length"
         )
 
-    def load_uploads(self, uploads: DataFrame) -> None:
-        """Load the rows of ``list_uploads`` that are load files."""
-        self.load(route_arrivals(uploads).where("target_table IS NOT NULL"))
-
-    def load(self, loads: DataFrame, files_per_step: int = 10_000) -> None:
-        """Carry out the distinct loads (``LOAD_COLUMNS`` and a ``file``) that the ledger does not have.
+    def load_uploads(self, uploads: DataFrame, new_objects_only: bool = False) -> None:
+        """Load each version of the load files among a ``LandingZone``'s uploads that the ledger does not have.
 
-        Spark's readers take lists of paths, so the names of ``files_per_step`` files at a time are fetched
-        from the cluster. Their lines never are.
+        With ``new_objects_only``, an object that the ledger knows in any version is left alone.
+        """
+        loads, ledger = route_arrivals(uploads).where("target_table IS NOT NULL"), self.ledger()
+        known = ledger.select(*_OBJECT, F.col("load_id").alias("known_id"), "file_modified")
+        same_version = F.expr("load_id = known_id OR generation = file_modified") | new_objects_only
+        pending = loads.join(known, [*(loads[name] == known[name] for name in _OBJECT), same_version], "left_anti")
+        for step in self._steps(pending):
+            self._load_step(step, {load.load_id: LandedFile(*load.file) for load in step})
+
+    def load_announced(self, notifications: DataFrame, zone: LandingZone) -> None:
+        """Carry out the loads that notifications ask for and the ledger does not have, without listing the zone."""
+        for step in self._steps(announced_loads(notifications).join(self.ledger(), "load_id", "left_anti")):
+            wanted = {load.load_id: (load.bucket_name, load.object_name, load.generation) for load in step}
+            found = zone.find(wanted.values())
+            found |= self._live_files([key for key in wanted.values() if key not in found and key[2] is not None], zone)
+            self._load_step(step, {load_id: found[key] for load_id, key in wanted.items() if key in found})
+
+    def _live_files(self, generations: Sequence[tuple], zone: LandingZone) -> dict[tuple, LandedFile]:
+        """The live files that stand in for generations of which no copy is kept.
+
+        A version of a live file is one generation only: that which the ledger has for it, else the highest asked for.
         """
-        pending = loads.select(*LOAD_COLUMNS, "file").join(self.ledger(), "load_id", "left_anti")
+        highest = {key[:2]: key for key in sorted(generations)}
+        live = zone.find([(*place, None) for place in highest], live_only=True)
+        if not live:
+            return {}
+        versions = small_table(
+            self.spark,
+            [(*key[:2], file.modified) for key, file in live.items()],
+            "bucket_name string, object_name string, file_modified long",
+        )
+        unused = versions.join(self.ledger().where("generation IS NOT NULL"), versions.columns, "left_anti")
+        return {highest[bucket, name]: live[bucket, name, None] for bucket, name, _ in unused.collect()}
+
+    def _steps(self, loads: DataFrame) -> Iterator[Sequence[Row]]:
+        """Spark's readers take lists of paths, so loads are fetched from the cluster, a bounded number at a time."""
         # A listing has a partition for every large file, and each partition fetched is a job.
-        for step in batched(pending.hint("rebalance").toLocalIterator(), files_per_step):
-            if self._load_step(step)["steps"] % self._compact_every == 0:
-                self.compact()
+        return batched(loads.hint("rebalance").toLocalIterator(), self._files_per_step)
 
     def compact(self, small_bytes: int = 128 * 2**20) -> None:
         """Merge the small pieces that frequent loads leave behind. Large pieces are never rewritten."""
@@ -117,34 +159,51 @@ class RawLayer:
             rows = rows.sortWithinPartitions("collection")
         rows.write.parquet(self._at(name, piece))
 
-    def _load_step(self, loads: Sequence[Row]) -> dict:
-        state, piece = self._journal.load(), uuid.uuid4().hex
-        found = {table: {} for table in RAW_COLUMNS}
+    def _load_step(self, loads: Sequence[Row], files: Mapping[str, LandedFile]) -> None:
+        """Append the files, which go by load id, and record all loads. One without a file is missing."""
+        state, by_table = self._journal.load(), defaultdict(dict)
         for load in loads:
-            if load.file:
-                found[load.target_table][load.load_id] = LandedFile(*load.file)
-        outcomes = run_together(self.spark, *(partial(self._append, *item, piece) for item in found.items()))
+            if load.load_id in files:
+                by_table[load.target_table][load.load_id] = files[load.load_id]
+        with scratch_scope(self.spark):
+            outcomes = run_together(self.spark, *(partial(self._append, *item) for item in by_table.items()))
 
-        verdicts, grown = {load.load_id: Verdict("missing") for load in loads}, [_LEDGER]
-        for table, outcome in zip(found, outcomes):
+        verdicts, pieces = defaultdict(lambda: Verdict("missing")), {_LEDGER: uuid.uuid4().hex}
+        for table, (piece, outcome) in zip(by_table, outcomes):
             verdicts |= outcome
-            if any(verdict.output_rows for verdict in outcome.values()):
-                grown.append(table)
-        entries = [(*(load[name] for name in LOAD_COLUMNS), *verdicts[load.load_id]) for load in loads]
-        self._write(small_table(self.spark, entries, _SCHEMAS[_LEDGER]).coalesce(1), _LEDGER, piece)
+            pieces[table] = piece
+        modified = {load_id: file.modified for load_id, file in files.items()}
+        entries = [
+            (*(load[name] for name in LOAD_COLUMNS), *verdicts[load.load_id], modified.get(load.load_id))
+            for load in loads
+        ]
+        self._write(small_table(self.spark, entries, _SCHEMAS[_LEDGER]).coalesce(1), _LEDGER, pieces[_LEDGER])
         log.info("recording %d loads in %s", len(entries), self.path)
-        pieces = {name: [*state.get(name, []), piece] for name in grown}
-        return self._journal.save({**state, **pieces, "steps": state.get("steps", 0) + 1})
-
-    def _append(self, table: str, files: dict[str, LandedFile], piece: str) -> dict[str, Verdict]:
-        """Write the rows of the files that pass inspection. Files and verdicts go by load id."""
-        verdicts = inspect_files(self.spark, set(files.values()), table)
-        if accepted := {load_id: file for load_id, file in files.items() if verdicts[file].output_rows}:
-            pairs = [(file.uri, load_id) for load_id, file in accepted.items()]
-            # At most ``files_per_step`` rows are broadcast.
-            load_ids = F.broadcast(small_table(self.spark, pairs, "uri string, _load_id string"))
-            records = read_records(self.spark, set(accepted.values()), table)
-            self._write(records.join(load_ids, "uri").drop("uri"), table, piece)
-            if self._scan(table, [piece]).count() != sum(verdicts[file].output_rows for file in accepted.values()):
-                raise OSError(f"a file for {table} changed while it was being loaded; nothing was published")
-        return {load_id: verdicts[file] for load_id, file in files.items()}
+        grown = {name: [*state.get(name, []), piece] for name, piece in pieces.items()}
+        state = self._journal.save({**state, **grown, "steps": state.get("steps", 0) + 1})
+        if state["steps"] % self._compact_every == 0:
+            self.compact()
+
+    def _append(self, table: str, files: dict[str, LandedFile]) -> tuple[str, dict[str, Verdict]]:
+        """Write the rows of the files without a bad line as a piece, and return its name and the verdicts.
+
+        All rows go into a draft, which gives the verdicts. It is the piece, unless rejected rows must be taken out.
+        """
+        piece = draft = uuid.uuid4().hex
+        self._write(read_records(self.spark, files, table), table, draft)
+        require_unchanged(self.spark, files.values())
+        lines = self.spark.read.schema("_load_id string, _problem string").parquet(escape_glob(self._at(table, draft)))
+        tallies = lines.groupBy("_load_id").agg(
+            F.count("*"), F.count("_problem"), F.min("_problem"), F.bool_or(F.col("_problem") == DAMAGED_FILE)
+        )
+        verdicts = dict.fromkeys(files, Verdict("loaded", bad_lines=0))
+        for load_id, total, bad, problem, damaged in tallies.collect():
+            if load_id is None:
+                raise OSError(f"Spark read {total} lines for {table} under another path than it was given")
+            rejected = Verdict("rejected", reason=DAMAGED_FILE) if damaged else Verdict("rejected", bad, 0, problem)
+            verdicts[load_id] = rejected if bad else Verdict("loaded", 0, total)
+        if rejected := [load_id for load_id, verdict in verdicts.items() if verdict.status == "rejected"]:
+            piece = uuid.uuid4().hex
+            self._write(self._scan(table, [draft]).where(~F.col("_load_id").isin(rejected)), table, piece)
+            Folder(self.spark, self._at(table, draft)).remove()
+        return piece, verdicts

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.operators.arrivals import announced_loads
-from cartlake.sources.landing import list_uploads, watch_uploads
+from cartlake.sources.landing import LandingZone
 from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.tables import Batch
 from cartlake.streaming.batches import for_each_batch
@@ -20,13 +19,17 @@ def ingest_files(
 ) -> StreamingQuery:
     """Watch a landing zone, or the one ``bucket`` at that path, and load each new path exactly once.
 
-    A rejected file is recorded in the ledger and does not stop the stream.
+    A rejected file is recorded in the ledger and does not stop the stream. Spark does not watch for
+    hidden names, so those are picked up at the start and with every batch.
     """
 
     def load(uploads: DataFrame, _: Batch) -> None:
-        RawLayer(uploads.sparkSession, raw_folder).load_uploads(uploads)
+        hidden = LandingZone(uploads.sparkSession, landing, bucket).hidden_uploads()
+        RawLayer(uploads.sparkSession, raw_folder).load_uploads(uploads.unionByName(hidden), new_objects_only=True)
 
-    return for_each_batch(watch_uploads(spark, landing, bucket), checkpoint, load, interval)
+    zone = LandingZone(spark, landing, bucket)
+    RawLayer(spark, raw_folder).load_uploads(zone.hidden_uploads(), new_objects_only=True)
+    return for_each_batch(zone.watch(), checkpoint, load, interval)
 
 
 def ingest_notifications(
@@ -40,11 +43,11 @@ def ingest_notifications(
     """Load the files that a stream of storage notifications announces.
 
     The ledger never expires, so a message may be redelivered at any time and loads nothing. A new
-    generation of an object is a new load.
+    generation of an object is a new load. Only the announced objects are looked up.
     """
 
     def load(deliveries: DataFrame, _: Batch) -> None:
         spark = deliveries.sparkSession
-        RawLayer(spark, raw_folder).load(announced_loads(deliveries, list_uploads(spark, landing, bucket)))
+        RawLayer(spark, raw_folder).load_announced(deliveries, LandingZone(spark, landing, bucket))
 
     return for_each_batch(notifications, checkpoint, load, interval)

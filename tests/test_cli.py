@@ -73,7 +73,7 @@ def test_the_whole_project_runs_and_a_repeat_changes_nothing(spark, inputs, run,
 def test_a_landed_warehouse_serves_as_the_data_folder(spark, inputs, run, tmp_path, capsys):
     dump, warehouse = f"summary={inputs}/events.jsonl.gz", tmp_path / "warehouse"
     run(f"archive --dump {dump} --target {tmp_path}/archive --part-size 4")
-    assert len(list(tmp_path.glob("archive/raw/summary/*.jsonl.gz"))) == 2
+    assert len(list(tmp_path.glob("archive/raw/summary/*/*.jsonl.gz"))) == 2
     run(f"land --dump {dump} --landing {tmp_path}/bucket --warehouse {warehouse} --run-id first")
     run(f"load --landing {tmp_path}/bucket --bucket bucket --warehouse {warehouse}")
     run(f"ingest --landing {tmp_path}/bucket --bucket bucket --warehouse {warehouse} --checkpoint {tmp_path}/progress")

@@ -8,7 +8,7 @@ import pytest
 from cartlake.operators import documents
 from cartlake.operators.sampling import sample_fraction, sample_rows
 from cartlake.plans import export, profiling
-from cartlake.sources.parts import read_documents
+from cartlake.sources.dumps import read_documents
 from tests import brute_force
 from tests.support import assert_same_rows, records, stored_rows, table, tuples, write_gzip
 

@@ -3,8 +3,10 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.plans import demo, export
+from cartlake.session import materialize
 from cartlake.sources.folders import Folder, Journal
 from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.schemas import COLLECTION_TABLES, LINEAGE_COLUMNS, RAW_KEYS
@@ -28,7 +30,7 @@ def documents(spark):
 
 
 def _ids_by_part(folder: Path, key: str = "_id") -> list[list[str]]:
-    return [[json.loads(line)[key] for line in read_gzip(part)] for part in sorted(folder.glob("*.jsonl.gz"))]
+    return [[json.loads(line)[key] for line in read_gzip(part)] for part in sorted(folder.glob("*/*.jsonl.gz"))]
 
 
 def _assert_complete(spark, documents, target: Path) -> None:
@@ -47,7 +49,7 @@ def test_parts_are_small_ordered_and_disjoint(spark, documents, tmp_path, steps)
     with settings(spark, SPREAD_OUT):
         assert export.archive_export(spark, str(tmp_path), part_size=4).run(documents, steps) == {"summary": 60}
     _assert_complete(spark, documents, tmp_path)
-    assert read_gzip(min((tmp_path / "raw/summary").glob("*.gz")))[0] == '{"_id":"0001","ring_size":"é"}'
+    assert read_gzip(min((tmp_path / "raw/summary").glob("*/*.gz")))[0] == '{"_id":"0001","ring_size":"é"}'
 
 
 def test_resume_exports_only_the_rest(spark, documents, tmp_path):
@@ -56,7 +58,7 @@ def test_resume_exports_only_the_rest(spark, documents, tmp_path):
 
     assert start().export_up_to(documents, {"summary": "0010"}) == {"summary": 10}
     assert tuples(start().manifest(), "collection_name", "last_id", "done") == [("summary", "0010", False)]
-    saved = {part: part.stat().st_mtime_ns for part in tmp_path.glob("raw/*/*.gz")}
+    saved = {part: part.stat().st_mtime_ns for part in tmp_path.glob("raw/*/*/*.gz")}
     assert start().run(documents) == {"summary": 50}
     assert start().run(documents) == {}
     assert {part: part.stat().st_mtime_ns for part in saved} == saved
@@ -132,14 +134,22 @@ def test_documents_reach_the_raw_tables_once(spark, data_dir, tmp_path):
     assert reports == [expected, expected]
 
 
-def test_resumed_export_of_the_test_tables(spark, data_dir):
-    rows = records(export.export_resume(spark, data_dir))
-    assert {row["collection_name"] for row in rows} == set(COLLECTION_TABLES)
-    documents = [row for row in stored_rows(data_dir, "source_documents") if brute_force.parse_object(row["doc_json"])]
-    for row in rows:
-        ids = [document["doc_id"] for document in documents if document["collection_name"] == row["collection_name"]]
-        assert 0 < row["written_before_stop"] < len(ids) == row["written_before_stop"] + row["written_on_resume"]
-        assert list(row.values())[3:] == [0, len(ids), max(ids), True, len(ids)]
+def test_a_failed_landing_resumes_from_progress_saved_by_default(spark, documents, tmp_path, monkeypatch):
+    def start(source):
+        return export.export_and_load(source, f"{tmp_path}/landing", str(tmp_path), "run", demo.RUN_TIME, part_size=20)
+
+    failing = materialize(documents).withColumn("doc_json", F.expr("if(doc_id = '0060', raise_error('x'), doc_json)"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        start(failing)
+    saved = {part: part.stat().st_mtime_ns for part in tmp_path.glob("landing/staging/**/*.gz")}
+    assert 30 < sum(len(read_gzip(part)) for part in saved) < 60
+
+    moves, move = [], Folder.move
+    monkeypatch.setattr(Folder, "move", lambda *arguments: moves.append(arguments[1]) or move(*arguments))
+    _, raw = start(documents)
+    assert tuples(raw.read("events"), "event_id") == [(doc_id,) for doc_id in IDS]
+    assert {part: part.stat().st_mtime_ns for part in saved} == saved
+    assert not [source for source in moves if source.endswith(".gz")]
 
 
 def test_a_run_id_that_would_hide_its_files_is_refused(spark, tmp_path):

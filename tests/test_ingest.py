@@ -1,12 +1,13 @@
 """Loading landed files. The bad lines and damaged files are made up for these tests."""
 
+import gzip
+import random
 from hashlib import sha256
 
 import pytest
 
-from cartlake.operators.arrivals import route_arrivals
 from cartlake.sources import landing, raw_layer
-from cartlake.sources.folders import Journal
+from cartlake.sources.folders import Folder, Journal
 from cartlake.sources.landing import list_uploads
 from cartlake.sources.raw_layer import RawLayer
 from cartlake.streaming.batches import read_stream
@@ -32,9 +33,7 @@ def _outcomes(raw: RawLayer, *columns: str) -> dict:
     return {name.rpartition("/")[2]: tuple(rest) for name, *rest in tuples(raw.ledger(), "object_name", *columns)}
 
 
-@pytest.mark.parametrize("large_file_bytes", [60, 2**20])
-def test_one_bad_line_rejects_only_its_file(spark, zone, raw, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(landing, "_LARGE_FILE_BYTES", large_file_bytes)
+def test_one_bad_line_rejects_only_its_file(spark, zone, raw):
     bad_lines = {
         "cut": ('{"event_id": "x', "not one JSON object"),
         "trailing": ('{"event_id": "x"} retry', "not one JSON object"),
@@ -66,17 +65,48 @@ def test_one_bad_line_rejects_only_its_file(spark, zone, raw, monkeypatch, large
     ]
 
 
-def test_damaged_archives_are_rejected(spark, zone, raw):
-    write_gzip(zone / f"a/{EVENTS}/fine.jsonl.gz", *({"event_id": str(number)} for number in range(3_000)))
-    whole = (zone / f"a/{EVENTS}/fine.jsonl.gz").read_bytes()
-    (zone / f"a/{EVENTS}/cut.jsonl.gz").write_bytes(whole[: len(whole) // 2])
-    (zone / f"a/{EVENTS}/plain.jsonl.gz").write_text('{"event_id": "not compressed"}\n')
-    raw.load_uploads(list_uploads(spark, str(zone)))
+@pytest.mark.parametrize("streamed", [False, True])
+def test_every_kind_of_file_gets_one_ledger_row_from_one_read(spark, zone, raw, tmp_path, monkeypatch, streamed):
+    draw, folder = random.Random(0), zone / f"a/{EVENTS}"
+    write_gzip(folder / "fine.jsonl.gz", *({"payload": draw.randbytes(1_000).hex()} for _ in range(3_000)))
+    numbers = '{"event_id":-0,"ip"' + " " * 99 + ':1.50,"cat_id":1E+2,"store_id":' + "9" * 50 + "}"
+    for name in ("_u", ".v", "_sub/deep/w", "_a=1"):
+        write_gzip(folder / f"{name}.jsonl.gz", numbers)
+    whole = (folder / "fine.jsonl.gz").read_bytes()
+    damaged = {
+        "cut": whole[:len(whole) // 2], "no_end": whole[:-1], "flipped": whole[:-6] + b"??" + whole[-4:],
+        "plain": b'{"event_id": "not compressed"}\n', "trailing": whole + b"more",
+    }
+    others = {"latin": gzip.compress(b'{"event_id":"caf\xe9 x"}'), "members": 2 * gzip.compress(b"\n{}")}
+    for name, content in (damaged | others).items():
+        (folder / f"{name}.jsonl.gz").write_bytes(content)
+
+    reads, read = [], landing.read_gzip_lines
+    monkeypatch.setattr(landing, "read_gzip_lines", lambda spark, paths: reads.extend(paths) or read(spark, paths))
+    for _ in range(2):
+        if streamed:
+            ingest_files(spark, str(zone), raw.path, str(tmp_path / "checkpoint")).awaitTermination()
+        else:
+            raw.load_uploads(list_uploads(spark, str(zone)))
+    assert raw.ledger().count() == len(reads) == 12
     assert _outcomes(raw, "output_rows", "reason") == {
         "fine.jsonl.gz": (3_000, None),
-        "cut.jsonl.gz": (0, "damaged gzip file"),
-        "plain.jsonl.gz": (0, "damaged gzip file"),
+        "members.jsonl.gz": (2, None),
+        "latin.jsonl.gz": (0, "not UTF-8"),
+        **{f"{name}.jsonl.gz": (1, None) for name in ("_u", ".v", "w", "_a=1")},
+        **{f"{name}.jsonl.gz": (0, "damaged gzip file") for name in damaged},
     }
+    loaded = tuples(raw.read("events").where("ip IS NOT NULL"), "event_id", "ip", "cat_id", "store_id")
+    assert loaded == [("-0", "1.50", "1E+2", "9" * 50)] * 4
+
+
+def test_each_version_of_an_overwritten_file_loads_once(spark, zone, raw):
+    for lines in ([GOOD, "{"], [GOOD], [GOOD]):
+        write_gzip(zone / f"a/{EVENTS}/x.jsonl.gz", *lines)
+        for _ in range(2):
+            raw.load_uploads(list_uploads(spark, str(zone)))
+    history = tuples(raw.audited_ledger(), "generation", "status", "output_rows")
+    assert [version[1:] for version in history] == [("rejected", 0), ("loaded", 1), ("loaded", 1)]
 
 
 def test_routing_of_odd_names_and_generations(spark, zone, raw):
@@ -89,7 +119,8 @@ def test_routing_of_odd_names_and_generations(spark, zone, raw):
     ):
         write_gzip(zone / path, "{}")
     raw.load_uploads(list_uploads(spark, str(zone)))
-    assert tuples(raw.audited_ledger(), "bucket_name", "object_name", "generation", "target_table", "output_rows") == [
+    ledger = raw.audited_ledger().selectExpr("*", "nullif(generation, file_modified) AS kept_as")
+    assert tuples(ledger, "bucket_name", "object_name", "kept_as", "target_table", "output_rows") == [
         ("a", f"{EVENTS}/sub/x y+[1]{{2}}.jsonl.gz", None, "events", 1),
         ("a", "staging/products/incoming/p.jsonl.gz", None, "products", 1),
         ("b", f"{EVENTS}/_z:.jsonl.gz", 7, "events", 1),
@@ -113,24 +144,22 @@ def test_a_stop_between_rows_and_ledger_doubles_nothing(spark, zone, raw, monkey
 
 
 def test_a_backlog_is_loaded_in_steps_and_small_pieces_are_merged(spark, zone, tmp_path):
-    raw = RawLayer(spark, str(tmp_path / "raw"), compact_every=3)
+    raw = RawLayer(spark, str(tmp_path / "raw"), compact_every=3, files_per_step=2)
     for number in range(7):
         write_gzip(zone / f"a/{EVENTS}/{number}.jsonl.gz", {"event_id": str(number)})
-    raw.load(route_arrivals(list_uploads(spark, str(zone))), files_per_step=2)
+    raw.load_uploads(list_uploads(spark, str(zone)))
     assert _outcomes(raw, "output_rows") == {f"{number}.jsonl.gz": (1,) for number in range(7)}
     for stored in (raw.ledger(), raw.read("events")):
         assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == 2
 
 
 def test_a_file_replaced_during_its_load_publishes_nothing(spark, zone, raw, monkeypatch):
-    def inspect_then_replace(*arguments):
-        verdicts = landing.inspect_files(*arguments)
-        if verdicts:
-            write_gzip(zone / f"a/{EVENTS}/x.jsonl.gz", GOOD, "{")
-        return verdicts
+    def replace_then_read(*arguments):
+        write_gzip(zone / f"a/{EVENTS}/x.jsonl.gz", GOOD)
+        return landing.read_records(*arguments)
 
     write_gzip(zone / f"a/{EVENTS}/x.jsonl.gz", GOOD, GOOD)
-    monkeypatch.setattr(raw_layer, "inspect_files", inspect_then_replace)
+    monkeypatch.setattr(raw_layer, "read_records", replace_then_read)
     with pytest.raises(OSError, match="changed"):
         raw.load_uploads(list_uploads(spark, str(zone)))
     assert (raw.ledger().count(), raw.read("events").count()) == (0, 0)
@@ -152,8 +181,9 @@ def test_watched_paths_are_taken_once_across_restarts(spark, zone, raw, tmp_path
     assert _outcomes(raw, "bucket_name", "status")["bad.jsonl.gz"] == ("a", "rejected")
 
 
-def test_redelivered_notifications_load_nothing(spark, zone, raw, tmp_path):
-    def announce(*messages: tuple[str, int | None]):
+@pytest.fixture
+def announce(spark, zone, raw, tmp_path):
+    def deliver(*messages: tuple[str, int | None]):
         rows = [
             {"bucket_name": "a", "object_name": f"{EVENTS}/{name}", "generation": number} for name, number in messages
         ]
@@ -161,6 +191,24 @@ def test_redelivered_notifications_load_nothing(spark, zone, raw, tmp_path):
         stream = read_stream(spark, str(tmp_path / "messages"), "file_notifications")
         ingest_notifications(stream, str(zone), raw.path, str(tmp_path / "checkpoint")).awaitTermination()
 
+    return deliver
+
+
+def test_a_live_file_is_one_generation_and_is_found_without_listing(zone, raw, announce, monkeypatch):
+    listed, matches = [], Folder._matches
+    monkeypatch.setattr(Folder, "_matches", lambda folder, glob: listed.append(folder.path) or matches(folder, glob))
+    write_gzip(zone / f"a/{EVENTS}/_x%3A100%25.jsonl.gz", GOOD, GOOD)
+    announce(("_x:100%.jsonl.gz", 1), ("_x:100%.jsonl.gz", 2), ("sub/../_x:100%.jsonl.gz", 5))
+    announce(("_x:100%.jsonl.gz", 0))
+    write_gzip(zone / f"a/{EVENTS}/_x%3A100%25.jsonl.gz", GOOD)
+    announce(("_x:100%.jsonl.gz", 3), ("_x:100%.jsonl.gz", 2))
+    assert tuples(raw.audited_ledger(), "generation", "status", "output_rows") == [
+        (0, "missing", 0), (1, "missing", 0), (2, "loaded", 2), (3, "loaded", 1), (5, "missing", 0),
+    ]
+    assert not [path for path in listed if str(zone) in path]
+
+
+def test_redelivered_notifications_load_nothing(zone, raw, announce):
     write_gzip(zone / f"a/{EVENTS}/x.jsonl.gz#9.gz", GOOD, GOOD)
     write_gzip(zone / f"a/{EVENTS}/x.jsonl.gz#10.gz", GOOD)
     write_gzip(zone / f"a/{EVENTS}/live.jsonl.gz", GOOD, GOOD, GOOD)
