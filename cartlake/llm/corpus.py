@@ -1,12 +1,14 @@
 """Column expressions and joins that the corpus operators share."""
 
 import string
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.base import ColumnOrName, as_column, bind
-from cartlake.session import materialize
+from cartlake.session import materialize, scratch_folder, scratch_scope
 from cartlake.sources.folders import escape_glob
 
 # Space, tab and the ASCII line breaks, as the body of a character class.
@@ -20,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` into the shared folder, and have Spark drop the shuffle files of that step at once.
 
     They would otherwise pile up until a garbage collection, and some steps shuffle every text.
@@ -29,11 +31,23 @@ def stored(df: DataFrame) -> DataFrame:
     before = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialize(df)
+        return materialize(df, path, "zstd")
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
 
+def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame return its result ``stored``, and remove the tables it stored on the way."""
+
+    @wraps(step)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_folder(df.sparkSession)
+        with scratch_scope(df.sparkSession):
+            return stored(step(df, *args, **kwargs), path)
+
+    return run
+
+
 def use_small_batches() -> None:
     """Send Python 4 MB at a time, unless the session says otherwise. A task holds several copies off the heap."""
     settings = SparkSession.active().conf

@@ -26,7 +26,7 @@ from cartlake.llm.arrays import (
     text_bytes,
 )
 from cartlake.llm.buckets import link_bucket_members
-from cartlake.llm.corpus import content_digest, stored, whole_text
+from cartlake.llm.corpus import content_digest, stored, stores_only_its_result, whole_text
 from cartlake.operators.graphs import connected_components, follow_leaders
 from cartlake.operators.joins import lookup
 
@@ -151,16 +151,30 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return members.join(stored(mixed), "bucket").selectExpr("bucket", "node", "leader", "leader = largest AS settled")
 
 
+@stores_only_its_result
+def _distinct_texts(docs: DataFrame, scheme: MinHash) -> DataFrame:
+    """Each text's ``digest``, ``first_id``, a ``node`` number, and the ``buckets`` it shares, with their first node."""
+    signed = docs.select("doc_id", content_digest().alias("digest"), signature("text", scheme).alias("signature"))
+    distinct = stored(
+        signed.select("doc_id", "digest", _band_keys(scheme).alias("bands"))
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    banded = distinct.select("node", F.explode("bands").alias("bucket"))
+    firsts = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    shared = banded.join(stored(firsts.where("size > 1").drop("size")), "bucket")
+    buckets = shared.groupBy("node").agg(F.collect_list(F.struct("bucket", "first")).alias("buckets"))
+    return distinct.drop("bands").join(buckets, "node", "left")
+
+
 def _leaders(docs: DataFrame, distinct: DataFrame, scheme: MinHash, threshold: float, block_size: int) -> DataFrame:
     """For each ``digest`` that shares a band with another, the ``leader`` of its class.
 
     Comparing every member of a bucket with its first settles groups of near copies in linear time. Only buckets
     that hold several classes afterwards have their other pairs compared, so no link is lost.
     """
-    banded = distinct.select("node", F.explode("bands").alias("bucket"))
-    firsts = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    members = stored(banded.join(stored(firsts.where("size > 1").drop("size")), "bucket"))
-    candidates = stored(distinct.join(members.select("node").distinct(), "node").select("digest", "node"))
+    candidates = distinct.where("buckets IS NOT NULL").select("digest", "node")
     texts = stored(
         docs.select(content_digest().alias("digest"), whole_text().alias("text"))
         .dropDuplicates(["digest"])
@@ -168,7 +182,7 @@ def _leaders(docs: DataFrame, distinct: DataFrame, scheme: MinHash, threshold: f
         .select("node", "text")
     )
 
-    later = members.where("node != first")
+    later = distinct.select("node", F.inline("buckets")).where("node != first")
     pairs = stored(later.selectExpr("first AS a", "node AS b").distinct())
     classes = connected_components(_verified(pairs, texts, scheme, threshold))
     mixed = stored(_mixed_buckets(follow_leaders(later.withColumn("leader", F.col("node")), "leader", classes)))
@@ -176,6 +190,7 @@ def _leaders(docs: DataFrame, distinct: DataFrame, scheme: MinHash, threshold: f
     return follow_leaders(follow_leaders(candidates.toDF("digest", "leader"), "leader", classes), "leader", merged)
 
 
+@stores_only_its_result
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, scheme: MinHash = MinHash(), block_size: int = 256
 ) -> DataFrame:
@@ -184,13 +199,7 @@ def near_duplicate_classes(
     Two documents are similar if they share a band and their exact Jaccard similarity is at least ``threshold``.
     Exact copies collapse before bands are joined. The class id is null only if all ids of the class are.
     """
-    signed = docs.select("doc_id", content_digest().alias("digest"), signature("text", scheme).alias("signature"))
-    distinct = stored(
-        signed.select("doc_id", "digest", _band_keys(scheme).alias("bands"))
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    distinct = _distinct_texts(docs, scheme)
     texts = stored(
         distinct.join(_leaders(docs, distinct, scheme, threshold, block_size), "digest", "left")
         .select("digest", "first_id", F.coalesce("leader", "node").alias("leader"))
