@@ -83,6 +83,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def growing(findings: DataFrame) -> DataFrame:
+    """Mark a table that has a share of all documents for a join with their texts.
+
+    It is then never broadcast, so the plan is the same at every size, and it is hashed, so the texts are not sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def unpack_rows(keyed: DataFrame, **outputs: Column) -> DataFrame:
     """Undo ``keyed_rows``, adding or replacing the columns ``outputs``."""
     row = F.col("row")

@@ -25,11 +25,13 @@ from cartlake.llm.arrays import lists, map_texts, ranges, sequence_hashes, space
 from cartlake.llm.corpus import (
     content_digest,
     document_key,
+    growing,
     keyed_rows,
     merged_spans,
     or_empty,
     span_total,
     stored,
+    stores_only_its_result,
     unpack_rows,
     whole_text,
     without_words,
@@ -157,6 +159,7 @@ def _factor(requests: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     return stored(rows.withColumn("sources", or_empty("sources")).mapInArrow(parse, from_arrow_schema(_PARSED)))
 
 
+@stores_only_its_result
 def _duplicate_spans(docs: DataFrame, window: int, block_windows: int) -> DataFrame:
     """The ``key`` and the ``spans`` of each document that has duplicate words."""
     blocks = _blocks(docs, window, block_windows)
@@ -182,7 +185,7 @@ def _duplicate_spans(docs: DataFrame, window: int, block_windows: int) -> DataFr
         .join(first_round.union(second_round).select("block", F.inline("spans")), "block")
         .selectExpr("key", "offset + start AS start", "offset + end AS end")
     )
-    return stored(copies.union(factors).groupBy("key").agg(merged_spans("start", "end").alias("spans")))
+    return copies.union(factors).groupBy("key").agg(merged_spans("start", "end").alias("spans"))
 
 
 def remove_duplicate_spans(docs: DataFrame, window: int = 50, block_windows: int = 400) -> DataFrame:
@@ -194,7 +197,7 @@ def remove_duplicate_spans(docs: DataFrame, window: int = 50, block_windows: int
     """
     if window < 2 or block_windows < 1:
         raise ValueError("a window needs two words, and a block one window")
-    rows = keyed_rows(docs).join(_duplicate_spans(docs, window, block_windows), "key", "left")
+    rows = keyed_rows(docs).join(growing(_duplicate_spans(docs, window, block_windows)), "key", "left")
     spans = or_empty("spans")
     text = without_words(F.col("row.text"), spans)
     return unpack_rows(rows, text=text, removed_spans=spans, n_removed=span_total(spans))
