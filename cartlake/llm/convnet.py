@@ -14,9 +14,9 @@ import pyarrow as pa
 
 from cartlake.llm.arrays import mix, offsets_of, plain_words, ranges, sequence_hashes
 
-_WORD_BEGINNINGS = (5, 6, 7)
+_WORD_BEGINNINGS = (4, 6, 7, 8)
 # Standard deviations between which a word's link with a label goes from chance, among so many words, to certain.
-_DOUBTFUL_TO_SURE = (3.2, 4.7)
+_DOUBTFUL_TO_SURE = (3.3, 4.8)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import map_texts
 from cartlake.llm.convnet import ConvNet, Settings
-from cartlake.llm.corpus import document_key, keyed_rows, stored, unpack_rows, whole_text
+from cartlake.llm.corpus import document_key, growing, keyed_rows, stored, unpack_rows, whole_text
 from cartlake.operators.joins import lookup
 
 # Thresholds are chosen in hundredths. Without labels for a language, its threshold is one half.
@@ -122,4 +122,4 @@ def drop_toxic(docs: DataFrame, model: ConvNet, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_toxicity`` does not reject, unchanged."""
     rejected = _verdicts(docs, model, labels).where("rejected").select(F.struct("key", "lang").alias("key"))
     rows = keyed_rows(docs).withColumn("key", F.struct("key", "row.lang"))
-    return unpack_rows(rows.join(stored(rejected.distinct()), "key", "left_anti"))
+    return unpack_rows(rows.join(growing(stored(rejected.distinct())), "key", "left_anti"))
