@@ -11,7 +11,8 @@ from cartlake.functions.base import ColumnOrName, as_column, expression
 from cartlake.functions.text import trim
 
 _INTEGER = "[+-]?[0-9]++"
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,4})?"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = f"{_DECIMAL}(?:[eE]{_INTEGER})?"
 _ISO_8601 = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
@@ -46,7 +47,11 @@ def to_double(text: ColumnOrName) -> Column:
 @expression
 def to_rounded_long(text: ColumnOrName) -> Column:
     """A decimal number rounded to an integer, halves away from zero."""
-    return _cast_if(text, _NUMBER, "decimal(19,0)").try_cast("long")
+    # A decimal would spell out a huge exponent digit by digit, so the size of such a number is looked at first.
+    size = F.abs(to_double(text))
+    scaled = F.when(size < 0.1, 0).when(size < 1e19, _cast_if(text, _NUMBER, "decimal(19,0)"))
+    with_exponent = as_column(text).contains("e") | as_column(text).contains("E")
+    return F.when(with_exponent, scaled).otherwise(_cast_if(text, _DECIMAL, "decimal(19,0)")).try_cast("long")
 
 
 def from_epoch(seconds: Column) -> Column:

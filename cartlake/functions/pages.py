@@ -46,11 +46,17 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def _decoded(text: str) -> str:
+    """The text with its entities replaced. Python refuses thousands of digits, but any eight are out of range."""
+    return unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
+    return {name.lower(): _decoded("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
 
 
 def _text_pieces(html: str, element: re.Match) -> Iterator[str]:
@@ -58,7 +64,7 @@ def _text_pieces(html: str, element: re.Match) -> Iterator[str]:
     open_tags, depth, position = [], None, 0
     for token in _MARKUP.finditer(html):
         if depth is not None:
-            yield unescape(html[position:token.start()])
+            yield _decoded(html[position:token.start()])
         position, tag = token.end(), (token["tag"] or "").lower()
         if token.start() == element.start():
             depth = len(open_tags)
@@ -69,7 +75,7 @@ def _text_pieces(html: str, element: re.Match) -> Iterator[str]:
             open_tags.append(tag)
         if depth is not None and len(open_tags) <= depth:
             return
-    yield unescape(html[position:])
+    yield _decoded(html[position:])
 
 
 def _scan(html: str) -> tuple[list[str], dict[str, str]]:
@@ -130,6 +136,7 @@ def _products(blocks: list) -> Iterator[dict]:
 
 def _product_facts(product: dict) -> dict[str, str]:
     offer, category = _first(product.get("offers")), product.get("category")
+    description = _stated(product.get("description"))
     if type(category) is list:
         category = " > ".join(level if type(level) is str else dump(level) for level in category)
     return {
@@ -140,7 +147,7 @@ def _product_facts(product: dict) -> dict[str, str]:
         "currency": _stated(_member(offer, "priceCurrency")),
         "category": _stated(category),
         "image_url": _stated(_first(product.get("image"))),
-        "description": _stated(product.get("description")),
+        "description": "" if description.isspace() else description,
     }
 
 
@@ -154,11 +161,7 @@ def _breadcrumb(blocks: list) -> str:
 
 
 def _read_page(html: str, read_json: Callable[[str], object]) -> dict[str, str]:
-    try:
-        texts, facts = _scan(html)
-    except ValueError:
-        # Decoding refuses an entity with thousands of digits. Such a page states nothing.
-        return {}
+    texts, facts = _scan(html)
     blocks = [read_json(text) for text in texts]
     for product in _products(blocks):
         facts = {name: value for name, value in _product_facts(product).items() if value} | facts

@@ -20,6 +20,7 @@ from cartlake.functions.variants import (
     parse_members,
 )
 from cartlake.operators.sampling import sample_fraction
+from cartlake.session import materialize
 
 # The payload fields whose JSON type differs from event to event.
 MIXED_TYPE_FIELDS = ("product_id", "store_id", "user_id_db", "time_stamp", "option", "cart_products")
@@ -57,16 +58,24 @@ def json_key_census(events: DataFrame) -> DataFrame:
 def estimate_key_census(events: DataFrame, percent: float = 5, seed: int = 0) -> DataFrame:
     """``json_key_census`` estimated from a sample, so that only the sampled payloads are parsed.
 
-    ``events`` must be read from Parquet. A row is drawn by its id and its place in its file, so the copies
-    of an event are drawn independently, and the draw does not depend on how the files are split.
+    A row is drawn by its event id and its number among the copies of that event, so the sample does not
+    depend on how the rows are stored. First copies are drawn in the scan; only the ids of the others are counted.
     """
-    census = json_key_census(sample_fraction(events, F.struct("event_id", "_metadata.row_index"), percent, seed))
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        return sample_fraction(rows, F.struct("event_id", "copy"), percent, seed)
+
+    copies = events.groupBy("event_id").count().where("count > 1")
+    further = materialize(drawn(copies.select("event_id", F.explode(F.sequence(F.lit(2), "count")).alias("copy"))))
+    rows = events.select("event_id", "collection", "payload")
+    sample = drawn(rows.withColumn("copy", F.lit(1).cast("long"))).unionByName(rows.join(further, "event_id"))
+    census = json_key_census(sample.distinct())
     estimate = F.round(F.col("sample_count") * 100 / percent).cast("long")
     return census.withColumnRenamed("event_count", "sample_count").withColumn("estimated_count", estimate)
 
 
 @expression
-def _text_field(value: str) -> Column:
+def text_field(value: str) -> Column:
     """A string or number. The tracker writes the boolean false for "no campaign"."""
     return F.when(F.schema_of_variant(value) != "BOOLEAN", json_scalar(value))
 
@@ -79,7 +88,7 @@ def extract_payload_fields(events: DataFrame) -> DataFrame:
         events.withColumn("fields", computed_once(fields))
         .where("fields IS NOT NULL")
         .withColumns({
-            **{name: _text_field(f"fields.{name}") for name in _TEXT_FIELDS},
+            **{name: text_field(f"fields.{name}") for name in _TEXT_FIELDS},
             **{name: json_scalar(f"fields.{name}") for name in _OTHER_FIELDS},
         })
         .withColumns({

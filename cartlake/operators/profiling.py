@@ -21,7 +21,9 @@ SKETCH_BITS = 14
 _SKETCH_MERGERS = 256
 
 _CELL_COUNTERS = {
-    "total_rows": "count(*)", "null_count": "count_if(value IS NULL)", "blank_count": "count_if(is_blank)",
+    "total_rows": "count(*)",
+    "null_count": "count(*) - count({0})",
+    "blank_count": r"count_if({0} NOT RLIKE r'(?U)\S')",
 }
 
 _EMAIL = r"(?U)^[^@\s]++@(?=[^@\s]++\z).+\..+\z"
@@ -53,21 +55,23 @@ def profile_columns(df: DataFrame, exclude: Sequence[str] = (), exact: bool = Fa
     Distinct values are estimated with sketches unless ``exact`` is set, which shuffles them all.
     """
     names = [name for name in df.columns if name not in exclude]
-    pairs = ", ".join(f"{sql_literal(name)}, string(`{name}`)" for name in names)
-    cells = df.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, value)")
-    cells = cells.withColumn("is_blank", ~F.col("value").rlike(r"(?U)\S"))
-    counts = [F.expr(f"{counter} AS {name}") for name, counter in _CELL_COUNTERS.items()]
+    text = df.selectExpr(*(f"string(`{name}`) AS value_{number}" for number, name in enumerate(names)))
     if exact:
+        pairs = ", ".join(f"{sql_literal(name)}, {value}" for name, value in zip(names, text.columns))
+        cells = text.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, value)")
+        counts = (F.expr(f"{counter.format('value')} AS {name}") for name, counter in _CELL_COUNTERS.items())
         partial, distinct = cells.groupBy("column_name", "value").agg(*counts), F.count("value")
     else:
         # Hashing first makes '' count, which the sketch would skip. Merging in two steps keeps the
         # sketches of a million input tasks from meeting in one.
-        hashed = cells.withColumns({
-            "value": F.expr("if(value IS NULL, NULL, xxhash64(value))"),
-            "merger": F.spark_partition_id() % _SKETCH_MERGERS,
-        })
-        sketch = F.hll_sketch_agg("value", SKETCH_BITS).alias("sketch")
-        partial = hashed.groupBy("column_name", "merger").agg(*counts, sketch)
+        sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_BITS})"
+        measures = ", ".join(f"{sql} AS {name}" for name, sql in {**_CELL_COUNTERS, "sketch": sketch}.items())
+        columns = ", ".join(
+            f"struct({sql_literal(name)} AS column_name, {measures.format(value)})"
+            for name, value in zip(names, text.columns)
+        )
+        mergers = text.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS).groupBy("merger")
+        partial = mergers.agg(F.expr(f"array({columns}) AS columns")).selectExpr("inline(columns)")
         distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch", True))
     # An empty table has no cells, but its columns are still listed.
     every_column = small_table(df.sparkSession, [(name,) for name in names], "column_name string")

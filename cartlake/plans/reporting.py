@@ -1,4 +1,4 @@
-"""Logging the small reports with which jobs end."""
+"""Logging the summaries with which jobs end."""
 
 import logging
 
@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, Row
 
 log = logging.getLogger(__name__)
 
-_LOGGED_ROWS = 100
-
 
 def log_report(title: str, report: DataFrame) -> list[Row]:
-    """Write a summary table to the log, and return the rows that were logged."""
-    rows = report.take(_LOGGED_ROWS)
+    """Write all rows of a summary table to the log, and return them."""
+    rows = report.collect()
     for row in rows:
         log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
     return rows

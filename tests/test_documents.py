@@ -8,6 +8,7 @@ import pytest
 from cartlake.operators import documents
 from cartlake.operators.sampling import sample_fraction, sample_rows
 from cartlake.plans import export, profiling
+from cartlake.plans.dumps import import_dumps
 from cartlake.sources.dumps import read_documents
 from tests import brute_force
 from tests.support import assert_same_rows, records, stored_rows, table, tuples, write_gzip
@@ -58,6 +59,13 @@ def test_nesting_beyond_the_default_recursion_limit(spark):
     assert tuples(documents.sanitize_documents(source), "clean_json") == [('{"_":[' * 1_000 + "]}" * 1_000,)]
 
 
+def test_a_document_that_is_only_a_wrapper_keeps_its_row(spark):
+    source = table(spark, "source_documents", dump(['{"$oid":"x"}', '"x"']))
+    assert tuples(documents.sanitize_documents(source), "clean_json", "key_paths") == [('"x"', ())]
+    flat = documents.to_raw_layer(source, "summary", "run", datetime.now(UTC))
+    assert tuples(flat, "ip", "payload") == [(None, '"x"')]
+
+
 def test_sanitizing_the_test_tables(spark, data_dir):
     _assert_sanitized(export.sanitize_documents(spark, data_dir), stored_rows(data_dir, "source_documents"))
 
@@ -112,6 +120,23 @@ def test_reading_a_dump_loses_no_line(spark, tmp_path):
     ]
 
 
+def test_importing_a_dump_accounts_for_every_line_and_replaces_the_collection(spark, tmp_path):
+    ids = {
+        '{"_id": {"$oid": "a"}}': "a", ' {"_id": ""}\r': "", '{"_id": 7}': None, '{"_id": {"$oid": 7}}': None,
+        '{"_id": {"$oid": "a", "b": 1}}': None, '{"a":' * 2_000 + "1" + "}" * 2_000: None,
+    }
+    write_gzip(tmp_path / "dump/one.jsonl.gz", *ids, *UNREADABLE, " \t", *ids)
+    for _ in range(2):
+        stored = import_dumps(spark, {"a/b": str(tmp_path / "dump")}, str(tmp_path / "store"))
+    assert Counter(tuples(stored, "doc_json", "status", "doc_id")) == Counter(
+        [(line, "loaded", doc_id) for line, doc_id in ids.items()] * 2
+        + [(line, "rejected", None) for line in UNREADABLE if line]
+    )
+    assert {(name, file.rpartition("/")[2]) for name, file in tuples(stored, "collection_name", "file")} == {
+        ("a/b", "one.jsonl.gz")
+    }
+
+
 @pytest.fixture(scope="module")
 def population(spark):
     return spark.range(30_000).selectExpr(

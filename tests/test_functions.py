@@ -50,7 +50,10 @@ CASES = {
     ),
     "rounded_integer": (
         lambda: casts.safe_cast("value", "rounded_integer"),
-        {"2.5": 3, "-2.5": -3, "2.4999999999999999999": 2, "1e2": 100, "1e30": None, "1e-999": 0, "two": None},
+        {
+            "2.5": 3, "-2.5": -3, "2.4999999999999999999": 2, "1e2": 100, "1e30": None, "1e-999": 0, "two": None,
+            "25E-000001": 3, "1e-99999999999": 0, "1e99999999999": None, "0e99999": 0,
+        },
     ),
     "epoch": (
         lambda: casts.safe_cast("value", "epoch"),
@@ -107,6 +110,7 @@ CASES = {
         {
             '{"a": 1.50}': "1.50", '{"a" : -1E3 }': "-1E3", '{"a": true}': "true", '{"a": "[1]"}': "[1]",
             r'{"a": "b\": 1.0, c"}': 'b": 1.0, c', '{"a": ": 1.0,"}': ": 1.0,", '{"a": 01}': None,
+            '{"a":-0}': "-0", '{"a"' + " " * 500 + ": 1.50}": "1.50", f'{{"a": {10**45}}}': str(10**45),
             '{"a": [1]}': None, '{"a": {}}': None, '{"a": null}': None, '{"A": 1}': None,
         },
     ),

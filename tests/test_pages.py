@@ -78,7 +78,13 @@ PAGES = {
         "<p>text<br>" * 50_000 + block(product(name="A")) + "<a " * 50_000, {"is_product": True, "product_name": "A"},
     ),
     "half a surrogate pair": (block(product(name="\ud83d")), {"is_product": True, "product_name": "\\ud83d"}),
-    "unreadable entity": (f"<title>&#{'1' * 5_000};</title>", {}),
+    "overlong entities": (
+        f"<title>&#{'1' * 5_000};&#{'0' * 5_000}65;</title>" + block(product(sku="s")),
+        {"is_product": True, "product_name": "\ufffdA", "sku": "s"},
+    ),
+    "blank description": (
+        block([product(description=" \n"), product(description="Real")]), {"is_product": True, "description": "Real"},
+    ),
     "deeply nested name": (
         block('{"@type": "Product", "name": ' + "[" * 3_000 + "]" * 3_000 + "}"),
         {"is_product": True, "product_name": "[" * 3_000 + "]" * 3_000},

@@ -117,3 +117,9 @@ def test_copies_of_one_event_are_sampled_independently(spark, tmp_path):
     copies.coalesce(1).write.parquet(f"{tmp_path}/raw_events.parquet")
     ((_, _, _, estimate),) = tuples(jobs.estimate_payload_keys(spark, str(tmp_path)))
     assert estimate == pytest.approx(20_000, rel=0.15)
+
+
+def test_the_sample_does_not_depend_on_the_files(spark, data_dir, tmp_path):
+    spark.read.parquet(f"{data_dir}/raw_events.parquet").repartition(3).write.parquet(f"{tmp_path}/raw_events.parquet")
+    before, after = (tuples(jobs.estimate_payload_keys(spark, folder)) for folder in (data_dir, str(tmp_path)))
+    assert before == after
