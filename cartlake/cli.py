@@ -10,11 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.sales import sales_by
-from cartlake.plans import catalog, clickstream, export, geo, profiling, quality, sales, staging, warehouse
+from cartlake.plans import catalog, clickstream, export, geo, privacy, profiling, quality, sales, staging, warehouse
 from cartlake.plans.catalog import CatalogFolder
 from cartlake.plans.dumps import import_dumps
 from cartlake.plans.end_to_end import ProjectFolders, run_project
-from cartlake.plans.incremental import IncrementalFact
+from cartlake.plans.incremental import IncrementalFact, IncrementalWarehouse
 from cartlake.session import build_session, materialize, scratch_scope
 from cartlake.sources.dumps import read_documents
 from cartlake.sources.inputs import RAW_FOLDER, InputTables
@@ -34,7 +34,7 @@ SALT_SETTING = "spark.cartlake.secret.salt"
 
 REPORTS = {
     name: function
-    for module in (catalog, clickstream, export, geo, profiling, quality, sales, staging, warehouse)
+    for module in (catalog, clickstream, export, geo, privacy, profiling, quality, sales, staging, warehouse)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
@@ -51,6 +51,7 @@ _OPTIONS = {
     "--catalog": {"required": True, "help": "folder of the id list, host list, crawl log and catalog"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--lookups": {"required": True, "help": "folder with store_currency.csv and exchange_rates.csv"},
+    "--rates": {"help": "CSV feed of rate_date, currency_code and usd_per_unit, to use instead of average rates"},
     "--run-id": {"required": True, "help": "names this run; repeating it resumes the run"},
     "--brand": {"required": True, "help": "word that the shop's own hosts contain"},
     "--hosts": {"required": True, "nargs": "+", "help": "storefronts to fetch from first"},
@@ -210,15 +211,37 @@ def refresh_catalog(spark: SparkSession, args: Namespace) -> None:
     _show(states.groupBy("state_before", "state_after").count())
 
 
-@_command("--data", "--lookups", "--warehouse", "--namespace")
+@_command("--data", "--lookups", "--warehouse", "--namespace", "--rates")
 def build(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the warehouse and test it. The exit status is 1 if a data test ends in error."""
     tables = InputTables(spark, args.data)
-    result = warehouse.refresh_warehouse(tables, _lookup_files(args), args.warehouse, _salt(spark), args.namespace)
+    result = warehouse.refresh_warehouse(
+        tables, _lookup_files(args), args.warehouse, _salt(spark), args.namespace, args.rates
+    )
     _show(result.summary())
     return int(result.tests.has_errors)
 
 
+@_command("--data", "--warehouse")
+def audit(spark: SparkSession, args: Namespace) -> int:
+    """Test a published warehouse against the current raw tables, without rebuilding it. The exit status is build's."""
+    result = quality.audit_warehouse(args.warehouse, InputTables(spark, args.data), _salt(spark))
+    _show(result.report.where("status != 'pass'"))
+    return int(result.has_errors)
+
+
+@_command("--data", "--warehouse")
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Bring an incremental warehouse up to date with the export runs that are new or have grown."""
+    IncrementalWarehouse(spark, args.warehouse).catch_up(InputTables(spark, args.data), _salt(spark))
+
+
+@_command("--data", "--target")
+def pseudonymize(spark: SparkSession, args: Namespace) -> None:
+    """Publish the raw events and locations without personal identifiers."""
+    privacy.publish_pseudonymized(InputTables(spark, args.data), args.target, _salt(spark))
+
+
 @_command("--data", "--target")
 def increment(spark: SparkSession, args: Namespace) -> None:
     """Merge new export runs into an incremental sales fact."""

@@ -18,18 +18,20 @@ SALES_FACT_COLUMNS = (
 )
 
 
-def fact_exchange_rate_usd(dim_date: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each currency's average rate, repeated for every day of the calendar."""
-    span = dim_date.selectExpr("struct(min(full_date) AS first, max(full_date) AS last)").scalar()
-    return (
-        rates.withColumn("span", span)
-        .selectExpr("*", "explode(sequence(span.first, span.last)) AS day")
-        .withColumns({"date_key": date_key("day"), "currency_key": surrogate_key("currency_code")})
-        .withColumn("exchange_rate_key", surrogate_key("date_key", "currency_code"))
-        .selectExpr(
-            "exchange_rate_key", "date_key", "currency_key", "currency_code",
-            "usd_per_unit AS exchange_rate_to_usd",
-        )
+def fact_exchange_rate_usd(dim_date: DataFrame, rates: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+    """Each currency's rate on every day of the calendar: its average, or that of a staged daily ``feed``.
+
+    Nothing fills a gap in the feed. The days are shared among tasks, since one stray date can add millennia.
+    """
+    currencies = rates.selectExpr("collect_list(struct(currency_code, usd_per_unit))").scalar()
+    days = dim_date.where("full_date IS NOT NULL").selectExpr("date_key", "full_date AS rate_date").hint("rebalance")
+    daily = days.withColumn("currencies", currencies).selectExpr("date_key", "rate_date", "inline(currencies)")
+    if feed is not None:
+        daily = lookup(daily.drop("usd_per_unit"), feed, ["rate_date", "currency_code"])
+    return daily.select(
+        surrogate_key("date_key", "currency_code").alias("exchange_rate_key"), "date_key",
+        surrogate_key("currency_code").alias("currency_key"), "currency_code",
+        F.col("usd_per_unit").alias("exchange_rate_to_usd"),
     )
 
 

@@ -7,7 +7,7 @@ from cartlake.functions.addresses import address_key, classify_ip
 from cartlake.functions.casts import to_double, to_long
 from cartlake.functions.money import percent
 from cartlake.functions.text import placeholder_to_null
-from cartlake.operators.joins import lookup_range
+from cartlake.operators.joins import RangeIndex, lookup_range
 from cartlake.operators.ranking import top_k
 
 LOCATION_COLUMNS = ("country_code", "country_name", "region_name", "city_name", "latitude", "longitude")
@@ -27,22 +27,35 @@ def classify_addresses(df: DataFrame) -> DataFrame:
     return keyed.select(*df.columns, classify_ip("address_key").alias("ip_class"), "address_key")
 
 
-def geolocate_ips(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add ``LOCATION_COLUMNS`` and ``geo_status`` to rows with an ``ip``.
-
-    The status is INVALID, NON_GLOBAL, NOT_FOUND or FOUND, and only FOUND rows have a location.
-    """
+def _places(ranges: DataFrame) -> DataFrame:
+    """The ranges that have a country, with typed and cleaned locations."""
     country = placeholder_to_null(F.col("country_code"))
-    places = ranges.where(~country.contains("INVALID")).withColumns({
+    return ranges.where(~country.contains("INVALID")).withColumns({
         "region_name": placeholder_to_null(F.col("region_name")),
         "city_name": placeholder_to_null(F.col("city_name")),
         "latitude": to_double("latitude"),
         "longitude": to_double("longitude"),
     })
+
+
+def index_ranges(ranges: DataFrame, **options: int) -> RangeIndex:
+    """The address ranges prepared for many calls of ``geolocate_ips``."""
+    return RangeIndex(_places(ranges), "ip_from", "ip_to", **options)
+
+
+def geolocate_ips(addresses: DataFrame, ranges: DataFrame | RangeIndex) -> DataFrame:
+    """Add ``LOCATION_COLUMNS`` and ``geo_status`` to rows with an ``ip``.
+
+    The status is INVALID, NON_GLOBAL, NOT_FOUND or FOUND, and only FOUND rows have a location.
+    """
     points = classify_addresses(addresses).withColumn(
         "address_key", F.expr("if(ip_class = 'GLOBAL', address_key, NULL)")
     )
-    return lookup_range(points, "address_key", places, "ip_from", "ip_to", "place").selectExpr(
+    if isinstance(ranges, RangeIndex):
+        located = ranges.lookup(points, "address_key", "place")
+    else:
+        located = lookup_range(points, "address_key", _places(ranges), "ip_from", "ip_to", "place")
+    return located.selectExpr(
         "ip",
         *(f"place.{name}" for name in LOCATION_COLUMNS),
         *(name for name in addresses.columns if name != "ip"),

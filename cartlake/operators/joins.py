@@ -1,12 +1,13 @@
 """Left joins that hold up when one key or one range has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.base import computed_once
+from cartlake.functions.base import bind, computed_once
 from cartlake.operators.ranking import SLICE, one_task_per_slice, sorted_slices
+from cartlake.session import materialize, split_hot_join_keys
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -17,30 +18,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     come straight from a shuffle, which a table just grouped by the same key would skip. Passing the key
     through ``computed_once`` hides that grouping.
     """
+    split_hot_join_keys(rows.sparkSession)
     regrouped = table.withColumns({key: computed_once(key) for key in keys})
     return rows.join(regrouped, list(keys), "left")
 
 
-def lookup_range(rows: DataFrame, point: str, ranges: DataFrame, low: str, high: str, name: str) -> DataFrame:
-    """Add the struct ``name``: the row of ``ranges`` with ``low <= point <= high``, or null.
+def lookup_as_of(rows: DataFrame, point: str, others: DataFrame, start: str, name: str) -> DataFrame:
+    """Add the struct ``name``: the row of ``others`` with the greatest ``start`` up to ``point``, or null.
 
-    The ranges must not overlap. A ``between`` join would compare every point with every range, and
-    fixed buckets suit neither very wide ranges nor crowded ones. Instead points and range starts are
-    sorted together, and each point takes the last range that starts at or before it. The cost depends
-    only on the number of rows.
+    Both sides are sorted together in even slices, so the cost depends only on the number of rows.
     """
-    starts = ranges.select(F.col(low).alias("_at"), F.lit(False).alias("_is_point"), F.struct("*").alias(name))
+    starts = others.select(F.col(start).alias("_at"), F.lit(False).alias("_is_point"), F.struct("*").alias(name))
     points = rows.withColumns({"_at": F.col(point), "_is_point": F.lit(True)})
     # The row hash spreads equal points, such as the nulls, over several slices.
     order = ["_at", "_is_point", F.xxhash64(*rows.columns)]
     line = sorted_slices(points.unionByName(starts, allowMissingColumns=True), order)
 
-    # A slice may begin in the middle of a range, so each is given the last range of the slices before.
+    # Each slice is given the last of the others in the slices before.
     # This window sees one row per slice.
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         line.groupBy(SLICE)
-        .agg(F.max_by(name, f"{name}.{low}").alias(name))
+        .agg(F.max_by(name, f"{name}.{start}").alias(name))
         .select(SLICE, F.last(name, ignorenulls=True).over(earlier).alias(name))
     )
 
@@ -49,10 +48,59 @@ def lookup_range(rows: DataFrame, point: str, ranges: DataFrame, low: str, high:
         .orderBy("_at", "_is_point")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    inside = F.col("_at").between(F.col(f"{name}.{low}"), F.col(f"{name}.{high}"))
     return (
         one_task_per_slice(line.unionByName(carried, allowMissingColumns=True))
         .withColumn(name, F.last(name, ignorenulls=True).over(so_far))
         .where("_is_point")
-        .select(*rows.columns, F.when(inside, F.col(name)).alias(name))
+        .select(*rows.columns, name)
     )
+
+
+def lookup_range(rows: DataFrame, point: str, ranges: DataFrame, low: str, high: str, name: str) -> DataFrame:
+    """Add the struct ``name``: the row of ``ranges`` with ``low <= point <= high``, or null.
+
+    The ranges must not overlap. A ``between`` join would compare every point with every range, and
+    fixed buckets suit neither very wide ranges nor crowded ones. Instead each point takes the last
+    range that starts at or before it.
+    """
+    inside = F.col(point) <= F.col(f"{name}.{high}")
+    return lookup_as_of(rows, point, ranges, low, name).withColumn(name, F.when(inside, F.col(name)))
+
+
+def _last_up_to(items: Column, point: Column, key: Callable[[Column], Column] = lambda item: item) -> Column:
+    """The last item of a sorted array whose key is at most ``point``, by binary search; null if there is none."""
+    steps = F.expr(f"array({', '.join(str(2**power) for power in reversed(range(30)))})")
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(key(F.get(items, at + step)) <= point, at + step).otherwise(at)
+
+    return F.get(items, F.aggregate(steps, F.lit(-1), advance))
+
+
+class RangeIndex:
+    """Ranges with hexadecimal bounds, sorted once into slices for many small ``lookup`` calls.
+
+    Only the first bound of each slice is kept in memory. A lookup reads the slices that its points fall into.
+    """
+
+    def __init__(self, ranges: DataFrame, low: str, high: str, ranges_per_slice: int = 4_096):
+        self._low, self._high = low, high
+        sliced = sorted_slices(ranges, [low], 1 + ranges.count() // ranges_per_slice)
+        in_order = F.sort_array(F.collect_list(F.struct(low, *(name for name in ranges.columns if name != low))))
+        slices = sliced.groupBy(SLICE).agg(F.min(low).alias("_first"), in_order.alias("_ranges")).drop(SLICE)
+        self._slices = materialize(slices.orderBy("_first"))
+        self._firsts = ",".join(sorted(row[0] for row in self._slices.select("_first").collect()))
+
+    def lookup(self, rows: DataFrame, point: str, name: str) -> DataFrame:
+        """``lookup_range`` on the indexed ranges."""
+
+        def locate(row: Column) -> Column:
+            nearest = _last_up_to(F.col("_ranges"), row[point], lambda candidate: candidate[self._low])
+            return row.withField(name, bind(nearest, lambda found: F.when(row[point] <= found[self._high], found)))
+
+        routed = materialize(rows.withColumn("_first", _last_up_to(F.split(F.lit(self._firsts), ","), F.col(point))))
+        needed = F.col("_first").isin([row[0] for row in routed.select("_first").dropna().distinct().collect()])
+        # Each task groups its own points, so a crowded slice does not gather them all in one.
+        groups = routed.withColumn("_task", F.spark_partition_id()).groupBy("_first", "_task")
+        points = groups.agg(F.collect_list(F.struct(*rows.columns)).alias("_rows"))
+        return points.join(self._slices.where(needed), "_first", "left").select(F.inline(F.transform("_rows", locate)))

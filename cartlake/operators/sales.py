@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.categories import UNKNOWN_GROUP
+from cartlake.functions.dates import date_key
 from cartlake.operators.dimensions import PLACE_COLUMNS
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import number_rows
@@ -90,3 +91,22 @@ def sales_by_repaired_category(mart: DataFrame, products: DataFrame, predictions
     )
     defaults = {"category_group_name": UNKNOWN_GROUP, "is_inferred": False}
     return sales_by(lookup(mart.drop(*defaults), groups, ["product_id"]).fillna(defaults), list(defaults))
+
+
+def reconcile_daily_rates(rates: DataFrame, fact: DataFrame, mart: DataFrame) -> DataFrame:
+    """Per day and currency: the rate fact's rate, the sales fact's lines and revenue, and the mart's revenue."""
+    day = ("date_key", "currency_code")
+    dated_mart = mart.withColumn("date_key", date_key("order_date"))
+    return (
+        rates.select(*day, "exchange_rate_to_usd")
+        .unionByName(fact.selectExpr(*day, "true AS is_line", "line_amount_usd"), allowMissingColumns=True)
+        .unionByName(dated_mart.selectExpr(*day, "line_amount_usd AS in_mart"), allowMissingColumns=True)
+        .groupBy(*day)
+        .agg(
+            F.expr("max(exchange_rate_to_usd) AS exchange_rate_to_usd"),
+            F.expr("count(is_line) AS line_count"),
+            F.expr("count(is_line) - count(line_amount_usd) AS unconverted_lines"),
+            F.expr("sum(line_amount_usd) AS fact_revenue_usd"),
+            F.expr("sum(in_mart) AS mart_revenue_usd"),
+        )
+    )

@@ -220,6 +220,11 @@ def stg_exchange_rates(rates: DataFrame) -> DataFrame:
     return rates.where("currency_code IS NOT NULL").withColumns(columns).selectExpr(*columns)
 
 
+def stg_daily_rates(feed: DataFrame) -> DataFrame:
+    """A feed of daily rates with its currency codes written as in ``stg_exchange_rates``."""
+    return feed.withColumn("currency_code", F.upper(trim("currency_code")))
+
+
 @expression
 def _event_columns() -> dict[str, Column]:
     return {

@@ -24,7 +24,7 @@ from cartlake.session import materialize, new_folder, run_together
 from cartlake.sources.handoff import read_crawl_log, read_handoff, read_lines, write_handoff, write_lines
 from cartlake.sources.inputs import InputTables
 from cartlake.sources.schemas import LOG_COLUMNS, SCHEMAS, text_schema
-from cartlake.sources.tables import WRITE_COLUMN, Batch, StoredTable, small_table
+from cartlake.sources.tables import WRITE_COLUMN, Batch, StoredTable, VersionedFolder, small_table
 
 log = logging.getLogger(__name__)
 
@@ -92,9 +92,12 @@ def log_responses(responses: DataFrame, crawl_log: str, crawl_id: str, only: Dat
     if only is not None:
         responses = lookup(responses, only.selectExpr("product_id", "true AS wanted"), ["product_id"]).where("wanted")
     records = materialize(crawl.classify_fetches(responses))
+    # A crawl's batch number says how many writes precede it.
+    dataset = VersionedFolder(responses.sparkSession, crawl_log)
+    place = dataset.applied().get(crawl_id, len(dataset.folders()))
     run_together(
         responses.sparkSession,
-        lambda: write_handoff(records, crawl_log, LOG_COLUMNS, ["log_seq"], append=Batch(crawl_id)),
+        lambda: write_handoff(records, crawl_log, LOG_COLUMNS, ["log_seq"], append=Batch(crawl_id, place)),
         lambda: log_report(f"crawl {crawl_id}", crawl.crawl_summary(records)),
     )
     return records
@@ -143,13 +146,15 @@ def update_catalog(
 ) -> DataFrame:
     """Discover products, take the fetched pages of the pending ones and merge them into the catalog.
 
-    Returns every discovered product with its state before and after: crawled, not_found or pending.
+    Returns every discovered product with its state before and after: crawled, not_found or pending. A
+    repeated ``crawl_id`` gives the same report, since its own records do not count as before.
     """
     spark = events.sparkSession
+    earlier_writes = VersionedFolder(spark, folder.crawl_log).applied().get(crawl_id)
     products, before = run_together(
         spark,
         lambda: publish_discovery(events, brand, folder),
-        lambda: materialize(crawl.crawl_states(read_crawl_log(spark, folder.crawl_log))),
+        lambda: materialize(crawl.crawl_states(read_crawl_log(spark, folder.crawl_log, writes=earlier_writes))),
     )
     records = log_responses(responses, folder.crawl_log, crawl_id, products.join(before, "product_id", "left_anti"))
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators import clickstream, identities, payloads
+from cartlake.operators import campaigns, clickstream, identities, payloads, staging
+from cartlake.operators.facts import convert_to_usd
 from cartlake.plans import demo
 from cartlake.plans.models import Models
 from cartlake.sources.inputs import InputTables
@@ -64,3 +65,18 @@ def customers_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.over(spark, data_dir, demo.SALT)
     persons = identities.resolve_identities(models["raw_events"], models.salt)
     return identities.customers_per_person(models.stg_checkout_orders, persons)
+
+
+def attribute_orders_to_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order and its revenue with the last campaign that brought the buyer's device to the shop."""
+    models = Models.over(spark, data_dir, demo.SALT)
+    events = models["raw_events"]
+    orders = staging.earliest_order(staging.order_candidates(events, models.salt, carry=["device_hash"]))
+    lines = staging.stg_order_lines(orders, models["store_currency"], carry=["device_hash"], keep_empty=True)
+    touches = campaigns.campaign_touches(events, models.salt)
+    return campaigns.last_touch(convert_to_usd(lines, models.stg_exchange_rates), touches)
+
+
+def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per campaign source and medium, and how long buyers take from the touch to the order."""
+    return campaigns.campaign_revenue(attribute_orders_to_campaigns(spark, data_dir))

@@ -1,7 +1,7 @@
 """The exact results of ``cartlake.plans.clickstream`` in DuckDB SQL."""
 
 from cartlake.plans import sql_terms as t
-from cartlake.plans.staging_sql import STG_EVENTS, STG_PRODUCTS
+from cartlake.plans.staging_sql import STG_CHECKOUT_ORDERS, STG_EVENTS, STG_PRODUCTS
 from cartlake.plans.warehouse_sql import PRICED_LINES
 
 _STEPS = "['view_product_detail', 'add_to_cart_action', 'checkout', 'checkout_success']"
@@ -116,3 +116,28 @@ SELECT if(event_date IS NULL, 'all', 'day') AS period_grain, store_id, event_dat
 FROM (SELECT *, event_time::DATE AS event_date FROM ({STG_EVENTS}) WHERE event_time IS NOT NULL)
 GROUP BY store_id, ROLLUP (event_date)
 """
+
+ORDERS_BY_LAST_TOUCH = t.with_tables(
+    f"""
+    SELECT o.order_id, order_time, touch_event_id, touch_time, utm_source, utm_medium,
+           (SELECT sum(line_amount_usd) FROM lines WHERE lines.order_id = o.order_id)::DECIMAL(28,2) AS revenue_usd
+    FROM ({STG_CHECKOUT_ORDERS}) o
+    JOIN staged ON staged.event_id = source_event_id
+    LEFT JOIN touches ON touches.device_hash = staged.device_hash AND touch_time <= order_time
+    QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY touch_time DESC, touch_event_id DESC) = 1
+    """,
+    staged=STG_EVENTS,
+    lines=PRICED_LINES,
+    touches=f"""
+        SELECT event_id AS touch_event_id, event_time AS touch_time, device_hash, utm_source, utm_medium
+        FROM staged JOIN ({EXTRACT_PAYLOAD_FIELDS}) USING (event_id)
+        WHERE utm_source IS NOT NULL
+    """,
+)
+
+CAMPAIGN_REVENUE = f"""
+SELECT utm_source, utm_medium, count(*) AS order_count, sum(revenue_usd)::DECIMAL(28,2) AS revenue_usd,
+       count(*) FILTER (order_time <= touch_time + INTERVAL 1 DAY) AS orders_within_a_day
+FROM ({ORDERS_BY_LAST_TOUCH})
+GROUP BY ALL
+"""

@@ -1,90 +1,200 @@
-"""Keeping the sales fact current export by export, without rebuilding it.
+"""Keeping the sales fact, or a whole warehouse, current export by export.
 
-Beside its lines the stored table has one head row per order, with a null ``line_number``, so that an order
-without lines is known too. When a run brings an earlier event for an order, its new rows name the event
-they supersede. That deletes the old rows for readers at once, and from the files at the next compaction.
-A run therefore writes only what it changes, in one step.
+A run rewrites only the order months that it changes. It is recorded with its number of raw rows, so one that has
+grown since, because more of its files were loaded, is merged again. Merging the same rows twice changes nothing.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import ExitStack
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.keys import foreign_key
 from cartlake.operators import staging
+from cartlake.operators.dimensions import PLACE_COLUMNS
 from cartlake.operators.facts import SALES_FACT_COLUMNS, fact_sales_order_detail
+from cartlake.operators.mart import DIMENSION_ATTRIBUTES, mart_sales
+from cartlake.operators.sales import sales_by
 from cartlake.plans import demo
-from cartlake.plans.models import Models
-from cartlake.plans.warehouse import MONTH, SALES_CLUSTERING, with_month
-from cartlake.session import materialize, new_folder, scratch_scope
+from cartlake.plans.models import DIMENSIONS, Models
+from cartlake.plans.published import MONTH, SALES_CLUSTERING, Warehouse, with_month
+from cartlake.session import materialize, new_folder, run_together, scratch_scope
 from cartlake.sources.inputs import InputTables
-from cartlake.sources.tables import Batch, StoredTable
+from cartlake.sources.schemas import LOOKUPS, RAW_COLUMNS
+from cartlake.sources.tables import Batch, StoredTable, small_table
 
 log = logging.getLogger(__name__)
 
 _RUN = "_run_id"
+_RAW_TABLES = tuple(f"raw_{table}" for table in RAW_COLUMNS)
+_ORDERS, _LINES, _LOCATIONS = "stg_checkout_orders", "stg_order_lines", "stg_ip_locations"
+_FACT, _MART = "fact_sales_order_detail", "mart_sales"
+_SALES_HISTORY = (
+    "_run_id string, country_name string, category_group_name string, revenue_usd decimal(28,2), order_count long, "
+    "customer_count long, line_count long"
+)
 
 
-def _without_superseded(rows: DataFrame) -> DataFrame:
-    superseded = rows.where("supersedes IS NOT NULL").selectExpr("supersedes AS source_event_id")
-    current = rows.join(superseded, "source_event_id", "left_anti").selectExpr(*rows.columns)
-    return current.withColumn("supersedes", F.lit(None).cast("string"))
+def _pending_runs(raw_tables: Iterable[DataFrame], applied: Mapping[str, int]) -> list[Batch]:
+    """The runs that are new or have other rows than when they were applied, oldest first."""
+    sizes = reduce(DataFrame.union, (table.select(_RUN) for table in raw_tables)).groupBy(_RUN).count()
+    return sorted(Batch(run, rows) for run, rows in sizes.toLocalIterator() if applied.get(run) != rows)
+
+
+def _winners(arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The arrived orders that are new or precede their stored event, and the months that they enter or leave."""
+    precedence = F.struct(*staging.ORDER_PRECEDENCE)
+    held = stored.select("order_id", precedence.alias("held"), F.col(MONTH).alias("former_month"))
+    better = F.isnull("held") | (precedence < F.col("held"))
+    winners = materialize(with_month(arrived).join(held, "order_id", "left").where(better))
+    months = _months(winners.select(F.explode(F.array(MONTH, "former_month")).alias(MONTH)))
+    return winners.select(*arrived.columns, MONTH), months
+
+
+def _months(rows: DataFrame) -> set[str]:
+    return {row[0] for row in rows.select(MONTH).dropna().distinct().collect()}
+
+
+def _in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    return rows.where(F.col(MONTH).isin(*months))
+
+
+def _with_orders_replaced(stored: DataFrame, months: Collection[str], winners: DataFrame, rows: DataFrame) -> DataFrame:
+    """The months' new content: ``rows``, and the stored rows of the orders that are not among the winners."""
+    return rows.unionByName(_in_months(stored, months).join(winners, "order_id", "left_anti"))
 
 
 class IncrementalFact:
-    """A sales fact at ``path`` that export runs are merged into, partitioned by order month."""
+    """A sales fact at ``path`` that export runs are merged into, partitioned by order month.
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 8):
-        self.table = StoredTable(
-            spark, path, [MONTH], SALES_CLUSTERING["fact_sales_order_detail"], _without_superseded, compact_after
-        )
+    Beside its lines it has one head row per order, with a null ``line_number``, so an order without lines is known.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path, [MONTH], SALES_CLUSTERING[_FACT])
 
     def read(self) -> DataFrame:
         """The fact's rows, each with the ``_run_id`` that brought its event."""
         return self.table.read().where("line_number IS NOT NULL").selectExpr(*SALES_FACT_COLUMNS, _RUN)
 
     def catch_up(self, sources: Mapping[str, DataFrame], salt: str, max_runs: int | None = None) -> list[str]:
-        """Merge the runs of ``raw_events`` that are not applied yet, oldest first, and return their ids.
-
-        A run is applied once, so all of its files must have been loaded by then.
-        """
-        events = sources["raw_events"].where(~F.col(_RUN).isin(*self.table.applied()))
-        runs = sorted(row[_RUN] for row in events.select(_RUN).distinct().collect())[:max_runs]
-        if not runs and self.table.exists():
-            return []
-        with scratch_scope(self.table.spark):
-            changes = self._changes(events.where(F.col(_RUN).isin(*runs)), Models(sources, salt))
-            if not runs:
-                self.table.replace(changes)
-            for run in runs:
-                self.table.append(changes.where(F.col(_RUN) == run), Batch(run))
-                log.info("applied %s to %s", run, self.table.path)
-        return runs
-
-    def _changes(self, events: DataFrame, models: Models) -> DataFrame:
-        """The rows that each run adds. However many runs wait, the events and the table are scanned once."""
+        """Merge the pending runs of ``raw_events``, oldest first, and return their ids."""
+        runs = _pending_runs([sources["raw_events"]], self.table.applied())[:max_runs]
+        names = [run.source for run in runs]
+        if runs or not self.table.exists():
+            with scratch_scope(self.table.spark):
+                offered = self._offered(sources["raw_events"].where(F.col(_RUN).isin(*names)), Models(sources, salt))
+                if not self.table.exists():
+                    self.table.replace(offered.limit(0))
+                for run in runs:
+                    self._merge(offered.where(F.col(_RUN) == run.source), run)
+        return names
+
+    @staticmethod
+    def _offered(events: DataFrame, models: Models) -> DataFrame:
+        """The heads and lines of each run's orders. However many runs wait, their events are parsed once."""
         candidates = staging.order_candidates(events, models.salt, carry=[_RUN])
-        orders = materialize(self._winners(staging.earliest_order(candidates, keys=[_RUN, "order_id"])))
+        orders = materialize(staging.earliest_order(candidates, keys=[_RUN, "order_id"]))
         lines = staging.stg_order_lines(orders, models["store_currency"], carry=[_RUN])
         facts = fact_sales_order_detail(lines, models.stg_ip_locations, models.stg_exchange_rates, carry=[_RUN])
-        heads = orders.select(_RUN, "order_id", *staging.ORDER_PRECEDENCE, "supersedes")
+        heads = orders.select(_RUN, "order_id", *staging.ORDER_PRECEDENCE)
         return materialize(with_month(facts.unionByName(heads, allowMissingColumns=True)).sortWithinPartitions(_RUN))
 
-    def _winners(self, orders: DataFrame) -> DataFrame:
-        """Each run's orders that precede what the table holds before that run, and the event each ``supersedes``."""
-        if self.table.exists():
-            stored = self.table.read().where("line_number IS NULL").select("order_id", *staging.ORDER_PRECEDENCE)
-            orders = orders.unionByName(stored, allowMissingColumns=True)
-        # An order has at most one row per run. The stored one has no run and sorts first.
-        before = Window.partitionBy("order_id").orderBy(_RUN).rowsBetween(Window.unboundedPreceding, -1)
-        precedence = F.struct(*staging.ORDER_PRECEDENCE)
-        return (
-            orders.withColumn("held", F.min(precedence).over(before))
-            .where(F.isnotnull(_RUN) & (F.isnull("held") | (precedence < F.col("held"))))
-            .withColumn("supersedes", F.col("held.source_event_id"))
-            .drop("held")
+    def _merge(self, offered: DataFrame, run: Batch) -> None:
+        stored, is_head = self.table.read(), F.isnull("line_number")
+        heads = offered.where(is_head).select("order_id", *staging.ORDER_PRECEDENCE)
+        winners, months = _winners(heads, stored.where(is_head))
+        rows = _with_orders_replaced(stored, months, winners, offered.join(winners, "order_id", "left_semi"))
+        with self.table.replacing(rows, months, run):
+            log.info("%s changes %s of %s", run.source, sorted(months), self.table.path)
+
+
+class IncrementalWarehouse:
+    """A warehouse folder whose tables equal those of a full build after every export run.
+
+    A run's raw rows are staged and merged into the stored staging tables, from which the dimensions follow. Sales
+    are restated in the months whose orders changed, or whose lines have a place, product or store that changed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.warehouse = Warehouse(spark, root)
+
+    def catch_up(
+        self, sources: Mapping[str, DataFrame], salt: str, after_run: Callable[[str], None] = lambda run: None
+    ) -> list[str]:
+        """Apply the pending runs of the three raw tables, oldest first, and return their ids."""
+        orders = self._table(_ORDERS)
+        if orders.exists() and MONTH not in orders.schema().names:
+            raise ValueError(f"{self.warehouse.root} holds a full build, which does not record its export runs")
+        runs = _pending_runs((sources[name] for name in _RAW_TABLES), orders.applied())
+        lookups = {name: self.warehouse.replace(name, sources[name]) for name in LOOKUPS if runs}
+        for run in runs:
+            arrived = {name: sources[name].where(F.col(_RUN) == run.source) for name in _RAW_TABLES}
+            # Tables are published in reverse order of writing, the orders last. After a stop in between, the
+            # repeated run therefore finds the same changes for every table that is still to be published.
+            with scratch_scope(self.warehouse.spark), ExitStack() as unpublished:
+                self._apply(Models(arrived | lookups, salt), run, partial(self._write, unpublished))
+            log.info("applied %s to %s", run.source, self.warehouse.root)
+            after_run(run.source)
+        return [run.source for run in runs]
+
+    def _table(self, name: str) -> StoredTable:
+        table = self.warehouse.table(name)
+        return StoredTable(table.spark, table.path, [MONTH]) if name in (_ORDERS, _LINES) else table
+
+    def _published(self, name: str, like: DataFrame) -> DataFrame:
+        return table.read() if (table := self._table(name)).exists() else like.limit(0)
+
+    def _write(self, unpublished: ExitStack, name: str, rows: DataFrame, *options) -> DataFrame:
+        return unpublished.enter_context(self._table(name).replacing(rows, *options))
+
+    def _apply(self, arrived: Models, run: Batch, write: Callable[..., DataFrame]) -> None:
+        spark = self.warehouse.spark
+        former = self._published(_ORDERS, with_month(arrived[_ORDERS]))
+        winners, months = _winners(arrived[_ORDERS], former)
+        orders = write(_ORDERS, _with_orders_replaced(former, months, winners, winners), months, run)
+
+        def merge(name: str, best: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            return write(name, best(arrived[name].unionByName(self._published(name, arrived[name]))))
+
+        new_lines = staging.stg_order_lines(_in_months(orders, months), arrived["store_currency"], carry=[MONTH])
+        lines, locations, products, rates = run_together(
+            spark,
+            lambda: write(_LINES, new_lines, months),
+            lambda: merge(_LOCATIONS, staging.best_ip_location),
+            lambda: merge("stg_products", staging.best_product),
+            lambda: write("stg_exchange_rates", arrived.stg_exchange_rates),
+        )
+        staged = {_ORDERS: orders, _LINES: lines, _LOCATIONS: locations, "stg_products": products}
+        models = Models(arrived.sources, arrived.salt, write, staged | {"stg_exchange_rates": rates})
+
+        def restate_fact() -> DataFrame:
+            months.update(_months(lines.join(self._moved_addresses(locations), "ip_hash", "left_semi")))
+            return write(_FACT, fact_sales_order_detail(_in_months(lines, months), locations, rates, [MONTH]), months)
+
+        fact, _ = run_together(spark, restate_fact, lambda: models.build([*DIMENSIONS, "fact_exchange_rate_usd"]))
+        # The attributes of the other dimensions follow from their keys.
+        restated = (self._restated(fact, models, name) for name in ("geo", "product", "store", "currency"))
+        months.update(_months(reduce(DataFrame.union, restated)))
+        members = {name: models[f"dim_{name}"] for name in DIMENSION_ATTRIBUTES}
+        write(_MART, with_month(mart_sales(_in_months(fact, months), members)), months)
+
+    def _moved_addresses(self, locations: DataFrame) -> DataFrame:
+        """The addresses whose place differs from the published one. No place is the same as no row."""
+        now, before = (
+            rows.where("country_code IS NOT NULL").select("ip_hash", foreign_key(*PLACE_COLUMNS).alias("geo_key"))
+            for rows in (locations, self._published(_LOCATIONS, locations))
         )
+        return now.union(before).groupBy("ip_hash", "geo_key").count().where("count = 1")
+
+    def _restated(self, fact: DataFrame, models: Models, name: str) -> DataFrame:
+        """The month of each line for whose member of a dimension the mart would now show something else."""
+        dimension, shown = models[f"dim_{name}"], [f"{name}_key", *DIMENSION_ATTRIBUTES[name]]
+        changed = dimension.select(shown).subtract(self._published(f"dim_{name}", dimension).select(shown))
+        return fact.join(changed, shown[0], "left_semi").select(MONTH)
 
 
 def fact_sales_incremental(
@@ -94,3 +204,18 @@ def fact_sales_incremental(
     fact = IncrementalFact(spark, target or new_folder(spark, "incremental_fact"))
     fact.catch_up(InputTables(spark, data_dir), salt)
     return fact.read()
+
+
+def warehouse_incremental(
+    spark: SparkSession, data_dir: str, salt: str = demo.SALT, target: str | None = None
+) -> DataFrame:
+    """Bring the warehouse at ``target`` up to date, and return its sales by country and category after each run."""
+    job = IncrementalWarehouse(spark, target or new_folder(spark, "warehouse"))
+    history = [small_table(spark, [], _SALES_HISTORY)]
+
+    def record_sales(run: str) -> None:
+        sales = sales_by(job.warehouse.table(_MART).read(), ["country_name", "category_group_name"])
+        history.append(materialize(sales.withColumn(_RUN, F.lit(run))))
+
+    job.catch_up(InputTables(spark, data_dir), salt, record_sales)
+    return reduce(DataFrame.unionByName, history)

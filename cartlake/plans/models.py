@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.operators import dimensions, facts, mart, staging
 from cartlake.session import materialize, run_together
 from cartlake.sources.inputs import InputTables
+from cartlake.sources.schemas import RATE_FEED
 
 DIMENSIONS = tuple(f"dim_{name}" for name in dimensions.UNKNOWN_MEMBERS)
 LAYERS = {
@@ -23,11 +24,18 @@ LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 Store = Callable[[str, DataFrame], DataFrame]
 
 
+def in_scratch(names: Collection[str]) -> Store:
+    """Stores the named models in scratch space and leaves the others lazy."""
+    return lambda name, df: materialize(df) if name in names else df
+
+
 def _model(define: Callable[["Models"], DataFrame]) -> property:
     """Make the first thread that asks for a model define and store it, and all others wait for that."""
 
     @wraps(define)
     def once(self: "Models") -> DataFrame:
+        if define.__name__ in self.built:
+            return self.built[define.__name__]
         mine = Future()
         outcome = self._outcomes.setdefault(define.__name__, mine)
         if outcome is mine:
@@ -44,17 +52,26 @@ class Models:
     """The warehouse models over ``sources``: the three raw tables and the two lookups, by name.
 
     A model is defined on first use. It stays a lazy plan unless ``store`` writes it somewhere and returns
-    the written rows. ``models[name]`` gives a model or a source.
+    the written rows. The ``built`` models are taken as they are. ``models[name]`` gives a model or a source.
+    With a ``RATE_FEED`` among the sources, sales are converted at its daily rates.
     """
 
-    def __init__(self, sources: Mapping[str, DataFrame], salt: str, store: Store = lambda name, df: df):
-        self.sources, self.salt, self._store = sources, salt, store
+    def __init__(
+        self,
+        sources: Mapping[str, DataFrame],
+        salt: str,
+        store: Store = lambda name, df: df,
+        built: Mapping[str, DataFrame] | None = None,
+    ):
+        self.sources, self.salt, self._store, self.built = sources, salt, store, built or {}
         self._outcomes: dict[str, Future] = {}
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, salt: str, reused: Collection[str] = ()) -> "Models":
+    def over(
+        cls, spark: SparkSession, data_dir: str, salt: str, reused: Collection[str] = (), built: Mapping | None = None
+    ) -> "Models":
         """The models of a data folder. The ``reused`` ones, which a job reads often, go to scratch space now."""
-        models = cls(InputTables(spark, data_dir), salt, lambda name, df: materialize(df) if name in reused else df)
+        models = cls(InputTables(spark, data_dir), salt, in_scratch(reused), built)
         if reused:
             models.build(reused)
         return models
@@ -64,7 +81,8 @@ class Models:
 
     def build(self, names: Collection[str]) -> None:
         """Store the named models, each as soon as those that it needs are ready."""
-        run_together(self["raw_events"].sparkSession, *(partial(getattr, self, name) for name in names))
+        if missing := [name for name in names if name not in self.built]:
+            run_together(self["raw_events"].sparkSession, *(partial(getattr, self, name) for name in missing))
 
     @_model
     def stg_checkout_orders(self) -> DataFrame:
@@ -116,12 +134,13 @@ class Models:
 
     @_model
     def fact_exchange_rate_usd(self) -> DataFrame:
-        return facts.fact_exchange_rate_usd(self.dim_date, self.stg_exchange_rates)
+        return facts.fact_exchange_rate_usd(self.dim_date, self.stg_exchange_rates, self.sources.get(RATE_FEED))
 
     @_model
     def fact_sales_order_detail(self) -> DataFrame:
-        # The rate fact repeats these rates for every day that has orders, so they give the same amounts.
-        return facts.fact_sales_order_detail(self.stg_order_lines, self.stg_ip_locations, self.stg_exchange_rates)
+        # Without a feed the rate fact only repeats the averages, so it need not be built first.
+        rates = self.fact_exchange_rate_usd if RATE_FEED in self.sources else self.stg_exchange_rates
+        return facts.fact_sales_order_detail(self.stg_order_lines, self.stg_ip_locations, rates)
 
     @_model
     def mart_sales(self) -> DataFrame:

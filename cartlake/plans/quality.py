@@ -1,6 +1,7 @@
 """The data tests of the warehouse."""
 
 import logging
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from cartlake.operators.suites import (
     unique_combination,
 )
 from cartlake.plans import demo
-from cartlake.plans.models import LAYER_OF, Models
+from cartlake.plans.models import LAYER_OF, LAYERS, Models, in_scratch
+from cartlake.plans.published import Warehouse
 from cartlake.session import new_folder
 from cartlake.sources.tables import StoredTable
 
@@ -103,29 +105,47 @@ def run_data_tests(models: Models, target: str) -> QualityResult:
     return QualityResult(report, any(row.status == "error" for row in failed))
 
 
+def audit_warehouse(
+    root: str, sources: Mapping[str, DataFrame], salt: str, target: str | None = None
+) -> QualityResult:
+    """Test a published warehouse as it is stored, rebuilding nothing, and write the report.
+
+    The staging models are taken afresh from the raw tables and lookups in ``sources``, so a stale fact shows.
+    """
+    warehouse = Warehouse(sources["raw_events"].sparkSession, root)
+    stored = {name: warehouse.table(name).read() for name in (*LAYERS["core"], *LAYERS["mart"])}
+    models = Models(sources, salt, in_scratch(["stg_checkout_orders", _LINES]), stored)
+    return run_data_tests(models, target or warehouse.test_report)
+
+
+def _tested(spark: SparkSession, data_dir: str, salt: str, reused: Collection[str] = ()) -> Models:
+    """The models that a warehouse folder has stored; any others are made from the raw tables."""
+    return Models.over(spark, data_dir, salt, reused, Warehouse(spark, data_dir).models())
+
+
 def quality_report(
     spark: SparkSession, data_dir: str, salt: str = demo.SALT, target: str | None = None
 ) -> DataFrame:
-    """Build the models in scratch space and report the failures and status of all data tests."""
-    models = Models.over(spark, data_dir, salt, reused=LAYER_OF)
+    """The failures and status of all data tests, on a stored warehouse or on one built in scratch space."""
+    models = _tested(spark, data_dir, salt, reused=LAYER_OF)
     return run_data_tests(models, target or new_folder(spark, "quality_report")).report
 
 
 def check_staging_layer(spark: SparkSession, data_dir: str, salt: str = demo.SALT) -> DataFrame:
     """The data tests of the staging models and the lookups."""
-    return suites.quality_report(Models.over(spark, data_dir, salt), STAGING_CHECKS)
+    return suites.quality_report(_tested(spark, data_dir, salt, reused=["stg_checkout_orders"]), STAGING_CHECKS)
 
 
 def check_core_layer(spark: SparkSession, data_dir: str, salt: str = demo.SALT) -> DataFrame:
     """The data tests of the dimensions and facts."""
-    models = Models.over(spark, data_dir, salt, reused=("stg_checkout_orders", "stg_ip_locations", _LINES))
+    models = _tested(spark, data_dir, salt, reused=("stg_checkout_orders", "stg_ip_locations", _LINES))
     return suites.quality_report(models, CORE_CHECKS)
 
 
 def failing_order_lines(spark: SparkSession, data_dir: str, salt: str = demo.SALT) -> DataFrame:
     """The order lines that break a data test, with the event that each came from."""
     trace = ["order_id", "line_number", "source_event_id"]
-    return suites.failing_rows(Models.over(spark, data_dir, salt), STAGING_CHECKS, _LINES, trace)
+    return suites.failing_rows(_tested(spark, data_dir, salt), STAGING_CHECKS, _LINES, trace)
 
 
 def domains_without_currency(spark: SparkSession, data_dir: str, salt: str = demo.SALT) -> DataFrame:

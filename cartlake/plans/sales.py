@@ -4,7 +4,7 @@ On a built warehouse they read the stored mart. On raw tables they give what the
 up only the attributes that they group by.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +12,21 @@ from cartlake.operators import sales
 from cartlake.operators.category_model import CategoryModel, labelled_products
 from cartlake.operators.dimensions import describe_products
 from cartlake.operators.facts import attach_geo
+from cartlake.operators.joins import lookup
 from cartlake.operators.mart import attach_dimension
 from cartlake.plans import demo
 from cartlake.plans.models import Models
-from cartlake.plans.warehouse import Warehouse
+from cartlake.plans.published import Warehouse
 from cartlake.session import materialize
 
+_MART = "mart_sales"
 
-def _models(spark: SparkSession, data_dir: str) -> Models:
+
+def _models(spark: SparkSession, data_dir: str, stored: str, reused: Collection[str] = ()) -> Models:
+    """The models of a folder. On a warehouse, the mart and the model named ``stored`` are read as they were built."""
     # The reports show no hashes, so any salt gives the same figures.
-    return Models.over(spark, data_dir, demo.SALT)
+    built = Warehouse(spark, data_dir).models({_MART, stored})
+    return Models.over(spark, data_dir, demo.SALT, () if _MART in built else reused, built)
 
 
 def _place(lines: DataFrame, models: Models) -> DataFrame:
@@ -40,11 +45,12 @@ def _store(lines: DataFrame, models: Models) -> DataFrame:
     return attach_dimension(lines, "store", models.dim_store)
 
 
-def _mart(spark: SparkSession, data_dir: str, *lookups: Callable[[DataFrame, Models], DataFrame]) -> DataFrame:
-    stored = Warehouse(spark, data_dir).table("mart_sales")
-    if stored.exists():
-        return stored.read()
-    models = _models(spark, data_dir)
+def _mart(
+    spark: SparkSession, data_dir: str, *lookups: Callable[[DataFrame, Models], DataFrame], reused: Collection[str] = ()
+) -> DataFrame:
+    models = _models(spark, data_dir, _MART, reused)
+    if _MART in models.built:
+        return models.mart_sales
     lines = models.sales_lines
     for attach in lookups:
         lines = attach(lines, models)
@@ -93,26 +99,27 @@ def sales_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per store, and how many of its orders come from outside its market."""
-    return sales.sales_by_store(_mart(spark, data_dir, _place, _store))
+    return sales.sales_by_store(_mart(spark, data_dir, _place, _store, reused=["stg_checkout_orders"]))
 
 
 def sales_by_alloy_diamond(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which metal and stone options customers buy.
-
-    The options stop at staging, so this report always starts from the raw events.
-    """
-    lines = _models(spark, data_dir).sales_lines
+    """Which metal and stone options customers buy. They stop at staging, so a stored mart is joined to its lines."""
+    models, line = _models(spark, data_dir, "stg_order_lines"), ["order_id", "line_number"]
+    if _MART in models.built:
+        lines = lookup(models.mart_sales, models.stg_order_lines.select(*line, "alloy_name", "diamond_name"), line)
+    else:
+        lines = models.sales_lines
     return sales.sales_by(lines, ["alloy_name", "diamond_name"], ["quantity", *sales.KPIS])
 
 
 def uncategorized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why sales end up in the category group Unknown, to see whether more crawling or a repair would help."""
-    return sales.uncategorized_sales(_mart(spark, data_dir), _models(spark, data_dir).stg_products)
+    return sales.uncategorized_sales(_mart(spark, data_dir), _models(spark, data_dir, "stg_products").stg_products)
 
 
 def sales_by_repaired_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category group once the groups that the crawl missed are inferred from product names."""
-    products = materialize(_models(spark, data_dir).stg_products)
+    products = materialize(_models(spark, data_dir, "stg_products").stg_products)
     named = labelled_products(products)
     predictions = CategoryModel.fit(named.where("known_group IS NOT NULL")).predict(named.where("known_group IS NULL"))
     return sales.sales_by_repaired_category(_mart(spark, data_dir), products, predictions)

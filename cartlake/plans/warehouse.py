@@ -1,73 +1,19 @@
-"""Refreshing the sales warehouse, whole or one table at a time.
+"""Refreshing the sales warehouse, whole or one table at a time."""
 
-A warehouse folder holds ``<layer>/<model>``, ``lookups/<name>`` and ``reports/data_tests``, each a
-``StoredTable``, and the ``RawLayer`` under ``raw`` if files were loaded into it.
-"""
-
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartlake.functions.dates import utc_day
-from cartlake.operators.checks import reconcile_counts, reconcile_sums, require_none
+from cartlake.operators.checks import check_unique, reconcile_counts, reconcile_sums, require_none
 from cartlake.plans import demo
-from cartlake.plans.models import LAYER_OF, LAYERS, Models
+from cartlake.plans.models import LAYER_OF, Models
+from cartlake.plans.published import SALES_CLUSTERING, Warehouse
 from cartlake.plans.quality import QualityResult, run_data_tests
+from cartlake.plans.reporting import log_report
 from cartlake.session import new_folder, run_together
-from cartlake.sources import metastore
-from cartlake.sources.handoff import read_seed
-from cartlake.sources.inputs import LOOKUP_FOLDER
-from cartlake.sources.schemas import LOOKUPS
-from cartlake.sources.tables import StoredTable
-
-# The partition column of the sales fact and the mart: yyyy-MM, or "unknown" for lines without a time.
-MONTH = "order_month"
-SALES_CLUSTERING = {
-    "fact_sales_order_detail": ("store_key", "product_key"),
-    "mart_sales": ("country_name", "category_group_name"),
-}
-
-
-def with_month(sales: DataFrame) -> DataFrame:
-    day = F.col("order_date") if "order_date" in sales.columns else utc_day("order_time")
-    return sales.withColumn(MONTH, F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("unknown")))
-
-
-class Warehouse:
-    """The stored models of a warehouse folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def table(self, name: str) -> StoredTable:
-        path = f"{self.root}/{LAYER_OF.get(name, LOOKUP_FOLDER)}/{name}"
-        if name in SALES_CLUSTERING:
-            return StoredTable(self.spark, path, partition_by=[MONTH], cluster_by=SALES_CLUSTERING[name])
-        return StoredTable(self.spark, path)
-
-    def replace(self, name: str, model: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Replace a model's table and return the stored rows."""
-        rows = with_month(model) if name in SALES_CLUSTERING else model
-        return self.table(name).replace(rows, verify).drop(MONTH)
-
-    def load_lookups(self, files: Mapping[str, str]) -> dict[str, DataFrame]:
-        """Replace both lookup tables from their CSV files. A malformed row or rate fails the load."""
-        loads = (partial(self.replace, name, read_seed(self.spark, files[name], name)) for name in LOOKUPS)
-        return dict(zip(LOOKUPS, run_together(self.spark, *loads)))
-
-    def register(self, namespace: str) -> None:
-        """Make the models queryable as ``<namespace>_<layer>.<model>``: staging as views, the rest as tables."""
-        for layer, names in LAYERS.items():
-            database = f"{namespace}_{layer}"
-            metastore.create_database(self.spark, database, f"{self.root}/{layer}")
-            for name in names:
-                if layer == "staging":
-                    metastore.publish_view(self.table(name), database, name, hide=["cart"])
-                else:
-                    metastore.publish_table(self.table(name), database, name)
+from cartlake.sources.schemas import RATE_FEED
 
 
 @dataclass(frozen=True)
@@ -94,22 +40,26 @@ def refresh_warehouse(
     target: str,
     salt: str,
     namespace: str | None = "shop",
+    rate_feed: str | None = None,
 ) -> WarehouseBuild:
     """Rebuild every model under ``target`` and run the data tests, whose failures do not stop the build.
 
     ``raw_tables`` holds raw_events, raw_ip_locations and raw_products; ``lookup_files`` the CSV paths of
     ``LOOKUPS``. The staging views read rows stored by this build. That way the events are scanned once,
-    and no view definition contains the salt. Without a ``namespace`` nothing is registered.
+    and no view definition contains the salt. Without a ``namespace`` nothing is registered. ``rate_feed``
+    is a CSV file of rate_date, currency_code and usd_per_unit, whose rates then replace the averages.
     """
     if not salt:
         raise ValueError("a salt is required")
     warehouse = Warehouse(raw_tables["raw_events"].sparkSession, target)
     sources = {name: raw_tables[name] for name in ("raw_events", "raw_ip_locations", "raw_products")}
+    if rate_feed:
+        sources[RATE_FEED] = warehouse.load_rate_feed(rate_feed)
     models = Models({**sources, **warehouse.load_lookups(lookup_files)}, salt, warehouse.replace)
     models.build(LAYER_OF)
     if namespace:
         warehouse.register(namespace)
-    return WarehouseBuild(models, run_data_tests(models, f"{target}/reports/data_tests"))
+    return WarehouseBuild(models, run_data_tests(models, warehouse.test_report))
 
 
 def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
@@ -171,11 +121,16 @@ def fact_exchange_rate_usd(
 def fact_sales_order_detail(
     spark: SparkSession, data_dir: str, salt: str = demo.SALT, target: str | None = None
 ) -> DataFrame:
-    """Replace the sales fact, provided that the new one has every staged line."""
+    """Replace the sales fact, provided that the new one has every staged line. Colliding keys are logged."""
     models = Models.over(spark, data_dir, salt, reused=["stg_order_lines"])
 
     def keeps_every_line(fact: DataFrame) -> None:
-        require_none(reconcile_counts(fact, models.stg_order_lines), "the fact and the staged lines differ")
+        difference = reconcile_counts(fact, models.stg_order_lines)
+        run_together(
+            spark,
+            lambda: require_none(difference, "the fact and the staged lines differ"),
+            lambda: log_report("colliding key", check_unique(fact, "sales_order_detail_key")),
+        )
 
     name = "fact_sales_order_detail"
     return _warehouse(spark, target).replace(name, models[name], keeps_every_line)
@@ -183,7 +138,7 @@ def fact_sales_order_detail(
 
 def mart_sales(spark: SparkSession, data_dir: str, salt: str = demo.SALT, target: str | None = None) -> DataFrame:
     """Replace the flat sales mart, provided that the new one has the revenue of the fact."""
-    reused = ("stg_checkout_orders", "stg_products", "stg_ip_locations", "fact_sales_order_detail")
+    reused = ("stg_checkout_orders", "stg_order_lines", "stg_products", "stg_ip_locations", "fact_sales_order_detail")
     models = Models.over(spark, data_dir, salt, reused)
 
     def keeps_all_revenue(mart: DataFrame) -> None:

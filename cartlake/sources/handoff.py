@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DateType, NumericType, StructType
 
 from cartlake.sources.folders import Folder, escape_glob
 from cartlake.sources.schemas import LOG_COLUMNS, SCHEMAS, text_schema
@@ -22,8 +22,10 @@ _CSV_DIALECT = {
 }
 
 
-def _load(spark: SparkSession, reader: DataFrameReader, path: str, position: str | None) -> DataFrame:
-    written = VersionedFolder(spark, path).folders()
+def _load(
+    spark: SparkSession, reader: DataFrameReader, path: str, position: str | None, writes: int | None = None
+) -> DataFrame:
+    written = VersionedFolder(spark, path).folders()[:writes]
     # Looking recursively stops Spark from taking the names of the written folders for partitions.
     rows = reader.option("recursiveFileLookup", True).load([escape_glob(p) for p in written or [path]])
     if position is None:
@@ -39,15 +41,16 @@ def handoff_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_handoff(
-    spark: SparkSession, path: str, schema: StructType, position: str | None = None
+    spark: SparkSession, path: str, schema: StructType, position: str | None = None, writes: int | None = None
 ) -> DataFrame:
     """Read CSV with a header. Empty cells are null; a wrong header or a malformed row fails the read.
 
-    ``position`` names an extra column that sorts the rows in file order.
+    ``position`` names an extra column that sorts the rows in file order. With ``writes``, only the first so
+    many batches of a dataset are read.
     """
     reader = spark.read.format("csv").schema(schema)
     reader = reader.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return _load(spark, reader, path, position)
+    return _load(spark, reader, path, position, writes)
 
 
 def write_handoff(
@@ -64,7 +67,7 @@ def write_handoff(
     if append and not dataset.folders() and handoff_exists(df.sparkSession, path):
         raise ValueError(f"{path} was not written by write_handoff; copy it with read_handoff first")
     rows = df.orderBy(*order_by) if order_by else df
-    with dataset.writing(replace=append is None, batch=append) as folder:
+    with dataset.writing(dataset.folders() if append else [], append) as folder:
         rows.select(*(columns or df.columns)).write.options(**_CSV_DIALECT, quoteAll=True).csv(folder)
 
 
@@ -76,27 +79,28 @@ def read_lines(spark: SparkSession, path: str, column: str, position: str) -> Da
 
 def write_lines(df: DataFrame, path: str, column: str, order_by: Sequence[Column | str]) -> None:
     """Replace the text list at ``path`` with one column of ``df``."""
-    with VersionedFolder(df.sparkSession, path).writing(replace=True) as folder:
+    with VersionedFolder(df.sparkSession, path).writing(keep=[]) as folder:
         df.orderBy(*order_by).select(column).write.text(folder)
 
 
 def read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the hand-kept lookup ``store_currency`` or ``exchange_rates`` with its declared types.
+    """Read the lookup ``store_currency`` or ``exchange_rates``, or the feed ``daily_rates``, with its declared types.
 
-    An unreadable number fails the read. Numbers are read as text first, because Spark's CSV reader drops
-    commas and would take the rate "1,10" for 110.
+    An unreadable number or date fails the read. Both are read as text first, because Spark would take the
+    rate "1,10" for 110 and the date "2020" for the first of January.
     """
     seed = read_handoff(spark, path, text_schema(*SCHEMAS[name].names))
     for field in SCHEMAS[name]:
-        if isinstance(field.dataType, NumericType):
+        if isinstance(field.dataType, NumericType | DateType):
             text = F.col(field.name)
+            whole = F.when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), text) if field.dataType == DateType() else text
             failure = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text)))
-            seed = seed.withColumn(field.name, F.coalesce(text.try_cast(field.dataType), failure))
+            seed = seed.withColumn(field.name, F.coalesce(whole.try_cast(field.dataType), failure))
     return seed
 
 
-def read_crawl_log(spark: SparkSession, path: str, required: bool = False) -> DataFrame:
+def read_crawl_log(spark: SparkSession, path: str, required: bool = False, writes: int | None = None) -> DataFrame:
     """The CSV crawl log, with ``log_seq`` sorting the records as logged. Unless required, a missing one is empty."""
-    if not required and not handoff_exists(spark, path):
+    if writes == 0 or not (required or handoff_exists(spark, path)):
         return small_table(spark, [], SCHEMAS["crawl_log"])
-    return read_handoff(spark, path, text_schema(*LOG_COLUMNS), position="log_seq")
+    return read_handoff(spark, path, text_schema(*LOG_COLUMNS), "log_seq", writes)

@@ -27,8 +27,9 @@ RAW_KEYS = {"events": "event_id", "ip_locations": "ip", "products": "product_id"
 EVENT_COLLECTION = "summary"
 COLLECTION_TABLES = {EVENT_COLLECTION: "events", "ip_locations": "ip_locations", "products": "products"}
 
-# The two hand-kept tables.
+# The two hand-kept tables, and the optional feed of daily exchange rates.
 LOOKUPS = ("store_currency", "exchange_rates")
+RATE_FEED = "daily_rates"
 
 # What a product page says, what a crawl adds to that, and the header of the crawl log.
 PAGE_COLUMNS = ("product_name", "sku", "price", "currency", "category", "image_url", "description")
@@ -67,4 +68,7 @@ SCHEMAS = {
         "currency_code", "currency_name", "currency_symbol", "usd_per_unit",
         usd_per_unit=T.DecimalType(18, 9),
     ),
+    RATE_FEED: text_schema(
+        "rate_date", "currency_code", "usd_per_unit", rate_date=T.DateType(), usd_per_unit=T.DecimalType(18, 9)
+    ),
 }

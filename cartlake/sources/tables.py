@@ -1,7 +1,7 @@
 """Stored Parquet tables that change all at once or not at all."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -53,7 +53,8 @@ class VersionedFolder:
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes. They are left for the storage's retention rules to remove."""
         written = Folder(self.spark, self.path).names(f"{WRITE_COLUMN}=*")
-        return sorted({f"{self.path}/{name}" for name in written} - set(self.folders()))
+        used = {name.partition("/")[0] for name in self._journal.load().get("folders", [])}
+        return [f"{self.path}/{name}" for name in written if name not in used]
 
     def applied(self) -> dict[str, int]:
         """The last batch number written from each source."""
@@ -69,12 +70,12 @@ class VersionedFolder:
         return batch.number == latest
 
     @contextmanager
-    def writing(self, replace: bool, batch: Batch | None = None, **notes) -> Iterator[str]:
-        """Yield a new folder to write to, and publish it if the block ends without an error."""
+    def writing(self, keep: Sequence[str], batch: Batch | None = None, **notes) -> Iterator[str]:
+        """Yield a new folder to write to. If the block ends well, it is published after the folders to ``keep``."""
         state = self._journal.load()
         name = f"{WRITE_COLUMN}={state['version'] + 1:010d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        kept = [] if replace else state.get("folders", [])
+        kept = [folder.removeprefix(f"{self.path}/") for folder in keep]
         applied = state.get("applied", {}) | ({batch.source: batch.number} if batch else {})
         self._journal.save({**state, **notes, "folders": [*kept, name], "applied": applied})
 
@@ -84,7 +85,7 @@ class StoredTable(VersionedFolder):
 
     An update writes only the rows that changed. ``combine`` folds the rows of several writes into the
     table's content, for instance by keeping the newest per key. Once ``compact_after`` writes have
-    piled up, their combined content replaces them.
+    piled up, the recent ones are replaced by their combined content.
     """
 
     def __init__(
@@ -117,7 +118,7 @@ class StoredTable(VersionedFolder):
         rows = self._scan(folders, StructType.fromJson(state["schema"]))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*rows.columns)
-        if len(folders) > 1 and state["needs_combine"]:
+        if len(folders) > 1 and state.get("needs_combine"):
             if not self._combine:
                 raise ValueError(f"{self.path} holds changes; open it the way the job that writes it does")
             rows = self._combine(rows)
@@ -125,25 +126,46 @@ class StoredTable(VersionedFolder):
 
     def replace(self, df: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Replace the content and return it. If ``verify`` raises on the new files, the old ones stay."""
-        with self.writing(replace=True, schema=df.schema.jsonValue()) as folder:
-            self._write(self._clustered(df), folder)
-            written = self._scan([folder], df.schema).drop(WRITE_COLUMN)
+        with self.replacing(df) as written:
             if verify:
                 verify(written)
         return written
 
+    @contextmanager
+    def replacing(
+        self, df: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None
+    ) -> Iterator[DataFrame]:
+        """Write ``df`` in place of everything, or only of some values of the first partition column.
+
+        Yields the content to come, which readers see once the block has ended well.
+        """
+        keep = []
+        for folder in self.folders() if partitions is not None else []:
+            inner = [f"{folder}/{name}" for name in Folder(self.spark, folder).names(f"{self.partition_by[0]}=*")]
+            own = inner if folder.rpartition("/")[2].startswith(WRITE_COLUMN) else [folder]
+            keep += [path for path in own if path.rpartition("=")[2] not in partitions]
+        with self.writing(keep, batch, schema=df.schema.jsonValue()) as folder:
+            self._write(self._clustered(df), folder)
+            yield self._scan([*keep, folder], df.schema).drop(WRITE_COLUMN)
+
     def append(self, df: DataFrame, batch: Batch | None = None) -> None:
         """Add rows that are already combined among themselves, unless ``batch`` was added before."""
         if self.has(batch):
             return
         notes = {"schema": df.schema.jsonValue(), "needs_combine": self._combine is not None}
-        with self.writing(replace=False, batch=batch, **notes) as folder:
+        with self.writing(self.folders(), batch, **notes) as folder:
             self._write(df, folder)
         if len(self.folders()) > self._compact_after:
             self.compact()
 
     def compact(self) -> None:
-        self.replace(self.read())
+        """Merge the recent writes. An old one is only rewritten once those after it have grown as large."""
+        folders = self.folders()
+        sizes = [Folder(self.spark, folder).size() for folder in folders]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1:])), max(len(sizes) - 2, 0))
+        rows = self._scan(folders[first:], self.schema())
+        with self.writing(folders[:first]) as folder:
+            self._write(self._clustered((self._combine(rows) if self._combine else rows).drop(WRITE_COLUMN)), folder)
 
     def _clustered(self, df: DataFrame) -> DataFrame:
         if not self._cluster_by:

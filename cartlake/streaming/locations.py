@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.operators.geo import LOCATION_COLUMNS, geolocate_ips, ip_event_counts
+from cartlake.operators.geo import LOCATION_COLUMNS, geolocate_ips, index_ranges, ip_event_counts
+from cartlake.session import materialize
 from cartlake.sources.tables import WRITE_COLUMN, Batch, StoredTable
 from cartlake.streaming.batches import for_each_batch
 
@@ -25,10 +26,18 @@ def maintain_locations(
 ) -> StreamingQuery:
     """Keep the ``location_table`` at ``target`` current: insert new addresses, add to the counts of known ones.
 
-    A batch locates all of its addresses. That is cheaper than scanning the table to tell which are new.
+    The ranges are indexed once per start. Spark's state store counts each address, which tells the new ones
+    without reading the table: their total so far is their count in the batch.
     """
+    index, addresses = index_ranges(ranges), events.where("ip != ''").select("ip")
+    totals = ip_event_counts(addresses).withColumnRenamed("event_count", "total")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        location_table(rows.sparkSession, target).append(geolocate_ips(ip_event_counts(rows), ranges), batch)
-
-    return for_each_batch(events.select("ip"), checkpoint, update, interval)
+        in_batch = F.count_if(F.isnull("total"))
+        counts = rows.groupBy("ip").agg(in_batch.alias("event_count"), (F.max("total") == in_batch).alias("is_new"))
+        counts = materialize(counts)
+        new, known = (counts.where(F.col("is_new") == is_new).drop("is_new") for is_new in (True, False))
+        changes = geolocate_ips(new, index).unionByName(known, allowMissingColumns=True)
+        location_table(rows.sparkSession, target).append(changes, batch)
+
+    return for_each_batch(totals.unionByName(addresses, allowMissingColumns=True), checkpoint, update, interval)

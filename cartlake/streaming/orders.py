@@ -3,9 +3,15 @@
 An order is its earliest event, not the first to arrive, so a streaming ``dropDuplicates`` would be wrong.
 """
 
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from cartlake.operators import staging
 from cartlake.operators.facts import convert_to_usd
@@ -15,6 +21,11 @@ from cartlake.streaming.batches import for_each_batch
 
 _DAY = ("order_date", "currency_code")
 _TOTALS = ("revenue_usd", "converted_lines", "order_count", "line_count")
+# What the state store keeps of an order.
+_KEPT = (
+    "second long, source_event_id string, order_date string, currency_code string, revenue string, converted long, "
+    "lines long"
+)
 
 
 def order_table(spark: SparkSession, path: str) -> StoredTable:
@@ -49,28 +60,48 @@ def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def _order_totals(orders: DataFrame, store_currency: DataFrame, rates: DataFrame) -> DataFrame:
-    """What each order adds to its day and currency. An order without lines adds nothing but is listed."""
-    lines = convert_to_usd(staging.stg_order_lines(orders, store_currency, keep_empty=True), rates)
-    return lines.groupBy("order_id", *staging.ORDER_PRECEDENCE, *_DAY).agg(
-        F.expr("sum(line_amount_usd) AS revenue_usd"),
-        F.expr("count(line_amount_usd) AS converted_lines"),
-        F.expr("count_if(line_number = 1) AS order_count"),
-        F.expr("count(line_number) AS line_count"),
-    )
-
+def _revenue_changes(lines: DataFrame) -> DataFrame:
+    """From a stream of priced lines, what each order adds when it is new or corrected, and what that takes back.
 
-def _difference(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The totals of the orders that are new or precede their stored event, less those they replace."""
-    precedence = f"struct({', '.join(staging.ORDER_PRECEDENCE)})"
-    added = ", ".join((*_DAY, *_TOTALS))
-    taken_back = ", ".join((*_DAY, *(f"-{name} AS {name}" for name in _TOTALS)))
-    former = stored.selectExpr("order_id", f"{precedence} AS former", f"struct({taken_back}) AS taken_back")
+    Spark's state store keeps each order's earliest event with its totals, so a batch touches only its own orders.
+    """
+    precedence, change = ["second", "source_event_id"], StructType.fromDDL(f"sign long, {_KEPT}")
+
+    def earliest_lines(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(precedence)
+        first_event = rows.groupby("order_id")["source_event_id"].transform("first")
+        return rows[rows["source_event_id"] == first_event].drop_duplicates(["order_id", "line_number"])
+
+    def settle(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best, amounts = None, {}
+        for _, *event, line_number, amount in (row for chunk in chunks for row in chunk.to_numpy().tolist()):
+            if best is None or event[:2] < best[:2]:
+                best, amounts = event, {}
+            if event[:2] == best[:2] and line_number:
+                amounts[line_number] = amount
+        if not state.exists or tuple(best[:2]) < state.get[:2]:
+            converted = [Decimal(amount) for amount in amounts.values() if amount is not None]
+            changes = [(-1, *state.get)] if state.exists else []
+            state.update((*best, str(sum(converted)), len(converted), len(amounts)))
+            yield pd.DataFrame([*changes, (1, *state.get)], columns=change.names)
+
+    # Values pass through pandas as text and as whole numbers without nulls, which it leaves exact.
+    plain = lines.selectExpr(
+        "order_id", f"coalesce(unix_seconds(order_time), {-2**62}) AS second", "source_event_id",
+        "string(order_date) AS order_date", "currency_code", "coalesce(line_number, 0) AS line_number",
+        "string(line_amount_usd) AS amount",
+    )
     return (
-        arrived.join(former, "order_id", "left")
-        .where(f"former IS NULL OR {precedence} < former")
-        .selectExpr(f"inline(array(struct({added}), taken_back))")
-        .where("line_count != 0")
+        # This thins out a hot order id before the shuffle.
+        plain.mapInPandas(lambda chunks: map(earliest_lines, chunks), plain.schema)
+        .groupBy("order_id")
+        .applyInPandasWithState(settle, change, _KEPT, "update", GroupStateTimeout.NoTimeout)
+        .where("lines > 0")
+        .selectExpr(
+            "date(order_date) AS order_date", "currency_code",
+            "tinyint(sign) * CAST(revenue AS decimal(28,2)) AS revenue_usd", "sign * converted AS converted_lines",
+            "sign AS order_count", "sign * lines AS line_count",
+        )
     )
 
 
@@ -85,19 +116,13 @@ def maintain_daily_revenue(
 ) -> StreamingQuery:
     """Keep daily totals under ``target`` current, taking back orders whose earlier event arrives later.
 
-    ``<target>/orders`` remembers what each order has added, so a batch writes only the difference it makes.
+    A batch reads no stored table, and writes only the difference that it makes.
     """
-    rates = staging.stg_exchange_rates(exchange_rates)
-
-    def update(candidates: DataFrame, batch: Batch) -> None:
-        spark = candidates.sparkSession
-        counted = order_table(spark, f"{target}/orders")
-        if counted.has(batch):
-            return
-        arrived = materialize(_order_totals(staging.earliest_order(candidates), store_currency, rates))
-        stored = counted.read(matching=arrived.select("order_id")) if counted.exists() else arrived.limit(0)
-        # The totals go first: until the orders are saved, a repeated batch finds the same difference again.
-        _totals_table(spark, target).append(_add_up(_difference(arrived, stored)), batch)
-        counted.append(arrived, batch)
-
-    return for_each_batch(staging.order_candidates(events, salt), checkpoint, update, interval)
+
+    def update(changes: DataFrame, batch: Batch) -> None:
+        # Spark saves its state only once the batch has been read, so even a repeated batch is computed.
+        _totals_table(changes.sparkSession, target).append(materialize(_add_up(changes)), batch)
+
+    lines = staging.stg_order_lines(staging.order_candidates(events, salt), store_currency, keep_empty=True)
+    priced = convert_to_usd(lines, staging.stg_exchange_rates(exchange_rates))
+    return for_each_batch(_revenue_changes(priced), checkpoint, update, interval)

@@ -37,6 +37,8 @@ EXPECTED = {
     clickstream.product_conversion: clickstream_sql.PRODUCT_CONVERSION,
     clickstream.recommendation_click_through: clickstream_sql.RECOMMENDATION_CLICK_THROUGH,
     clickstream.device_sessions: clickstream_sql.DEVICE_SESSIONS,
+    clickstream.attribute_orders_to_campaigns: clickstream_sql.ORDERS_BY_LAST_TOUCH,
+    clickstream.campaign_revenue: clickstream_sql.CAMPAIGN_REVENUE,
     export.route_arrivals: export_sql.ROUTE_ARRIVALS,
     geo.geo_status_summary: geo_sql.GEO_STATUS_SUMMARY,
     geo.top_countries: geo_sql.TOP_COUNTRIES,

@@ -145,9 +145,11 @@ def test_only_pending_products_take_new_pages(spark, stocked):
         response(5, "3", "Later"), response(4, "3", "Three"), response(6, "4", None, http_status=404),
         response(7, "5", None), response(8, "undiscovered", "Stray"),
     ])
-    assert tuples(
-        catalog.update_catalog(events, responses, "shop", stocked, "crawl_2").drop("event_count", "category")
-    ) == [
+    report, repeated = (
+        tuples(catalog.update_catalog(events, responses, "shop", stocked, "crawl_2").drop("event_count", "category"))
+        for _ in range(2)
+    )
+    assert report == repeated == [
         ("01", "not_found", 0, "not_found", None), ("2", "crawled", 0, "crawled", "Two"),
         ("3", "pending", 3, "crawled", "Three"), ("4", "pending", 1, "not_found", None),
         ("5", "pending", 1, "pending", None), ("9", "pending", 0, "pending", "Kept"),

@@ -10,7 +10,7 @@ from cartlake import cli
 from cartlake.functions.addresses import block_bounds
 from cartlake.plans.catalog import catalog_table
 from cartlake.plans.incremental import IncrementalFact
-from cartlake.plans.warehouse import Warehouse
+from cartlake.plans.published import Warehouse
 from cartlake.sources.raw_layer import RawLayer
 from cartlake.sources.schemas import LOOKUPS, SCHEMAS
 from cartlake.sources.tables import StoredTable
@@ -82,9 +82,16 @@ def test_a_landed_warehouse_serves_as_the_data_folder(spark, inputs, run, tmp_pa
     assert run(f"build --data {warehouse} --lookups {inputs} --warehouse {warehouse}") == 0
     run(f"increment --data {warehouse} --target {tmp_path}/fact")
     assert IncrementalFact(spark, f"{tmp_path}/fact").read().count() == 4
-    capsys.readouterr()
-    run(f"report sales_kpis --data {warehouse}")
-    assert str(REVENUE) in capsys.readouterr().out
+    assert run(f"audit --data {warehouse} --warehouse {warehouse}") == 0
+    run(f"update --data {warehouse} --warehouse {tmp_path}/current")
+    for folder in (warehouse, tmp_path / "current"):
+        capsys.readouterr()
+        run(f"report sales_kpis --data {folder}")
+        assert str(REVENUE) in capsys.readouterr().out
+    run(f"pseudonymize --data {warehouse} --target {tmp_path}/shared")
+    run(f"import-dump --dump {dump} --target {tmp_path}/store")
+    for folder in ("shared/events", "store/collection-summary"):
+        assert StoredTable(spark, f"{tmp_path}/{folder}").read().count() == 6
     run(f"report raw_table_catalog --data {warehouse} --output {tmp_path}/tables")
     assert set(tuples(spark.read.parquet(f"{tmp_path}/tables"), "table_name", "row_count")) == {
         ("raw_events", 6), ("raw_ip_locations", 0), ("raw_products", 0),

@@ -84,6 +84,9 @@ def test_ranges_of_any_width_are_found_across_slices(spark, range_count):
         located = geo.geolocate_ips(counts, table(spark, "ip_ranges", ranges))
         assert_same_rows(located, brute_force.geolocate(events, ranges))
         assert "Join" not in final_plan(located)
+        index = geo.index_ranges(table(spark, "ip_ranges", ranges), ranges_per_slice=20)
+        assert_same_rows(geo.geolocate_ips(counts, index), located)
+        assert "rangepartitioning" not in final_plan(geo.geolocate_ips(counts, index))
 
 
 def test_coverage_of_nothing_is_zero(spark):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators.checks import DataTestError, check_unique, require_none
+from cartlake.plans.reporting import log_report
 from cartlake.session import materialize, run_together, scratch_scope, shared_folder
 from cartlake.sources.folders import Journal
 from cartlake.sources.handoff import read_crawl_log, read_handoff, read_lines, read_seed, write_handoff, write_lines
@@ -49,6 +50,18 @@ def test_batches_apply_once_also_after_compaction(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
+def test_compaction_leaves_a_large_old_write_alone(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), compact_after=3)
+    for rows in (100_000, 1, 2, 3):
+        stored.append(spark.range(rows, numPartitions=1))
+    assert [folder[-19:-9] for folder in stored.folders()] == ["0000000001", "0000000005"]
+    assert stored.read().count() == 100_006
+
+
+def test_a_long_report_is_logged_whole(spark):
+    assert len(log_report("numbers", spark.range(250))) == 250
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), partition_by=["key"], cluster_by=["n"])
     with pytest.raises(FileNotFoundError):

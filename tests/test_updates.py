@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from cartlake.functions.addresses import block_bounds
 from cartlake.plans import demo
 from cartlake.plans.catalog import catalog_table
-from cartlake.plans.incremental import IncrementalFact, fact_sales_incremental
-from cartlake.plans.models import Models
+from cartlake.plans.incremental import IncrementalFact, IncrementalWarehouse, fact_sales_incremental
+from cartlake.plans.models import LAYER_OF, Models
+from cartlake.sources.folders import Journal
 from cartlake.sources.tables import StoredTable
 from cartlake.streaming.batches import read_stream
 from cartlake.streaming.catalog import maintain_catalog
@@ -83,10 +84,12 @@ def test_the_earliest_event_wins_even_if_it_arrives_last(spark, deliver, target,
     assert_same_rows(order_table(spark, target).read(), Models(sources, SALT).stg_checkout_orders.drop("cart"))
 
 
-def test_superseded_orders_are_taken_back_from_revenue(spark, deliver, target, sources):
-    deliver("raw_events", DELIVERIES, lambda events, checkpoint: maintain_daily_revenue(
-        events, sources["store_currency"], sources["exchange_rates"], SALT, target, checkpoint
-    ))
+def test_superseded_orders_are_taken_back_without_reading_a_table(spark, deliver, target, sources, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(StoredTable, "_scan")
+        deliver("raw_events", DELIVERIES, lambda events, checkpoint: maintain_daily_revenue(
+            events, sources["store_currency"], sources["exchange_rates"], SALT, target, checkpoint
+        ))
     assert tuples(read_daily_revenue(spark, target)) == [
         (date(2020, 4, 1), "EUR", Decimal("1.10"), 1, 1),
         (date(2020, 4, 1), "USD", Decimal("4.00"), 1, 1),
@@ -94,7 +97,7 @@ def test_superseded_orders_are_taken_back_from_revenue(spark, deliver, target, s
     ]
 
 
-def test_known_addresses_add_up(spark, deliver, target):
+def test_known_addresses_add_up_and_are_not_located_again(spark, deliver, target):
     ranges = [dict(zip(("ip_from", "ip_to"), block_bounds("11.0.0.0/8")), country_code="QA", latitude="-1.5")]
     deliveries = [
         [{"ip": ip} for ip in ips]
@@ -104,6 +107,8 @@ def test_known_addresses_add_up(spark, deliver, target):
         events, table(spark, "ip_ranges", ranges), target, checkpoint
     ))
     assert_same_rows(location_table(spark, target).read(), brute_force.geolocate(sum(deliveries, []), ranges))
+    lookups = spark.read.parquet(*location_table(spark, target).folders()).where("geo_status IS NOT NULL")
+    assert lookups.count() == 4
 
 
 def test_late_events_count_in_their_own_hour_and_copies_do_not(spark, deliver, target):
@@ -137,10 +142,9 @@ def test_an_older_page_does_not_undo_a_newer_one(spark, deliver, target):
     ]
 
 
-@pytest.mark.parametrize("compact_after", [1, 8])
-def test_runs_correct_the_fact_and_apply_once(spark, target, sources, compact_after):
+def test_runs_correct_the_fact_and_apply_once(spark, target, sources):
     def fact():
-        return IncrementalFact(spark, target, compact_after)
+        return IncrementalFact(spark, target)
 
     assert fact().catch_up(sources, SALT, max_runs=1) == ["run_1"]
     assert tuples(fact().read(), "source_event_id") == [("a2",), ("a2",), ("b2",), ("e2",)]
@@ -167,3 +171,54 @@ def test_runs_that_wait_together_correct_each_other(spark, target, sources):
     fact = IncrementalFact(spark, target)
     assert fact.catch_up(sources, SALT) == ["run_1", "run_2", "run_3"]
     assert_same_rows(fact.read().drop("_run_id"), Models(sources, SALT).fact_sales_order_detail)
+
+
+def _files(stored: StoredTable, month: str) -> set[str]:
+    return {path for path in stored.read().inputFiles() if f"={month}/" in path}
+
+
+def test_late_rows_of_an_applied_run_are_merged_into_their_month_only(spark, target):
+    fact, late = IncrementalFact(spark, target), checkout("f", "6", [item(1, 1, "1.00")])
+    fact.catch_up(shop.sources(spark, raw_events=DELIVERIES[0]), SALT)
+    april, may = _files(fact.table, "2020-04"), _files(fact.table, "2020-05")
+    assert fact.catch_up(shop.sources(spark, raw_events=[*DELIVERIES[0], late]), SALT) == ["run_1"]
+    assert tuples(fact.read(), "source_event_id") == [("a2",), ("a2",), ("b2",), ("e2",), ("f",)]
+    assert may and _files(fact.table, "2020-05") == may and not _files(fact.table, "2020-04") & april
+
+
+def test_an_incremental_warehouse_equals_a_rebuild_also_after_a_stop(spark, target, monkeypatch):
+    def order(number: int, product: int, store: str, month: int, run: int = 1, **columns) -> dict:
+        cart = [item(product, 1, "10.00")]
+        return checkout(f"e{number}{run}", str(number), cart, store, 31 * month * DAY, _run_id=f"run_{run}", **columns)
+
+    def place(ip: str, name: str, run: int) -> dict:
+        return {"ip": ip, "country_code": name[0], "country_name": name, "geo_status": "FOUND", "_run_id": f"run_{run}"}
+
+    # Run 2 changes April by a late location, May by a late product, June by a new spelling of a country, July by
+    # a store's main domain, and moves an order from September to March with another product. August stays.
+    arrivals = shop.sources(
+        spark,
+        raw_events=[
+            order(1, 1, "us", 0, ip="a"), order(2, 2, "us", 1), order(3, 1, "us", 2, ip="b"),
+            order(4, 1, "us", 3, store_id="x"), order(5, 1, "us", 4), order(6, 9, "us", 5),
+            order(6, 1, "de", -1, 2, store_id="x"),
+        ],
+        raw_ip_locations=[place("b", "Germany", 1), place("a", "France", 2), place("c", "GERMANY", 2)],
+        raw_products=[{"product_id": "2", "category": "Rings", "success": "True", "_run_id": "run_2"}],
+    )
+    job, save, august = IncrementalWarehouse(spark, target), Journal.save, []
+    sales = [job.warehouse.table(name) for name in ("fact_sales_order_detail", "mart_sales")]
+
+    def stop_before_the_products(journal: Journal, state: dict) -> dict:
+        if august and "stg_products" in journal._folder.path:
+            raise InterruptedError
+        return save(journal, state)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Journal, "save", stop_before_the_products)
+        job.catch_up(arrivals, SALT, lambda _: august.extend(_files(stored, "2020-08") for stored in sales))
+    assert (job.catch_up(arrivals, SALT), job.catch_up(arrivals, SALT)) == (["run_2"], [])
+    rebuilt, stored = Models(arrivals, SALT), job.warehouse.models()
+    for name in LAYER_OF:
+        assert_same_rows(stored[name].drop("cart"), rebuilt[name].drop("cart"))
+    assert all(august) and august == [_files(stored, "2020-08") for stored in sales]

@@ -10,6 +10,7 @@ from cartlake.operators.mart import MART_COLUMNS
 from cartlake.plans import demo, quality, warehouse
 from cartlake.plans import sales as reports
 from cartlake.plans.models import LAYER_OF, Models
+from cartlake.plans.published import Warehouse
 from cartlake.session import materialize
 from cartlake.sources.handoff import write_handoff
 from cartlake.sources.schemas import LOOKUPS
@@ -19,12 +20,12 @@ from tests.shop import checkout, item
 from tests.support import assert_same_rows, final_plan, records, table, tuples
 
 
-def _refresh(spark, root, **replaced):
+def _refresh(spark, root, namespace="tiny", rate_feed=None, **replaced):
     sources = shop.sources(spark, **replaced)
     files = {name: f"{root}/{name}.csv" for name in LOOKUPS}
     for name, path in files.items():
         write_handoff(sources[name], path)
-    return warehouse.refresh_warehouse(sources, files, f"{root}/warehouse", shop.SALT, "tiny")
+    return warehouse.refresh_warehouse(sources, files, f"{root}/warehouse", shop.SALT, namespace, rate_feed)
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +55,11 @@ def test_mart_of_the_tiny_shop(spark, build):
 
 @pytest.mark.parametrize("report", [
     reports.sales_by_geography, reports.sales_by_product, reports.sales_by_store, reports.uncategorized_sales,
-    reports.sales_by_repaired_category,
+    reports.sales_by_repaired_category, reports.sales_by_alloy_diamond, quality.quality_report,
 ])
 def test_reports_on_a_warehouse_need_no_events(spark, build, root, report):
     for name, rows in shop.sources(spark).items():
         pq.write_table(rows.toArrow(), root / f"{name}.parquet")
-    pq.write_table(pq.read_table(root / "raw_products.parquet"), root / "warehouse/raw_products.parquet")
     assert_same_rows(report(spark, str(root / "warehouse")), report(spark, str(root)))
 
 
@@ -119,6 +119,45 @@ def test_a_currency_without_a_rate_is_an_error_but_keeps_its_lines(spark, tmp_pa
     assert tuples(in_euros, "currency_name", "line_amount_usd") == [(None, None)] * 2
 
 
+def test_a_damaged_or_stale_warehouse_fails_its_tests_as_stored(spark, tmp_path):
+    _refresh(spark, tmp_path, namespace=None)
+    published = Warehouse(spark, f"{tmp_path}/warehouse")
+    mart = published.table("mart_sales")
+    mart.append(mart.read())
+    doubled = [("mart_sales", "line_amount_usd", 1), ("mart_sales", "sales_order_detail_key", 4)]
+
+    def errors(report) -> list[tuple]:
+        return tuples(report.where("status = 'error'"), "model_name", "column_name", "failures")
+
+    assert errors(quality.quality_report(spark, published.root)) == doubled
+    newer = shop.sources(spark, raw_events=[*shop.EVENTS, checkout("e9", "999", [item(1, 1, "50.00")])])
+    result = quality.audit_warehouse(published.root, newer, shop.SALT)
+    assert result.has_errors and errors(result.report) == [("fact_sales_order_detail", "order_id", 1), *doubled]
+    assert mart.read().count() == 8
+
+
+def test_a_daily_feed_reaches_the_mart_and_its_gaps_stay_open(spark, tmp_path):
+    feed = tmp_path / "feed.csv"
+    feed.write_text("rate_date,currency_code,usd_per_unit\n2020-04-01,eur ,1.5\n2020-04-02,EUR,1.005\n")
+    events = [checkout(f"e{day}", str(day), [item(1, 1, "1,00")], "de", day * shop.DAY) for day in range(3)]
+    models = _refresh(spark, tmp_path, None, str(feed), raw_events=events).models
+    facts = models.fact_exchange_rate_usd, models.fact_sales_order_detail
+    report = sales.reconcile_daily_rates(*facts, models.mart_sales)
+    assert report.count() == 2 * 366
+    assert tuples(report.where("line_count > 0")) == [
+        (20200401, "EUR", Decimal("1.5"), 1, 0, Decimal("1.50"), Decimal("1.50")),
+        (20200402, "EUR", Decimal("1.005"), 1, 0, Decimal("1.01"), Decimal("1.01")),
+        (20200403, "EUR", None, 1, 1, None, None),
+    ]
+
+
+@pytest.mark.parametrize("rows", ["2020-04-01,EUR,1\n2020-04-01,eur,1", "2020-04,EUR,1", "2020-02-30,EUR,1", ",EUR,1"])
+def test_a_malformed_or_repeated_rate_fails_the_load(spark, tmp_path, rows):
+    (tmp_path / "feed.csv").write_text(f"rate_date,currency_code,usd_per_unit\n{rows}\n")
+    with pytest.raises(Exception, match="repeats rates|unreadable rate_date|lack a day"):
+        Warehouse(spark, str(tmp_path)).load_rate_feed(str(tmp_path / "feed.csv"))
+
+
 def test_a_failing_model_is_tried_once_and_stops_its_dependants(spark):
     stored = []
 
