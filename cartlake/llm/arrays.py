@@ -96,9 +96,14 @@ def map_text_stream(
     return F.arrow_udf(run, from_arrow_type(return_type)).asNondeterministic()(whole_text(text))
 
 
-def map_texts(compute: Callable[[pa.Array], pa.Array], return_type: pa.DataType, *options, **named_options) -> Column:
+def map_texts(
+    compute: Callable[[pa.Array], pa.Array],
+    return_type: pa.DataType,
+    text: ColumnOrName = "text",
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """``map_text_stream`` for a function of one chunk."""
-    return map_text_stream(partial(map, compute), return_type, *options, **named_options)
+    return map_text_stream(partial(map, compute), return_type, text, chunk_bytes)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -33,7 +33,8 @@ def expected_audit(rows) -> Counter:
 
 
 def test_each_reply_gets_its_own_example_with_everything_before_it(spark):
-    turns = [("system", "Be brief."), ("user", "Hé"), ("assistant", "Yo"), ("user", "?"), ("assistant", "</s>"), ("user", "")]
+    turns = [("system", "Be brief."), ("user", "Hé"), ("assistant", "Yo")]
+    turns += [("user", "?"), ("assistant", "</s>"), ("user", "")]
     conversations = small_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)][::-1], CONVERSATIONS)
     first = "<s>[SYS]Be brief.[/SYS][INST]Hé[/INST][ANS]Yo</s>"
     rows = chat.expand_replies(conversations).orderBy("n_turns").collect()
@@ -43,7 +44,8 @@ def test_each_reply_gets_its_own_example_with_everything_before_it(spark):
 
 
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
-    draw, parts = random.Random(0), ["<", "[", "\\", "/", "s>", "INST]", "</s>", "[ANS]", "[TEXT]", "[/ROLE]", "$1", "\n"]
+    draw = random.Random(0)
+    parts = ["<", "[", "\\", "/", "s>", "INST]", "</s>", "[ANS]", "[TEXT]", "[/ROLE]", "$1", "\n"]
     texts = {"".join(draw.choices(parts, k=draw.randrange(8))) for _ in range(3_000)} | {"a[0] < b\\n"}
     escaped = evaluate(spark, chat.escape(F.col("value")), texts)
     assert escaped["a[0] < b\\n"] == "a[0] < b\\n"
@@ -52,7 +54,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 
 
 def test_stored_and_odd_conversations_are_read_back_exactly_without_python(spark, data_dir):
-    rows = [(row["conv_id"] + 10, row["turn"], row["role"], row["text"]) for row in stored_rows(data_dir, "conversations")]
+    given = stored_rows(data_dir, "conversations")
+    rows = [(row["conv_id"] + 10, row["turn"], row["role"], row["text"]) for row in given]
     conversations = small_table(spark, rows + ODD_TURNS, CONVERSATIONS).selectExpr("*", "1 AS piece", "2 AS n_turns")
     audit = chat.audit_examples(chat.expand_replies(conversations.repartition(5), True, examples_per_task=3))
     assert bag(audit.drop("formatted_chars", "n_examples")) == expected_audit(rows + ODD_TURNS)

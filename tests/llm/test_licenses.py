@@ -59,10 +59,11 @@ def test_every_template_is_recognised_as_itself_in_a_wrapped_comment():
 def test_edits_lower_the_coverage_and_fragments_do_not_match():
     full = wording(TEMPLATES[0])
     edited = full.replace("any person", "each and every reader").replace("sublicense, ", "").replace('"', "”")
-    (match,), fragment, shuffled = scan(edited, full[:len(full) // 2], "free of charge " + " ".join(sorted(full.split())))
+    out_of_order = "free of charge " + " ".join(sorted(full.split()))
+    (match,), fragment, shuffled = scan(edited, full[:len(full) // 2], out_of_order)
     assert match["license"] == "MIT" and 0.9 < match["coverage"] < 1
     assert fragment == shuffled == []
-    assert scan("Licensed under the Apache License, Version 1.1, 2 or 0", "mit der License", "all my rights") == [[]] * 3
+    assert not any(scan("Licensed under the Apache License, Version 1.1, 2 or 0", "mit der License", "all my rights"))
 
 
 def test_repeated_notices_are_each_found_at_their_code_points():
