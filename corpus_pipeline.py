@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import decontamination, packing, secret_scan, simhash, toxicity
-from cartlake.llm.corpus import read_table, stored
+from cartlake.llm.corpus import read_table, stores_only_its_result
 from cartlake.llm.queries import PACKING_TOKENIZER, SEQUENCE_LENGTH, tokenizer_file, training_labels
 
 
@@ -49,9 +49,15 @@ STAGES = [
 ]
 
 
+@stores_only_its_result
+def _through(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
+    *earlier, (_, stage) = stages
+    return stage(docs.sparkSession, _through(docs, earlier, sf_dir) if earlier else docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder as Parquet, read by the next stage, and removed once that is done.
+    """
+    return _through(read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
