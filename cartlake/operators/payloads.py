@@ -31,6 +31,7 @@ _OTHER_FIELDS = (
     "show_recommendation",
 )
 _OPTION_FIELDS = ("option_label", "option_id", "value_label", "value_id", "alloy", "diamond")
+_COPIES_PER_ARRAY = 4_096
 
 
 def json_type_census(events: DataFrame, fields: Sequence[str] = MIXED_TYPE_FIELDS) -> DataFrame:
@@ -45,13 +46,13 @@ def json_type_census(events: DataFrame, fields: Sequence[str] = MIXED_TYPE_FIELD
     )
 
 
-def json_key_census(events: DataFrame) -> DataFrame:
-    """Events per event type and top-level payload key."""
+def json_key_census(events: DataFrame, weight: str = "1") -> DataFrame:
+    """Events per event type and top-level payload key. ``weight`` says in SQL how many events a row stands for."""
     keys = F.explode(F.map_keys(parse_members("payload", "string")))
     return (
-        events.select(F.col("collection").alias("event_type"), keys.alias("payload_key"))
+        events.select(F.col("collection").alias("event_type"), F.expr(f"{weight} AS weight"), keys.alias("payload_key"))
         .groupBy("event_type", "payload_key")
-        .agg(F.count("*").alias("event_count"))
+        .agg(F.sum("weight").alias("event_count"))
     )
 
 
@@ -65,11 +66,17 @@ def estimate_key_census(events: DataFrame, percent: float = 5, seed: int = 0) ->
     def drawn(rows: DataFrame) -> DataFrame:
         return sample_fraction(rows, F.struct("event_id", "copy"), percent, seed)
 
-    copies = events.groupBy("event_id").count().where("count > 1")
-    further = materialize(drawn(copies.select("event_id", F.explode(F.sequence(F.lit(2), "count")).alias("copy"))))
+    copies = (
+        events.groupBy("event_id")
+        .count()
+        .where("count > 1")
+        .selectExpr("*", f"explode(sequence(2, count, {_COPIES_PER_ARRAY})) AS first")
+        .selectExpr("event_id", f"explode(sequence(first, least(first + {_COPIES_PER_ARRAY - 1}, count))) AS copy")
+    )
     rows = events.select("event_id", "collection", "payload")
-    sample = drawn(rows.withColumn("copy", F.lit(1).cast("long"))).unionByName(rows.join(further, "event_id"))
-    census = json_key_census(sample.distinct())
+    first = drawn(rows.selectExpr("*", "1L AS copy")).withColumnRenamed("copy", "count")
+    further = rows.join(materialize(drawn(copies).groupBy("event_id").count()), "event_id").distinct()
+    census = json_key_census(first.unionByName(further), weight="count")
     estimate = F.round(F.col("sample_count") * 100 / percent).cast("long")
     return census.withColumnRenamed("event_count", "sample_count").withColumn("estimated_count", estimate)
 

@@ -78,5 +78,5 @@ def attribute_orders_to_campaigns(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue per campaign source and medium, and how long buyers take from the touch to the order."""
+    """Orders and revenue per campaign source and medium, and how many came within a day of the touch."""
     return campaigns.campaign_revenue(attribute_orders_to_campaigns(spark, data_dir))

@@ -126,10 +126,13 @@ def fact_sales_order_detail(
 
     def keeps_every_line(fact: DataFrame) -> None:
         difference = reconcile_counts(fact, models.stg_order_lines)
+        collisions = check_unique(fact, "sales_order_detail_key").selectExpr(
+            "count(*) AS keys", "sum(row_count) AS lines", "min(sales_order_detail_key) AS smallest_key"
+        )
         run_together(
             spark,
             lambda: require_none(difference, "the fact and the staged lines differ"),
-            lambda: log_report("colliding key", check_unique(fact, "sales_order_detail_key")),
+            lambda: log_report("key collisions", collisions.where("keys > 0")),
         )
 
     name = "fact_sales_order_detail"
