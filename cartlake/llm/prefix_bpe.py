@@ -141,7 +141,8 @@ class PrefixCounter:
 
     def _describe(self, character: str) -> tuple[str, bool, bool]:
         """Its normal form, whether it can compose with what precedes it, and whether it can end a special token."""
-        composes = unicodedata.category(character).startswith("M") or "ᅠ" <= character <= "ᇿ"
+        # Marks compose, and so do the vowels and finals of Hangul syllables.
+        composes = unicodedata.category(character).startswith("M") or "\u1160" <= character <= "\u11ff"
         ends_special = any(special.endswith(character) for special in self._specials)
         return self._tokenizer.normalizer.normalize_str(character), composes, ends_special
 

@@ -6,8 +6,8 @@ first occurrence always stays. A document with a null id is neither earlier nor
 
 Documents are cut into overlapping blocks, and equal blocks collapse into the one of the earliest document. Every
 block is indexed by seeds, such that equal windows have the same seed. A block is then factored against the earliest
-block of each of its seeds. The first round uses sparse seeds (minimizers) and settles nearly everything. A window
-that shares its seed with another document but did not match goes into a second round, with its own hash as seed.
+block of each of its seeds. The first pass uses sparse seeds (minimizers) and settles nearly everything. A window
+that shares its seed with another document but did not match goes into a second pass, with its own hash as seed.
 So each window meets its earliest occurrence, although no block is compared with more than one block per seed.
 """
 
@@ -175,14 +175,14 @@ def _duplicate_spans(docs: DataFrame, window: int, block_windows: int) -> DataFr
     needed = stored(index.join(involved, "block").select("digest", "block"))
     distinct = blocks.select("digest", "text").dropDuplicates(["digest"])
     texts = stored(distinct.join(needed, "digest").select("block", "text"))
-    first_round = _factor(requests, texts, window)
-    second_round = _factor(_requests(first_round), texts, window)
+    first_pass = _factor(requests, texts, window)
+    second_pass = _factor(_requests(first_pass), texts, window)
 
     owned = placed.drop("seeds").distinct().join(index.drop("seeds"), "digest")
     copies = owned.where("owner < key.doc_id").selectExpr("key", "offset AS start", "offset + size AS end")
     factors = (
         owned.where("owner = key.doc_id")
-        .join(first_round.union(second_round).select("block", F.inline("spans")), "block")
+        .join(first_pass.union(second_pass).select("block", F.inline("spans")), "block")
         .selectExpr("key", "offset + start AS start", "offset + end AS end")
     )
     return copies.union(factors).groupBy("key").agg(merged_spans("start", "end").alias("spans"))

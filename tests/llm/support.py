@@ -28,7 +28,7 @@ ODD_ROWS = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "one"),
     (5, "Two WORDS"),
-    (6, "ÉCOLE İstanbul 日本語 😀 no break \x00 é"),
+    (6, "ÉCOLE İstanbul 日本語 😀 no\u00a0break \x00 e\u0301"),
     (7, prose(7, 70)),
     (7, prose(7, 70)),
     (8, prose(8, 60)),

@@ -41,7 +41,7 @@ def sequence_lengths(pieces: list[dict]) -> list[int]:
 
 
 def test_ids_equal_the_librarys_on_awkward_texts():
-    parts = [*" \t\n\r.,!?'aZ9é日😀  \u0085\x00", "  ", "'s", "'ll", "word", "<|endoftext|>", "<|end"]
+    parts = [*" \t\n\r.,!?'aZ9é日😀\u00a0\u2003\u0085\x00", "  ", "'s", "'ll", "word", "<|endoftext|>", "<|end"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(5_000)]
     texts[0] = ""

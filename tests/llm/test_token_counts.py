@@ -23,8 +23,8 @@ def prefix_tokens(text: str) -> list[int]:
 
 def test_every_prefix_has_the_librarys_count(corpus):
     parts = [
-        *" \t\n.!'aelrstvRS09éßİΣ日😀½  \x00\x1c<|>=", "́", "̣", "̸", "ᄀ", "ᅡ", "ᆨ",
-        "Å", "️", "'re", "'ll", "the", "ing", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>",
+        *" \t\n.!'aelrstvRS09éßİΣ日😀½  \x00\x1c<|>≠̣́각Å️",
+        "'re", "'ll", "the", "ing", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>",
     ]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(16))) for _ in range(3_000)]
