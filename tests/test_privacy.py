@@ -1,6 +1,5 @@
 """The copy of the raw layer for analysts. The identifiers here are made up for the tests."""
 
-import json
 from collections import Counter
 
 from cartlake.operators import staging
