@@ -6,13 +6,17 @@ pooling keeps each filter's few strongest responses, so that one stray word can
 however much other text surrounds them. A logistic unit turns those into a probability.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 
-from cartlake.llm.arrays import mix, offsets_of, plain_words, ranges, sequence_hashes
+from cartlake.llm.arrays import chunk_bounds, mix, plain_words, ranges, sequence_hashes, text_bytes
+
+# The text to work on at once. It takes some fifty times its size.
+CHUNK_BYTES = 2**18
 
 _WORD_BEGINNINGS = (4, 6, 7, 8)
 # Standard deviations between which a word's link with a label goes from chance, among so many words, to certain.
@@ -51,17 +55,23 @@ def _embedding_rows(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np
     return rows, offsets
 
 
-def _evidence(rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray, buckets: int) -> np.ndarray:
+def _rows_by_text(texts: pa.Array, settings: Settings) -> Iterator[np.ndarray]:
+    for start, end in chunk_bounds(text_bytes(texts)[1], CHUNK_BYTES):
+        rows, offsets = _embedding_rows(texts[start:end], settings)
+        yield from np.split(rows, offsets[1:-1], axis=1)
+
+
+def _evidence(texts: pa.Array, labels: np.ndarray, settings: Settings) -> np.ndarray:
     """From 0 to 1, how surely and how exclusively each embedding row occurs in texts labelled 1.
 
     Near copies would make all their words look telling, so texts with the same smallest phrase hash count once.
     """
-    texts_with, counted = np.zeros((2, buckets), np.float32), set()
-    for start, end, label in zip(offsets, offsets[1:], labels):
-        likeness = label, *np.sort(sequence_hashes(rows[0, start:end].astype(np.uint64), 4))[:1]
+    texts_with, counted = np.zeros((2, settings.buckets), np.float32), set()
+    for rows, label in zip(_rows_by_text(texts, settings), labels):
+        likeness = label, *np.sort(sequence_hashes(rows[0].astype(np.uint64), 4))[:1]
         if likeness not in counted:
             counted.add(likeness)
-            texts_with[label, rows[:, start:end]] += 1
+            texts_with[label, rows] += 1
     expected = texts_with.sum(1, keepdims=True) / texts_with.sum()
     share = texts_with / np.maximum(texts_with.sum(0), 1)
     deviations = np.sqrt(np.abs(2 * (texts_with * np.log(np.maximum(share, 1e-9) / expected)).sum(0)))
@@ -128,11 +138,10 @@ class ConvNet:
         if len(set(labels)) < 2:
             return self
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
-        rows, offsets = _embedding_rows(texts, settings)
         oversampling = np.log(labels.mean() / (1 - labels.mean())) - prior
 
         # Max pooling passes gradients only to the words that already win, so those start from word counts.
-        self.embeddings[:, 0] = _evidence(rows, offsets, labels, settings.buckets)
+        self.embeddings[:, 0] = _evidence(texts, labels, settings)
         self.filters[:] = random.normal(0, 0.1, self.filters.shape)
         self.filters[:, ::settings.dimensions] += 1
         self.filters *= self._reach
@@ -143,10 +152,8 @@ class ConvNet:
         moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in dense]
         order = np.resize(random.permutation(len(labels)), (settings.steps, settings.batch_size))
         for step, batch in zip(count(1), order):
-            lengths = offsets[batch + 1] - offsets[batch]
-            gradients, (touched, row_gradients) = self._gradients(
-                rows[:, ranges(offsets[batch], lengths)], offsets_of(lengths), labels[batch], oversampling
-            )
+            rows, offsets = _embedding_rows(texts.take(batch), settings)
+            gradients, (touched, row_gradients) = self._gradients(rows, offsets, labels[batch], oversampling)
             decay = 1 - step / (settings.steps + 1)
             for parameter, gradient, (mean, square) in zip(dense, gradients, moments):
                 mean += 0.1 * (gradient - mean)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import map_texts
-from cartlake.llm.convnet import ConvNet, Settings
+from cartlake.llm.convnet import CHUNK_BYTES, ConvNet, Settings
 from cartlake.llm.corpus import document_key, growing, keyed_rows, stored, unpack_rows, whole_text
 from cartlake.operators.joins import lookup
 
@@ -75,7 +75,7 @@ def score_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
         # The last digits depend on how the matrix product happens to be blocked.
         return pa.array(np.round(model.scores(texts), 5))
 
-    return docs.withColumn("score", map_texts(score, pa.float64(), chunk_bytes=2**18))
+    return docs.withColumn("score", map_texts(score, pa.float64(), chunk_bytes=CHUNK_BYTES))
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, false_alarm_cost: float = 1.0) -> DataFrame:
