@@ -16,6 +16,7 @@ from cartlake.llm.arrays import chunk_bounds, lists
 from cartlake.llm.buckets import link_bucket_members
 from cartlake.llm.corpus import (
     document_key,
+    growing,
     keyed_rows,
     lower_ascii,
     stored,
@@ -110,4 +111,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     order = [F.asc_nulls_last("key.doc_id"), "key.version"]
     survivors = stored(best_per_key(_groups(docs, shingle_words, max_distance), ["group"], order).select("key"))
     rows = best_per_key(keyed_rows(docs), ["key"], [F.xxhash64(F.col("row").dropFields("text").cast("string"))])
-    return unpack_rows(rows.join(survivors, "key", "left_semi"))
+    return unpack_rows(rows.join(growing(survivors), "key"))
