@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.corpus import stored
@@ -18,6 +18,7 @@ from cartlake.sources.tables import small_table
 
 # Pieces of one length are ranked in this many groups, so that the commonest length is shared among all tasks.
 _STRIPES = 2**16
+_STRIPES_PER_BAND = 2**8
 
 
 class Pattern(NamedTuple):
@@ -87,6 +88,20 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
     )
 
 
+def _stripe_starts(rows: DataFrame) -> DataFrame:
+    """For each stripe of each length, the pieces in the stripes ``before``. They are added up band by band."""
+
+    def earlier(order: str, *within: str) -> Column:
+        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("count").over(before))
+
+    stripes = rows.groupBy("length", "stripe").count().withColumn("band", F.expr(f"stripe div {_STRIPES_PER_BAND}"))
+    bands = stripes.groupBy("length", "band").agg(F.sum("count").alias("count"))
+    bands = bands.select("length", "band", earlier("band", "length").alias("before"))
+    before = F.col("before") + earlier("stripe", "length", "band")
+    return stripes.join(bands, ["length", "band"]).select("length", "stripe", before.alias("before"))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add each piece's ``sequence_id`` (from 0, without gaps) and its ``offset`` in that sequence.
 
@@ -105,9 +120,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         "slot long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long",
     )
 
-    earlier_stripes = Window.partitionBy("length").orderBy("stripe").rowsBetween(Window.unboundedPreceding, -1)
-    stripes = rows.groupBy("length", "stripe").count()
-    stripes = stripes.select("length", "stripe", F.sum("count").over(earlier_stripes).alias("before"))
     within_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("row.doc_id", "row.start"))
     place = (
         F.col("row")
@@ -115,8 +127,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         .withField("offset", F.expr("first_offset + (rank - first_rank) % repeats * length"))
     )
     return (
-        rows.join(stripes, ["length", "stripe"])
-        .withColumn("rank", F.zeroifnull("before") + within_stripe - 1)
+        rows.join(_stripe_starts(rows), ["length", "stripe"])
+        .withColumn("rank", F.col("before") + within_stripe - 1)
         .join(F.broadcast(slots), F.expr("length = slot AND rank >= first_rank AND rank < end_rank"))
         .select(place.alias("row"))
         .select("row.*")
