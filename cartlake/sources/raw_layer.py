@@ -95,8 +95,11 @@ class RawLayer:
         With ``new_objects_only``, an object that the ledger knows in any version is left alone.
         """
         loads, ledger = route_arrivals(uploads).where("target_table IS NOT NULL"), self.ledger()
-        known = ledger.select(*_OBJECT, F.col("load_id").alias("known_id"), "file_modified")
-        same_version = F.expr("load_id = known_id OR generation = file_modified") | new_objects_only
+        known = ledger.selectExpr(*_OBJECT, "generation AS known_generation", "file_modified")
+        # A version is known by its generation, or by its time if it is or was a live file.
+        same_version = new_objects_only | F.expr(
+            "generation = known_generation OR generation = file_modified OR file.modified = known_generation"
+        )
         pending = loads.join(known, [*(loads[name] == known[name] for name in _OBJECT), same_version], "left_anti")
         for step in self._steps(pending):
             self._load_step(step, {load.load_id: LandedFile(*load.file) for load in step})
