@@ -2,7 +2,7 @@
 
 A conversation is the rows of one ``conv_id`` (null is an id like any other), each with ``turn``, ``role`` and
 ``text``. Rows are taken by turn, with null turns last and ties by role and text; repeated rows are repeated turns.
-A null role or text counts as empty. Other columns are ignored. The template is::
+A null role or text counts as empty. Other columns are ignored, and no rows give no examples. The template is::
 
     <s>[SYS]system text[/SYS][INST]user text[/INST][ANS]assistant text</s>[ROLE]other role[TEXT]its text[/ROLE]
 

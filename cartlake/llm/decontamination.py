@@ -101,6 +101,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     ``spans`` are the half-open ranges of hit words, counted from 0. A document is contaminated if at least one
     word and at least ``min_percent`` (5) of its words are hit. The other options are ``window`` (13) and
     ``broadcast_bytes`` (128 MB). An item with a null id causes hits but is not listed.
+
+    A null text has no words. Every row is reported, also a repeated one or one without an id, and other columns are
+    ignored. No documents give no rows, and an empty benchmark gives no hits.
     """
     n_words = F.size(words_of(whole_text(), _SEPARATORS)).cast("long")
     return (

@@ -114,6 +114,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     Positions are code points from 0, with the end excluded. Coverage is the share of the template's words that were
     aligned. Of overlapping matches the one with most words found and fewest missing stays, then the earlier template.
+    A null text has no licences. All rows and columns are passed on, except that a column of that name is replaced.
     """
     return docs.withColumn("licenses", map_texts(LicenseScanner(templates, min_coverage).scan, _MATCHES))
 

@@ -197,7 +197,8 @@ def near_duplicate_classes(
     """Each document's ``doc_id`` and ``class_id``: the smallest id that it reaches through similar documents.
 
     Two documents are similar if they share a band and their exact Jaccard similarity is at least ``threshold``.
-    Exact copies collapse before bands are joined. The class id is null only if all ids of the class are.
+    Exact copies collapse before bands are joined. The class id is null only if all ids of the class are. Null and
+    empty texts form one class. Repeated rows are each reported, other columns are ignored, and no rows give no rows.
     """
     distinct = _distinct_texts(docs, scheme)
     texts = stored(

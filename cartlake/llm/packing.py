@@ -68,7 +68,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
 
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and ``token_ids``
     (little-endian unsigned 32-bit integers). An empty or null text gives one piece that holds ``end_id``. A
-    repeated row is cut as often as it occurs.
+    repeated row is cut as often as it occurs, a null id is carried along, other columns are ignored, and no rows
+    give no pieces.
     """
     ids = F.concat(token_ids(tokenizer_file), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     piece_bytes, total = capacity * ID_BYTES, F.octet_length("ids")

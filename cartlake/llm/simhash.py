@@ -96,7 +96,8 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: in
     """Each document's ``doc_id``, ``fingerprint`` (long) and ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. The component's id is the
-    smallest ``doc_id`` reachable through links, and null only if all of them are null.
+    smallest ``doc_id`` reachable through links, and null only if all of them are null. A null text has no words.
+    Repeated rows are each reported, other columns are ignored, and no rows give no rows.
     """
     groups = _groups(docs, shingle_words, max_distance).select("key.doc_id", "fingerprint", "group")
     components = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -193,7 +193,8 @@ def remove_duplicate_spans(docs: DataFrame, window: int = 50, block_windows: int
 
     ``removed_spans`` has their half-open ranges among the input's words, counted from 0, and ``n_removed`` their
     number. The rest of a text keeps its white space; a null text stays null. Repeats within one document, or
-    between rows with the same id, are not duplicates.
+    between rows with the same id, are not duplicates. Columns named like the two new ones are replaced, and no rows
+    give no rows.
     """
     if window < 2 or block_windows < 1:
         raise ValueError("a window needs two words, and a block one window")

@@ -48,7 +48,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The counts are those of the ``tokenizers`` library, without added begin or end tokens; a special token that is
     written in a text counts as one. They can fall, since part of a word may take more tokens than all of it. An
-    empty or null text has no prefixes and 0 tokens. Executors do not need the file.
+    empty or null text has no prefixes and 0 tokens. All rows and columns are passed on, except that columns of
+    those two names are replaced. Executors do not need the file.
     """
     tables = PrefixTables(Path(tokenizer_file).read_text("utf-8"))
     counted = docs.withColumn("prefix_tokens", map_text_stream(tables.compute, pa.list_(pa.int32())))

@@ -113,7 +113,9 @@ def _verdicts(docs: DataFrame, model: ConvNet, labels: DataFrame) -> DataFrame:
 def judge_toxicity(docs: DataFrame, model: ConvNet, labels: DataFrame) -> DataFrame:
     """Each document's ``doc_id``, ``lang``, ``score``, its language's ``threshold`` and whether it is ``rejected``.
 
-    A null language, and one without labels, has the threshold 0.5.
+    A null language, and one without labels, has the threshold 0.5. A score equal to the threshold is rejected. Null
+    and empty texts get the score of no words. Every row is judged, also a repeated one or one without an id; other
+    columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, model, labels).select("doc_id", "lang", "score", "threshold", "rejected")
 
