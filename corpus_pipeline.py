@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before kept. All but the last return
-the columns that they were given. Null texts count as empty, and an empty table passes through.
+the columns that they were given, extra ones included. Texts are read whole, and null ones count as empty. Rows with a
+null or repeated id are judged by their own text; of repeated rows, near-dedup keeps one. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and bring ``n_chars`` up to date wherever there is a text."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace credentials by a placeholder, and adjust ``n_chars`` by the difference. Other rows stay as they are."""
+    length = F.zeroifnull(F.length("text"))
+    redacted = secret_scan.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
