@@ -3,7 +3,6 @@
 import gc
 import string
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -71,26 +70,13 @@ def chunk_bounds(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple
     return pairwise([*starts.tolist(), len(offsets) - 1])
 
 
-def _chunks(batches: Iterator[pa.Array], size: int) -> Iterator[pa.Array]:
+def _chunks(batches: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
     for batch in batches:
         for start, end in chunk_bounds(text_bytes(batch)[1], size):
             yield batch[start:end]
 
 
-def map_text_stream(
-    compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
-    return_type: pa.DataType,
-    text: ColumnOrName = "text",
-    chunk_bytes: int = CHUNK_BYTES,
-) -> Column:
-    """A column computed from a task's stream of chunks of whole texts, which keeps its working memory small."""
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from compute(_chunks(batches, chunk_bytes))
-        # Workers are reused, and would hold on to what the task needed at its peak.
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-
+def _text_column(run: Callable, return_type: pa.DataType, text: ColumnOrName) -> Column:
     use_small_batches()
     # Catalyst would copy a deterministic function into every filter on its result.
     return F.arrow_udf(run, from_arrow_type(return_type)).asNondeterministic()(whole_text(text))
@@ -102,8 +88,24 @@ def map_texts(
     text: ColumnOrName = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """``map_text_stream`` for a function of one chunk."""
-    return map_text_stream(partial(map, compute), return_type, text, chunk_bytes)
+    """A column computed from small chunks of whole texts. Several such columns share one Python worker."""
+
+    def run(batch: pa.Array) -> pa.Array:
+        return pa.chunked_array(map(compute, _chunks([batch], chunk_bytes)), return_type).combine_chunks()
+
+    return _text_column(run, return_type, text)
+
+
+def map_text_stream(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], return_type: pa.DataType) -> Column:
+    """``map_texts`` for a function that sees all chunks of a task, and may hold some back."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from compute(_chunks(batches, CHUNK_BYTES))
+        # Workers are reused, and would hold on to what the task needed at its peak.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    return _text_column(run, return_type, "text")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
