@@ -1,17 +1,18 @@
 """A small convolutional text classifier, after Kim, "Convolutional Neural Networks for Sentence Classification".
 
-A word's embedding is the sum of a few hashed rows: two for the word and one for each of its beginnings, so
-inflected and unseen forms share what was learned. Filters of several widths slide over the whole text. Max
-pooling keeps each filter's few strongest responses, so that one stray word can be told from recurring ones
-however much other text surrounds them. A logistic unit turns those into a probability.
+A word's embedding is the sum of the rows of its hash and of the hashes of its beginnings, so inflected and unseen
+forms share what was learned. Most hashes share a row with others; the telling ones get their own, or a long clean
+text would hit them by chance. Filters of several widths slide over the whole text. Max pooling keeps each filter's
+few strongest responses, so that one stray word can be told from recurring ones however much other text surrounds
+them. A logistic unit turns those into a probability.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cartlake.llm.arrays import chunk_bounds, mix, plain_words, ranges, sequence_hashes, text_bytes
 
@@ -25,9 +26,10 @@ _DOUBTFUL_TO_SURE = (3.3, 4.8)
 
 @dataclass(frozen=True)
 class Settings:
-    """The shape of the network and its training. The model takes ``4 * buckets * dimensions`` bytes."""
+    """The shape of the network and its training. The model has ``dimensions`` floats per row."""
 
-    buckets: int = 2**19
+    shared_rows: int = 2**16
+    own_rows: int = 2**14
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 4
@@ -39,44 +41,41 @@ class Settings:
     seed: int = 0
 
 
-def _embedding_rows(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """The embedding rows of every position, and each text's first position.
+def _hashed_words(texts: pa.Array, blanks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the word at every position, and each text's first position.
 
-    Every text ends in blank positions (row 0), so that no filter reaches into the next text.
+    Every text ends in blank positions (hash 0), so that no filter reaches into the next text.
     """
-    words, blanks = plain_words(texts), max(settings.widths)
-    whole = words.hashes()
-    hashes = [whole, mix(whole), *(mix(words.hashes(size) + np.uint64(size)) for size in _WORD_BEGINNINGS)]
+    words = plain_words(texts)
     offsets = words.first + blanks * np.arange(len(words.first))
     positions = ranges(offsets[:-1], np.diff(words.first))
-    rows = np.zeros((len(hashes), offsets[-1]), np.int32)
-    for row, values in zip(rows, hashes):
-        row[positions] = 1 + ((values >> np.uint64(32)) * np.uint64(settings.buckets - 1) >> np.uint64(32))
-    return rows, offsets
+    hashes = np.zeros((1 + len(_WORD_BEGINNINGS), offsets[-1]), np.uint32)
+    for row, size in zip(hashes, (None, *_WORD_BEGINNINGS)):
+        row[positions] = mix(words.hashes(size) + np.uint64((size or 0) << 32))
+    return hashes, offsets
 
 
-def _rows_by_text(texts: pa.Array, settings: Settings) -> Iterator[np.ndarray]:
-    for start, end in chunk_bounds(text_bytes(texts)[1], CHUNK_BYTES):
-        rows, offsets = _embedding_rows(texts[start:end], settings)
-        yield from np.split(rows, offsets[1:-1], axis=1)
-
-
-def _evidence(texts: pa.Array, labels: np.ndarray, settings: Settings) -> np.ndarray:
-    """From 0 to 1, how surely and how exclusively each embedding row occurs in texts labelled 1.
+def _telling_hashes(texts: pa.Array, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that point to label 1, and from 0 to 1 how surely and how exclusively each does.
 
     Near copies would make all their words look telling, so texts with the same smallest phrase hash count once.
     """
-    texts_with, counted = np.zeros((2, settings.buckets), np.float32), set()
-    for rows, label in zip(_rows_by_text(texts, settings), labels):
-        likeness = label, *np.sort(sequence_hashes(rows[0].astype(np.uint64), 4))[:1]
-        if likeness not in counted:
-            counted.add(likeness)
-            texts_with[label, rows] += 1
-    expected = texts_with.sum(1, keepdims=True) / texts_with.sum()
-    share = texts_with / np.maximum(texts_with.sum(0), 1)
+    by_label = {}, {}
+    for start, end in chunk_bounds(text_bytes(texts)[1], CHUNK_BYTES):
+        hashes, offsets = _hashed_words(texts[start:end], blanks=3)
+        for own, label in zip(np.split(hashes, offsets[1:-1], axis=1), labels[start:end]):
+            likeness = sequence_hashes(own[0].astype(np.uint64), 4).min(initial=2**64 - 1)
+            by_label[label][likeness] = pc.unique(own.ravel())
+    candidates, with_1 = pc.value_counts(pa.chunked_array(by_label[1].values())).flatten()
+    others = pc.index_in(pa.chunked_array(by_label[0].values()), candidates)
+    texts_with = np.stack([np.bincount(others.drop_null(), minlength=len(candidates)), with_1])
+
+    totals = np.array([[len(others)], [texts_with[1].sum()]])
+    share, expected = texts_with / texts_with.sum(0), totals / totals.sum()
     deviations = np.sqrt(np.abs(2 * (texts_with * np.log(np.maximum(share, 1e-9) / expected)).sum(0)))
-    excess = np.maximum(share[1] - expected[1], 0) / expected[0]
-    return np.interp(deviations, _DOUBTFUL_TO_SURE, (0, 1)) * excess
+    evidence = np.interp(deviations, _DOUBTFUL_TO_SURE, (0, 1)) * (share[1] - expected[1]) / expected[0]
+    best = np.argsort(-evidence, kind="stable")[:min(most, np.count_nonzero(evidence > 0))]
+    return candidates.to_numpy()[best], evidence[best]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -91,7 +90,8 @@ class ConvNet:
         widths = np.repeat(settings.widths, settings.filters_per_width)
         # All filters share one matrix; a narrow filter has zeros beyond its width.
         self._reach = np.arange(max(widths) * settings.dimensions) < widths[:, None] * settings.dimensions
-        self.embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
+        self.telling = np.zeros(0, np.uint32)
+        self.embeddings = np.zeros((settings.shared_rows + settings.own_rows, settings.dimensions), np.float32)
         self.filters = np.zeros(self._reach.shape, np.float32)
         self.filter_bias = np.zeros((len(widths), 1), np.float32)
         self.weights = np.zeros((settings.pooled_maxima, len(widths)), np.float32)
@@ -99,10 +99,15 @@ class ConvNet:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
-        rows, offsets = _embedding_rows(texts, self.settings)
+        rows, offsets = self._embedding_rows(texts)
         pooled, _ = self._pool(self._windows(rows), offsets)
         return _sigmoid(self._logits(pooled))
 
+    def _embedding_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes, offsets = _hashed_words(texts, blanks=max(self.settings.widths))
+        own = pc.index_in(hashes.ravel(), pa.array(self.telling)).fill_null(-1).to_numpy().reshape(hashes.shape)
+        return np.where(own < 0, hashes % self.settings.shared_rows, self.settings.shared_rows + own), offsets
+
     def _windows(self, rows: np.ndarray) -> np.ndarray:
         """For each position, the embeddings of the words under the widest filter."""
         width, size = max(self.settings.widths), rows.shape[1]
@@ -141,7 +146,8 @@ class ConvNet:
         oversampling = np.log(labels.mean() / (1 - labels.mean())) - prior
 
         # Max pooling passes gradients only to the words that already win, so those start from word counts.
-        self.embeddings[:, 0] = _evidence(texts, labels, settings)
+        self.telling, evidence = _telling_hashes(texts, labels, settings.own_rows)
+        self.embeddings[settings.shared_rows:][:len(evidence), 0] = evidence
         self.filters[:] = random.normal(0, 0.1, self.filters.shape)
         self.filters[:, ::settings.dimensions] += 1
         self.filters *= self._reach
@@ -152,7 +158,7 @@ class ConvNet:
         moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in dense]
         order = np.resize(random.permutation(len(labels)), (settings.steps, settings.batch_size))
         for step, batch in zip(count(1), order):
-            rows, offsets = _embedding_rows(texts.take(batch), settings)
+            rows, offsets = self._embedding_rows(texts.take(batch))
             gradients, (touched, row_gradients) = self._gradients(rows, offsets, labels[batch], oversampling)
             decay = 1 - step / (settings.steps + 1)
             for parameter, gradient, (mean, square) in zip(dense, gradients, moments):

@@ -44,11 +44,11 @@ def test_held_out_documents_are_classified_well_in_every_language(spark):
 
 
 def test_gradients_match_finite_differences():
-    settings = convnet.Settings(buckets=64, steps=5)
+    settings = convnet.Settings(shared_rows=64, steps=5)
     texts, labels = pa.array([insulting(1, 8), prose(2, 8), "", insulting(3, 5)]), np.array([1, 0, 0, 1])
     net = convnet.ConvNet(settings).fit(texts, labels, 0.5)
     net.embeddings[1:] = np.random.default_rng(0).normal(0, 0.3, net.embeddings[1:].shape)
-    rows, offsets = convnet._embedding_rows(texts, settings)
+    rows, offsets = net._embedding_rows(texts)
     dense, (touched, row_gradients) = net._gradients(rows, offsets, labels)
     embeddings = np.zeros_like(net.embeddings)
     for row in touched:
