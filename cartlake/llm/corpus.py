@@ -12,7 +12,7 @@ from cartlake.session import materialize, scratch_folder, scratch_scope
 from cartlake.sources.folders import escape_glob
 
 # Space, tab and the ASCII line breaks, as the body of a character class.
-WHITE_SPACE = r"\x20\x09-\x0D"
+WHITE_SPACE = r"\x20\t\n\x0B\f\r"
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -25,7 +25,8 @@ from cartlake.llm.corpus import (
     words_of,
 )
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks single characters up in a table, but tries ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # Positions are expanded from blocks of this many words, so that no row holds a long document once per word.
 _BLOCK_WORDS = 256
 # So many words are hashed at every position; whole windows are only compared where these match.
