@@ -5,12 +5,15 @@ the columns that they were given, extra ones included. Texts are read whole, and
 null or repeated id are judged by their own text; of repeated rows, near-dedup keeps one. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import decontamination, packing, secret_scan, simhash, toxicity
 from cartlake.llm.corpus import read_table, stores_only_its_result
 from cartlake.llm.queries import PACKING_TOKENIZER, SEQUENCE_LENGTH, tokenizer_file, training_labels
+from cartlake.session import build_session, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the shared folder as Parquet, read by the next stage, and removed once that is done.
     """
     return _through(read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and write it as padded training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    session = build_session("corpus pipeline")
+    with scratch_scope(session):
+        packing.assemble_sequences(run(session, args.data), SEQUENCE_LENGTH).write.parquet(args.target)
