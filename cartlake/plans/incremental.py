@@ -117,6 +117,7 @@ class IncrementalWarehouse:
 
     A run's raw rows are staged and merged into the stored staging tables, from which the dimensions follow. Sales
     are restated in the months whose orders changed, or whose lines have a place, product or store that changed.
+    A change to a lookup is not applied to earlier sales; that takes a full build.
     """
 
     def __init__(self, spark: SparkSession, root: str):
