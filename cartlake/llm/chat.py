@@ -69,8 +69,8 @@ def trainable_text() -> Column:
 def expand_replies(conversations: DataFrame, keep_unanswered: bool = False, examples_per_task: int = 64) -> DataFrame:
     """One example per assistant turn, with all turns before it as context and only that reply trainable.
 
-    An example has ``conv_id``, ``n_turns`` (those in it), ``text``, and the loss mask as the code points from
-    ``loss_start`` up to ``loss_end``, which cover the reply without its markers. With ``keep_unanswered``, a
+    An example has ``conv_id``, ``n_turns`` (those in it), ``text``, whether it ``is_last``, and the loss mask: the
+    code points from ``loss_start`` up to ``loss_end``, the reply without its markers. With ``keep_unanswered``, a
     conversation that does not end in a reply gets a last example with an empty mask, so that no turn is lost.
 
     The last example holds the whole conversation, so that must fit in a row. The examples grow with the square of
@@ -107,41 +107,53 @@ def expand_replies(conversations: DataFrame, keep_unanswered: bool = False, exam
         F.sequence(F.lit(0), F.size("targets"), F.lit(examples_per_task)),
         lambda before: F.slice("targets", before + 1, examples_per_task),
     )
-    return (
-        transcripts.select("conv_id", "transcript", F.posexplode(shares).alias("share", "targets"))
+    last = F.array_max("targets.n_turns").alias("last")
+    shared = (
+        transcripts.select("conv_id", "transcript", last, F.posexplode(shares).alias("share", "targets"))
         .where(F.size("targets") > 0)
         .withColumn("transcript", F.left("transcript", F.array_max("targets.end")))
-        .repartition("conv_id", "share")
-        .select("conv_id", "transcript", F.inline("targets"))
-        .select("conv_id", "n_turns", F.left("transcript", "end").alias("text"), "loss_start", "loss_end")
+    )
+    # The first share, which is all of most conversations, stays where it is.
+    return (
+        shared.where("share = 0")
+        .union(shared.where("share > 0").repartition("conv_id", "share"))
+        .select("conv_id", "transcript", "last", F.inline("targets"))
+        .selectExpr(
+            "conv_id", "n_turns", "left(transcript, end) AS text", "loss_start", "loss_end", "n_turns = last AS is_last"
+        )
     )
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
     """Read each conversation back from its examples, as digests to compare with the source before training.
 
-    ``n_turns`` and ``turns_sha256`` (of role, line feed, text, line feed per turn) come from its longest example.
+    ``n_turns`` and ``turns_sha256`` (of role, line feed, text, line feed per turn) come from its last example.
     ``loss_chars`` and ``loss_sha256`` cover all trainable text in order. ``formatted_chars`` adds up all examples.
     """
+
+    def digest(turns: Column) -> Column:
+        lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+        return F.struct(
+            F.size(turns).cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256")
+        )
+
+    turns = F.when(F.col("is_last"), bind(parse_turns(F.col("text")), digest))
     replies = F.sort_array(F.collect_list(F.struct("n_turns", "reply")))["reply"]
-    read_back = (
-        examples.withColumn("reply", trainable_text())
+    return (
+        examples.withColumns({"turns": turns, "reply": trainable_text(), "size": F.length("text")})
         .groupBy("conv_id")
         .agg(
-            F.max_by("text", "n_turns").alias("longest"),
+            F.max("turns").alias("turns"),
             F.array_join(replies, "").alias("trained"),
-            F.sum(F.length("text")).alias("formatted_chars"),
+            F.sum("size").alias("formatted_chars"),
             F.count("*").alias("n_examples"),
         )
-        .withColumn("turns", parse_turns(F.col("longest")))
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
+        .select(
+            "conv_id",
+            "turns.*",
+            F.length("trained").cast("long").alias("loss_chars"),
+            F.sha2("trained", 256).alias("loss_sha256"),
+            "formatted_chars",
+            "n_examples",
+        )
     )
