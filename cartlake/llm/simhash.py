@@ -111,5 +111,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     order = [F.asc_nulls_last("key.doc_id"), "key.version"]
     survivors = stored(best_per_key(_groups(docs, shingle_words, max_distance), ["group"], order).select("key"))
-    rows = best_per_key(keyed_rows(docs), ["key"], [F.xxhash64(F.col("row").dropFields("text").cast("string"))])
+    # A stored key has nullable fields. If the join had to cast to that type, it would shuffle the texts again.
+    keyed = keyed_rows(docs).withColumn("key", F.col("key").withField("version", F.try_add("key.version", F.lit(0))))
+    rows = best_per_key(keyed, ["key"], [F.xxhash64(F.col("row").dropFields("text").cast("string"))])
     return unpack_rows(rows.join(growing(survivors), "key"))

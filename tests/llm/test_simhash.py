@@ -9,6 +9,7 @@ import xxhash
 from cartlake.llm import golay, queries, simhash
 from cartlake.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, bag, documents, odd_documents, prose, smallest_reachable
+from tests.support import final_plan
 
 
 def fingerprint(text: str | None) -> int:
@@ -70,6 +71,7 @@ def test_odd_rows_match_brute_force_and_one_of_each_group_stays(spark):
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and bag(kept) <= bag(docs)
+    assert final_plan(kept).count("Exchange hashpartitioning") == 2
     firsts = {(doc_id, value) for doc_id, value, first in expected if doc_id == first}
     assert Counter((row.doc_id, fingerprint(row.text)) for row in kept.collect()) == Counter(firsts)
 
