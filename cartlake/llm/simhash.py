@@ -6,56 +6,47 @@ text without words has the fingerprint 0 and is linked like any other.
 """
 
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
-from cartlake.llm.arrays import chunk_bounds, lists
+from cartlake.llm.arrays import lists, map_texts
 from cartlake.llm.buckets import link_bucket_members
-from cartlake.llm.corpus import (
-    document_key,
-    growing,
-    keyed_rows,
-    lower_ascii,
-    stored,
-    unpack_rows,
-    use_small_batches,
-    whole_text,
-    words_of,
-)
+from cartlake.llm.corpus import document_key, growing, keyed_rows, stored, unpack_rows
 from cartlake.llm.golay import MAX_DISTANCE, fuzzy_keys
 from cartlake.operators.graphs import connected_components, follow_leaders
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import best_per_key
 
+# The seed of Spark's own xxhash64.
+_SEED = 42
+_SHINGLES_AT_ONCE = 2**14
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    """For each list of hashes, the bits that are set in more than half of them."""
-    fingerprints = np.zeros(len(hashes), np.int64)
-    for start, end in chunk_bounds(hashes.offsets.to_numpy(), 2**15):
-        sizes = hashes[start:end].value_lengths().to_numpy()
-        values, filled = hashes[start:end].flatten().to_numpy(), np.flatnonzero(sizes)
-        starts = (np.cumsum(sizes) - sizes)[filled]
-        # Each sum counts two bits at once, one in either half of a 64-bit integer.
-        for bit in range(32):
-            votes = np.add.reduceat(values >> bit & 0x100000001, starts)
-            for half in (0, 32):
-                won = 2 * (votes >> half & 0xFFFFFFFF) > sizes[filled]
-                fingerprints[start + filled] |= won.astype(np.int64) << bit + half
-    return pa.array(fingerprints)
+
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    """Works on UTF-8, because ``lower`` and ``split`` of bytes know only ASCII letters and white space."""
+    words = text.lower().split()
+    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
+    hashes = map(xxh64_digest, map(b" ".join, shingles), repeat(_SEED))
+    lead = np.zeros(64, np.int64)
+    while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
+        lead += 2 * bits.sum(0, np.int32) - len(bits)
+    return int.from_bytes(np.packbits(lead > 0).tobytes(), "big", signed=True)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    use_small_batches()
-    count = F.least(F.size("words"), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(
-        F.slice("words", 1, count),
-        lambda word, at: F.xxhash64(F.concat_ws(" ", word, *(F.get("words", at + i) for i in range(1, shingle_words)))),
-    )
-    words = docs.select(document_key(), words_of(lower_ascii(whole_text())).alias("words"))
-    return words.select("key", F.arrow_udf(_majority_bits, "long")(hashes).alias("fingerprint"))
+    if shingle_words < 1:
+        raise ValueError("a shingle needs a word")
+
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
+
+    return docs.select(document_key(), map_texts(fingerprints, pa.int64()).alias("fingerprint"))
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, block_size: int = 1024) -> DataFrame:

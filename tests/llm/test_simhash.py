@@ -5,11 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cartlake.llm import golay, queries, simhash
 from cartlake.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, bag, documents, odd_documents, prose, smallest_reachable
-from tests.support import final_plan
+from tests.support import evaluate, final_plan
 
 
 def fingerprint(text: str | None) -> int:
@@ -76,5 +77,15 @@ def test_odd_rows_match_brute_force_and_one_of_each_group_stays(spark):
     assert Counter((row.doc_id, fingerprint(row.text)) for row in kept.collect()) == Counter(firsts)
 
 
+def test_one_shingle_gives_its_hash_and_a_tied_bit_is_zero(spark):
+    hashes = evaluate(spark, F.xxhash64("value"), ["a É", "a b c", "b c d"])
+    docs = documents(spark, [(1, " A\x0bÉ "), (2, "a\r\nB\tc"), (3, "a b c d")])
+    assert dict(simhash.simhash_components(docs).select("doc_id", "fingerprint").collect()) == {
+        1: hashes["a É"], 2: hashes["a b c"], 3: hashes["a b c"] & hashes["b c d"],
+    }
+    with pytest.raises(ValueError, match="shingle"):
+        simhash.simhash_components(docs, shingle_words=0)
+
+
 def test_empty_table(spark):
     assert simhash.simhash_components(documents(spark, [])).count() == 0
