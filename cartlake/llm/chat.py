@@ -66,16 +66,8 @@ def trainable_text() -> Column:
     return unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
 
 
-def expand_replies(conversations: DataFrame, keep_unanswered: bool = False, examples_per_task: int = 64) -> DataFrame:
-    """One example per assistant turn, with all turns before it as context and only that reply trainable.
-
-    An example has ``conv_id``, ``n_turns`` (those in it), ``text``, whether it ``is_last``, and the loss mask: the
-    code points from ``loss_start`` up to ``loss_end``, the reply without its markers. With ``keep_unanswered``, a
-    conversation that does not end in a reply gets a last example with an empty mask, so that no turn is lost.
-
-    The last example holds the whole conversation, so that must fit in a row. The examples grow with the square of
-    its length, so they are cut from it in shares of ``examples_per_task``, on different tasks.
-    """
+def _transcripts(conversations: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Each conversation's formatted ``transcript``, and as ``targets`` where its examples and their masks end."""
     opening, closing = MARKERS["assistant"]
     role = whole_text("role")
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "piece")
@@ -98,30 +90,54 @@ def expand_replies(conversations: DataFrame, keep_unanswered: bool = False, exam
         F.when(is_reply, end - len(closing)).otherwise(end).alias("loss_end"),
     )
     pieces = F.sort_array(F.collect_list(F.struct("n_turns", "piece")))["piece"]
-    transcripts = turns.groupBy("conv_id").agg(
+    return turns.groupBy("conv_id").agg(
         F.concat(F.lit(BEGIN), F.array_join(pieces, "")).alias("transcript"),
         F.sort_array(F.collect_list(F.when(is_reply | F.col("is_last") & keep_unanswered, target))).alias("targets"),
     )
 
+
+def _examples(transcripts: DataFrame) -> DataFrame:
+    return transcripts.select("conv_id", "transcript", "last", F.inline("targets")).selectExpr(
+        "conv_id", "n_turns", "left(transcript, end) AS text", "loss_start", "loss_end", "n_turns = last AS is_last"
+    )
+
+
+def expand_short_and_long(
+    conversations: DataFrame, keep_unanswered: bool = False, examples_per_task: int = 64
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``expand_replies`` for the conversations with at most ``examples_per_task``, and for the others.
+
+    The first table is still partitioned by conversation, so grouping it by ``conv_id`` takes no shuffle.
+    """
+    if examples_per_task < 1:
+        raise ValueError("a task needs an example")
+    transcripts = _transcripts(conversations, keep_unanswered).withColumn("last", F.array_max("targets.n_turns"))
+    is_long = F.size("targets") > examples_per_task
     shares = F.transform(
-        F.sequence(F.lit(0), F.size("targets"), F.lit(examples_per_task)),
-        lambda before: F.slice("targets", before + 1, examples_per_task),
+        F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(examples_per_task)),
+        lambda first: F.slice("targets", first, examples_per_task),
     )
-    last = F.array_max("targets.n_turns").alias("last")
-    shared = (
-        transcripts.select("conv_id", "transcript", last, F.posexplode(shares).alias("share", "targets"))
-        .where(F.size("targets") > 0)
+    spread = (
+        transcripts.where(is_long)
+        .select("conv_id", "transcript", "last", F.posexplode(shares).alias("share", "targets"))
         .withColumn("transcript", F.left("transcript", F.array_max("targets.end")))
+        .repartition("conv_id", "share")
     )
-    # The first share, which is all of most conversations, stays where it is.
-    return (
-        shared.where("share = 0")
-        .union(shared.where("share > 0").repartition("conv_id", "share"))
-        .select("conv_id", "transcript", "last", F.inline("targets"))
-        .selectExpr(
-            "conv_id", "n_turns", "left(transcript, end) AS text", "loss_start", "loss_end", "n_turns = last AS is_last"
-        )
-    )
+    return _examples(transcripts.where(~is_long)), _examples(spread)
+
+
+def expand_replies(conversations: DataFrame, keep_unanswered: bool = False, examples_per_task: int = 64) -> DataFrame:
+    """One example per assistant turn, with all turns before it as context and only that reply trainable.
+
+    An example has ``conv_id``, ``n_turns`` (those in it), ``text``, whether it ``is_last``, and the loss mask: the
+    code points from ``loss_start`` up to ``loss_end``, the reply without its markers. With ``keep_unanswered``, a
+    conversation that does not end in a reply gets a last example with an empty mask, so that no turn is lost.
+
+    The last example holds the whole conversation, so that must fit in a row. The examples grow with the square of
+    its length, so they are cut from it in shares of ``examples_per_task``, on different tasks.
+    """
+    short, long = expand_short_and_long(conversations, keep_unanswered, examples_per_task)
+    return short.union(long)
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -157,3 +173,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
             "n_examples",
         )
     )
+
+
+def audit_formatting(conversations: DataFrame, examples_per_task: int = 64) -> DataFrame:
+    """Expand all turns into examples and ``audit_examples``. Only long conversations are shuffled more than once."""
+    short, long = expand_short_and_long(conversations, True, examples_per_task)
+    return audit_examples(short).union(audit_examples(long))

@@ -60,6 +60,13 @@ def test_stored_and_odd_conversations_are_read_back_exactly_without_python(spark
     audit = chat.audit_examples(chat.expand_replies(conversations.repartition(5), True, examples_per_task=3))
     assert bag(audit.drop("formatted_chars", "n_examples")) == expected_audit(rows + ODD_TURNS)
     assert not re.search("Python|Arrow|Pandas", final_plan(audit))
+    assert bag(chat.audit_formatting(conversations)) == bag(audit)
+
+
+def test_short_conversations_are_expanded_and_read_back_with_one_shuffle(spark):
+    short, long = chat.expand_short_and_long(small_table(spark, ODD_TURNS, CONVERSATIONS), examples_per_task=2)
+    assert bag(short, "conv_id") == {(1,): 1, (2,): 2, (3,): 2} and bag(long, "conv_id") == {(5,): 150}
+    assert final_plan(chat.audit_examples(short)).count("Exchange") == 1
 
 
 def test_empty_table(spark):
