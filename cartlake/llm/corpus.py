@@ -1,6 +1,5 @@
 """Column expressions and joins that the corpus operators share."""
 
-import string
 from collections.abc import Callable
 from functools import wraps
 
@@ -60,10 +59,6 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text), F.lit("")))
 
 
-def lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def words_of(text: Column, separators: str = WHITE_SPACE) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{separators}]+"), 0)
 

@@ -6,6 +6,7 @@ words is one window, and one with none is ignored. A document's word is hit if i
 """
 
 import math
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from cartlake.llm.corpus import (
     document_key,
     keyed_rows,
-    lower_ascii,
     merged_spans,
     or_empty,
     span_total,
@@ -25,8 +25,9 @@ from cartlake.llm.corpus import (
     words_of,
 )
 
-# Java looks single characters up in a table, but tries ranges one after the other.
-_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_NOT_IN_WORDS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+# The same as a character class. Java looks single characters up in a table, but tries ranges one after the other.
+_SEPARATORS = "".join(rf"\x{ord(character):02X}" for character in _NOT_IN_WORDS)
 # Positions are expanded from blocks of this many words, so that no row holds a long document once per word.
 _BLOCK_WORDS = 256
 # So many words are hashed at every position; whole windows are only compared where these match.
@@ -34,7 +35,11 @@ _HEAD_WORDS = 5
 
 
 def _normal_words() -> Column:
-    return words_of(lower_ascii(whole_text()), _SEPARATORS).alias("words")
+    """One pass lowers the letters and turns separators into spaces, so splitting takes no regular expression."""
+    plain = F.translate(
+        whole_text(), string.ascii_uppercase + _NOT_IN_WORDS, string.ascii_lowercase + " " * len(_NOT_IN_WORDS)
+    )
+    return F.array_remove(F.split(plain, " "), "").alias("words")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = 13) -> DataFrame:

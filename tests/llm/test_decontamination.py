@@ -52,6 +52,12 @@ def test_odd_rows_and_short_items_match_brute_force_in_one_scan_or_several(spark
     assert bag(found.drop("spans")) == Counter(brute_force([*ODD_ROWS, *more], ITEMS))
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_separate_words(spark):
+    rows = [(code, f"{chr(code)}TWO{chr(code) * 2}words{chr(code)}") for code in (*range(256), 0x2028, 0x1F600)]
+    found = decontamination.find_contamination(documents(spark, rows), small_table(spark, ITEMS, BENCHMARK))
+    assert bag(found.drop("spans")) == Counter(brute_force(rows, ITEMS))
+
+
 def test_spans_or_documents_are_removed(spark):
     benchmark, long = small_table(spark, ITEMS[:1], BENCHMARK), prose(5, 400)
     docs = odd_documents(spark, [(8, f"  Look: {QUESTION}. Done,\n{QUESTION} {QUESTION}"), (21, f"{QUESTION} {long}")])
