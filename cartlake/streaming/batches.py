@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.session import scratch_scope
+from cartlake.session import keep_state_on_disk, scratch_scope
 from cartlake.sources.folders import Folder
 from cartlake.sources.schemas import SCHEMAS
 from cartlake.sources.tables import Batch
@@ -34,5 +34,6 @@ def for_each_batch(
         with scratch_scope(rows.sparkSession):
             apply(rows, Batch(source, number))
 
+    keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
