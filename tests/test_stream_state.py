@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.streaming.batches import read_stream
 from cartlake.streaming.funnel import funnel_table, maintain_hourly_funnel
-from tests.shop import checkout
+from cartlake.streaming.orders import maintain_daily_revenue, read_daily_revenue
+from tests.shop import SALT, TABLES, checkout, item
 from tests.support import table, tuples
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -54,3 +55,10 @@ def test_a_chosen_state_store_is_used_and_stays_with_its_checkpoint(plain, catch
         assert not state_is_on_disk(catch_up([checkout(event_id, "1", []) for event_id in ids], maintain_hourly_funnel))
         plain.conf.unset(PROVIDER)
     assert tuples(funnel_table(plain, target).read().select("successes")) == [(3,)]
+
+
+def test_the_totals_of_orders_are_kept_on_disk(plain, catch_up, target):
+    lookups = [table(plain, name, TABLES[name]) for name in ("store_currency", "exchange_rates")]
+    for event in (checkout("b", "1", [item(1, 1, "9.00")], after=1), checkout("a", "1", [item(1, 1, "5.00")])):
+        assert state_is_on_disk(catch_up([event], maintain_daily_revenue, *lookups, SALT))
+    assert tuples(read_daily_revenue(plain, target).select("revenue_usd", "order_count")) == [(5, 1)]
