@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.streaming.batches import read_stream
 from cartlake.streaming.funnel import funnel_table, maintain_hourly_funnel
+from cartlake.streaming.locations import location_table, maintain_locations
 from cartlake.streaming.orders import maintain_daily_revenue, read_daily_revenue
 from tests.shop import SALT, TABLES, checkout, item
 from tests.support import table, tuples
@@ -57,6 +58,12 @@ def test_a_chosen_state_store_is_used_and_stays_with_its_checkpoint(plain, catch
     assert tuples(funnel_table(plain, target).read().select("successes")) == [(3,)]
 
 
+def test_address_counts_are_kept_on_disk(plain, catch_up, target):
+    ranges = table(plain, "ip_ranges", [])
+    assert state_is_on_disk(catch_up([{"ip": "11.0.0.1"}] * 2, maintain_locations, ranges))
+    assert tuples(location_table(plain, target).read().select("ip", "event_count")) == [("11.0.0.1", 2)]
+
+
 def test_the_totals_of_orders_are_kept_on_disk(plain, catch_up, target):
     lookups = [table(plain, name, TABLES[name]) for name in ("store_currency", "exchange_rates")]
     for event in (checkout("b", "1", [item(1, 1, "9.00")], after=1), checkout("a", "1", [item(1, 1, "5.00")])):
