@@ -3,6 +3,7 @@
 An order is its earliest event, not the first to arrive, so a streaming ``dropDuplicates`` would be wrong.
 """
 
+import json
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cartlake.operators import staging
 from cartlake.operators.facts import convert_to_usd
@@ -70,11 +71,13 @@ def _revenue_changes(lines: DataFrame) -> DataFrame:
     def earliest_lines(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(precedence)
         first_event = rows.groupby("order_id")["source_event_id"].transform("first")
-        return rows[rows["source_event_id"] == first_event].drop_duplicates(["order_id", "line_number"])
+        rows = rows[rows["source_event_id"] == first_event].drop_duplicates(["order_id", "line_number"])
+        packed = [(order_id, json.dumps(line)) for order_id, *line in rows.to_numpy().tolist()]
+        return pd.DataFrame(packed, columns=["order_id", "line"])
 
     def settle(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best, amounts = None, {}
-        for _, *event, line_number, amount in (row for chunk in chunks for row in chunk.to_numpy().tolist()):
+        best, amounts, changes = None, {}, []
+        for *event, line_number, amount in (json.loads(line) for chunk in chunks for _, line in chunk.to_numpy()):
             if best is None or event[:2] < best[:2]:
                 best, amounts = event, {}
             if event[:2] == best[:2] and line_number:
@@ -83,9 +86,13 @@ def _revenue_changes(lines: DataFrame) -> DataFrame:
             converted = [Decimal(amount) for amount in amounts.values() if amount is not None]
             changes = [(-1, *state.get)] if state.exists else []
             state.update((*best, str(sum(converted)), len(converted), len(amounts)))
-            yield pd.DataFrame([*changes, (1, *state.get)], columns=change.names)
+            changes.append((1, *state.get))
+        # A worker holds the state of every order it has seen until it has a batch of rows to return,
+        # so an unchanged order returns a row too.
+        yield pd.Series([json.dumps([dict(zip(change.names, row)) for row in changes])]).to_frame("changes")
 
     # Values pass through pandas as text and as whole numbers without nulls, which it leaves exact.
+    # Each column costs time and memory once per order, so ``settle`` takes and returns them as one JSON text.
     plain = lines.selectExpr(
         "order_id", f"coalesce(unix_seconds(order_time), {-2**62}) AS second", "source_event_id",
         "string(order_date) AS order_date", "currency_code", "coalesce(line_number, 0) AS line_number",
@@ -93,9 +100,10 @@ def _revenue_changes(lines: DataFrame) -> DataFrame:
     )
     return (
         # This thins out a hot order id before the shuffle.
-        plain.mapInPandas(lambda chunks: map(earliest_lines, chunks), plain.schema)
+        plain.mapInPandas(lambda chunks: map(earliest_lines, chunks), "order_id string, line string")
         .groupBy("order_id")
-        .applyInPandasWithState(settle, change, _KEPT, "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(settle, "changes string", _KEPT, "update", GroupStateTimeout.NoTimeout)
+        .select(F.inline(F.from_json("changes", ArrayType(change))))
         .where("lines > 0")
         .selectExpr(
             "date(order_date) AS order_date", "currency_code",

@@ -1,6 +1,10 @@
 """Streams keep their growing state off the heap, also in a session that the library did not build."""
 
+import gc
+
+import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.streaming.batches import read_stream
@@ -69,3 +73,27 @@ def test_the_totals_of_orders_are_kept_on_disk(plain, catch_up, target):
     for event in (checkout("b", "1", [item(1, 1, "9.00")], after=1), checkout("a", "1", [item(1, 1, "5.00")])):
         assert state_is_on_disk(catch_up([event], maintain_daily_revenue, *lookups, SALT))
     assert tuples(read_daily_revenue(plain, target).select("revenue_usd", "order_count")) == [(5, 1)]
+
+
+def test_unchanged_orders_do_not_pile_up_in_a_worker(plain, catch_up, target, monkeypatch):
+    orders, rows_per_batch = [str(number) for number in range(100, 400)], 10
+    plain.conf.set("spark.sql.shuffle.partitions", 1)
+    plain.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    lookups = [table(plain, name, TABLES[name]) for name in ("store_currency", "exchange_rates")]
+    events = [checkout(order, order, [item(1, 1, "5.00")]) for order in orders]
+    held, with_state = plain.sparkContext.accumulator(0), GroupedData.applyInPandasWithState
+
+    def count_frames_at_the_last_order(grouped, settle, *arguments):
+        def counting(key, chunks, state):
+            if key == (orders[-1],):
+                gc.collect()
+                held.add(sum(type(value) is pd.DataFrame for value in gc.get_objects()))
+            return settle(key, chunks, state)
+
+        return with_state(grouped, counting, *arguments)
+
+    catch_up(events, maintain_daily_revenue, *lookups, SALT)
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", count_frames_at_the_last_order)
+    catch_up(events, maintain_daily_revenue, *lookups, SALT)
+    assert tuples(read_daily_revenue(plain, target).select("revenue_usd", "order_count")) == [(1500, 300)]
+    assert 0 < held.value < 5 * rows_per_batch
