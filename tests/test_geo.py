@@ -89,6 +89,20 @@ def test_ranges_of_any_width_are_found_across_slices(spark, range_count):
         assert "rangepartitioning" not in final_plan(geo.geolocate_ips(counts, index))
 
 
+def test_the_addresses_of_a_crowded_range_are_not_gathered_in_one_row(spark):
+    base = 0x3000 << 112
+    ranges = [{"ip_from": f"{base:032x}", "ip_to": f"{base + 9_000:032x}", "country_code": "QA"}]
+    events = [{"ip": _address(base + step)} for step in range(10_000)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}):
+        counts = geo.ip_event_counts(table(spark, "raw_events", events))
+        located = geo.geolocate_ips(counts, geo.index_ranges(table(spark, "ip_ranges", ranges)))
+        assert_same_rows([row.asDict() for row in located.collect()], brute_force.geolocate(events, ranges))
+    step = located._jdf.queryExecution().executedPlan()
+    while "Join" not in step.nodeName():
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 3
+
+
 def test_coverage_of_nothing_is_zero(spark):
     events = table(spark, "raw_events", [])
     located = geo.geolocate_ips(geo.ip_event_counts(events), table(spark, "ip_ranges", []))
